@@ -1,7 +1,7 @@
 """Predicates and labels built from lists of rules."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -27,6 +27,11 @@ def in_combinations(columns: Sequence[str], allowed: Iterable[Sequence[Any]]) ->
     return any_of(all_of(F.col(name) == part for name, part in zip(columns, parts, strict=True)) for parts in allowed)
 
 
+def translate(column: str, meanings: Mapping[Any, Any]) -> Column:
+    """What ``meanings`` lists for the column's value, else null."""
+    return classify((F.col(column) == value, meaning) for value, meaning in meanings.items())
+
+
 def classify(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The label of the first ``(condition, label)`` rule that holds, else ``default``."""
     labelled = None

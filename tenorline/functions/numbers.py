@@ -1,7 +1,8 @@
 """Arithmetic with explicit rules for null and NaN."""
 
 import operator
-from decimal import Decimal
+from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -37,6 +38,21 @@ def to_amount(value: ColumnLike) -> Column:
     return zero_if_null_or_nan(value).cast(AMOUNT_TYPE)
 
 
+def rounded_index(column: str, targets: Sequence[float], places: int) -> Column:
+    """The index of the positive target that equals the column when both are rounded half-up, else null.
+
+    Comparing with each target's rounding interval gives the same answer as ``round``, which would convert every row
+    to a decimal.
+    """
+    step = Decimal(1).scaleb(-places)
+    rounded = (Decimal(repr(target)).quantize(step, ROUND_HALF_UP) for target in targets)
+    cases = (
+        f"WHEN `{column}` >= {target - step / 2}D AND `{column}` < {target + step / 2}D THEN {index}"
+        for index, target in enumerate(rounded)
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def rank_at(count: ColumnLike, level: float) -> Column:
     """``count * level`` rounded up, in decimal arithmetic: as doubles, 100 * 0.07 would give rank 8."""
     return F.ceil(as_column(count) * F.lit(Decimal(str(level)))).cast("bigint")

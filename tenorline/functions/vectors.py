@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 
 def dot(left: str, right: str, length: int) -> Column:
     """Sum of the entries' products, skipping pairs with a null; 0 if all are skipped."""
-    return F.expr(" + ".join(f"coalesce(`{left}`[{i}] * `{right}`[{i}], 0D)" for i in range(length)))
+    return F.expr(" + ".join(f"coalesce(get(`{left}`, {i}) * get(`{right}`, {i}), 0D)" for i in range(length)))
 
 
 def filled_count(vector: str, length: int) -> Column:
     """Number of entries that are not null."""
-    return F.expr(" + ".join(f"if(`{vector}`[{i}] IS NULL, 0L, 1L)" for i in range(length)))
+    return F.expr(" + ".join(f"if(get(`{vector}`, {i}) IS NULL, 0L, 1L)" for i in range(length)))
 
 
 def zero_filled(vector: str, length: int) -> Column:
     """The array with 0 for each null entry."""
-    return _array_of(f"coalesce(`{vector}`[{{i}}], 0D)", length)
+    return _array_of(f"coalesce(get(`{vector}`, {{i}}), 0D)", length)
 
 
 def vector_sum(vector: str, length: int) -> Column:
     """Aggregate: entry-wise sum over a group."""
-    return _array_of(f"sum(`{vector}`[{{i}}])", length)
+    return _array_of(f"sum(get(`{vector}`, {{i}}))", length)
 
 
 def vector_min(vector: str, length: int) -> Column:
     """Aggregate: entry-wise smallest non-null value over a group."""
-    return _array_of(f"min(`{vector}`[{{i}}])", length)
+    return _array_of(f"min(get(`{vector}`, {{i}}))", length)
 
 
 def gather_vector(aggregate: str, slot: str, value: str, length: int) -> Column:
@@ -42,11 +42,8 @@ def gather_vector(aggregate: str, slot: str, value: str, length: int) -> Column:
 
 def matrix_product(matrix: Sequence[Sequence[float]], columns: Sequence[str]) -> Column:
     """The array ``matrix @ columns`` for a constant matrix."""
-    rows = (
-        " + ".join(f"{float(weight)!r}D * `{name}`" for weight, name in zip(weights, columns, strict=True))
-        for weights in matrix
-    )
-    return F.expr(f"array({', '.join(rows)})")
+    terms = [[f"{float(weight)!r}D * `{name}`" for weight, name in zip(row, columns) if weight] for row in matrix]
+    return F.expr(f"array({', '.join(' + '.join(row) or '0D' for row in terms)})")
 
 
 def _array_of(entry: str, length: int) -> Column:

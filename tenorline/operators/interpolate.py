@@ -1,11 +1,11 @@
 """Cubic splines over a table of curves that share their knots.
 
 With fixed knots, a spline's second derivatives are a fixed linear map of its values. The map is solved once, while
-the plan is built, and every row is then evaluated by plain column arithmetic.
+the plan is built, and every row is then fitted and evaluated by plain column arithmetic.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,118 +21,116 @@ Extrapolation = Literal["cubic", "clamp"]
 BISECTION_STEPS = 60
 
 
-def curvature_map(knots: Sequence[float], boundary: Boundary = "natural") -> np.ndarray:
-    """The matrix that takes the values at the knots to the spline's second derivatives there.
+class Spline:
+    """The cubic spline through the ``column: knot`` values of each row of a table.
 
-    ``natural`` ends have no curvature; ``not_a_knot`` ends use one cubic for the two outermost segments.
+    ``natural`` ends have no curvature; ``not_a_knot`` ends use one cubic for the two outermost segments. Beyond the
+    knots, ``cubic`` continues the outermost segment and ``clamp`` holds the end value. Null gives null. Fitting and
+    evaluating are separate steps, so that a row can be fitted once and then be repeated for many points.
     """
-    widths = np.diff(np.asarray(knots, dtype=float))
-    if len(knots) < 4 or (widths <= 0).any():
-        raise ValueError("A spline needs at least four knots in ascending order")
-    size = len(knots)
-    smoothness, slope_change = np.zeros((size, size)), np.zeros((size, size))
-    for i, (before, after) in enumerate(zip(widths, widths[1:]), start=1):
-        smoothness[i, i - 1 : i + 2] = before, 2 * (before + after), after
-        slope_change[i, i - 1 : i + 2] = 6 / before, -6 / before - 6 / after, 6 / after
-    if boundary == "natural":
-        smoothness[0, 0] = smoothness[-1, -1] = 1
-    elif boundary == "not_a_knot":
-        smoothness[0, :3] = widths[1], -widths[0] - widths[1], widths[0]
-        smoothness[-1, -3:] = widths[-1], -widths[-2] - widths[-1], widths[-2]
-    else:
-        raise ValueError(f"Unknown spline boundary {boundary!r}")
-    return np.linalg.solve(smoothness, slope_change)
-
-
-def interpolate_grid(
-    df: DataFrame,
-    grid: Mapping[str, float],
-    points: Mapping[str, ColumnLike],
-    boundary: Boundary = "natural",
-    extrapolation: Extrapolation = "cubic",
-) -> DataFrame:
-    """Add a column per ``output: point`` entry: the spline through the row's ``column: knot`` values at that point.
-
-    Beyond the knots, ``cubic`` continues the outermost segment and ``clamp`` holds the end value. Null gives null.
-    """
-    if extrapolation not in ("cubic", "clamp"):
-        raise ValueError(f"Unknown extrapolation {extrapolation!r}")
-    knots = [float(knot) for knot in grid.values()]
-    at = {name: as_column(point).cast("double") for name, point in points.items()}
-    if extrapolation == "clamp":
-        at = {name: F.when(x < knots[0], knots[0]).when(x > knots[-1], knots[-1]).otherwise(x) for name, x in at.items()}
-    located = _with_spline(df, grid, boundary).withColumns(at).withColumns({name: _locate(name, knots) for name in at})
-    return located.withColumns({name: _evaluate(name) for name in at}).drop("_values", "_curvatures")
-
-
-def first_crossings(df: DataFrame, keys: Sequence[str], grid: Mapping[str, float], level: float) -> DataFrame:
-    """Per row, where its natural spline first falls to ``level`` on either side of the knot 0, within the knots.
-
-    ``keys`` identify the rows, whose value at 0 lies above the level. The result has ``crossing_above`` and
-    ``crossing_below``, null without a crossing. A dip between two knots counts, because each segment's turning
-    points are examined as well as its far end.
-    """
-    knots = [float(knot) for knot in grid.values()]
-    centre = knots.index(0.0)
-    outwards = [(i, i + 1) for i in range(centre, len(knots) - 1)] + [(i, i - 1) for i in range(centre, 0, -1)]
-    cubics = F.array(*(_segment_cubic(knots, near, far, level) for near, far in outwards))
-    segments = _with_spline(df, grid, "natural").select(*keys, F.inline(cubics))
-
-    c0, c1, c2, c3 = (F.col(name) for name in ("c0", "c1", "c2", "c3"))
-
-    def reaches(share: Column) -> Column:
-        return c0 + share * (c1 + share * (c2 + share * c3)) <= 0
-
-    # Roots of the derivative, in the form that stays accurate when the cubic term vanishes.
-    pivot = -(c2 + F.when(c2 < 0, -1).otherwise(1) * F.sqrt(c2 * c2 - 3 * c3 * c1))
-    turns = [F.try_divide(pivot, 3 * c3), F.try_divide(c1, pivot)]
-    bound = F.least(F.when(F.col("far_gap") <= 0, 1.0), *(F.when(t.between(0, 1) & reaches(t), t) for t in turns))
-
-    def halve(upper: Column, step: Column) -> Column:
-        middle = upper - F.col("bound") / F.pow(2, step)
-        return F.when(reaches(middle), middle).otherwise(upper)
-
-    share = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.col("bound"), halve)
-    crossing = F.when(F.col("bound").isNotNull(), F.col("start") + F.col("width") * share)
-    found = segments.withColumn("bound", bound).withColumn("crossing", crossing)
-    return found.groupBy(*keys).agg(
-        F.min(F.when(F.col("width") > 0, F.col("crossing"))).alias("crossing_above"),
-        F.max(F.when(F.col("width") < 0, F.col("crossing"))).alias("crossing_below"),
-    )
-
-
-def _with_spline(df: DataFrame, grid: Mapping[str, float], boundary: Boundary) -> DataFrame:
-    curvatures = matrix_product(curvature_map(list(grid.values()), boundary), list(grid))
-    return df.withColumns({"_values": F.array(*grid), "_curvatures": curvatures})
-
-
-def _locate(point: str, knots: Sequence[float]) -> Column:
-    """The segment that serves a point: its index, its width and the share of it that lies before the point."""
-    places = [
-        f"named_struct('index', {i}, 'width', {end - start}D, 'share', (`{point}` - ({start}D)) / {end - start}D)"
-        for i, (start, end) in enumerate(zip(knots, knots[1:]))
-    ]
-    inner = " ".join(f"WHEN `{point}` < {end}D THEN {place}" for end, place in zip(knots[1:-1], places))
-    return F.expr(f"CASE {inner} ELSE {places[-1]} END")
-
-
-def _evaluate(place: str) -> Column:
-    index, width, after = (F.col(f"`{place}`.{field}") for field in ("index", "width", "share"))
-    before, values, curvatures = 1 - after, F.col("_values"), F.col("_curvatures")
-    chord = before * values[index] + after * values[index + 1]
-    bend = (1 + before) * curvatures[index] + (1 + after) * curvatures[index + 1]
-    return chord - before * after * bend * width * width / 6
-
-
-def _segment_cubic(knots: Sequence[float], near: int, far: int, level: float) -> Column:
-    """The spline minus ``level`` as a cubic in the share of the way from knot ``near`` to knot ``far``."""
-    width = knots[far] - knots[near]
-    bend_near, bend_far = (f"_curvatures[{i}] * {width * width / 6!r}D" for i in (near, far))
-    return F.expr(
-        f"""named_struct(
-            'start', {knots[near]}D, 'width', {width}D, 'far_gap', _values[{far}] - ({float(level)}D),
-            'c0', _values[{near}] - ({float(level)}D),
-            'c1', _values[{far}] - _values[{near}] - 2 * {bend_near} - {bend_far},
-            'c2', 3 * {bend_near},
-            'c3', {bend_far} - {bend_near})"""
-    )
+
+    def __init__(
+        self, grid: Mapping[str, float], boundary: Boundary = "natural", extrapolation: Extrapolation = "cubic"
+    ):
+        self._columns = list(grid)
+        self._knots = [float(knot) for knot in grid.values()]
+        if len(grid) < 4 or (np.diff(self._knots) <= 0).any():
+            raise ValueError("A spline needs at least four knots in ascending order")
+        if boundary not in get_args(Boundary) or extrapolation not in get_args(Extrapolation):
+            raise ValueError(f"Unknown spline ends {boundary!r}, {extrapolation!r}")
+        self._boundary, self._extrapolation = boundary, extrapolation
+        self._curvatures = f"{boundary}_curvatures"
+
+    def fit(self, df: DataFrame) -> DataFrame:
+        """Add the arrays of each row's values and second derivatives at the knots."""
+        curvatures = matrix_product(self._curvature_map(), self._columns)
+        return df.withColumns({"knot_values": F.array(*self._columns), self._curvatures: curvatures})
+
+    def evaluate(self, fitted: DataFrame, points: Mapping[str, ColumnLike]) -> DataFrame:
+        """Add a column per ``output: point`` entry, holding the value of the row's spline at that point."""
+        at = {name: self._limited(as_column(point).cast("double")) for name, point in points.items()}
+        segments = {
+            f"_{name}_segment": F.expr(" + ".join(f"int(`{name}` >= {knot}D)" for knot in self._knots[1:-1]))
+            for name in at
+        }
+        values = {name: self._value(name, segment) for name, segment in zip(at, segments)}
+        return fitted.withColumns(at).withColumns(segments).withColumns(values).drop(*segments)
+
+    def first_crossings(self, fitted: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
+        """Where each row's spline first falls to ``level`` on either side of the knot 0, within the knots.
+
+        ``keys`` identify the rows, whose value at 0 lies above the level. The result has ``crossing_above`` and
+        ``crossing_below``, null without a crossing. A dip between two knots counts, because each segment's turning
+        points are examined as well as its far end.
+        """
+        c0, c1, c2, c3 = (F.col(name) for name in ("c0", "c1", "c2", "c3"))
+
+        def reaches(share: Column) -> Column:
+            return c0 + share * (c1 + share * (c2 + share * c3)) <= level
+
+        def halve(upper: Column, step: Column) -> Column:
+            middle = upper - F.col("bound") / F.pow(2, step)
+            return F.when(reaches(middle), middle).otherwise(upper)
+
+        # Roots of the derivative, in the form that stays accurate when the cubic term vanishes.
+        pivot = -(c2 + F.when(c2 < 0, -1).otherwise(1) * F.sqrt(c2 * c2 - 3 * c3 * c1))
+        turns = {"turn_1": F.try_divide(pivot, 3 * c3), "turn_2": F.try_divide(c1, pivot)}
+        low_turns = (F.when(turn.between(0, 1) & reaches(turn), turn) for turn in map(F.col, turns))
+        bound = F.least(F.when(F.col("far_value") <= level, 1.0), *low_turns)
+        share = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.col("bound"), halve)
+        crossing = F.when(F.col("bound").isNotNull(), F.col("start") + F.col("width") * share)
+        bounded = self._outward_cubics(fitted, keys).withColumns(turns).withColumn("bound", bound)
+        return (
+            bounded.withColumn("crossing", crossing)
+            .groupBy(*keys)
+            .agg(
+                F.min(F.when(F.col("width") > 0, F.col("crossing"))).alias("crossing_above"),
+                F.max(F.when(F.col("width") < 0, F.col("crossing"))).alias("crossing_below"),
+            )
+        )
+
+    def _curvature_map(self) -> np.ndarray:
+        """The matrix that takes the values at the knots to the second derivatives there."""
+        widths, size = np.diff(self._knots), len(self._knots)
+        smoothness, slope_change = np.zeros((size, size)), np.zeros((size, size))
+        for i, (before, after) in enumerate(zip(widths, widths[1:]), start=1):
+            smoothness[i, i - 1 : i + 2] = before, 2 * (before + after), after
+            slope_change[i, i - 1 : i + 2] = 6 / before, -6 / before - 6 / after, 6 / after
+        if self._boundary == "natural":
+            smoothness[0, 0] = smoothness[-1, -1] = widths.sum()
+        else:
+            smoothness[0, :3] = widths[1], -widths[0] - widths[1], widths[0]
+            smoothness[-1, -3:] = widths[-1], -widths[-2] - widths[-1], widths[-2]
+        return np.linalg.solve(smoothness, slope_change)
+
+    def _limited(self, point: Column) -> Column:
+        if self._extrapolation == "cubic":
+            return point
+        first, last = self._knots[0], self._knots[-1]
+        return F.when(point < first, first).when(point > last, last).otherwise(point)
+
+    def _value(self, point: str, segment: str) -> Column:
+        (start, end), (low, high), (bend_low, bend_high) = self._at_knots(F.col(segment), F.col(segment) + 1)
+        behind, ahead, width = F.col(point) - start, end - F.col(point), end - start
+        bend = ((width + ahead) * bend_low + (width + behind) * bend_high) * (1 / 6)
+        return (ahead * low + behind * high - behind * ahead * bend) / width
+
+    def _outward_cubics(self, fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each segment as c0 + c1*s + c2*s^2 + c3*s^3 in the share s of the way from its end nearer to the knot 0."""
+        centre = self._knots.index(0.0)
+        far_ends = F.explode(F.lit([i for i in range(len(self._knots)) if i != centre]))
+        near_end = F.col("_far") + F.when(F.col("_far") > centre, -1).otherwise(1)
+        (start, end), (near, far), bends = self._at_knots(near_end, F.col("_far"))
+        ends = {"start": start, "width": end - start, "c0": near, "far_value": far}
+        segments = fitted.withColumn("_far", far_ends).withColumns(ends | dict(zip(("bend_near", "bend_far"), bends)))
+        return segments.selectExpr(
+            *(f"`{name}`" for name in (*keys, *ends)),
+            "far_value - c0 - (2 * bend_near + bend_far) * width * width / 6 AS c1",
+            "bend_near * width * width / 2 AS c2",
+            "(bend_far - bend_near) * width * width / 6 AS c3",
+        )
+
+    def _at_knots(self, *indexes: Column) -> list[list[Column]]:
+        """The positions, the values and the second derivatives at some knots."""
+        arrays = (F.lit(self._knots), F.col("knot_values"), F.col(self._curvatures))
+        return [[F.get(array, index) for index in indexes] for array in arrays]

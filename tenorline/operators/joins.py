@@ -4,6 +4,7 @@ Nothing here is broadcast on trust. A hint is given only after a measurement or
 Spark decides from table statistics, and adaptive execution splits skewed partitions.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tenorline.operators.reshape import literal_table, zero_fill
 from tenorline.operators.sizing import BROADCAST_BYTES, measured_bytes
 from tenorline.runtime.session import task_count
 
+# Blocks reach tasks by their hash, so it takes many per task to even out the load.
+BLOCKS_PER_TASK = 16
+
 # Names that both sides share, or each right-hand column with the left-hand expression that it must equal.
 JoinKeys = Sequence[str] | Mapping[str, ColumnLike]
 
@@ -141,17 +145,23 @@ def fan_out(
     """Many-to-many inner join on a few heavy keys, such as currencies; null matches null.
 
     The work is divided by the ``spread_by`` column of ``stream`` and never by the key alone, so a key with most of
-    the rows still uses every task. ``table`` is measured and broadcast if it fits; otherwise it is salted.
+    the rows still uses every task. ``table`` is measured and broadcast if it fits. Otherwise both sides are salted,
+    and each pair of salts becomes a block of work.
     """
     tasks = task_count(stream.sparkSession)
     if measured_bytes(table) <= broadcast_bytes:
         return join_on(stream.repartition(tasks, spread_by), F.broadcast(table), keys, nulls_match=True)
-    stream = stream.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(tasks - 1))))
-    block = F.struct(*keys, "_salt")
-    stream = stream.withColumn("_block", block).repartition(tasks, "_block")
-    table = table.withColumn("_block", block).drop(*keys, "_salt").repartition(tasks, "_block")
-    return stream.join(table.hint("merge"), "_block").drop("_block", "_salt")
+    salts = math.isqrt(BLOCKS_PER_TASK * tasks)
+
+    def in_blocks(side: DataFrame, own_salt: str, other_salt: str, hashed: Sequence[str]) -> DataFrame:
+        salted = side.withColumn(own_salt, F.pmod(F.hash(*hashed), F.lit(salts)))
+        copies = salted.withColumn(other_salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        # One text key lets the join keep this partitioning, which Spark would otherwise shrink to fit its small input.
+        block = F.to_json(F.struct(*keys, "_stream_salt", "_table_salt")).alias("_block")
+        return copies.select(*side.columns, block).repartition(tasks, "_block")
+
+    table_blocks = in_blocks(table, "_table_salt", "_stream_salt", table.columns).drop(*keys).hint("merge")
+    return in_blocks(stream, "_stream_salt", "_table_salt", [spread_by]).join(table_blocks, "_block").drop("_block")
 
 
 def _key_pairs(keys: JoinKeys) -> dict[str, Column]:

@@ -31,24 +31,34 @@ def running(
     order: Sequence[ColumnLike],
     earlier: Summaries,
     whole: Summaries | None = None,
+    *,
+    distinct: bool = False,
+    partition_by: Sequence[str] | None = None,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add aggregates over the group's strictly ``earlier`` rows, and over the ``whole`` group.
 
-    ``order`` should leave few ties, because tied rows stay in one range. ``df`` is read more than once, so pass a
-    stored or cheap frame.
+    ``order`` should leave few ties, because tied rows stay in one range; with ``distinct``, identical rows count
+    once. Ordinary groups are shuffled once, by all ``keys`` or by the subset ``partition_by`` that later groupings
+    can reuse. ``df`` is read more than once, so pass a stored or cheap frame.
     """
-    whole = whole or {}
-    rows = df.withColumns({name: as_column(value) for name, (_, value) in {**earlier, **whole}.items()})
-    hot_groups = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_group_rows)
+    whole, partition_by = whole or {}, partition_by or keys
+
+    def with_inputs(rows: DataFrame) -> DataFrame:
+        inputs = {name: as_column(value) for name, (_, value) in {**earlier, **whole}.items()}
+        return (rows.distinct() if distinct else rows).withColumns(inputs)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _summarize(with_inputs(rows.repartition(*partition_by)), keys, order, earlier, whole)
+
+    hot_groups = df.groupBy(*partition_by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_group_rows)
     hot_rows = hot_groups.agg(F.sum("_rows")).first()[0]
     if not hot_rows:
-        return _summarize(rows, keys, order, earlier, whole)
-    hot_keys = materialize(hot_groups.select(*keys), "hot_keys")
-    ordinary = join_on(rows, hot_keys, keys, "left_anti", nulls_match=True)
-    hot = join_on(rows, hot_keys, keys, "left_semi", nulls_match=True)
+        return ordinary(df)
+    hot_keys = materialize(hot_groups.select(*partition_by), "hot_keys")
+    hot = with_inputs(join_on(df, hot_keys, partition_by, "left_semi", nulls_match=True))
     slices = max(task_count(df.sparkSession), hot_rows // SLICE_ROWS)
-    return _summarize(ordinary, keys, order, earlier, whole).unionByName(
+    return ordinary(join_on(df, hot_keys, partition_by, "left_anti", nulls_match=True)).unionByName(
         _summarize_in_slices(hot, keys, order, earlier, whole, slices)
     )
 
@@ -62,7 +72,8 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, counted from 1, and ``group_size``. A row of ``weight`` w fills w positions, up to its own."""
     weight = F.lit(1) if weight is None else as_column(weight)
-    placed = running(df, keys, order, {"position": (F.sum, weight)}, {"group_size": (F.sum, weight)}, hot_group_rows)
+    total = (F.sum, weight)
+    placed = running(df, keys, order, {"position": total}, {"group_size": total}, hot_group_rows=hot_group_rows)
     return placed.withColumn("position", F.coalesce("position", F.lit(0)) + weight)
 
 
@@ -73,9 +84,10 @@ def decumulate(
     value: str,
     output: str,
     method: DecumulationMethod = "prior_sum",
+    partition_by: Sequence[str] | None = None,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Turn cumulative values into increments along ``step``; ties go by value, nulls last.
+    """Turn cumulative values into increments along ``step``. Repeats count once; ties go by value, nulls last.
 
     ``prior_sum`` subtracts all earlier values, so 1, 3, 6, 10 gives 1, 2, 2, 0. ``lag`` subtracts only the nearest
     earlier one that is not null, which gives 1, 2, 3, 4.
@@ -86,7 +98,10 @@ def decumulate(
         summary, deduction = (F.max, F.when(F.col(value).isNotNull(), F.struct(step, value))), f"_earlier.{value}"
     else:
         raise ValueError(f"Unknown decumulation method {method!r}")
-    rows = running(df, keys, [step, F.asc_nulls_last(value)], {"_earlier": summary}, hot_group_rows=hot_group_rows)
+    order = [step, F.asc_nulls_last(value)]
+    rows = running(
+        df, keys, order, {"_earlier": summary}, distinct=True, partition_by=partition_by, hot_group_rows=hot_group_rows
+    )
     return rows.withColumn(output, F.col(value) - zero_if_null(deduction)).drop("_earlier")
 
 

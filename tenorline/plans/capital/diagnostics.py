@@ -5,24 +5,29 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import classify
 from tenorline.functions.text import normalize_text
+from tenorline.functions.vectors import gather_vector
 from tenorline.operators.joins import flag_matches
-from tenorline.operators.reshape import pivot_values, union_labelled
+from tenorline.operators.reshape import union_feeds
+from tenorline.plans.capital.grid import describe, with_products
+from tenorline.plans.capital.market import PORTFOLIO_POINT
 from tenorline.plans.capital.model import CapitalModel
-from tenorline.plans.capital.settings import GROUP, SCENARIO_NAMES
+from tenorline.plans.capital.settings import DELIVERED, SCENARIO_NAMES
+from tenorline.plans.capital.valuation import RATES_DOWN
 
 
 def portfolio_coverage(model: CapitalModel) -> DataFrame:
     """Each delivered portfolio's rows at four stages, and the first stage at which it drops out."""
-    revaluation = model.revaluation
-    stages = {
-        "snapshot_rows": model.inputs.sensitivities,
-        "model_input_rows": model.stored_inputs,
-        "grid_rows": model.sensitivity_grid,
-        "revalued_rows": revaluation,
-    }
-    seen = union_labelled({name: rows.select("portfolio") for name, rows in stages.items()}, "stage")
-    counts = pivot_values(seen, ["portfolio"], "stage", {name: name for name in stages}, "stage", F.count)
-    names = model.inputs.hierarchy.select(normalize_text("portfolio").alias("name"))
+    grids = flag_matches(*model.gather("sensitivity_grid", "blended_moves"), PORTFOLIO_POINT, "is_revalued")
+    hierarchy, size = model.inputs.hierarchy, F.count("*")
+    counts = union_feeds(
+        [
+            model.inputs.sensitivities.groupBy("portfolio").agg(size.alias("snapshot_rows")),
+            with_products(model.amounts.distinct().groupBy("portfolio").agg(size.alias("model_input_rows")), hierarchy),
+            grids.groupBy("portfolio").agg(size.alias("grid_rows"), F.count_if("is_revalued").alias("revalued_rows")),
+        ]
+    )
+    stages = ["snapshot_rows", "model_input_rows", "grid_rows", "revalued_rows"]
+    totals = counts.groupBy("portfolio").agg(*(F.sum(name).alias(name) for name in stages)).fillna(0, stages)
     status = classify(
         [
             (~F.col("in_hierarchy"), "not_in_hierarchy"),
@@ -33,16 +38,31 @@ def portfolio_coverage(model: CapitalModel) -> DataFrame:
         ],
         default="covered",
     )
-    flagged = flag_matches(counts, names, {"name": normalize_text("portfolio")}, "in_hierarchy")
+    name = {"name": normalize_text("portfolio")}
+    flagged = flag_matches(totals, hierarchy.withColumns(name), name, "in_hierarchy")
     return flagged.select("portfolio", *stages, status.alias("status"))
 
 
-def missing_scenario_labels(model_inputs: DataFrame) -> DataFrame:
+def stress_exposure(model: CapitalModel) -> DataFrame:
+    """Per currency, the rates-down sensitivity and the stress applied to it. Without a stress, capital counts as 0."""
+    forecast, stresses = model.gather("forecast_sensitivities", "stresses")
+    exposed = (
+        forecast.where(F.col("scenario") == RATES_DOWN)
+        .groupBy("currency_code")
+        .agg(F.count("*").alias("series_count"), F.sum("amount").cast("double").alias("rates_down_amount"))
+    )
+    return exposed.join(stresses, "currency_code", "left")
+
+
+def missing_scenario_labels(model: CapitalModel) -> DataFrame:
     """The groups that have no amount, or several different ones, for some of the forecast's scenarios."""
-    labels = model_inputs.groupBy(*GROUP, "scenario_name").agg(F.count("amount").alias("amounts"))
-    name, amounts = F.col("scenario_name"), F.col("amounts")
-    groups = labels.groupBy(*GROUP).agg(
-        F.array_except(F.lit(sorted(SCENARIO_NAMES)), F.collect_list(F.when(amounts > 0, name))).alias("missing_scenarios"),
-        F.sort_array(F.collect_list(F.when(amounts > 1, name))).alias("conflicting_scenarios"),
+    names = F.lit(sorted(SCENARIO_NAMES))
+    slot = (F.array_position(names, F.col("scenario_name")) - 1).alias("slot")
+    different = model.amounts.select(*DELIVERED, slot, "amount").distinct()
+    counted = different.groupBy(*DELIVERED).agg(gather_vector("count", "slot", "amount", len(SCENARIO_NAMES)).alias("n"))
+    listed = counted.where((F.array_min("n") == 0) | (F.array_max("n") > 1)).select(
+        *DELIVERED,
+        F.filter(names, lambda _, i: F.col("n")[i] == 0).alias("missing_scenarios"),
+        F.filter(names, lambda _, i: F.col("n")[i] > 1).alias("conflicting_scenarios"),
     )
-    return groups.where(F.size("missing_scenarios") + F.size("conflicting_scenarios") > 0)
+    return describe(listed, model.inputs.hierarchy)

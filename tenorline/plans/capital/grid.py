@@ -1,90 +1,105 @@
-"""From delivered scenario amounts to a seven-point sensitivity grid per model input and tenor."""
+"""From delivered scenario amounts to a seven-point sensitivity grid per model input and tenor.
+
+Amounts do not depend on a portfolio's currency or product, and a model input fixes its accounting labels. The work
+is therefore done per country, portfolio and model input, and ``describe`` adds the other columns to the results.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.functions.conditions import classify, in_combinations
+from tenorline.functions.conditions import classify, in_combinations, translate
 from tenorline.functions.text import extract_int
 from tenorline.functions.vectors import gather_vector
 from tenorline.operators.joins import join_normalized
-from tenorline.operators.ordered import decumulate
-from tenorline.operators.reshape import union_feeds
+from tenorline.operators.ordered import DecumulationMethod, decumulate
+from tenorline.operators.reshape import literal_table
 from tenorline.plans.capital.settings import (
     BUCKET_TENORS,
     BUCKETED_SHIFTS,
+    COMPONENTS,
+    DELIVERED,
     FORECAST_TYPE,
     GRID,
     GROUP,
-    KEY,
     MODEL_INPUTS,
+    OWNER,
     SCENARIO_NAMES,
+    SERIES,
     TAX_INDICATOR,
     WING_SHIFTS,
-    WingDivisor,
 )
 
 
-def model_inputs(sensitivities: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """The amounts that the forecast uses, labelled, under each currency and product that their portfolio has had."""
-    components = ["balance_sheet_component_name", "ifrs_earnings_component_name"]
+def used_amounts(sensitivities: DataFrame) -> DataFrame:
+    """The delivered amounts that the forecast uses, each with its ``model_input``. Repeats stay."""
     used = sensitivities.where(
         (F.col("tax_indicator_name") == TAX_INDICATOR)
         & F.col("scenario_name").isin(*SCENARIO_NAMES)
-        & in_combinations(components, MODEL_INPUTS)
+        & in_combinations(COMPONENTS, MODEL_INPUTS.values())
     )
-    attributes = hierarchy.select(
+    model_input = classify((in_combinations(COMPONENTS, [pair]), name) for name, pair in MODEL_INPUTS.items())
+    return used.select(*OWNER, model_input.alias("model_input"), "scenario_name", "amount")
+
+
+def with_products(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each row under every currency and product that its portfolio has had. Unknown portfolios drop out."""
+    products = hierarchy.select(
         "portfolio",
         F.col("target_currency_name").alias("currency_code"),
         F.col("product_type_name").alias("product_type"),
     )
+    return join_normalized(rows, products, ["portfolio"])
+
+
+def describe(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Widen rows per country, portfolio and model input to the nine columns of a group."""
     labels = {
-        "forecast_type": F.lit(FORECAST_TYPE),
-        "model_input": classify((in_combinations(components, [pair]), name) for pair, name in MODEL_INPUTS.items()),
+        column: translate("model_input", {name: pair[i] for name, pair in MODEL_INPUTS.items()})
+        for i, column in enumerate(COMPONENTS)
     }
-    described = join_normalized(used, attributes, ["portfolio"]).withColumns(labels)
-    return described.select(*KEY, "scenario_name", *labels, "amount").distinct()
+    labels |= {"tax_indicator_name": F.lit(TAX_INDICATOR), "forecast_type": F.lit(FORECAST_TYPE)}
+    values = [name for name in rows.columns if name not in DELIVERED]
+    return with_products(rows, hierarchy).withColumns(labels).select(*GROUP, *values)
 
 
-def scenario_attributes(inputs: DataFrame) -> DataFrame:
-    """Read from each label its shift ``bp``, whether it ``is_parallel``, and the ``tenor`` up to which it reaches."""
-    is_parallel = ~F.col("scenario_name").startswith("Partial")
-    reach = F.when(is_parallel, BUCKET_TENORS[-1]).otherwise(extract_int("scenario_name", r"up to (\d+)yr"))
-    return inputs.withColumns(
-        {"bp": extract_int("scenario_name", r"RF\s*([+-]?\d+)"), "is_parallel": is_parallel, "tenor": reach}
+def scenario_points(amounts: DataFrame) -> DataFrame:
+    """Replace each label by its shift ``bp`` and the ``tenor`` up to which it reaches. Each label is parsed once."""
+    labels = literal_table(amounts.sparkSession, [(name,) for name in SCENARIO_NAMES], "scenario_name string")
+    partial_reach = F.when(F.col("scenario_name").startswith("Partial"), extract_int("scenario_name", r"up to (\d+)yr"))
+    meanings = labels.withColumns(
+        {"bp": extract_int("scenario_name", r"RF\s*([+-]?\d+)"), "tenor": partial_reach.otherwise(BUCKET_TENORS[-1])}
     )
+    return amounts.join(meanings, "scenario_name").select(*DELIVERED, "bp", "tenor", "amount")
 
 
-def bucket_sensitivities(points: DataFrame, method: str) -> DataFrame:
-    """The value of each tenor bucket, from amounts that are cumulative along the curve."""
-    cumulative = points.where(F.col("bp").isin(*BUCKETED_SHIFTS)).select(*GROUP, "bp", "tenor", "amount")
-    return decumulate(cumulative, [*GROUP, "bp"], "tenor", "amount", "bucket_value", method).drop("amount").distinct()
-
+def bucket_values(points: DataFrame, method: DecumulationMethod) -> DataFrame:
+    """The value of each tenor bucket, from amounts that are cumulative along the curve.
 
-def sensitivity_grid(points: DataFrame, buckets: DataFrame, wing_divisor: WingDivisor) -> DataFrame:
-    """Seven values per group and tenor; the two at 200 bp are extrapolated, and gaps become 0 only afterwards.
-
-    A group with a null attribute, or without any 200 bp amount, has no grid.
+    The 200 bp shifts have no buckets and keep their amounts. Unless a portfolio is hot, this is the only shuffle on
+    the way to the grid.
     """
-    wings = {f"{side}_200": _wing(side, wing_divisor) for side in ("neg", "pos")}
-    cells = _bucket_cells(points, buckets).withColumns(wings | {"base": F.lit(0.0)})
-    return cells.select(*GROUP, "tenor", *GRID).fillna(0.0, list(GRID))
+    increments = decumulate(points, [*DELIVERED, "bp"], "tenor", "amount", "increment", method, partition_by=OWNER)
+    value = F.when(F.col("bp").isin(*WING_SHIFTS), F.col("amount")).otherwise(F.col("increment"))
+    return increments.select(*DELIVERED, "bp", "tenor", value.alias("bucket_value")).distinct()
 
 
-def _bucket_cells(points: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Per group and tenor, the smallest value at each bucketed shift, beside the group's totals and 200 bp amounts.
+def bucket_cells(buckets: DataFrame) -> DataFrame:
+    """Per model input and tenor, the smallest value at each bucketed shift.
 
-    One aggregation collects a whole group in a fixed number of cells, so nothing has to be joined back.
+    Each row also has the ``total`` over all tenors and the ``parallel`` amounts at 200 bp. A model input without any
+    200 bp row drops out.
     """
     inner = [name for name, bp in GRID.items() if bp in BUCKETED_SHIFTS]
     outer = [name for name, bp in GRID.items() if bp in WING_SHIFTS]
     is_wing = F.col("bp").isin(*WING_SHIFTS)
-    rows = union_feeds([buckets, points.where(is_wing).select(*GROUP, "bp", F.col("amount").alias("bucket_value"))])
-    spread = {name: F.when(F.col("bp") == GRID[name], F.col("bucket_value")) for name in inner + outer}
-    slot = F.array_position(F.lit(list(BUCKET_TENORS)), F.col("tenor")) - 1
-    groups = (
-        rows.dropna(subset=list(GROUP))
-        .withColumns(spread | {"slot": slot})
-        .groupBy(*GROUP)
+    by_shift = {name: F.when(F.col("bp") == GRID[name], F.col("bucket_value")) for name in inner + outer}
+    slot = F.when(~is_wing, F.array_position(F.lit(list(BUCKET_TENORS)), F.col("tenor")) - 1)
+    # One aggregation holds a whole model input in a fixed number of cells, so no total has to be joined back.
+    whole = (
+        buckets.withColumns(by_shift | {"slot": slot})
+        .groupBy(*DELIVERED)
         .agg(
             *(gather_vector("min", "slot", name, len(BUCKET_TENORS)).alias(name) for name in ("tenor", *inner)),
             F.struct(*(F.sum(name).alias(name) for name in inner)).alias("total"),
@@ -92,13 +107,27 @@ def _bucket_cells(points: DataFrame, buckets: DataFrame) -> DataFrame:
             F.bool_or(is_wing).alias("has_wing"),
         )
     )
-    cells = groups.where("has_wing").select(*GROUP, "total", "parallel", F.inline(F.arrays_zip("tenor", *inner)))
+    cells = whole.where("has_wing").select(*DELIVERED, "total", "parallel", F.inline(F.arrays_zip("tenor", *inner)))
     return cells.dropna(subset=["tenor"])
 
 
-def _wing(side: str, wing_divisor: WingDivisor) -> Column:
-    """The line through a bucket's values at 50 and 100 bp, continued to 200 bp and scaled by the parallel amount."""
-    continued = 3 * F.col(f"{side}_100") - 2 * F.col(f"{side}_50")
-    factor = {"as_written": 2, "matched": 3}[wing_divisor]
-    divisor = factor * F.col(f"total.{side}_100") - 2 * F.col(f"total.{side}_50")
-    return F.try_divide(continued * F.col(f"parallel.{side}_200"), divisor)
+def extrapolate_wings(cells: DataFrame, divisor_factor: int | Column, by: Sequence[str] = ()) -> DataFrame:
+    """Complete the cells to seven values. Gaps become 0 only after the two at 200 bp have been derived.
+
+    The line through a bucket's values at 50 and 100 bp is continued to 200 bp. It is scaled by the parallel amount
+    over ``divisor_factor * T100 - 2 * T50``, where T is the total of all buckets.
+    """
+
+    def wing(side: str) -> Column:
+        continued = 3 * F.col(f"{side}_100") - 2 * F.col(f"{side}_50")
+        divisor = divisor_factor * F.col(f"total.{side}_100") - 2 * F.col(f"total.{side}_50")
+        return F.try_divide(continued * F.col(f"parallel.{side}_200"), divisor)
+
+    completed = cells.withColumns({"neg_200": wing("neg"), "base": F.lit(0.0), "pos_200": wing("pos")})
+    return completed.select(*by, *DELIVERED, "tenor", *GRID).fillna(0.0, list(GRID))
+
+
+def pool_grids(grids: DataFrame, hierarchy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Grids summed per series and ``by``. A spline is linear in its values, so the sum stands for all its parts."""
+    pooled = grids.groupBy(*OWNER, *by).agg(*(F.sum(name).alias(name) for name in GRID))
+    return with_products(pooled, hierarchy).dropna(subset=list(SERIES)).select(*SERIES, *by, *GRID)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +11,12 @@ from tenorline.functions.dates import parse_date, quarter_end_before
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.settings import CapitalSettings
 from tenorline.runtime.concurrency import concurrently
-from tenorline.sources.outputs import Audit, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 
-MARKET_STAGES = ("curve_moves", "blended_moves")
-SENSITIVITY_STAGES = ("model_inputs", "sensitivity_grid")
-VALUATION_STAGES = ("category_totals", "forecast_sensitivities", "capital")
-STAGES = MARKET_STAGES + SENSITIVITY_STAGES + VALUATION_STAGES
+# These are built from the inputs alone, side by side; each later stage reads its predecessors' tables.
+INPUT_STAGES = ("curve_moves", "blended_moves", "model_inputs", "sensitivity_grid")
+STAGES = (*INPUT_STAGES, "category_totals", "forecast_sensitivities", "capital")
 
 
 @dataclass(frozen=True)
@@ -54,24 +54,20 @@ def run_capital_forecast(
     input is empty or lacks a column. Passing the ``load_ts`` of a stopped run continues it from its stored stages.
     """
     model = forecast_model(tables, run_date, forecast_date, settings)
-    inputs = model.inputs
-    audit = Audit(load_ts or current_stamp(), inputs.quarter_end, parse_date(run_date, "run date"), inputs.forecast_date)
+    audit = Audit.for_run(run_date, model.inputs.forecast_date, load_ts)
     return store_stages(model, StageStore(tables.spark, output, audit, database), last_stage)
 
 
 def store_stages(model: CapitalModel, store: StageStore, last_stage: str = STAGES[-1]) -> CapitalRun:
-    """Store the stages that are not stored yet. Each reads its predecessors from their tables."""
+    """Store the stages up to ``last_stage`` that are not stored yet."""
     if last_stage not in STAGES:
         raise InputError(f"The last stage must be one of {STAGES}, not {last_stage!r}")
     wanted = STAGES[: STAGES.index(last_stage) + 1]
 
-    def keep(branch: tuple[str, ...]) -> None:
-        for stage in filter(wanted.__contains__, branch):
-            stored = store.keep(stage, lambda stage=stage: getattr(model, stage)).drop(*store.audit.columns())
-            setattr(model, stage, stored)
-            if stage == "model_inputs":
-                model.stored_inputs = stored
+    def keep(stage: str) -> None:
+        setattr(model, stage, store.keep(stage, lambda: getattr(model, stage)).drop(*store.audit.columns()))
 
-    concurrently(model.spark, lambda: keep(MARKET_STAGES), lambda: keep(SENSITIVITY_STAGES))
-    keep(VALUATION_STAGES)
+    concurrently(model.spark, *(partial(keep, stage) for stage in wanted[: len(INPUT_STAGES)]))
+    for stage in wanted[len(INPUT_STAGES) :]:
+        keep(stage)
     return CapitalRun({stage: getattr(model, stage) for stage in wanted}, store.audit)

@@ -16,6 +16,7 @@ from tenorline.plans.capital.settings import CREDIT_RATINGS, FORECAST_SHIFT_BP,
 
 CURVE_POINT = ("currency_code", "curve_name", "tenor")
 PORTFOLIO_POINT = ("portfolio", "currency_code", "tenor")
+PROFILE_POINT = ("profile", "currency_code", "tenor")
 MOVE_COLUMNS = tuple(f"move_{rating.lower()}" for rating in RATINGS)
 WEIGHT_COLUMNS = tuple(f"weight_{rating.lower()}" for rating in RATINGS)
 
@@ -53,8 +54,23 @@ def portfolio_segments(hierarchy: DataFrame, overrides: Mapping[str, str]) -> Da
     return apply_overrides(named, overrides, "portfolio", "liability_segment_name").distinct()
 
 
-def portfolio_weights(segments: DataFrame, asset_mixes: DataFrame) -> DataFrame:
-    """Each portfolio's weight per currency, rating and tenor.
+def segment_profiles(segments: DataFrame) -> DataFrame:
+    """Per portfolio, the set of its ``segments`` and that set's digest, its ``profile``.
+
+    Weights and moves depend on nothing else, so they are worked out for a few profiles and not for every portfolio.
+    """
+    pairs = F.sort_array(F.collect_set(F.struct("target_currency_name", "liability_segment_name")))
+    portfolios = segments.dropna(subset=["portfolio"]).groupBy("portfolio").agg(pairs.alias("segments"))
+    return portfolios.withColumn("profile", F.unhex(F.sha2(F.to_json("segments"), 256)))
+
+
+def per_portfolio(per_profile: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Hand each profile's rows to its portfolios."""
+    return profiles.select("portfolio", "profile").join(per_profile, "profile").drop("profile")
+
+
+def profile_weights(profiles: DataFrame, asset_mixes: DataFrame) -> DataFrame:
+    """Each profile's weight per currency, rating and tenor.
 
     A segment without a mix in the portfolio's currency takes that currency's risk-free mix. Equal weights reached
     through several segments count once.
@@ -62,15 +78,13 @@ def portfolio_weights(segments: DataFrame, asset_mixes: DataFrame) -> DataFrame:
     mixes = asset_mixes.select(
         normalize_text("liability_segment_name").alias("segment_key"),
         normalize_text("currency_code").alias("currency_key"),
-        F.struct("currency_code", "curve_name").alias("spelling"),
         *CURVE_POINT,
         F.round("refportvalue", WEIGHT_PLACES).alias("weight"),
     )
-    mixes = _normalize_curve_names(mixes).replace(RATING_ALIASES, subset=["curve_name"])
-    # Segments are distinct, so no portfolio is heavy. Dividing by portfolio before the rows multiply serves all the
-    # groupings that follow.
+    # Dividing by profile before the rows multiply serves all the groupings that follow.
+    segments = profiles.select("profile", F.inline("segments")).distinct().repartition("profile")
     matched = join_with_fallback(
-        segments.dropna(subset=["portfolio"]).repartition("portfolio"),
+        segments,
         mixes.distinct(),
         primary={
             "segment_key": normalize_text("liability_segment_name"),
@@ -78,14 +92,16 @@ def portfolio_weights(segments: DataFrame, asset_mixes: DataFrame) -> DataFrame:
         },
         fallback={"segment_key": normalize_text(_risk_free_segment())},
     )
-    rated = F.col("curve_name").isin(*RATINGS) & F.col("currency_code").isNotNull() & F.col("tenor").isNotNull()
-    weights = matched.where(rated).select("portfolio", *CURVE_POINT, "spelling", "weight").distinct()
-    return weights.groupBy("portfolio", *CURVE_POINT).agg(zero_if_null(F.sum("weight")).alias("weight"))
+    weights = _normalize_curve_names(matched.select("profile", *CURVE_POINT, "weight").distinct())
+    rated = weights.replace(RATING_ALIASES, subset=["curve_name"]).where(
+        F.col("curve_name").isin(*RATINGS) & F.col("currency_code").isNotNull() & F.col("tenor").isNotNull()
+    )
+    return rated.groupBy("profile", *CURVE_POINT).agg(zero_if_null(F.sum("weight")).alias("weight"))
 
 
 def rating_weights(weights: DataFrame) -> DataFrame:
-    """The weights with a column per rating, 0 where a portfolio holds none."""
-    wide = pivot_measures(weights, PORTFOLIO_POINT, "curve_name", RATINGS, {"weight": F.sum})
+    """The weights with a column per rating, 0 where a profile holds none."""
+    wide = pivot_measures(weights, PROFILE_POINT, "curve_name", RATINGS, {"weight": F.sum})
     return zero_fill(wide, WEIGHT_COLUMNS)
 
 
@@ -96,7 +112,7 @@ def with_moves(weighted: DataFrame, moves: DataFrame, dates: Sequence[date | Non
 
 
 def blend(rated: DataFrame, extra_rate: int) -> DataFrame:
-    """Add the blended move ``base``: the whole government move, the weighted credit moves and the extra rate."""
+    """Reduce moves and weights to ``base``: the whole government move, the weighted credit moves and the extra rate."""
     products = (F.col(f"move_{rating.lower()}") * F.col(f"weight_{rating.lower()}") for rating in CREDIT_RATINGS)
     parts = {
         "other": F.lit(extra_rate),
@@ -105,9 +121,8 @@ def blend(rated: DataFrame, extra_rate: int) -> DataFrame:
         "other_rf": extra_rate + F.col("move_govt"),
     }
     base = F.col("other_rf") + F.col("spread")
-    return rated.withColumns(parts).withColumns(
-        {"base": base, "up50": base + FORECAST_SHIFT_BP, "dn50": base - FORECAST_SHIFT_BP}
-    )
+    shifted = {"base": base, "up50": base + FORECAST_SHIFT_BP, "dn50": base - FORECAST_SHIFT_BP}
+    return rated.withColumns(parts).withColumns(shifted).drop(*MOVE_COLUMNS, *WEIGHT_COLUMNS)
 
 
 def _risk_free_segment() -> Column:

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.operators.interpolate import Spline
 from tenorline.plans.capital import grid, market, valuation
 from tenorline.plans.capital.inputs import CapitalInputs
-from tenorline.plans.capital.settings import KEY, SERIES, CapitalSettings
-from tenorline.runtime.concurrency import OnDemand, once
+from tenorline.plans.capital.settings import BUCKETED_SHIFTS, GRID, GROUP, KEY, SERIES, WING_FACTORS, CapitalSettings
+from tenorline.runtime.concurrency import OnDemand, concurrently, once
 from tenorline.runtime.scratch import materialize
 from tenorline.sources.tables import Tables
 
@@ -31,6 +32,7 @@ class CapitalModel(OnDemand):
         self.spark = tables.spark
         self.settings = settings
         self.inputs = CapitalInputs(tables, quarter_end, forecast_date)
+        self.spline = Spline(GRID, settings.boundary, settings.extrapolation)
 
     @once
     def curve_moves(self) -> DataFrame:
@@ -45,51 +47,71 @@ class CapitalModel(OnDemand):
     def portfolio_segments(self) -> DataFrame:
         return market.portfolio_segments(self.inputs.hierarchy, self.settings.overrides)
 
+    @once
+    def profiles(self) -> DataFrame:
+        """Stored: the ``profile`` that each portfolio shares with all others that have the same segments."""
+        return materialize(market.segment_profiles(self.portfolio_segments), "profiles")
+
+    @once
+    def profile_weights(self) -> DataFrame:
+        return market.profile_weights(*concurrently(self.spark, lambda: self.profiles, lambda: self.inputs.asset_mixes))
+
     @once
     def portfolio_weights(self) -> DataFrame:
-        _, asset_mixes = self.inputs.gather("hierarchy", "asset_mixes")
-        return market.portfolio_weights(self.portfolio_segments, asset_mixes)
+        return market.per_portfolio(self.profile_weights, self.profiles)
 
     @once
-    def rating_weights(self) -> DataFrame:
-        return market.rating_weights(self.portfolio_weights)
+    def rated_profiles(self) -> DataFrame:
+        """Each profile's move and weight for every rating."""
+        weights, moves = self.gather("profile_weights", "rating_moves")
+        rated = market.with_moves(market.rating_weights(weights), moves, [self.inputs.forecast_date])
+        return rated.select(*market.PROFILE_POINT, *market.MOVE_COLUMNS, *market.WEIGHT_COLUMNS)
 
     @once
     def rating_grid(self) -> DataFrame:
-        """Each portfolio's move and weight for every rating."""
-        rated = market.with_moves(*self.gather("rating_weights", "rating_moves"), [self.inputs.forecast_date])
-        return rated.select(*market.PORTFOLIO_POINT, *market.MOVE_COLUMNS, *market.WEIGHT_COLUMNS)
+        return market.per_portfolio(self.rated_profiles, self.profiles)
 
     @once
     def blended_moves(self) -> DataFrame:
-        blended = market.blend(self.rating_grid, self.settings.extra_rate)
-        return blended.drop(*market.MOVE_COLUMNS, *market.WEIGHT_COLUMNS)
+        return market.per_portfolio(market.blend(self.rated_profiles, self.settings.extra_rate), self.profiles)
 
     @once
-    def model_inputs(self) -> DataFrame:
-        return grid.model_inputs(*self.inputs.gather("sensitivities", "hierarchy"))
+    def amounts(self) -> DataFrame:
+        sensitivities, _ = self.inputs.gather("sensitivities", "hierarchy")
+        return grid.used_amounts(sensitivities)
 
     @once
-    def stored_inputs(self) -> DataFrame:
-        """The model inputs in stored form, for the stages that read them more than once."""
-        return materialize(self.model_inputs, "model_inputs")
+    def model_inputs(self) -> DataFrame:
+        described = grid.describe(self.amounts.distinct(), self.inputs.hierarchy)
+        return described.select(*KEY, "scenario_name", "forecast_type", "model_input", "amount")
 
     @once
     def points(self) -> DataFrame:
-        """The model inputs with the shift and tenor of their labels."""
-        return grid.scenario_attributes(self.stored_inputs)
+        return grid.scenario_points(self.amounts)
+
+    @once
+    def buckets(self) -> DataFrame:
+        return grid.bucket_values(self.points, self.settings.bucket_method)
 
     @once
     def bucket_sensitivities(self) -> DataFrame:
-        return grid.bucket_sensitivities(self.points, self.settings.bucket_method)
+        return grid.describe(self.buckets.where(F.col("bp").isin(*BUCKETED_SHIFTS)), self.inputs.hierarchy)
+
+    @once
+    def grids(self) -> DataFrame:
+        """The seven values per country, portfolio, model input and tenor."""
+        return grid.extrapolate_wings(grid.bucket_cells(self.buckets), WING_FACTORS[self.settings.wing_divisor])
 
     @once
     def sensitivity_grid(self) -> DataFrame:
-        return grid.sensitivity_grid(self.points, self.bucket_sensitivities, self.settings.wing_divisor)
+        """The grids of the groups that have no null attribute."""
+        return grid.describe(self.grids, self.inputs.hierarchy).dropna(subset=list(GROUP))
 
     @once
     def revaluation(self) -> DataFrame:
-        return valuation.revalue(*self.gather("sensitivity_grid", "blended_moves"), self.settings)
+        grids, blended = self.gather("sensitivity_grid", "blended_moves")
+        moved = self.spline.fit(valuation.with_blended_move(grids, blended))
+        return valuation.revalue(moved, self.spline).select(*GROUP, "tenor", *valuation.OFFSETS)
 
     @once
     def category_totals(self) -> DataFrame:
@@ -109,22 +131,24 @@ class CapitalModel(OnDemand):
 
     @once
     def book(self) -> DataFrame:
-        """Stored: all that does not depend on the day, which is each key's pooled grid and rating weights by tenor."""
-        grids, weights, _ = self.gather("sensitivity_grid", "rating_weights", "stresses")
-        pooled = valuation.pool_grids(grids, [*KEY, "tenor"])
-        return materialize(pooled.join(weights, list(market.PORTFOLIO_POINT)), "book")
+        """Stored: all that does not depend on the day, which is each series' spline and rating weights by tenor."""
+        grids, weights, _ = self.gather("grids", "profile_weights", "stresses")
+        pooled = grid.pool_grids(grids, self.inputs.hierarchy, ["tenor"])
+        profiled = pooled.join(self.profiles.select("portfolio", "profile"), "portfolio")
+        weighted = profiled.join(market.rating_weights(weights), list(market.PROFILE_POINT))
+        return materialize(self.spline.fit(weighted).drop("profile", *GRID), "book")
 
     def blended_book(self, moves: DataFrame, dates: Sequence[date | None]) -> DataFrame:
-        """The book once per ``forecast_date``, with the parts of that day's blended ``move``.
+        """The book once per ``forecast_date``, with that day's blended ``move`` and its parts.
 
         A series has one row per tenor. It is brought together before the dates multiply it, so that summing over the
         tenors afterwards needs no shuffle.
         """
-        dated = market.with_moves(self.book.repartition(*SERIES), moves, dates)
-        blended = market.blend(dated, self.settings.extra_rate)
-        return blended.withColumns({"move": F.col("base"), "base": F.lit(0.0)})
+        book, moves = concurrently(self.spark, lambda: self.book, lambda: materialize(moves, "moves"))
+        dated = market.with_moves(book.repartition(*SERIES), moves, dates)
+        return market.blend(dated, self.settings.extra_rate).withColumnRenamed("base", "move")
 
     def capital_on(self, curves: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Capital per ``forecast_date`` and key, from one load of ``curves`` for each of the ``dates``."""
-        moves = materialize(market.daily_rating_moves(curves, self.inputs.opening_curves), "moves")
-        return valuation.capital_at_moves(self.blended_book(moves, dates), self.stresses, self.settings, ["forecast_date"])
+        moved = self.blended_book(market.daily_rating_moves(curves, self.inputs.opening_curves), dates)
+        return valuation.capital_at_moves(moved, self.spline, self.stresses, ["forecast_date"])

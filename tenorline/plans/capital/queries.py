@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.functions.dates import quarter_end_before
-from tenorline.plans.capital import diagnostics, reports, stress, what_if
+from tenorline.plans.capital import diagnostics, grid, reports, stress, what_if
 from tenorline.plans.capital.backfill import capital_history, run_capital_backfill
 from tenorline.plans.capital.job import run_capital_forecast
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.swap_spreads import run_swap_spread_curation
 from tenorline.plans.defaults import CAPITAL_SETTINGS, KNOWLEDGE_CUTOFF, RUN_DATE
 from tenorline.runtime.scratch import scratch_path
-from tenorline.sources.outputs import Audit, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 
 
@@ -69,6 +69,12 @@ def model_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return _model(spark, data_dir, run_date).model_inputs
 
 
+def scenario_attributes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The model inputs with the shift and the tenor that their scenario labels stand for."""
+    model = _model(spark, data_dir, run_date)
+    return grid.describe(model.points.distinct(), model.inputs.hierarchy)
+
+
 def bucket_sensitivities(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The model inputs per shift and tenor bucket."""
     return _model(spark, data_dir, run_date).bucket_sensitivities
@@ -93,11 +99,16 @@ def forecast_sensitivities(spark: SparkSession, data_dir: str, run_date: date =
     """Each portfolio's value change for 50 bp more or less, stored as a decimal and returned as a double."""
     model = _model(spark, data_dir, run_date)
     forecast = model.forecast_sensitivities
-    audit = Audit(current_stamp(), model.inputs.quarter_end, run_date, model.inputs.forecast_date)
+    audit = Audit.for_run(run_date, model.inputs.forecast_date)
     stored = StageStore(spark, scratch_path(spark, "forecast"), audit).keep("forecast_sensitivities", lambda: forecast)
     return stored.drop(*audit.columns()).withColumn("amount", F.col("amount").cast("double"))
 
 
+def capital_stress_exposure(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each currency's capital stress beside the rates-down sensitivity that it scales."""
+    return diagnostics.stress_exposure(_model(spark, data_dir, run_date))
+
+
 def forecast_portfolio_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stage at which each delivered portfolio drops out of the forecast, if any."""
     return diagnostics.portfolio_coverage(_model(spark, data_dir, run_date))
@@ -105,7 +116,7 @@ def forecast_portfolio_coverage(spark: SparkSession, data_dir: str, run_date: da
 
 def missing_scenario_labels(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Model inputs with missing or conflicting scenario amounts."""
-    return diagnostics.missing_scenario_labels(_model(spark, data_dir, run_date).model_inputs)
+    return diagnostics.missing_scenario_labels(_model(spark, data_dir, run_date))
 
 
 def capital_method_comparison(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -126,17 +137,17 @@ def capital_forecast_as_known(spark: SparkSession, data_dir: str, cutoff: dateti
 
 def spline_stress_ladder(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each portfolio's value change over a ladder of parallel shifts."""
-    return stress.stress_ladder(_model(spark, data_dir, run_date).sensitivity_grid)
+    return stress.stress_ladder(_model(spark, data_dir, run_date))
 
 
 def reverse_stress_shift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The smallest parallel shifts that cost each portfolio 100,000."""
-    return stress.reverse_stress(_model(spark, data_dir, run_date).sensitivity_grid)
+    return stress.reverse_stress(_model(spark, data_dir, run_date))
 
 
 def sensitivity_convexity_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The first- and second-order rate sensitivity of every model input."""
-    return stress.convexity_fit(_model(spark, data_dir, run_date).model_inputs)
+    return stress.convexity_fit(_model(spark, data_dir, run_date))
 
 
 def capital_rollup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -9,6 +9,8 @@ from tenorline.operators.interpolate import Boundary, Extrapolation
 from tenorline.operators.ordered import DecumulationMethod
 
 WingDivisor = Literal["as_written", "matched"]
+# The factor of the 100 bp total in each divisor.
+WING_FACTORS = {"as_written": 2, "matched": 3}
 
 # Capital is stated per KEY. Its tax indicator and components are the same everywhere, so SERIES identifies a row too.
 KEY = (
@@ -21,25 +23,32 @@ KEY = (
     "product_type",
 )
 SERIES = ("country_name", "portfolio", "currency_code", "product_type")
-# Sensitivities are stated per GROUP.
+# Sensitivities are stated per GROUP, but delivered for a country's portfolio, whatever its currency and product.
 GROUP = (*KEY, "forecast_type", "model_input")
+OWNER = ("country_name", "portfolio")
+DELIVERED = (*OWNER, "model_input")
 
 # The marker in the file name of each sensitivity delivery.
 DELIVERIES = {1: "part 1", 2: "part 2"}
 
 TAX_INDICATOR = "Pre-Tax, Pre-MI"
 FORECAST_TYPE = "Net"
-# The model input of each balance-sheet and earnings component that the forecast uses.
+# The balance-sheet and earnings component of each model input. The forecast uses no others.
+COMPONENTS = ("balance_sheet_component_name", "ifrs_earnings_component_name")
 MODEL_INPUTS = {
-    ("Net Impact", "P&L"): "Gross BE",
-    ("Net Impact", "OCI"): "Gross RA",
-    ("Net Impact", "Impacts absorbed by CSM"): "Gross Excess CoG",
-    ("Liabilities Detail", "RA"): "Modco BE",
+    "Gross BE": ("Net Impact", "P&L"),
+    "Gross RA": ("Net Impact", "OCI"),
+    "Gross Excess CoG": ("Net Impact", "Impacts absorbed by CSM"),
+    "Modco BE": ("Liabilities Detail", "RA"),
 }
 # Best estimate, risk adjustment and cost of guarantees, as they appear in the model inputs' names.
 CATEGORIES = ("BE", "RA", "COG")
-# The components under which revalued amounts are reported.
-REPORTED_COMPONENTS = {"balance_sheet_component_name": "Net", "ifrs_earnings_component_name": "OCI"}
+# The labels under which revalued amounts are reported.
+REPORTED_LABELS = {
+    "tax_indicator_name": TAX_INDICATOR,
+    "balance_sheet_component_name": "Net",
+    "ifrs_earnings_component_name": "OCI",
+}
 
 # The shift in basis points of each grid column.
 GRID = {"neg_200": -200, "neg_100": -100, "neg_50": -50, "base": 0, "pos_50": 50, "pos_100": 100, "pos_200": 200}

@@ -210,6 +210,9 @@ SENSITIVITY_SNAPSHOT_SQL = f"{LATEST_DAY} SELECT * EXCLUDE (source_file) FROM sn
 
 MODEL_INPUTS_SQL = f"{LATEST_DAY} FROM model_inputs"
 
+SCENARIO_ATTRIBUTES_SQL = f"""{LATEST_DAY}
+SELECT {_GROUP}, bp, tenor, amount FROM model_inputs JOIN labels USING (scenario_name)"""
+
 BUCKET_SENSITIVITIES_SQL = f"{LATEST_DAY} FROM buckets"
 
 SENSITIVITY_GRID_SQL = f"{LATEST_DAY} FROM grid"
@@ -221,6 +224,11 @@ CATEGORY_TOTALS_SQL = f"{LATEST_DAY} SELECT * EXCLUDE (forecast_date) FROM categ
 FORECAST_SENSITIVITIES_SQL = f"""{LATEST_DAY}
 SELECT {_KEY}, scenario, {_number_or_zero("amount")} AS amount FROM forecast"""
 
+CAPITAL_STRESS_EXPOSURE_SQL = f"""{LATEST_DAY}
+SELECT currency_code, count(*) AS series_count, sum({_number_or_zero("amount")}) AS rates_down_amount,
+       min(stress) AS stress_bp
+FROM forecast LEFT JOIN stresses USING (currency_code) WHERE scenario = 'RF -50bps' GROUP BY currency_code"""
+
 FORECAST_PORTFOLIO_COVERAGE_SQL = f"""{LATEST_DAY},
 counted AS (
     SELECT s.*,

@@ -6,47 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.errors import InputError
-from tenorline.operators.interpolate import first_crossings, interpolate_grid
-from tenorline.plans.capital.grid import scenario_attributes
-from tenorline.plans.capital.settings import GRID, GROUP, SERIES
-from tenorline.plans.capital.valuation import pool_grids
+from tenorline.operators.interpolate import Spline
+from tenorline.plans.capital.grid import describe, pool_grids
+from tenorline.plans.capital.model import CapitalModel
+from tenorline.plans.capital.settings import BUCKET_TENORS, DELIVERED, GRID, SERIES
 
 LADDER_BP = (-300, -250, -150, -75, -25, 25, 75, 150, 250, 300)
-# The end conditions and the extrapolation behind each column of the ladder.
-SPLINE_ENDS = {
-    "value_natural": ("natural", "cubic"),
-    "value_not_a_knot": ("not_a_knot", "cubic"),
-    "value_flat_ends": ("natural", "clamp"),
+LADDER_SPLINES = {
+    "value_natural": Spline(GRID),
+    "value_not_a_knot": Spline(GRID, boundary="not_a_knot"),
+    "value_flat_ends": Spline(GRID, extrapolation="clamp"),
 }
 
 
-def stress_ladder(grid: DataFrame, shifts_bp: Sequence[int] = LADDER_BP) -> DataFrame:
+def stress_ladder(model: CapitalModel, shifts_bp: Sequence[int] = LADDER_BP) -> DataFrame:
     """Each series' value change at every shift, under three treatments of the spline's ends."""
-    ladder = pool_grids(grid, SERIES).withColumn("shift_bp", F.explode(F.lit(list(shifts_bp))))
-    for name, (boundary, extrapolation) in SPLINE_ENDS.items():
-        ladder = interpolate_grid(ladder, GRID, {name: "shift_bp"}, boundary, extrapolation)
-    return ladder.drop(*GRID)
+    ladder = pool_grids(model.grids, model.inputs.hierarchy)
+    for spline in LADDER_SPLINES.values():
+        ladder = spline.fit(ladder)
+    ladder = ladder.withColumn("shift_bp", F.explode(F.lit(list(shifts_bp))))
+    for name, spline in LADDER_SPLINES.items():
+        ladder = spline.evaluate(ladder, {name: "shift_bp"})
+    return ladder.select(*SERIES, "shift_bp", *LADDER_SPLINES)
 
 
-def reverse_stress(grid: DataFrame, loss_limit: float = 100_000.0) -> DataFrame:
+def reverse_stress(model: CapitalModel, loss_limit: float = 100_000.0) -> DataFrame:
     """Per series, the smallest rise and the smallest fall within the grid that lose ``loss_limit``, or null."""
     if loss_limit <= 0:
         raise InputError(f"The loss limit must be positive, not {loss_limit}")
-    crossings = first_crossings(pool_grids(grid, SERIES), SERIES, GRID, -loss_limit)
+    fitted = model.spline.fit(pool_grids(model.grids, model.inputs.hierarchy))
+    crossings = model.spline.first_crossings(fitted, SERIES, -loss_limit)
     return crossings.withColumnsRenamed({"crossing_above": "up_shift_bp", "crossing_below": "down_shift_bp"})
 
 
-def convexity_fit(model_inputs: DataFrame) -> DataFrame:
+def convexity_fit(model: CapitalModel) -> DataFrame:
     """Per group, the ``delta`` and ``gamma`` that best explain its parallel amounts as delta*b + gamma*b*b/2."""
-    points = scenario_attributes(model_inputs).where(F.col("is_parallel") & F.col("amount").isNotNull())
+    parallel = model.points.where((F.col("tenor") == BUCKET_TENORS[-1]) & F.col("amount").isNotNull()).distinct()
     linear, amount = F.col("bp").cast("double"), F.col("amount")
     square = linear * linear / 2
+    # The normal equations, named by the initials of the two factors in each sum.
     ll, ls, ss = F.sum(linear * linear), F.sum(linear * square), F.sum(square * square)
     la, sa = F.sum(linear * amount), F.sum(square * amount)
-    fits = points.groupBy(*GROUP).agg(
+    fits = parallel.groupBy(*DELIVERED).agg(
         F.count("*").alias("point_count"),
         F.try_divide(la * ss - sa * ls, ll * ss - ls * ls).alias("delta"),
         F.try_divide(sa * ll - la * ls, ll * ss - ls * ls).alias("gamma"),
         (F.min("bp") < F.max("bp")).alias("determined"),
     )
-    return fits.where("determined").drop("determined")
+    return describe(fits.where("determined").drop("determined"), model.inputs.hierarchy)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import classify
-from tenorline.functions.dates import parse_date, quarter_end_before
 from tenorline.functions.numbers import is_finite
 from tenorline.functions.text import clean_code, normalize_text
 from tenorline.operators.joins import join_on
@@ -17,7 +16,7 @@ from tenorline.plans.capital.market import BP_PER_PERCENT, MOVE_PLACES
 from tenorline.plans.capital.settings import GOVERNMENT
 from tenorline.runtime.concurrency import concurrently
 from tenorline.sources.loads import latest_load, latest_period
-from tenorline.sources.outputs import Audit, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 
 SWAP = "SWAP"
@@ -57,7 +56,7 @@ def run_swap_spread_curation(
     tables: Tables, output: str, run_date: date | str, *, load_ts: datetime | None = None, database: str | None = None
 ) -> DataFrame:
     """Append the latest day's curated spreads to ``swap_spreads`` below ``output``, and return them."""
-    audit = Audit(load_ts or current_stamp(), quarter_end_before(run_date), parse_date(run_date, "run date"))
+    audit = Audit.for_run(run_date, load_ts=load_ts)
     curves, hierarchy = concurrently(
         tables.spark,
         lambda: latest_period(tables.read("par_curves"), "reporting_date"),

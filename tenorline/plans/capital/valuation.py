@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import classify
 from tenorline.functions.numbers import to_amount, zero_if_null_or_nan
-from tenorline.operators.interpolate import interpolate_grid
+from tenorline.operators.interpolate import Spline
 from tenorline.operators.joins import join_on
 from tenorline.operators.reshape import unpivot_labelled
 from tenorline.plans.capital.market import PORTFOLIO_POINT
@@ -15,11 +15,9 @@ from tenorline.plans.capital.settings import (
     CAPITAL_SCENARIO,
     CATEGORIES,
     FORECAST_SHIFT_BP,
-    GRID,
-    GROUP,
     KEY,
-    REPORTED_COMPONENTS,
-    CapitalSettings,
+    REPORTED_LABELS,
+    SERIES,
 )
 
 # The distance in basis points of each revaluation from the blended move.
@@ -28,26 +26,31 @@ RATES_UP, RATES_DOWN = "RF +50bps", "RF -50bps"
 SHIFTED_VALUES = {RATES_UP: "interp_up50", RATES_DOWN: "interp_dn50"}
 
 
-def revalue(grid: DataFrame, blended: DataFrame, settings: CapitalSettings) -> DataFrame:
-    """Each grid's spline at its portfolio's blended move and either side. Names must match exactly."""
-    moved = grid.join(blended.select(*PORTFOLIO_POINT, F.col("base").alias("move")), list(PORTFOLIO_POINT))
-    return _at_offsets(moved, settings).select(*GROUP, "tenor", *OFFSETS)
+def with_blended_move(grids: DataFrame, blended: DataFrame) -> DataFrame:
+    """Add each grid's rate ``move``. Names must match exactly, and a grid without a move drops out."""
+    return grids.join(blended.select(*PORTFOLIO_POINT, F.col("base").alias("move")), list(PORTFOLIO_POINT))
+
+
+def revalue(moved: DataFrame, spline: Spline) -> DataFrame:
+    """Add the value of each row's fitted spline at its ``move`` and either side of it."""
+    return spline.evaluate(moved, {name: F.col("move") + offset for name, offset in OFFSETS.items()})
 
 
 def category_totals(revalued: DataFrame) -> DataFrame:
     """Revalued amounts per key, category and tenor."""
     name = F.upper("model_input")
     category = classify((name.contains(f" {label}"), label) for label in CATEGORIES).alias("interp_category")
-    return _as_reported(revalued).groupBy(*KEY, category, "tenor").agg(*(F.sum(name).alias(name) for name in OFFSETS))
+    return _as_reported(revalued.groupBy(*SERIES, category, "tenor").agg(*(F.sum(name).alias(name) for name in OFFSETS)))
 
 
 def forecast_sensitivities(
     values: DataFrame, by: Sequence[str] = (), scenarios: Sequence[str] = (RATES_UP, RATES_DOWN)
 ) -> DataFrame:
     """Per key and scenario, the shifted total minus the base total, as a decimal ``amount``."""
-    changes = {scenario: SHIFTED_VALUES[scenario] for scenario in scenarios}
-    totals = values.groupBy(*by, *KEY).agg(*((F.sum(name) - F.sum("interp_base")).alias(name) for name in changes.values()))
-    return unpivot_labelled(totals, [*by, *KEY], changes, "scenario", "amount").withColumn("amount", to_amount("amount"))
+    shifted = {scenario: SHIFTED_VALUES[scenario] for scenario in scenarios}
+    changes = ((F.sum(name) - F.sum("interp_base")).alias(name) for name in shifted.values())
+    amounts = unpivot_labelled(values.groupBy(*SERIES, *by).agg(*changes), [*SERIES, *by], shifted, "scenario", "amount")
+    return _as_reported(amounts.withColumn("amount", to_amount("amount")))
 
 
 def stress_sizes(capital_shocks: DataFrame) -> DataFrame:
@@ -63,20 +66,11 @@ def capital_down(forecast: DataFrame, stresses: DataFrame, by: Sequence[str] = (
     return stressed.select(*by, *KEY, (0.0 - zero_if_null_or_nan(gain)).alias("ir_ec_down"))
 
 
-def pool_grids(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Grids summed per ``keys``. A spline is linear in its values, so one pooled grid stands for all its parts."""
-    return _as_reported(grid).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in GRID))
-
-
-def capital_at_moves(moved: DataFrame, stresses: DataFrame, settings: CapitalSettings, by: Sequence[str]) -> DataFrame:
-    """Capital per key and ``by``, straight from pooled grids that carry their rate ``move``."""
-    return capital_down(forecast_sensitivities(_at_offsets(moved, settings), by, [RATES_DOWN]), stresses, by)
-
-
-def _at_offsets(moved: DataFrame, settings: CapitalSettings) -> DataFrame:
-    points = {name: F.col("move") + offset for name, offset in OFFSETS.items()}
-    return interpolate_grid(moved, GRID, points, settings.boundary, settings.extrapolation)
+def capital_at_moves(moved: DataFrame, spline: Spline, stresses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Capital per key and ``by``, straight from fitted splines that carry their rate ``move``."""
+    return capital_down(forecast_sensitivities(revalue(moved, spline), by, [RATES_DOWN]), stresses, by)
 
 
-def _as_reported(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit(label) for name, label in REPORTED_COMPONENTS.items()})
+def _as_reported(per_series: DataFrame) -> DataFrame:
+    labelled = per_series.withColumns({name: F.lit(label) for name, label in REPORTED_LABELS.items()})
+    return labelled.select(*KEY, *(name for name in per_series.columns if name not in KEY))

@@ -2,21 +2,21 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
-from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.errors import InputError
-from tenorline.operators.reshape import pivot_values, union_labelled, unpivot_labelled
+from tenorline.operators.ordered import DecumulationMethod
+from tenorline.operators.reshape import literal_table, pivot_values, union_labelled, unpivot_labelled
 from tenorline.plans.capital import grid, valuation
-from tenorline.plans.capital.market import PORTFOLIO_POINT
 from tenorline.plans.capital.model import CapitalModel
-from tenorline.plans.capital.settings import KEY, SERIES, CapitalSettings
+from tenorline.plans.capital.settings import SERIES, WING_FACTORS, CapitalSettings
 from tenorline.runtime.concurrency import concurrently
 from tenorline.sources.tables import Tables
 
-# The bucket method and wing divisor behind each column of the comparison.
+# The column of the comparison for each bucket method and wing divisor.
 METHODS = {
     "ec_as_written": ("prior_sum", "as_written"),
     "ec_previous_only": ("lag", "as_written"),
@@ -27,13 +27,22 @@ METHODS = {
 
 def method_comparison(model: CapitalModel) -> DataFrame:
     """Each series' capital under both bucket methods and both wing divisors."""
-    points, blended, stresses = model.gather("points", "blended_moves", "stresses")
-    methods = sorted({method for method, _ in METHODS.values()})
-    buckets = dict(zip(methods, concurrently(model.spark, *(partial(grid.bucket_sensitivities, points, m) for m in methods))))
-    grids = {name: grid.sensitivity_grid(points, buckets[method], wings) for name, (method, wings) in METHODS.items()}
-    pooled = valuation.pool_grids(union_labelled(grids, "variant"), ["variant", *KEY, "tenor"])
-    moved = pooled.join(blended.select(*PORTFOLIO_POINT, F.col("base").alias("move")), list(PORTFOLIO_POINT))
-    return _side_by_side(valuation.capital_at_moves(moved, stresses, model.settings, ["variant"]), METHODS)
+    methods = get_args(DecumulationMethod)
+    (blended, stresses), *buckets = concurrently(
+        model.spark,
+        lambda: model.gather("blended_moves", "stresses"),
+        *(lambda method=method: grid.bucket_values(model.points, method) for method in methods),
+    )
+    variants = literal_table(
+        model.spark,
+        [(name, method, WING_FACTORS[divisor]) for name, (method, divisor) in METHODS.items()],
+        "variant string, method string, factor int",
+    )
+    cells = union_labelled(dict(zip(methods, map(grid.bucket_cells, buckets))), "method").join(variants, "method")
+    grids = grid.extrapolate_wings(cells, F.col("factor"), by=["variant"])
+    pooled = grid.pool_grids(grids, model.inputs.hierarchy, ["variant", "tenor"])
+    moved = model.spline.fit(valuation.with_blended_move(pooled, blended))
+    return _side_by_side(valuation.capital_at_moves(moved, model.spline, stresses, ["variant"]), METHODS)
 
 
 def move_attribution(model: CapitalModel) -> DataFrame:
@@ -42,7 +51,7 @@ def move_attribution(model: CapitalModel) -> DataFrame:
     blended = model.blended_book(moves, [model.inputs.forecast_date])
     steps = {"ec_quarter_end": F.lit(0.0), "ec_after_risk_free": "other_rf", "ec_after_spread": "move"}
     moved = unpivot_labelled(blended, [name for name in blended.columns if name != "move"], steps, "variant", "move")
-    return _side_by_side(valuation.capital_at_moves(moved, model.stresses, model.settings, ["variant"]), steps)
+    return _side_by_side(valuation.capital_at_moves(moved, model.spline, model.stresses, ["variant"]), steps)
 
 
 def forecast_as_known(

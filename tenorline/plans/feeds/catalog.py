@@ -1,13 +1,17 @@
 """Inventories and profiles of all loads of the large feeds, superseded ones included."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.functions.text import normalize_text
 from tenorline.operators.joins import join_on
 from tenorline.operators.percentiles import approximate_quantiles
-from tenorline.operators.reshape import union_feeds, union_labelled
+from tenorline.operators.reshape import pivot_values, union_feeds, union_labelled
 from tenorline.plans.hedge.scenarios import clean_shocks
+from tenorline.runtime.concurrency import concurrently
+from tenorline.sources.loads import latest_load_per, rows_after
 from tenorline.sources.schemas import LOAD_TS
 from tenorline.sources.tables import Tables
 
@@ -54,6 +58,26 @@ def load_catalog(tables: Tables) -> DataFrame:
     )
 
 
+def curve_corrections(tables: Tables, cutoff: datetime) -> DataFrame:
+    """For the days that were loaded by ``cutoff`` and again after it, the points whose smallest value differs.
+
+    These explain why a forecast that was made at the time cannot be had from today's loads.
+    """
+    curves, day = tables.read("par_curves"), ["reporting_date"]
+    known, later = concurrently(
+        tables.spark,
+        lambda: latest_load_per(tables.as_known_at(cutoff).read("par_curves"), day),
+        lambda: latest_load_per(rows_after(curves, cutoff), day),
+    )
+    sides = {
+        "known_value": known.join(later.select(*day).distinct(), day, "left_semi"),
+        "corrected_value": later.join(known.select(*day).distinct(), day, "left_semi"),
+    }
+    point, cells = [*day, "currency_code", "curve_name", "tenor"], {name: name for name in sides}
+    values = pivot_values(union_labelled(sides, "side"), point, "side", cells, "parcurvevalue", F.min)
+    return values.where(~F.col("known_value").eqNullSafe(F.col("corrected_value")))
+
+
 def shock_quantiles(rate_shocks: DataFrame, tenor_places: int) -> DataFrame:
     """The range and estimated quantiles of the shocks per load, currency and tenor. A mis-scaled load stands out."""
     shocks = clean_shocks(rate_shocks.where(F.col("shocks").isNotNull()), tenor_places)

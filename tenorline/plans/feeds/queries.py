@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorline.plans.defaults import POSITION_REFRESH_CUTOFFS, RUN_DATE
+from tenorline.plans.defaults import KNOWLEDGE_CUTOFF, POSITION_REFRESH_CUTOFFS, RUN_DATE
 from tenorline.plans.feeds import catalog, hierarchy, positions, run_calendar
 from tenorline.plans.feeds.validation import validate_run_inputs
 from tenorline.plans.hedge.settings import HedgeSettings
@@ -29,6 +29,11 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load_catalog(Tables.in_folder(spark, data_dir))
 
 
+def curve_corrections(spark: SparkSession, data_dir: str, cutoff: datetime = KNOWLEDGE_CUTOFF) -> DataFrame:
+    """The curve points whose value has changed through loads that arrived after the cutoff."""
+    return catalog.curve_corrections(Tables.in_folder(spark, data_dir), cutoff)
+
+
 def approx_shock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the shocks in every load, currency and tenor."""
     return catalog.shock_quantiles(Tables.in_folder(spark, data_dir).read("rate_shocks"), HedgeSettings.tenor_places)

@@ -1,5 +1,6 @@
 """What the feed queries return, stated in DuckDB SQL."""
 
+from tenorline.plans.defaults import KNOWLEDGE_CUTOFF
 from tenorline.plans.sql import QUARTER_END, code, latest, latest_period, normalised, position_cells, same
 
 CURRENT_EXTRACTS = latest("dv01_positions", "inception_date IS NOT NULL", "feed, inception_date")
@@ -56,6 +57,14 @@ SELECT *,
        max(ingestion_ts) OVER (PARTITION BY source_name) AS high_watermark
 FROM loads l"""
 
+CURVE_CORRECTIONS_SQL = f"""
+WITH timed AS (SELECT *, ingestion_ts > TIMESTAMP '{KNOWLEDGE_CUTOFF}' AS is_later FROM par_curves),
+reloaded AS (SELECT reporting_date FROM timed GROUP BY ALL HAVING count(DISTINCT is_later) = 2)
+SELECT reporting_date, currency_code, curve_name, tenor, min(parcurvevalue) FILTER (NOT is_later) AS known_value,
+       min(parcurvevalue) FILTER (is_later) AS corrected_value
+FROM {latest("timed", "reporting_date IN (FROM reloaded)", "reporting_date, is_later")}
+GROUP BY ALL HAVING known_value IS DISTINCT FROM corrected_value"""
+
 POSITION_SNAPSHOT_SUMMARY_SQL = f"""
 SELECT feed, inception_date, max(ingestion_ts) AS load_ts, count(*) // count(DISTINCT tenor_months) AS row_count,
        sum(abs(coalesce(dv01, 0))) AS gross_dv01

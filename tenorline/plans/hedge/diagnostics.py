@@ -1,26 +1,28 @@
 """Reports of the gaps that the hedge model passes over silently. Each is for a model of one quarter."""
 
+from collections.abc import Sequence
+from typing import get_args
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import any_of
 from tenorline.functions.text import clean_code, normalize_text
-from tenorline.operators.joins import join_on, join_rounded
+from tenorline.functions.vectors import gather_vector, vector_min
 from tenorline.operators.quality import borrowed_keys, unmatched_keys
 from tenorline.operators.reshape import union_labelled
 from tenorline.plans.feeds.hierarchy import current_versions
 from tenorline.plans.hedge import scenarios
-from tenorline.plans.hedge.exposure import book_columns
+from tenorline.plans.hedge.exposure import book_columns, tenor_slot
 from tenorline.plans.hedge.gamma import attach_gamma
 from tenorline.plans.hedge.losses import roll_up
 from tenorline.plans.hedge.model import HedgeModel, pair
-from tenorline.plans.hedge.settings import BOOK, CURRENCY, HOLDING, LIABILITY, QUARTER
+from tenorline.plans.hedge.settings import BOOK, CURRENCY, HOLDING, LIABILITY, QUARTER, GammaMode
 
 
 def held_currencies(positions: DataFrame) -> DataFrame:
     """The distinct cleaned currencies of positions or of any later stage, null included."""
-    spellings = positions.select(QUARTER, CURRENCY).distinct()
-    return spellings.withColumn(CURRENCY, clean_code(CURRENCY)).distinct()
+    return positions.select(QUARTER, clean_code(CURRENCY).alias(CURRENCY)).distinct()
 
 
 def borrowed_currencies(model: HedgeModel, held: DataFrame) -> DataFrame:
@@ -36,17 +38,19 @@ def borrowed_currencies(model: HedgeModel, held: DataFrame) -> DataFrame:
 
 def missing_tenors(model: HedgeModel, held: DataFrame) -> DataFrame:
     """Per ``held`` currency, the exposure tenors that have no shock at all or a null one in some scenario."""
-    shocks, settings = model.inputs.shocks, model.settings
-    sound = (
-        scenarios.shock_cube(shocks, settings.tenor_places)
-        .groupBy("currency", "tenor")
-        .agg(F.bool_and(F.col("shocks").isNotNull()).alias("sound"))
-        .where("sound")
+    shocks, settings, months = model.inputs.shocks, model.settings, model.inputs.tenor_months
+    # Per tenor: true if every scenario that has it has a value, false if one has only nulls, null if none has it.
+    soundness = (
+        shocks.withColumns({"slot": tenor_slot(months, settings.tenor_places), "sound": F.col("shocks").isNotNull()})
+        .groupBy(clean_code("currency").alias("shock_currency"), "scenario")
+        .agg(gather_vector("max", "slot", "sound", len(months)).alias("sound"))
+        .groupBy("shock_currency")
+        .agg(vector_min("sound", len(months)).alias("sound"))
     )
     routed = scenarios.with_source_currency(held, shocks, settings.fallback_currency, "shock_currency")
-    needed = routed.withColumn("tenor", F.explode(F.lit(model.tenors)))
-    missing = join_rounded(needed, sound, {"currency": "shock_currency"}, "tenor", settings.tenor_places, "left_anti")
-    return missing.groupBy(CURRENCY).agg(F.sort_array(F.collect_set("tenor")).alias("tenors"))
+    missing = F.filter(F.lit(model.tenors), lambda _, i: ~F.col("sound")[i].eqNullSafe(True))
+    listed = routed.join(soundness, "shock_currency", "left").select(CURRENCY, missing.alias("tenors"))
+    return listed.where(F.size("tenors") > 0)
 
 
 def incomplete_curves(model: HedgeModel) -> DataFrame:
@@ -58,7 +62,7 @@ def incomplete_curves(model: HedgeModel) -> DataFrame:
     )
 
 
-def missing_gamma(model: HedgeModel, modes: tuple[str, ...] = ("segment", "direct")) -> DataFrame:
+def missing_gamma(model: HedgeModel, modes: Sequence[GammaMode] = get_args(GammaMode)) -> DataFrame:
     """The priced portfolios and currencies whose gamma takes the default, under each way of finding it."""
     priced = model.with_scenarios(model.linear_holdings).select(QUARTER, CURRENCY, "portfolio").distinct()
     gaps = {

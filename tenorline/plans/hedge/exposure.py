@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.functions.conditions import classify
-from tenorline.functions.numbers import zero_if_null
+from tenorline.functions.conditions import translate
+from tenorline.functions.numbers import rounded_index, zero_if_null
 from tenorline.functions.text import clean_code, normalize_text
 from tenorline.functions.vectors import gather_vector
 from tenorline.operators.joins import lookup
@@ -66,7 +66,7 @@ def describe_books(
     books: DataFrame, mapping: DataFrame, hierarchy: DataFrame, fx_rates: DataFrame, settings: HedgeSettings
 ) -> DataFrame:
     """Add holding class, portfolio, tax rate and FX rate, each null where it is unknown."""
-    holding = classify((F.col("program_code") == program, name) for program, name in settings.holdings.items())
+    holding = translate("program_code", settings.holdings)
     taxed = attach_portfolio_tax(books.withColumn("asset_holding", holding), mapping, hierarchy)
     return attach_fx(taxed, fx_rates, settings.base_currency)
 
@@ -80,9 +80,8 @@ def partial_dv01(described: DataFrame) -> DataFrame:
 
 
 def tenor_slot(tenor_months: Sequence[int], places: int) -> Column:
-    """The index in a curve of the row's ``tenor`` in years, or -1 if no position has that tenor."""
-    known = F.expr(f"array({', '.join(f'round({months} / 12, {places})' for months in tenor_months)})")
-    return F.array_position(known, F.round("tenor", places)) - 1
+    """The index in a curve of the row's ``tenor`` in years, or null if no position has that tenor."""
+    return rounded_index("tenor", [months / 12 for months in tenor_months], places)
 
 
 def exposure_curves(partial: DataFrame, tenor_months: Sequence[int], places: int) -> DataFrame:

@@ -9,18 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.functions.dates import parse_date, quarter_end_before
 from tenorline.plans.hedge import diagnostics
 from tenorline.plans.hedge.losses import loss_percentiles
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER, HedgeSettings
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.scratch import materialize
-from tenorline.sources.outputs import Audit, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# The warning that announces each table of findings.
+WARNINGS = {
+    "borrowed_currencies": "Currencies borrow the fallback currency's shocks",
+    "missing_tenors": "Tenors lack shocks",
+    "incomplete_curves": "Losses rest on incomplete curves",
+    "missing_gamma": "Portfolios lack gamma",
+}
 # Findings are stored in full; a warning quotes this many of them.
 QUOTED_FINDINGS = 20
 
@@ -51,10 +57,10 @@ def run_hedge_at_risk(
     ``report_gaps``, so are missing tenors, incomplete curves and missing gamma. Passing the ``load_ts`` of a stopped
     run continues it.
 
-    The run fails before writing if an input lacks a column, and in the affected stage if a lookup would change the
-    number of exposure or loss rows.
+    The run fails before writing if an input lacks a column. It fails in the affected stage, which is then not stored,
+    if a lookup would change the number of exposure or loss rows.
     """
-    audit = Audit(load_ts or current_stamp(), quarter_end_before(run_date), parse_date(run_date, "run date"))
+    audit = Audit.for_run(run_date, load_ts=load_ts)
     store = StageStore(tables.spark, output, audit, database)
     model = HedgeModel(tables, [audit.reporting_date], settings)
     model.inputs.validate()
@@ -68,46 +74,37 @@ def run_hedge_at_risk(
         return keep("loss_percentiles", lambda: loss_percentiles(reporting, settings.confidence))
 
     model.partial_dv01 = keep("partial_dv01", lambda: model.partial_dv01)
+    # The remaining stages and checks all draw on one stored table of holdings and one of scenarios.
     model.linear_holdings = model.holdings
-    model.scenario_shocks = materialize(model.scenario_shocks, "scenario_shocks")
+    model.linear_shocks = model.scenario_shocks = materialize(model.scenario_shocks, "scenario_shocks")
     checks = _gap_checks(model, report_gaps)
     stored, _, *findings = concurrently(
         tables.spark,
         percentiles,
         lambda: keep("scenario_losses", lambda: model.scenario_losses),
-        *(partial(_report, store, name, message, build) for name, (message, build) in checks.items()),
+        *(partial(_report, store, name, build) for name, build in checks.items()),
     )
-    report = stored.drop(QUARTER, *audit.columns()).orderBy(CURRENCY)
-    return HedgeRun(report, dict(zip(checks, findings)), audit)
-
-
-def _gap_checks(model: HedgeModel, report_gaps: bool) -> dict[str, tuple[str, Callable[[], DataFrame]]]:
-    """For each table of findings, the warning that announces it and how it is built."""
-    held, settings = diagnostics.held_currencies(model.holdings), model.settings
-    checks = {
-        "borrowed_currencies": (
-            f"Currencies borrow {settings.fallback_currency} shocks",
-            lambda: diagnostics.borrowed_currencies(model, held),
-        )
+    return HedgeRun(stored.drop(QUARTER, *audit.columns()).orderBy(CURRENCY), dict(zip(checks, findings)), audit)
+
+
+def _gap_checks(model: HedgeModel, report_gaps: bool) -> dict[str, Callable[[], DataFrame]]:
+    held = diagnostics.held_currencies(model.holdings)
+    always = {"borrowed_currencies": lambda: diagnostics.borrowed_currencies(model, held)}
+    on_request = {
+        "missing_tenors": lambda: diagnostics.missing_tenors(model, held),
+        "incomplete_curves": lambda: diagnostics.incomplete_curves(model).groupBy(CURRENCY).count(),
+        "missing_gamma": lambda: diagnostics.missing_gamma(model, [model.settings.gamma_mode]),
     }
-    if report_gaps:
-        checks["missing_tenors"] = ("Tenors lack shocks", lambda: diagnostics.missing_tenors(model, held))
-        checks["incomplete_curves"] = (
-            "Losses rest on incomplete curves",
-            lambda: diagnostics.incomplete_curves(model).groupBy(CURRENCY).agg(F.count("*").alias("loss_rows")),
-        )
-        checks["missing_gamma"] = (
-            "Portfolios lack gamma",
-            lambda: diagnostics.missing_gamma(model, (settings.gamma_mode,)),
-        )
-    return checks
-
-
-def _report(store: StageStore, name: str, message: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return always | on_request if report_gaps else always
+
+
+def _report(store: StageStore, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store a table of findings and warn of them."""
     findings = store.keep(name, build).drop(*store.audit.columns())
-    quoted = [row.asDict() for row in findings.take(QUOTED_FINDINGS)]
-    if quoted:
-        log.warning("%s (all cases are in %s/%s): %s", message, store.root, name, [tuple(q.values()) for q in quoted])
-    for table, currency in sorted({(q["shock_table"], q["fallback_currency"]) for q in quoted if q.get("fallback_missing")}):
-        log.warning("The fallback currency %s has no rows in %s", currency, table)
+    if quoted := findings.take(QUOTED_FINDINGS):
+        log.warning("%s (all cases are in %s/%s): %s", WARNINGS[name], store.root, name, list(map(tuple, quoted)))
+    if name == "borrowed_currencies":
+        lacking = findings.where("fallback_missing").select("fallback_currency", "shock_table").distinct()
+        for currency, table in lacking.collect():
+            log.warning("The fallback currency %s has no rows in %s", currency, table)
     return findings

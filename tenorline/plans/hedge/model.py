@@ -11,7 +11,7 @@ from tenorline.functions import ColumnLike
 from tenorline.operators.joins import fan_out, join_on
 from tenorline.plans.hedge import exposure, gamma, losses, scenarios
 from tenorline.plans.hedge.inputs import HedgeInputs
-from tenorline.plans.hedge.settings import CURRENCY, HOLDING, MEASURES, QUARTER, HedgeSettings
+from tenorline.plans.hedge.settings import CURRENCY, HOLDING, MEASURES, QUARTER, GammaMode, HedgeSettings
 from tenorline.runtime.concurrency import OnDemand, concurrently, once
 from tenorline.runtime.scratch import materialize
 from tenorline.sources.tables import Tables
@@ -61,7 +61,7 @@ class HedgeModel(OnDemand):
         """Gamma per normalised portfolio, found as the settings say."""
         return self.gamma_by(self.settings.gamma_mode)
 
-    def gamma_by(self, mode: str) -> DataFrame:
+    def gamma_by(self, mode: GammaMode) -> DataFrame:
         if mode == "direct":
             return gamma.gamma_direct(self.inputs.gamma, self.settings.gamma_by_currency)
         return gamma.gamma_by_segment(*self.inputs.gather("gamma", "hierarchy"), self.settings.gamma_by_currency)
@@ -89,9 +89,14 @@ class HedgeModel(OnDemand):
         known_gamma = F.coalesce("ir_gamma", F.lit(float(self.settings.default_gamma)))
         return materialize(gamma.attach_gamma(routed, portfolio_gamma).withColumn("ir_gamma", known_gamma), "holdings")
 
+    @once
+    def linear_shocks(self) -> DataFrame:
+        """The ``shocks`` of every held currency and scenario."""
+        return scenarios.currency_scenarios(*self.gather("linear_holdings", "shock_curves"))
+
     @once
     def scenario_shocks(self) -> DataFrame:
-        """The ``shocks`` and ``avg_shocks`` of every held currency and scenario."""
+        """As ``linear_shocks``, with the ``avg_shocks`` for the second-order term."""
         holdings, curves = self.gather("holdings", "shock_curves")
         averages = scenarios.clean_average_shocks(self.inputs.average_shocks)
         return scenarios.currency_scenarios(holdings, curves, averages)
@@ -99,8 +104,7 @@ class HedgeModel(OnDemand):
     @once
     def linear_losses(self) -> DataFrame:
         """First-order loss per holding and scenario."""
-        holdings, curves = self.gather("linear_holdings", "shock_curves")
-        priced = self.pricer.linear_losses(pair(scenarios.currency_scenarios(holdings, curves), holdings))
+        priced = self.pricer.linear_losses(pair(self.linear_shocks, self.linear_holdings))
         return priced.select(QUARTER, *HOLDING, "scenario", "loss", "tenor_count")
 
     @once

@@ -9,9 +9,9 @@ from tenorline.plans.defaults import RUN_DATE
 from tenorline.plans.hedge import diagnostics, exposure, overlay, proxy, reduction, review, scenarios, tail
 from tenorline.plans.hedge.job import run_hedge_at_risk
 from tenorline.plans.hedge.model import HedgeModel
-from tenorline.plans.hedge.settings import QUARTER, HedgeSettings
+from tenorline.plans.hedge.settings import CURRENCY, QUARTER, HedgeSettings
 from tenorline.runtime.scratch import scratch_path
-from tenorline.sources.outputs import Audit, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 
 
@@ -26,6 +26,13 @@ def hedge_at_risk_direct_job(spark: SparkSession, data_dir: str, run_date: date
     return run_hedge_at_risk(tables, output, run_date, HedgeSettings(gamma_mode="direct"), report_gaps=True).report
 
 
+def hedge_at_risk_shared_gamma(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The percentile losses if a portfolio's gamma applies in every currency, as for gamma delivered without one."""
+    settings = HedgeSettings(gamma_by_currency=False)
+    model = HedgeModel(Tables.in_folder(spark, data_dir), [quarter_end_before(run_date)], settings)
+    return model.percentiles().drop(QUARTER)
+
+
 def dv01_by_tenor(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The quarter's positions with one row per tenor."""
     return exposure.dv01_by_tenor(_model(spark, data_dir, run_date).inputs.positions)
@@ -57,6 +64,16 @@ def gamma_by_segment(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return _model(spark, data_dir, run_date).portfolio_gamma.select("portfolio", "currency_code", "ir_gamma")
 
 
+def gamma_by_portfolio(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The gamma of each portfolio when the gamma table names portfolios directly."""
+    return _model(spark, data_dir, run_date).gamma_by("direct").drop(QUARTER)
+
+
+def applied_average_shocks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The average shock that each held currency gets in each scenario, and whose curve it uses."""
+    return _model(spark, data_dir, run_date).scenario_shocks.select(CURRENCY, "scenario", "shock_currency", "avg_shocks")
+
+
 def average_shocks_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The quarter's average shocks, typed and one per currency and scenario."""
     return scenarios.clean_average_shocks(_model(spark, data_dir, run_date).inputs.average_shocks).drop(QUARTER)
@@ -189,8 +206,7 @@ def scenario_clusters(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def loss_proxy_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Held-out predictions of each currency's loss from four key rates."""
-    audit = Audit(current_stamp(), quarter_end_before(run_date), run_date)
-    store = StageStore(spark, scratch_path(spark, "models"), audit)
+    store = StageStore(spark, scratch_path(spark, "models"), Audit.for_run(run_date))
     return proxy.train_loss_proxy(_model(spark, data_dir, run_date), store).predictions
 
 

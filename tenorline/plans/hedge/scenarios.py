@@ -33,16 +33,14 @@ def shock_curves(
     tenors are left out.
     """
     slotted = shocks.dropna(subset=["currency", "scenario"]).withColumn("slot", tenor_slot(tenor_months, places))
-    curves = slotted.groupBy(*keys, clean_code("currency").alias("currency"), "scenario").agg(
-        gather_vector("min", "slot", "shocks", len(tenor_months)).alias("shocks"), F.max("slot").alias("last_slot")
-    )
-    return curves.where(F.col("last_slot") >= 0).drop("last_slot")
+    scenario_rows = slotted.dropna(subset=["slot"]).groupBy(*keys, clean_code("currency").alias("currency"), "scenario")
+    return scenario_rows.agg(gather_vector("min", "slot", "shocks", len(tenor_months)).alias("shocks"))
 
 
 def priceable_currencies(shocks: DataFrame, tenor_months: Sequence[int], places: int) -> DataFrame:
     """The currencies of ``shock_curves``, found without shuffling the scenarios."""
     points = shocks.dropna(subset=["scenario"]).select(QUARTER, "currency", "tenor").distinct()
-    usable = points.where(tenor_slot(tenor_months, places) >= 0)
+    usable = points.where(tenor_slot(tenor_months, places).isNotNull())
     return usable.select(QUARTER, clean_code("currency").alias("currency"))
 
 
@@ -58,9 +56,8 @@ def clean_average_shocks(average_shocks: DataFrame) -> DataFrame:
 
 
 def covered_currencies(shock_table: DataFrame) -> DataFrame:
-    """The currencies with any row, even an unusable one, in a load of shocks or of average shocks."""
-    spellings = shock_table.select(QUARTER, "currency").distinct()
-    return spellings.select(QUARTER, clean_code("currency").alias(CURRENCY))
+    """The currency of every row, even an unusable one, in a load of shocks or of average shocks."""
+    return shock_table.select(QUARTER, clean_code("currency").alias(CURRENCY))
 
 
 def with_source_currency(df: DataFrame, shock_table: DataFrame, fallback: str, output: str) -> DataFrame:

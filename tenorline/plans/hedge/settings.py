@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, get_args
 
 from tenorline.errors import InputError
 
+GammaMode = Literal["segment", "direct"]
+
 LIABILITY, BOND, BANK = "Liability", "Bond", "Bank"
 
 # The holding class of each hedge program.
@@ -52,13 +54,13 @@ class HedgeSettings:
     gamma_multiplier: float = 0.5
     default_gamma: float = 0.0
     confidence: float = 0.95
-    gamma_mode: Literal["segment", "direct"] = "segment"
+    gamma_mode: GammaMode = "segment"
     gamma_by_currency: bool = True
 
     def __post_init__(self):
         if not 0 < self.confidence <= 1:
             raise InputError(f"The confidence must be above 0 and at most 1, not {self.confidence}")
-        if self.gamma_mode not in ("segment", "direct"):
+        if self.gamma_mode not in get_args(GammaMode):
             raise InputError(f"The gamma mode must be segment or direct, not {self.gamma_mode!r}")
         if unknown := set(self.holdings.values()) - set(LINEAR_MEASURES):
             raise InputError(f"Unknown holding classes {sorted(unknown)}")

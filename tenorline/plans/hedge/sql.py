@@ -86,14 +86,20 @@ inherited_gamma AS (
     FROM gamma_load g JOIN hierarchy h ON g.segment = {normalised("h.tam_segment_name")}
     WHERE h.name IS NOT NULL AND currency_code IS NOT NULL GROUP BY ALL),
 direct_gamma AS (
-    SELECT quarter_end, segment AS portfolio, currency_code, min(ir_gamma) AS ir_gamma FROM gamma_load GROUP BY ALL),
+    SELECT quarter_end, segment AS portfolio, currency_code, min(ir_gamma) AS ir_gamma
+    FROM gamma_load WHERE segment IS NOT NULL AND currency_code IS NOT NULL GROUP BY ALL),
+shared_gamma AS (
+    SELECT quarter_end, portfolio, security_currency AS currency_code, min(ir_gamma) AS ir_gamma
+    FROM (SELECT quarter_end, h.name AS portfolio, ir_gamma
+          FROM gamma_load g JOIN hierarchy h ON g.segment = {normalised("h.tam_segment_name")})
+    JOIN routes USING (quarter_end) GROUP BY ALL),
 loss_terms AS (
     SELECT l.*, coalesce(g.ir_gamma, 0) AS ir_gamma, a.avg_shocks AS average,
            CASE asset_holding WHEN 'Liability' THEN loss END AS linear_term,
            CASE asset_holding WHEN 'Liability' THEN 0.5 * a.avg_shocks ** 2 * coalesce(g.ir_gamma, 0) END AS gamma_term
     FROM linear_losses l
     LEFT JOIN {gamma} g ON g.quarter_end = l.quarter_end AND g.portfolio = {normalised("l.portfolio")}
-        AND g.currency_code = l.security_currency
+        AND g.currency_code IS NOT DISTINCT FROM l.security_currency
     LEFT JOIN (SELECT DISTINCT quarter_end, currency FROM averages) own
         ON own.quarter_end = l.quarter_end AND own.currency = l.security_currency
     LEFT JOIN averages a
@@ -133,6 +139,9 @@ HEDGE_AT_RISK_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end) FROM percentiles"
 
 HEDGE_AT_RISK_DIRECT_SQL = f"{hedge_stages(gamma='direct_gamma')} SELECT * EXCLUDE (quarter_end) FROM percentiles"
 
+HEDGE_AT_RISK_SHARED_GAMMA_SQL = f"""{hedge_stages(gamma="shared_gamma")}
+SELECT * EXCLUDE (quarter_end) FROM percentiles"""
+
 DV01_BY_TENOR_SQL = f"""{_STAGES}
 SELECT feed, asset_type, program_code, legal_id, security_currency, tenor, dv01 FROM cells"""
 
@@ -146,6 +155,12 @@ LINEAR_LOSSES_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end) FROM linear_losse
 
 GAMMA_BY_SEGMENT_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end) FROM inherited_gamma"
 
+GAMMA_BY_PORTFOLIO_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end) FROM direct_gamma"
+
+APPLIED_AVERAGE_SHOCKS_SQL = f"""{_STAGES}
+SELECT DISTINCT l.security_currency, scenario, shock_currency, average AS avg_shocks
+FROM loss_terms l JOIN routes r ON {same("l", "r", "security_currency")}"""
+
 AVERAGE_SHOCKS_CLEAN_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end) FROM averages"
 
 SCENARIO_LOSSES_SQL = f"{_STAGES} SELECT * EXCLUDE (quarter_end, lacks_average) FROM scenario_losses"

@@ -137,8 +137,8 @@ def confidence_interval(model: HedgeModel, coverage: float = 0.95) -> DataFrame:
 def bootstrap_rank(count: Column, level: float, chance: float) -> Column:
     """The rank that a resampled percentile stays at or below with the given ``chance``. No resampling is needed.
 
-    The k-th smallest of n draws with replacement has rank ceil(n * U), where U follows Beta(k, n - k + 1). The beta
-    quantile is formula 26.5.22 of Abramowitz and Stegun's Handbook of Mathematical Functions.
+    The k-th smallest of n draws with replacement has rank ceil(n * U), where U follows Beta(k, n - k + 1). Its
+    quantile has a closed form for k = n; otherwise it is formula 26.5.22 of Abramowitz and Stegun's handbook.
     """
     a = rank_at(count, level)
     b = count - a + 1
@@ -147,7 +147,7 @@ def bootstrap_rank(count: Column, level: float, chance: float) -> Column:
     inverse_a, inverse_b = 1 / (2 * a - 1), 1 / (2 * b - 1)
     harmonic = 2 / (inverse_a + inverse_b)
     w = z * F.sqrt(harmonic + bias) / harmonic - (inverse_b - inverse_a) * (bias + 5 / 6 - 2 / (3 * harmonic))
-    return F.ceil(count * (a / (a + b * F.exp(2 * w))))
+    return F.ceil(count * F.when(b == 1, F.pow(chance, 1 / a)).otherwise(a / (a + b * F.exp(2 * w))))
 
 
 def _ranked(losses: DataFrame, *carried: str) -> DataFrame:

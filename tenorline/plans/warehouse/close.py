@@ -1,5 +1,6 @@
 """The daily close: forecast and publication as one job that can be started again at any time."""
 
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tenorline.plans.warehouse.facts import FACT_LOAD_TS
 from tenorline.plans.warehouse.publish import FactTarget, publish_capital
 from tenorline.runtime.concurrency import concurrently
 from tenorline.sources.loads import high_watermark
-from tenorline.sources.outputs import Audit, LoadTable, StageStore, current_stamp
+from tenorline.sources.outputs import Audit, LoadTable, StageStore
 from tenorline.sources.schemas import LOAD_TS
 from tenorline.sources.tables import Tables
 
@@ -80,6 +81,6 @@ def _open_close(
     )
     inputs = model.inputs
     known_at = high_watermark(union_feeds(load.select(LOAD_TS) for load in inputs.gather(*inputs.NAMES)))
-    recorded = (current_stamp(), inputs.quarter_end, run_date, inputs.forecast_date)
-    closes.append(literal_table(tables.spark, [(*recorded, known_at)], _CLOSE_SCHEMA), close_id)
-    return model, Audit(*recorded)
+    audit = Audit.for_run(run_date, inputs.forecast_date)
+    closes.append(literal_table(tables.spark, [(*astuple(audit), known_at)], _CLOSE_SCHEMA), close_id)
+    return model, audit

@@ -8,8 +8,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build wide plans.
+    # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates several hundred classes, and a stream the same ones for every batch. These let it reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,7 +1,7 @@
 """Choosing loads from tables that keep them all.
 
-A choice is made by one narrow aggregate over the stamp and date columns, and is then applied as a literal filter.
-Parquet can thus skip the files and row groups of all other loads, and the rows themselves are never shuffled.
+A choice is made by one narrow aggregate over the stamp and date columns, and is then applied as a literal filter. The
+rows themselves are never shuffled for it, and a table that is partitioned by date or stamp is read only in part.
 """
 
 from collections.abc import Mapping, Sequence

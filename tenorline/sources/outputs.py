@@ -5,6 +5,8 @@ renames, readers see all of a load or none of it, and a restarted job recognises
 Nothing is ever overwritten or removed.
 """
 
+import logging
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorline.errors import InputError
-from tenorline.functions.dates import stamp_literal
+from tenorline.functions.dates import parse_date, quarter_end_before, stamp_literal
 from tenorline.operators.reshape import literal_table
 from tenorline.runtime.folders import Folder
-from tenorline.sources.loads import high_watermark
+from tenorline.sources.loads import high_watermark, rows_after
 from tenorline.sources.schemas import LOAD_TS
 
+log = logging.getLogger(__name__)
+
 LOAD = "load"
+_STAMP_ID = re.compile(r"\d{8}T\d{12}")
 
 
 def current_stamp() -> datetime:
@@ -57,16 +62,26 @@ class LoadTable:
         if not self.has(load_id):
             self._write_hidden(df, partition_by).move_to(Folder(self.spark, self.load_path(load_id)))
 
-    def append_each(self, df: DataFrame, id_column: str) -> None:
-        """Store one load per distinct value of ``id_column`` in a single pass. They appear in order of their ids."""
+    def append_each(self, df: DataFrame, id_column: str, load_ids: Collection[str]) -> None:
+        """Store several loads in one pass, told apart by ``id_column``. They appear in the order of their ids."""
         hidden = self._write_hidden(df.withColumnRenamed(id_column, LOAD), [LOAD])
-        for name in sorted(set(hidden.names(f"{LOAD}=")) - set(self.load_ids())):
-            (hidden / f"{LOAD}={name}").move_to(Folder(self.spark, self.load_path(name)))
+        filled = set(hidden.names(f"{LOAD}="))
+        for load_id in sorted(set(load_ids) - set(self.load_ids())):
+            if load_id in filled:
+                (hidden / f"{LOAD}={load_id}").move_to(Folder(self.spark, self.load_path(load_id)))
+            else:
+                self.append(df.drop(id_column).limit(0), load_id)
 
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of all loads, or of those among ``load_ids``."""
         return self.read_paths([self.load_path(name) for name in self.load_ids() if load_ids is None or name in load_ids])
 
+    def read_after(self, watermark: datetime | None, before: datetime | None = None) -> DataFrame:
+        """The rows stamped between the two limits. A load whose id shows it to be older is not even listed."""
+        seen = stamp_id(watermark) if watermark else ""
+        newer = {name for name in self.load_ids() if not (stamp := _STAMP_ID.match(name)) or stamp[0] > seen}
+        return rows_after(self.read(newer), watermark, before)
+
     def stream(self) -> DataFrame:
         """All loads, present and future, as a stream under the declared schema."""
         return self.spark.readStream.schema(self.schema).parquet(self.load_path("*"))
@@ -105,6 +120,14 @@ class Audit:
     run_date: date
     forecast_date: date | None = None
 
+    @classmethod
+    def for_run(
+        cls, run_date: date | str, forecast_date: date | None = None, load_ts: datetime | None = None
+    ) -> "Audit":
+        """The audit values of a run that reports on the quarter before ``run_date``; by default it is stamped now."""
+        day = parse_date(run_date, "run date")
+        return cls(load_ts or current_stamp(), quarter_end_before(day), day, forecast_date)
+
     def columns(self) -> dict[str, Column]:
         dates = {"forecast_date": self.forecast_date, "reporting_date": self.reporting_date, "run_date": self.run_date}
         known = {name: F.lit(day) for name, day in dates.items() if day is not None}
@@ -131,6 +154,7 @@ class StageStore:
             rows = build().withColumns(self.audit.columns())
             table = LoadTable(self.spark, table.folder.path, rows.schema)
             table.append(rows, load_id)
+            log.info("Stored %s under the stamp %s", stage, self.audit.ingestion_ts)
         if self.database:
             table.register(f"{self.database}.{stage}")
         return table.read([load_id])

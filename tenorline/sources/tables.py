@@ -86,7 +86,10 @@ class Tables:
         if name not in self._opened:
             source = self._source(name)
             if isinstance(source, Mapping):
-                source = union_labelled({feed: scan(self.spark, part) for feed, part in source.items()}, "feed")
+                feeds = {feed: scan(self.spark, part).drop("feed") for feed, part in source.items()}
+                for feed, rows in feeds.items():
+                    require_columns(rows, [column for column in SCHEMAS[name] if column != "feed"], f"{name} ({feed})")
+                source = union_labelled(feeds, "feed")
             self._opened.setdefault(name, scan(self.spark, source))
         return self._opened[name]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorline.operators.reshape import unpivot_tenors
+from tenorline.operators.reshape import tenor_columns, unpivot_tenors
 from tenorline.operators.selection import latest_per_key
 from tenorline.plans.feeds.positions import EXTRACT, extract_partition
 from tenorline.plans.hedge.exposure import book_totals
@@ -34,7 +34,8 @@ class Dv01Stream:
         self._totals = CurrentTable(spark, target, ddl(TOTAL_COLUMNS), extract_partition())
 
     def start(self, positions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(positions.dropna(subset=["inception_date"]), self.target, self.apply, interval)
+        used = positions.select(*EXTRACT, *BOOK, LOAD_TS, *tenor_columns(positions.columns))
+        return start_batches(used.dropna(subset=["inception_date"]), self.target, self.apply, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the totals of its loads. A newer load withdraws its extract's earlier totals."""

@@ -1,6 +1,6 @@
 """First-order scenario losses, priced while the shocks arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,30 +55,40 @@ class ScenarioLossStream:
 
     def _apply(self, batch: DataFrame, batch_id: int, model: HedgeModel, pools: DataFrame) -> None:
         settings, months = model.settings, model.inputs.tenor_months
-        (coverage, stamp, is_changed), arrived = concurrently(
+        batch_curves = scenarios.shock_curves(batch, months, settings.tenor_places, [QUARTER, LOAD_TS])
+        coverage, before, arrived = concurrently(
             self.spark,
-            lambda: self._cover(batch, batch_id),
-            lambda: materialize(scenarios.shock_curves(batch, months, settings.tenor_places, [QUARTER, LOAD_TS]), "curves"),
+            lambda: self._note_currencies(batch, batch_id),
+            lambda: _extent(self._coverage.read(before=batch_id)),
+            lambda: materialize(batch_curves, "curves"),
         )
+        now = _extent(coverage)
 
         def combine(curves: DataFrame) -> DataFrame:
-            cells = load_at(curves, stamp).groupBy(*_COVERAGE, "scenario")
+            cells = load_at(curves, now.stamp).groupBy(*_COVERAGE, "scenario")
             return cells.agg(vector_min("shocks", len(months)).alias("shocks"))
 
-        touched = self._curves.merge(load_at(arrived, stamp), batch_id, combine)
-        curves = load_at(self._curves.read(), stamp) if is_changed else touched
         routed = scenarios.with_source_currency(pools, coverage, settings.fallback_currency, "shock_currency")
-        pairs = join_on(curves, materialize(routed, "routes"), {QUARTER: QUARTER, "shock_currency": "currency"})
+        touched, routes = concurrently(
+            self.spark,
+            lambda: self._curves.merge(load_at(arrived, now.stamp), batch_id, combine),
+            lambda: materialize(routed, "routes"),
+        )
+        curves = touched if now == before else load_at(self._curves.read(), now.stamp)
+        pairs = join_on(curves, routes, {QUARTER: QUARTER, "shock_currency": "currency"})
         losses = (model.pricer.class_loss(holding).alias(name) for name, holding in LOSS_COLUMNS.items())
-        self._losses.replace(pairs.select(CURRENCY, "scenario", *losses), batch_id, complete=is_changed)
+        self._losses.replace(pairs.select(CURRENCY, "scenario", *losses), batch_id, complete=now != before)
+
+    def _note_currencies(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The currencies of the latest load, once the batch's own are added."""
+        seen = batch.select(*_COVERAGE).distinct().withColumn("currency", clean_code("currency"))
+
+        def of_latest_load(currencies: DataFrame) -> DataFrame:
+            return latest_per_key(currencies, [QUARTER], LOAD_TS).distinct()
 
-    def _cover(self, batch: DataFrame, batch_id: int):
-        """Note the batch's currencies. Returns those of the latest load, its stamp and whether either has changed."""
+        return self._coverage.merge(materialize(seen, "currencies"), batch_id, of_latest_load, complete=True)
 
-        def extent(currencies: DataFrame) -> tuple:
-            return tuple(currencies.agg(F.max(LOAD_TS), F.count("*")).first())
 
-        seen = materialize(batch.select(*_COVERAGE).distinct().withColumn("currency", clean_code("currency")), "seen")
-        coverage = self._coverage.merge(seen, batch_id, lambda rows: latest_per_key(rows, [QUARTER], LOAD_TS).distinct())
-        now = extent(coverage)
-        return coverage, now[0], now != extent(self._coverage.read(before=batch_id))
+def _extent(coverage: DataFrame) -> Row:
+    """What decides whether earlier prices still hold: the load's stamp and its number of currencies."""
+    return coverage.agg(F.max(LOAD_TS).alias("stamp"), F.count("*").alias("currencies")).first()

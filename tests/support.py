@@ -1,12 +1,14 @@
-"""Comparing results with each other and with DuckDB."""
+"""Comparing results with each other and with DuckDB, and looking at what jobs store."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tenorline.runtime.folders import Folder
 from tenorline.sources.schemas import SCHEMAS
 
 
@@ -44,6 +46,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_files(folder: Path) -> set[Path]:
+    """The data files below a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
+def fail_once(monkeypatch, target_fragment: str) -> None:
+    """Stop the job, once, after it has written a load but before it commits it to a path with the fragment."""
+    move = Folder.move_to
+
+    def stop(folder: Folder, target: Folder) -> None:
+        if target_fragment in target.path:
+            monkeypatch.setattr(Folder, "move_to", move)
+            raise OSError("stopped by the test")
+        move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", stop)
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or field.type.num_fields)]
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
@@ -51,4 +71,4 @@ def _sorted(table: pa.Table) -> pa.Table:
     for name in doubles:
         keys[f"{name} is null"] = table[name].is_null()
         keys[name] = pa.array(table[name].to_numpy().round(5).astype("float32"))
-    return table.take(pa.compute.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
