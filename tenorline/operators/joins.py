@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tenorline.functions import ColumnLike, as_column
 from tenorline.functions.conditions import all_of
@@ -160,7 +161,9 @@ def fan_out(
         block = F.to_json(F.struct(*keys, "_stream_salt", "_table_salt")).alias("_block")
         return copies.select(*side.columns, block).repartition(tasks, "_block")
 
-    table_blocks = in_blocks(table, "_table_salt", "_stream_salt", table.columns).drop(*keys).hint("merge")
+    # Summed doubles can differ when a lost task is repeated, and so must not decide a row's block.
+    labels = [field.name for field in table.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    table_blocks = in_blocks(table, "_table_salt", "_stream_salt", [*keys, *labels]).drop(*keys).hint("merge")
     return in_blocks(stream, "_stream_salt", "_table_salt", [spread_by]).join(table_blocks, "_block").drop("_block")
 
 

@@ -25,7 +25,7 @@ def tenor_columns(columns: Sequence[str]) -> dict[str, int]:
     """Months of each tenor column, shortest first. Fails if there is none."""
     months = {name: int(match[1]) for name in columns if (match := TENOR_COLUMN.fullmatch(name))}
     if not months:
-        raise InputError(f"Positions have no tenor column such as dv01_12m among {list(columns)}")
+        raise InputError(f"Table dv01_positions has no tenor column such as dv01_12m among {list(columns)}")
     return dict(sorted(months.items(), key=lambda item: item[1]))
 
 

@@ -59,7 +59,8 @@ def missing_scenario_labels(model: CapitalModel) -> DataFrame:
     names = F.lit(sorted(SCENARIO_NAMES))
     slot = (F.array_position(names, F.col("scenario_name")) - 1).alias("slot")
     different = model.amounts.select(*DELIVERED, slot, "amount").distinct()
-    counted = different.groupBy(*DELIVERED).agg(gather_vector("count", "slot", "amount", len(SCENARIO_NAMES)).alias("n"))
+    counts = gather_vector("count", "slot", "amount", len(SCENARIO_NAMES))
+    counted = different.groupBy(*DELIVERED).agg(counts.alias("n"))
     listed = counted.where((F.array_min("n") == 0) | (F.array_max("n") > 1)).select(
         *DELIVERED,
         F.filter(names, lambda _, i: F.col("n")[i] == 0).alias("missing_scenarios"),

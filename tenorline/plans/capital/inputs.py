@@ -27,7 +27,9 @@ class CapitalInputs(OnDemand):
 
     def validate(self, names: tuple[str, ...] = NAMES) -> None:
         """Fail if a table lacks a column or one of the named inputs has no rows."""
-        self.tables.validate("par_curves", "reference_portfolio", "portfolio_hierarchy", "sensitivities", "capital_shocks")
+        self.tables.validate(
+            "par_curves", "reference_portfolio", "portfolio_hierarchy", "sensitivities", "capital_shocks"
+        )
         require_rows(dict(zip(names, self.gather(*names))))
 
     @once

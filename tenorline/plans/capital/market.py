@@ -14,6 +14,7 @@ from tenorline.operators.joins import apply_overrides, densify, join_with_fallba
 from tenorline.operators.reshape import pivot_measures, zero_fill
 from tenorline.plans.capital.settings import CREDIT_RATINGS, FORECAST_SHIFT_BP, RATING_ALIASES, RATINGS
 
+SEGMENT = ("target_currency_name", "liability_segment_name")
 CURVE_POINT = ("currency_code", "curve_name", "tenor")
 PORTFOLIO_POINT = ("portfolio", "currency_code", "tenor")
 PROFILE_POINT = ("profile", "currency_code", "tenor")
@@ -55,21 +56,21 @@ def portfolio_segments(hierarchy: DataFrame, overrides: Mapping[str, str]) -> Da
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:
-    """Per portfolio, the set of its ``segments`` and that set's digest, its ``profile``.
+    """Per portfolio, its ``profile``: a 128-bit digest of its set of distinct segments.
 
     Weights and moves depend on nothing else, so they are worked out for a few profiles and not for every portfolio.
     """
-    pairs = F.sort_array(F.collect_set(F.struct("target_currency_name", "liability_segment_name")))
-    portfolios = segments.dropna(subset=["portfolio"]).groupBy("portfolio").agg(pairs.alias("segments"))
-    return portfolios.withColumn("profile", F.unhex(F.sha2(F.to_json("segments"), 256)))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *SEGMENT)) for seed in (1, 2))
+    digest = F.concat_ws("_", *map(F.hex, halves))
+    return segments.dropna(subset=["portfolio"]).groupBy("portfolio").agg(digest.alias("profile"))
 
 
 def per_portfolio(per_profile: DataFrame, profiles: DataFrame) -> DataFrame:
     """Hand each profile's rows to its portfolios."""
-    return profiles.select("portfolio", "profile").join(per_profile, "profile").drop("profile")
+    return profiles.join(per_profile, "profile").drop("profile")
 
 
-def profile_weights(profiles: DataFrame, asset_mixes: DataFrame) -> DataFrame:
+def profile_weights(segments: DataFrame, profiles: DataFrame, asset_mixes: DataFrame) -> DataFrame:
     """Each profile's weight per currency, rating and tenor.
 
     A segment without a mix in the portfolio's currency takes that currency's risk-free mix. Equal weights reached
@@ -82,9 +83,9 @@ def profile_weights(profiles: DataFrame, asset_mixes: DataFrame) -> DataFrame:
         F.round("refportvalue", WEIGHT_PLACES).alias("weight"),
     )
     # Dividing by profile before the rows multiply serves all the groupings that follow.
-    segments = profiles.select("profile", F.inline("segments")).distinct().repartition("profile")
+    profiled = segments.join(profiles, "portfolio").select("profile", *SEGMENT).distinct().repartition("profile")
     matched = join_with_fallback(
-        segments,
+        profiled,
         mixes.distinct(),
         primary={
             "segment_key": normalize_text("liability_segment_name"),

@@ -54,7 +54,8 @@ class CapitalModel(OnDemand):
 
     @once
     def profile_weights(self) -> DataFrame:
-        return market.profile_weights(*concurrently(self.spark, lambda: self.profiles, lambda: self.inputs.asset_mixes))
+        profiles, mixes = concurrently(self.spark, lambda: self.profiles, lambda: self.inputs.asset_mixes)
+        return market.profile_weights(self.portfolio_segments, profiles, mixes)
 
     @once
     def portfolio_weights(self) -> DataFrame:
@@ -134,7 +135,7 @@ class CapitalModel(OnDemand):
         """Stored: all that does not depend on the day, which is each series' spline and rating weights by tenor."""
         grids, weights, _ = self.gather("grids", "profile_weights", "stresses")
         pooled = grid.pool_grids(grids, self.inputs.hierarchy, ["tenor"])
-        profiled = pooled.join(self.profiles.select("portfolio", "profile"), "portfolio")
+        profiled = pooled.join(self.profiles, "portfolio")
         weighted = profiled.join(market.rating_weights(weights), list(market.PROFILE_POINT))
         return materialize(self.spline.fit(weighted).drop("profile", *GRID), "book")
 

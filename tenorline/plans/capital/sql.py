@@ -58,7 +58,8 @@ def capital_stages(
 
     def side(name: str, sign: str) -> str:
         return f"""
-           min(bucket_value) FILTER (bp = {sign}50) AS {name}_50, min(bucket_value) FILTER (bp = {sign}100) AS {name}_100,
+           min(bucket_value) FILTER (bp = {sign}50) AS {name}_50,
+           min(bucket_value) FILTER (bp = {sign}100) AS {name}_100,
            {wing_factor} * sum(sum(bucket_value) FILTER (bp = {sign}100)) OVER whole
                - 2 * sum(sum(bucket_value) FILTER (bp = {sign}50)) OVER whole AS {name}_divisor"""
 
@@ -100,7 +101,8 @@ matches AS (
 weights AS (
     SELECT portfolio, currency AS currency_code, if(rating = 'BIG', 'BB', rating) AS curve_name, tenor,
            coalesce(sum(weight), 0) AS weight
-    FROM (SELECT portfolio, {normalised("currency_code")} AS currency, {normalised("curve_name")} AS rating, tenor, weight
+    FROM (SELECT portfolio, tenor, weight, {normalised("currency_code")} AS currency,
+                 {normalised("curve_name")} AS rating
           FROM matches)
     WHERE rating IN ('GOVT', 'AAA', 'AA', 'A', 'BBB', 'BB', 'BIG')
       AND portfolio IS NOT NULL AND currency IS NOT NULL AND tenor IS NOT NULL

@@ -44,7 +44,8 @@ def curate_swap_spreads(curves: DataFrame, hierarchy: DataFrame) -> DataFrame:
         "tam_segment_name": F.col("tam_segment_name"),
         "product_type": F.col("product_type_name"),
     }
-    versions = hierarchy.dropna(subset=["portfolio"]).withColumns({"portfolio": normalize_text("portfolio"), **attributes})
+    named = hierarchy.dropna(subset=["portfolio"])
+    versions = named.withColumns({"portfolio": normalize_text("portfolio"), **attributes})
     order = [F.desc_nulls_last("reporting_date_key"), *map(F.asc_nulls_last, attributes)]
     portfolios = one_per_key(versions, ["portfolio"], order).select("portfolio", *attributes)
     gaps = {"currency_code": "no_currency", "swap_rate": "no_swap_curve", "government_rate": "no_government_rate"}

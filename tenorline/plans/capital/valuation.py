@@ -40,7 +40,8 @@ def category_totals(revalued: DataFrame) -> DataFrame:
     """Revalued amounts per key, category and tenor."""
     name = F.upper("model_input")
     category = classify((name.contains(f" {label}"), label) for label in CATEGORIES).alias("interp_category")
-    return _as_reported(revalued.groupBy(*SERIES, category, "tenor").agg(*(F.sum(name).alias(name) for name in OFFSETS)))
+    sums = (F.sum(value).alias(value) for value in OFFSETS)
+    return _as_reported(revalued.groupBy(*SERIES, category, "tenor").agg(*sums))
 
 
 def forecast_sensitivities(
@@ -49,7 +50,8 @@ def forecast_sensitivities(
     """Per key and scenario, the shifted total minus the base total, as a decimal ``amount``."""
     shifted = {scenario: SHIFTED_VALUES[scenario] for scenario in scenarios}
     changes = ((F.sum(name) - F.sum("interp_base")).alias(name) for name in shifted.values())
-    amounts = unpivot_labelled(values.groupBy(*SERIES, *by).agg(*changes), [*SERIES, *by], shifted, "scenario", "amount")
+    totals = values.groupBy(*SERIES, *by).agg(*changes)
+    amounts = unpivot_labelled(totals, [*SERIES, *by], shifted, "scenario", "amount")
     return _as_reported(amounts.withColumn("amount", to_amount("amount")))
 
 

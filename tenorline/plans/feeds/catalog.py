@@ -91,9 +91,11 @@ def shock_quantiles(rate_shocks: DataFrame, tenor_places: int) -> DataFrame:
 
 def load_cardinality(tables: Tables) -> DataFrame:
     """Per load, its rows and an estimate of its scenarios or portfolios. A load that was cut short stands out."""
+    # Hashed, because the sketch would skip an empty name.
+    name_hash = F.when(F.col("portfolio").isNotNull(), F.xxhash64(normalize_text("portfolio")))
     counted = {
         "rate_shocks": ("effective_date", F.col("scenario")),
-        "sensitivities": ("reporting_date", F.when(F.col("portfolio").isNotNull(), F.xxhash64(normalize_text("portfolio")))),
+        "sensitivities": ("reporting_date", name_hash),
     }
     tables.validate(*counted)
     keys = {

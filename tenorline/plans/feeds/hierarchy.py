@@ -34,7 +34,8 @@ def validity_periods(hierarchy: DataFrame) -> DataFrame:
         F.col("reporting_date_key").alias("valid_from_key"),
         *TRACKED_ATTRIBUTES,
     )
-    versions = one_per_key(rows, ["portfolio", "valid_from_key"], [F.asc_nulls_last(name) for name in TRACKED_ATTRIBUTES])
+    smallest_first = [F.asc_nulls_last(name) for name in TRACKED_ATTRIBUTES]
+    versions = one_per_key(rows, ["portfolio", "valid_from_key"], smallest_first)
     in_time = Window.partitionBy("portfolio").orderBy("valid_from_key")
     state = F.struct(*TRACKED_ATTRIBUTES)
     starts = versions.withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_time))).where("NOT unchanged")

@@ -30,8 +30,8 @@ _READ_OPTIONS = {
     "multiLine": "true",
     # Check each file's header against the schema instead of trusting the order of its columns.
     "enforceSchema": "false",
-    # Spark reads "" as null too unless null has a spelling of its own. This one is not valid text.
-    "nullValue": "﷐null﷐",
+    # Spark reads "" as null too unless null has a spelling of its own. U+FDD0 is reserved for such internal use.
+    "nullValue": f"{chr(0xFDD0)}null",
 }
 
 
@@ -49,7 +49,7 @@ def classify_rows(delivered: DataFrame) -> DataFrame:
 
 
 def ingest_sensitivity_files(spark: SparkSession, landing: str, raw: str, quarantine: str) -> DataFrame:
-    """Append the files in ``landing`` that are new to the ``raw`` table, setting unusable rows aside.
+    """Append the new files in ``landing`` to ``raw``, partitioned by reporting date; set unusable rows aside.
 
     A stream's checkpoint remembers the files, so loading them again adds nothing. A file whose header differs from
     the declared schema fails the run before anything is stored. Rows without a stamp get the run's. The contents of
@@ -61,10 +61,10 @@ def ingest_sensitivity_files(spark: SparkSession, landing: str, raw: str, quaran
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(classify_rows(batch.withColumn(LOAD_TS, stamp)), "delivered")
         usable, load_id = F.col("reject_reason").isNull(), f"files_{batch_id:012d}"
-        # Sorted files let readers skip the row groups of other dates and loads.
-        clustered = rows.where(usable).drop("reject_reason").sortWithinPartitions("reporting_date", LOAD_TS)
         concurrently(
-            spark, lambda: accepted.append(clustered, load_id), lambda: rejected.append(rows.where(~usable), load_id)
+            spark,
+            lambda: accepted.append(rows.where(usable).drop("reject_reason"), load_id, ["reporting_date"]),
+            lambda: rejected.append(rows.where(~usable), load_id),
         )
 
     files = spark.readStream.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(landing)

@@ -26,7 +26,7 @@ EXTRACT = ("feed", "inception_date")
 
 def extract_partition() -> Column:
     """The folder name of a row's extract. The feed is hashed, since not every name is a valid path."""
-    return F.concat_ws("_", F.col("inception_date").cast("string"), F.md5("feed"))
+    return F.concat_ws("_", F.col("inception_date").cast("string"), F.hex(F.xxhash64("feed")))
 
 
 def refresh_snapshot(positions: DataFrame, target: str, before: datetime | None = None) -> DataFrame:
@@ -59,7 +59,11 @@ def restatements(positions: DataFrame, tolerance: float = 0.005) -> DataFrame:
     keys, sides = [*EXTRACT, *BOOK, "tenor_months"], {"previous_dv01": 2, "current_dv01": 1}
     previous, current = map(F.col, sides)
     change = classify(
-        [(previous.isNull(), "added"), (current.isNull(), "removed"), (F.abs(current - previous) > tolerance, "changed")]
+        [
+            (previous.isNull(), "added"),
+            (current.isNull(), "removed"),
+            (F.abs(current - previous) > tolerance, "changed"),
+        ]
     )
     changes = pivot_values(cells, keys, "age", sides, "dv01", F.min).select(*keys, change.alias("change_type"), *sides)
     return changes.dropna(subset=["change_type"])

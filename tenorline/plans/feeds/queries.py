@@ -62,7 +62,8 @@ def exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each legal entity's exposure in every monthly extract, at the FX rate then in force."""
     tables = Tables.in_folder(spark, data_dir)
     tables.validate("dv01_positions", "fx_rates")
-    return positions.exposure_history(tables.read("dv01_positions"), tables.read("fx_rates"), HedgeSettings.base_currency)
+    extracts, fx_rates = tables.read("dv01_positions"), tables.read("fx_rates")
+    return positions.exposure_history(extracts, fx_rates, HedgeSettings.base_currency)
 
 
 def hierarchy_current(spark: SparkSession, data_dir: str) -> DataFrame:

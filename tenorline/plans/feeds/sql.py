@@ -5,10 +5,11 @@ from tenorline.plans.sql import QUARTER_END, code, latest, latest_period, normal
 
 CURRENT_EXTRACTS = latest("dv01_positions", "inception_date IS NOT NULL", "feed, inception_date")
 
+_EXTRACT_DATE = f"{QUARTER_END} + 1"
 # Each input's business date and rows.
 _RUN_INPUTS = {
     **{
-        feed: (f"{QUARTER_END} + 1", latest("dv01_positions", f"feed = '{feed}' AND inception_date = {QUARTER_END} + 1"))
+        feed: (_EXTRACT_DATE, latest("dv01_positions", f"feed = '{feed}' AND inception_date = {_EXTRACT_DATE}"))
         for feed in ("fixed_income", "derivatives", "liabilities")
     },
     "fx_rates": (QUARTER_END, latest("fx_rates", f"rate_date = {QUARTER_END}")),

@@ -6,7 +6,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.functions.conditions import any_of
+from tenorline.functions.conditions import all_of, any_of
 from tenorline.functions.text import clean_code, normalize_text
 from tenorline.functions.vectors import gather_vector, vector_min
 from tenorline.operators.quality import borrowed_keys, unmatched_keys
@@ -120,7 +120,7 @@ def lookup_key_conflicts(model: HedgeModel) -> DataFrame:
             "key_name", "legal_id", "currency", "portfolio"
         ),
         "fx_rates": fx_rates.select(currency, "bs_rate"),
-        "portfolio_hierarchy": current_versions(hierarchy).select(F.col("portfolio_norm").alias("key_name"), "tax_rate"),
+        "portfolio_hierarchy": current_versions(hierarchy).selectExpr("portfolio_norm AS key_name", "tax_rate"),
         "segment_gamma": gamma.select(normalize_text("tam_segment_name").alias("key_name"), currency, "ir_gamma"),
         "rate_shocks": scenarios.clean_shocks(shocks, model.settings.tenor_places).select(
             "currency", "tenor", "scenario", "shocks"
@@ -136,4 +136,5 @@ def lookup_key_conflicts(model: HedgeModel) -> DataFrame:
 def _repeated_keys(rows: DataFrame) -> DataFrame:
     *keys, value = rows.columns
     counts = (F.count("*").alias("row_count"), F.count_distinct(value).alias("value_count"))
-    return rows.na.drop(subset=keys).groupBy(*keys).agg(*counts).where(F.col("row_count") > 1)
+    keyed = rows.where(all_of(F.col(key).isNotNull() for key in keys))
+    return keyed.groupBy(*keys).agg(*counts).where(F.col("row_count") > 1)

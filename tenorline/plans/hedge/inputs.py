@@ -41,7 +41,8 @@ class HedgeInputs(OnDemand):
         """A quarter's extracts are dated the day after its end, and each feed is loaded on its own."""
         extract_dates = [quarter_end + timedelta(days=1) for quarter_end in self.quarter_ends]
         extracts = self.tables.read("dv01_positions").where(F.col("inception_date").isin(extract_dates))
-        return latest_load_per(extracts, ["feed", "inception_date"]).withColumn(QUARTER, F.date_sub("inception_date", 1))
+        current = latest_load_per(extracts, ["feed", "inception_date"])
+        return current.withColumn(QUARTER, F.date_sub("inception_date", 1))
 
     @once
     def mapping(self) -> DataFrame:

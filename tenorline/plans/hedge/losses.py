@@ -59,7 +59,7 @@ class Pricer:
         return zero_fill(measured, ["avg_shocks", *MEASURES.values()])
 
     def pool(self, holdings: DataFrame, by: Sequence[ColumnLike]) -> DataFrame:
-        """Per currency and ``by``, a summed curve for each holding class, and the liabilities' ``ir_gamma`` if known."""
+        """Per currency and ``by``: a summed curve per holding class and, if given, the liabilities' ``ir_gamma``."""
         holding = F.col("asset_holding")
         curves = {f"{name}_exposure": F.when(holding == name, F.col("exposure")) for name in LINEAR_MEASURES}
         sums = [vector_sum(curve, self.tenors).alias(curve) for curve in curves]

@@ -136,7 +136,8 @@ class HedgeModel(OnDemand):
 
     def with_scenarios(self, holdings: DataFrame) -> DataFrame:
         """The holdings that have a loss in at least one scenario."""
-        priced = scenarios.priceable_currencies(self.inputs.shocks, self.inputs.tenor_months, self.settings.tenor_places)
+        months, places = self.inputs.tenor_months, self.settings.tenor_places
+        priced = scenarios.priceable_currencies(self.inputs.shocks, months, places)
         return join_on(holdings, priced, {QUARTER: QUARTER, "currency": "shock_currency"}, "left_semi")
 
     def _routed_curves(self) -> DataFrame:

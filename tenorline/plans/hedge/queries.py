@@ -71,7 +71,8 @@ def gamma_by_portfolio(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 def applied_average_shocks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The average shock that each held currency gets in each scenario, and whose curve it uses."""
-    return _model(spark, data_dir, run_date).scenario_shocks.select(CURRENCY, "scenario", "shock_currency", "avg_shocks")
+    shocks = _model(spark, data_dir, run_date).scenario_shocks
+    return shocks.select(CURRENCY, "scenario", "shock_currency", "avg_shocks")
 
 
 def average_shocks_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -50,7 +50,8 @@ def at_risk_by_quarter(tables: Tables, settings: HedgeSettings = HedgeSettings()
     """The percentiles of every quarter that has shocks, from its latest loads, beside the previous quarter's total."""
     quarter_ends = business_dates(tables.read("rate_shocks").where(is_quarter_end("effective_date")), "effective_date")
     percentiles = HedgeModel(tables, quarter_ends, settings).percentiles()
-    return percentiles.withColumn("previous_p95_ha", F.lag("p95_ha").over(Window.partitionBy(CURRENCY).orderBy(QUARTER)))
+    over_quarters = Window.partitionBy(CURRENCY).orderBy(QUARTER)
+    return percentiles.withColumn("previous_p95_ha", F.lag("p95_ha").over(over_quarters))
 
 
 def backtest(model: HedgeModel) -> DataFrame:

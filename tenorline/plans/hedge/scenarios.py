@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.text import clean_code, parse_integer
 from tenorline.functions.vectors import gather_vector
-from tenorline.operators.joins import join_on, lookup, resolve_key
+from tenorline.operators.joins import lookup, resolve_key
 from tenorline.operators.selection import smallest_per_key
 from tenorline.plans.hedge.exposure import tenor_slot
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER

@@ -205,11 +205,13 @@ SELECT * FROM needed n WHERE NOT EXISTS (
 
 BORROWED_CURRENCIES_SQL = f"""{_STAGES},
 present AS (
-    SELECT 'rate_shocks' AS shock_table, currency FROM shock_load UNION SELECT 'average_shocks', currency FROM averages),
+    SELECT 'rate_shocks' AS shock_table, currency FROM shock_load
+    UNION SELECT 'average_shocks', currency FROM averages),
 held AS (SELECT DISTINCT unnest(['rate_shocks', 'average_shocks']) AS shock_table, security_currency FROM totals)
 SELECT *, 'USD' AS fallback_currency,
        NOT EXISTS (FROM present p WHERE p.shock_table = h.shock_table AND p.currency = 'USD') AS fallback_missing
-FROM held h WHERE NOT EXISTS (FROM present p WHERE p.shock_table = h.shock_table AND p.currency = h.security_currency)"""
+FROM held h
+WHERE NOT EXISTS (FROM present p WHERE p.shock_table = h.shock_table AND p.currency = h.security_currency)"""
 
 MISSING_TENORS_SQL = f"""{_STAGES}
 SELECT t.security_currency, list_sort(list(DISTINCT t.tenor)) AS tenors

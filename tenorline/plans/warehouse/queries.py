@@ -27,7 +27,8 @@ def capital_fact_publish_job(
     cutoffs: Sequence[datetime | None] = PUBLICATION_CUTOFFS,
 ) -> DataFrame:
     """The fact table after backfilling the quarter's capital and publishing it in one run per cutoff."""
-    tables, source, target = Tables.in_folder(spark, data_dir), scratch_path(spark, "capital"), scratch_path(spark, "facts")
+    tables = Tables.in_folder(spark, data_dir)
+    source, target = scratch_path(spark, "capital"), scratch_path(spark, "facts")
     run_capital_backfill(tables, source, quarter_end_before(run_date), settings=CAPITAL_SETTINGS)
     for cutoff in cutoffs:
         publish_capital(tables, source, target, before=cutoff)
@@ -51,7 +52,10 @@ def fact_key_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     """The quarter's natural keys that publication would map to the unknown key or to several keys."""
     tables = Tables.in_folder(spark, data_dir)
     model = CapitalModel(tables, quarter_end_before(run_date), settings=CAPITAL_SETTINGS)
-    return key_audit(*concurrently(spark, lambda: capital_history(model), lambda: Dimensions(tables.read("dim_members"))))
+    capital, dimensions = concurrently(
+        spark, lambda: capital_history(model), lambda: Dimensions(tables.read("dim_members"))
+    )
+    return key_audit(capital, dimensions)
 
 
 def capital_star_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -66,7 +66,8 @@ known AS (
     SELECT dim_name, member_key, min(member_date) AS day, min(member_name) AS name
     FROM members WHERE member_key <> 0 GROUP BY ALL),
 daily AS (
-    SELECT d.day, coalesce(c.name, 'UNKNOWN') AS currency_code, count(*) AS fact_rows, sum(post_adjusted_amount) AS total
+    SELECT d.day, coalesce(c.name, 'UNKNOWN') AS currency_code, count(*) AS fact_rows,
+           sum(post_adjusted_amount) AS total
     FROM facts
     JOIN known d ON d.dim_name = 'date' AND d.member_key = forecast_date_key AND d.day IS NOT NULL
     LEFT JOIN known c ON c.dim_name = 'currency' AND c.member_key = currency_key

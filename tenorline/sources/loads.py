@@ -50,6 +50,10 @@ def latest_load_per(df: DataFrame, keys: Sequence[str], max_literals: int = MAX_
     chosen = newest.take(max_literals + 1)
     if len(chosen) > max_literals:
         return latest_per_key(df, keys, LOAD_TS)
+    # Unlike stamps, the keys let Parquet skip row groups.
+    for key in keys:
+        if None not in (values := {load[key] for load in chosen}):
+            df = df.where(F.col(key).isin(sorted(values)))
     stamps = sorted({load[LOAD_TS] for load in chosen})
     if len(stamps) < 2:
         return load_at(df, max(stamps, default=None))

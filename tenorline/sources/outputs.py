@@ -45,7 +45,7 @@ class LoadTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def load_ids(self) -> list[str]:
         """The finished loads, ascending."""
@@ -74,7 +74,8 @@ class LoadTable:
 
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of all loads, or of those among ``load_ids``."""
-        return self.read_paths([self.load_path(name) for name in self.load_ids() if load_ids is None or name in load_ids])
+        chosen = [name for name in self.load_ids() if load_ids is None or name in load_ids]
+        return self.read_paths([self.load_path(name) for name in chosen])
 
     def read_after(self, watermark: datetime | None, before: datetime | None = None) -> DataFrame:
         """The rows stamped between the two limits. A load whose id shows it to be older is not even listed."""
@@ -92,8 +93,10 @@ class LoadTable:
             if self.schema is None:
                 raise InputError(f"Table {self.folder.path} has no loads")
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.option("basePath", self.folder.path)
+        if self.schema is None:
+            return reader.parquet(*paths).drop(LOAD)
+        return reader.schema(self.schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def high_watermark(self, column: str) -> datetime | None:
         """The greatest stored value of a stamp column, or None before the first load."""

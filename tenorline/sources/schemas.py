@@ -1,10 +1,13 @@
 """Declared columns and types of the raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorline.errors import InputError
+from tenorline.operators.quality import require_columns
+
 # The stamp of the load that brought a row. Loads are appended and never removed.
 LOAD_TS = "ingestion_ts"
 
@@ -94,18 +97,29 @@ _BUSINESS_COLUMNS = {
 
 SCHEMAS = {table: {**columns, LOAD_TS: "timestamp_ntz"} for table, columns in _BUSINESS_COLUMNS.items()}
 
+# Types that may stand in for each other.
+_KINDS = (
+    {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"},
+    {"date", "timestamp", "timestamp_ntz"},
+    {"boolean"},
+)
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def conform(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Cast to the declared types; padded numbers are read, and a value that cannot be becomes null.
+def conform(df: DataFrame, columns: Mapping[str, str], table: str, optional: Collection[str] = ()) -> DataFrame:
+    """Give ``df`` the declared types, or fail naming the table and the column that is missing or of another kind.
 
-    Columns that already have their type are left alone, so filters on them still reach the scan.
+    Text is read as any type, padded numbers included, and a value that cannot be becomes null. Columns that already
+    have their type are left alone, so filters on them still reach the scan.
     """
-    casts = {
-        name: F.col(name).try_cast(columns[name]) for name, found in df.dtypes if columns.get(name, found) != found
-    }
-    return df.withColumns(casts) if casts else df
+    require_columns(df, [name for name in columns if name not in optional], table)
+    differing = {name: found for name, found in df.dtypes if columns.get(name, found) != found}
+    for name, found in differing.items():
+        both = {found.partition("(")[0], columns[name]}
+        if found != "void" and not any(both <= kind | {"string"} for kind in _KINDS):
+            raise InputError(f"Table {table} has {found} in column {name}, where {columns[name]} is declared")
+    return df.withColumns({name: F.col(name).try_cast(columns[name]) for name in differing}) if differing else df

@@ -12,7 +12,7 @@ from tenorline.operators.quality import require_columns
 from tenorline.operators.reshape import tenor_columns, union_labelled
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.folders import Folder
-from tenorline.sources.schemas import LOAD_TS, SCHEMAS, conform
+from tenorline.sources.schemas import LOAD_TS, SCHEMAS, conform, ddl
 
 # A Parquet path, a catalog table name or a ready frame.
 Source = str | DataFrame
@@ -22,7 +22,8 @@ def scan(spark: SparkSession, source: Source, where: Column | None = None) -> Da
     """Read a source with its column names in lower case. Text with a slash is a path, other text a table name."""
     if isinstance(source, str):
         source = spark.read.parquet(source) if "/" in source else spark.table(source)
-    df = _lower_case_names(source)
+    names = [name.lower() for name in source.columns]
+    df = source if names == source.columns else source.toDF(*names)
     return df if where is None else df.where(where)
 
 
@@ -55,27 +56,26 @@ class Tables:
         return Tables(self.spark, self.sources | self._opened, min(stamp, self.known_at or stamp))
 
     def read(self, name: str, optional: Collection[str] = ()) -> DataFrame:
-        """All loads of a table. Fails if it lacks a declared column that is not ``optional``."""
-        return self._declared(name, self._open(name), optional)
+        """All loads of a table. Fails if a declared column is unusable, or missing and not ``optional``."""
+        return self._known(conform(self._open(name), self._columns(name), name, optional))
 
     def validate(self, *names: str) -> None:
         """Check the tables' columns now, before any work depends on them."""
         concurrently(self.spark, *(lambda name=name: self.read(name) for name in names))
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The table as a stream of its files, present and future, checked against its declared schema."""
+        """The table's files, present and future, as a stream under its declared schema. The present ones are checked.
+
+        ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger`` to limit a batch.
+        """
         source = self._source(name)
-        if not isinstance(source, str):
-            raise InputError(f"Table {name} must be a single path or catalog table to be streamed")
-        reader = self.spark.readStream.options(**(options or {}))
-        if "/" in source:
-            schema = self.spark.read.parquet(source).schema
-            # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it fits.
-            pattern = f"{source[:-1]}[{source[-1]}]" if Folder(self.spark, source).is_file() else source
-            rows = reader.schema(schema).parquet(pattern)
-        else:
-            rows = reader.table(source)
-        return self._declared(name, _lower_case_names(rows), ())
+        if not isinstance(source, str) or "/" not in source:
+            raise InputError(f"Table {name} must be given as one path to be streamed")
+        self.validate(name)
+        # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it fits.
+        pattern = f"{source[:-1]}[{source[-1]}]" if Folder(self.spark, source).is_file() else source
+        reader = self.spark.readStream.schema(ddl(self._columns(name))).options(**(options or {}))
+        return self._known(reader.parquet(pattern))
 
     def _source(self, name: str) -> Source | Mapping[str, Source]:
         if name not in self.sources:
@@ -93,15 +93,9 @@ class Tables:
             self._opened.setdefault(name, scan(self.spark, source))
         return self._opened[name]
 
-    def _declared(self, name: str, df: DataFrame, optional: Collection[str]) -> DataFrame:
-        columns = SCHEMAS[name]
-        require_columns(df, [column for column in columns if column not in optional], name)
-        if name == "dv01_positions":
-            columns = columns | dict.fromkeys(tenor_columns(df.columns), "double")
-        df = conform(df, columns)
-        return df if self.known_at is None else df.where(F.col(LOAD_TS) <= stamp_literal(self.known_at))
-
+    def _columns(self, name: str) -> dict[str, str]:
+        tenors = tenor_columns(self._open(name).columns) if name == "dv01_positions" else ()
+        return SCHEMAS[name] | dict.fromkeys(tenors, "double")
 
-def _lower_case_names(df: DataFrame) -> DataFrame:
-    names = [name.lower() for name in df.columns]
-    return df if names == df.columns else df.toDF(*names)
+    def _known(self, df: DataFrame) -> DataFrame:
+        return df if self.known_at is None else df.where(F.col(LOAD_TS) <= stamp_literal(self.known_at))

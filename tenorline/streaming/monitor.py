@@ -23,13 +23,13 @@ _ROW = SCHEMAS["sensitivities"] | {"load_day": "date"}
 class LoadMonitor:
     """Keeps exact counts per file and day.
 
-    Each distinct row is appended to a table once, when it is first seen. A batch is compared only with the stored
-    rows of its own days, and its increments are added to those days' counts.
+    A batch's distinct rows are stored, and compared only with the earlier rows of their own days. The increments are
+    then added to those days' counts.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self.target = target
-        self._seen = LoadTable(spark, f"{target}/seen", ddl(_ROW))
+        self._seen = LoadTable(spark, f"{target}/seen", ddl(_ROW | {"copies": "bigint"}))
         count_schema = ddl(DELIVERY | dict.fromkeys(COUNTS, "bigint"))
         self._counts = CurrentTable(spark, f"{target}/counts", count_schema, F.col("load_day"))
 
@@ -40,14 +40,13 @@ class LoadMonitor:
         """Add a batch to the counts."""
         load_id = f"batch_{batch_id:012d}"
         dated = batch.withColumn("load_day", F.col(LOAD_TS).cast("date"))
-        rows = materialize(dated.groupBy(*_ROW).agg(F.count("*").alias("copies")), "batch_rows")
-        earlier = self._seen.read([name for name in self._seen.load_ids() if name < load_id])
+        self._seen.append(dated.groupBy(*_ROW).agg(F.count("*").alias("copies")), load_id)
+        rows = self._seen.read([load_id])
+        earlier = self._seen.read({name for name in self._seen.load_ids() if name < load_id})
         earlier = earlier.where(F.col("load_day").isin(business_dates(rows, "load_day")))
-        self._seen.append(join_on(rows.select(*_ROW), earlier, list(_ROW), "left_anti", nulls_match=True), load_id)
-        first_seen = self._seen.read([load_id])
-
+        first_seen = join_on(rows, earlier.select(*_ROW), list(_ROW), "left_anti", nulls_match=True)
         holder = [*DELIVERY, "portfolio"]
-        named = first_seen.select(*holder).dropna(subset=["portfolio"]).distinct()
+        named = rows.select(*holder).dropna(subset=["portfolio"]).distinct()
         new_portfolios = join_on(named, earlier.select(*holder).distinct(), holder, "left_anti", nulls_match=True)
         copies = F.col("copies")
         increments = [

@@ -42,7 +42,11 @@ def hedge_sources(spark: SparkSession) -> dict[str, DataFrame]:
         ("fixed_income", "GH_14", 4, "JPY", 100.0, 100.0),
     ]
     mapping = [(*position[1:4], "Beta" if position[2] == 2 else "Alpha") for position in positions]
-    hierarchy = [("ALPHA", "North", 0.25, 20260331), ("Alpha", "North", 0.0, 20251231), ("Beta", "South", 0.5, 20260331)]
+    hierarchy = [
+        ("ALPHA", "North", 0.25, 20260331),
+        ("Alpha", "North", 0.0, 20251231),
+        ("Beta", "South", 0.5, 20260331),
+    ]
     shocks = [
         (currency, tenor, s, shock)
         for s in scenarios
@@ -86,12 +90,13 @@ def sensitivities(spark: SparkSession, amounts: Iterable[tuple[str, float | None
 
 
 def capital_sources(spark: SparkSession) -> dict[str, DataFrame]:
-    """One portfolio with the grid 240, 110, 52.5, 0, -47.5, -90, -160. Rates are flat on day 1 and 25 bp up on day 2."""
+    """One portfolio with the grid 240, 110, 52.5, 0, -47.5, -90, -160. Rates rise by 25 bp on day 2."""
     # The 200 bp amounts undo the wing formula, so that the grid gets exactly 240 and -160.
     parallel = {-200: 240 * 115 / 225, -100: 110.0, -50: 52.5, 50: -47.5, 100: -90.0, 200: -160 * 85 / 175}
     members = [("portfolio", 11, "Alpha", None), ("risk_type", 3, "Interest Rate Risk", None)]
     members += [("date", key, None, day) for key, day in [(1, QUARTER_END), (2, DAY_1), (3, DAY_2)]]
-    stresses = [("FC", False, -180.0), ("FC", False, 20.0), ("FC", True, 999.0), ("FC", None, 999.0), ("fc", False, 999.0)]
+    ignored = [("FC", True, 999.0), ("FC", None, 999.0), ("fc", False, 999.0)]
+    stresses = [("FC", False, -180.0), ("FC", False, 20.0), *ignored]
     layouts = {
         "portfolio_hierarchy": ("portfolio target_currency_name product_type_name", [("Alpha", "CAD", "Par")]),
         "reference_portfolio": (

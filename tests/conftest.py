@@ -63,7 +63,8 @@ def rough_dir(small_dir, tmp_path_factory) -> str:
     for name in SCHEMAS:
         table = pq.read_table(Path(small_dir, f"{name}.parquet"))
         if key := WITH_HOT_KEY.get(name):
-            table = pa.concat_tables([table, overwrite(sample(table, 0.5), key, 1.0, table[key].drop_null()[0].as_py())])
+            hot_value = table[key].drop_null()[0].as_py()
+            table = pa.concat_tables([table, overwrite(sample(table, 0.5), key, 1.0, hot_value)])
         table = pa.concat_tables([table, sample(table, 0.05)])
         for column in table.column_names:
             if column not in NEVER_NULL:

@@ -36,7 +36,8 @@ def model_of(spark, sources, **settings) -> CapitalModel:
 def test_worked_grid(spark, sources, settings, at_50, at_200):
     cumulative = {2: 1.0, 5: 3.0, 7: 6.0, 10: 10.0, 20: 15.0}
     amounts = [("RF +50bps", 21.0), ("RF +100bps", 42.0), ("RF +200bps", 84.0), ("RF +200bps", 500.0)]
-    amounts += [(f"Partial RF+{bp}, all tenors up to {n}yr", v * bp / 50) for n, v in cumulative.items() for bp in (50, 100)]
+    for bp in (50, 100):
+        amounts += [(f"Partial RF+{bp}, all tenors up to {n}yr", value * bp / 50) for n, value in cumulative.items()]
     sources["sensitivities"] = builders.sensitivities(spark, amounts * 2)
     grid = rows(model_of(spark, sources, **settings).sensitivity_grid.select("tenor", "pos_50", "pos_200", "neg_200"))
     assert grid == list(zip([2, 5, 7, 10, 20, 30], at_50, at_200, [0] * 6))

@@ -39,7 +39,8 @@ def test_a_forecast_with_an_extra_rate_is_published(spark, data, tmp_path):
     forecast = ["forecast", "--run-date", "2026-05-11", "--forecast-date", "2026-05-08", "--extra-rate", "25"]
     assert main([*forecast, "--data", data["capital"], "--output", str(tmp_path)]) == 0
     members = f"dim_members={data['capital']}/dim_members.parquet"
-    assert main(["publish", "--table", members, "--source", f"{tmp_path}/capital", "--output", f"{tmp_path}/facts"]) == 0
+    publish = ["publish", "--table", members, "--source", f"{tmp_path}/capital"]
+    assert main([*publish, "--output", f"{tmp_path}/facts"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/facts").select("post_adjusted_amount")) == [(pytest.approx(-80),)]
 
 

@@ -44,7 +44,7 @@ def assert_near_level(estimate: float, ordered: list[float], level: float, slack
 def chance_at_most(rank: int, count: int) -> float:
     """The chance that the 95th percentile of ``count`` draws with replacement has at most this rank."""
     needed = (count * 95 + 99) // 100
-    ways = sum(math.comb(count, hits) * rank**hits * (count - rank) ** (count - hits) for hits in range(needed, count + 1))
+    ways = sum(math.comb(count, k) * rank**k * (count - rank) ** (count - k) for k in range(needed, count + 1))
     return ways / count**count
 
 
@@ -110,12 +110,13 @@ def test_confidence_intervals(spark, medium_dir):
 def shock_matrices(data_dir: str) -> dict[str, pd.DataFrame]:
     """Each currency's shocks with a row per scenario and a column per tenor."""
     cube = frame(sql.SHOCK_CUBE_SQL, data_dir).dropna()
-    return {name: rows.pivot(index="scenario", columns="tenor", values="shocks") for name, rows in cube.groupby("currency")}
+    return {name: rows.set_index(["scenario", "tenor"]).shocks.unstack() for name, rows in cube.groupby("currency")}
 
 
 def test_overlays_reach_the_least_loss_within_their_limit(spark, medium_dir):
     keys = f"{normalised('portfolio')} AS name, {CURRENCY}"
-    losses = frame(f"SELECT {keys}, scenario, sum(loss) AS loss FROM ({sql.LINEAR_LOSSES_SQL}) GROUP BY ALL", medium_dir)
+    summed = f"SELECT {keys}, scenario, sum(loss) AS loss FROM ({sql.LINEAR_LOSSES_SQL}) GROUP BY ALL"
+    losses = frame(summed, medium_dir)
     losses = dict(list(losses.set_index("scenario").groupby(["name", CURRENCY]).loss))
     exposures = sorted_groups(sql.PARTIAL_DV01_SQL, keys, "abs(sum_partial_dv01)", medium_dir)
     shocks, found = shock_matrices(medium_dir), hedge.hedge_overlay(spark, medium_dir).collect()
@@ -151,14 +152,16 @@ def test_scenario_clusters_are_settled_and_beat_bands(spark, data_dir):
     assert found.index.equals(vectors.index) and found.cluster_id.nunique() == 8
     means = vectors.groupby(found.cluster_id).mean()
     distances = pd.DataFrame({label: np.linalg.norm(vectors - mean, axis=1) for label, mean in means.iterrows()})
-    np.testing.assert_allclose(found.centre_distance, [distances[c][i] for i, c in enumerate(found.cluster_id)], atol=1e-4)
+    own_distances = [distances[label][i] for i, label in enumerate(found.cluster_id)]
+    np.testing.assert_allclose(found.centre_distance, own_distances, atol=1e-4)
     assert (distances.idxmin(axis=1).to_numpy() == found.cluster_id).mean() >= 0.98
     bands = 8 * (vectors.sum(axis=1).rank(method="first") - 1) // len(vectors)
-    squares = [brute_force.within_cluster_squares(vectors.to_numpy(), by.to_numpy()) for by in (found.cluster_id, bands)]
+    squares = [brute_force.within_cluster_squares(vectors.values, by.values) for by in (found.cluster_id, bands)]
     assert squares[0] <= squares[1]
     for label, members in found.groupby("cluster_id"):
         assert label == members.index.min() and set(members.cluster_size) == {len(members)}
-        assert members[members.is_representative].centre_distance.tolist() == [pytest.approx(members.centre_distance.min())]
+        nearest = pytest.approx(members.centre_distance.min())
+        assert members[members.is_representative].centre_distance.tolist() == [nearest]
 
 
 def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark, medium_dir, tmp_path):
@@ -178,7 +181,8 @@ def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark,
         full_fits[currency] = np.linalg.lstsq(terms, actual)[0]
     assert ((found.predicted_loss - found.actual_loss) ** 2).mean() < 0.1 * found.actual_loss.var()
 
-    new = literal_table(spark, [("USD",), ("XXX",)], f"{CURRENCY} string").withColumns(dict.fromkeys(KEY_RATES, F.lit(2.0)))
+    currencies = literal_table(spark, [("USD",), ("XXX",)], f"{CURRENCY} string")
+    new = currencies.withColumns(dict.fromkeys(KEY_RATES, F.lit(2.0)))
     scored = score_scenarios(new, spark.read.parquet(str(tmp_path / "loss_proxy"))).select(CURRENCY, "predicted_loss")
     assert dict(scored.collect()) == {"USD": pytest.approx(full_fits["USD"] @ [1, 2, 2, 2, 2, 4]), "XXX": None}
 

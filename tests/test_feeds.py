@@ -28,7 +28,8 @@ def ingest(spark, tmp_path):
 
 def test_awkward_text_survives_the_files(spark, ingest):
     # Made-up names that are hard to carry in CSV.
-    texts = ["", None, " padded ", 'a,"b"', '"', "tab\there", "two\nlines", "a\r\nb", "back\\slash\\", "#1", "生命 é", "null"]
+    texts = ["", None, " padded ", 'a,"b"', '"', "#1", "生命 é", "null"]
+    texts += ["tab\there", "two\nlines", "a\r\nb", "back\\slash\\"]
     constants = {"portfolio": "P", "scenario_name": "S", "amount": 0.1 + 0.2}
     delivery = raw(spark, "sensitivities", "country_name", [(text,) for text in texts * 2], **constants)
     assert rows(ingest(delivery)) == [(*row, None) for row in rows(delivery)]

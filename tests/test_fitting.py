@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline.operators.clustering import refine_clusters
-from tenorline.operators.least_squares import bounded_offsets, principal_axes, regression_coefficients, triangular_factors
+from tenorline.operators.least_squares import (
+    bounded_offsets,
+    principal_axes,
+    regression_coefficients,
+    triangular_factors,
+)
 from tenorline.operators.reshape import literal_table
 from tests.brute_force import least_bounded_length, within_cluster_squares
 from tests.support import rows
@@ -17,7 +22,8 @@ ONES = np.ones((len(POINTS), 1))
 
 def factors(spark, matrices: dict):
     table = [(key, row) for key, matrix in matrices.items() for row in matrix.tolist()]
-    return triangular_factors(literal_table(spark, table, "key string, row array<double>").repartition(3), ["key"], "row")
+    spread = literal_table(spark, table, "key string, row array<double>").repartition(3)
+    return triangular_factors(spread, ["key"], "row")
 
 
 def test_factors_stand_for_matrices_of_any_shape(spark):
@@ -56,14 +62,16 @@ def test_principal_axes_survive_a_large_mean_and_no_variance(spark):
 def test_bounded_offsets_reach_the_optimum_with_collinear_columns(spark, limit):
     matrix, weights = np.hstack([POINTS, POINTS[:, :1], 0 * ONES]), np.array([1.0, -0.2, 0.5, 0.1, 2.0])
     slots = [0, 1, 3, 4]
-    best = factors(spark, {"a": matrix}).select(bounded_offsets("factor", F.lit(weights), slots, F.lit(limit))).first()[0]
+    solution = bounded_offsets("factor", F.lit(weights), slots, F.lit(limit))
+    best = factors(spark, {"a": matrix}).select(solution).first()[0]
     assert max(map(abs, best.offsets)) <= limit
     assert best.after == pytest.approx(np.linalg.norm(matrix @ weights + matrix[:, slots] @ best.offsets))
     assert best.after == pytest.approx(least_bounded_length(matrix[:, slots], matrix @ weights, limit))
 
 
 def clustered(spark, vectors: np.ndarray, start: np.ndarray, count: int) -> np.ndarray:
-    table = literal_table(spark, zip(range(len(start)), vectors.tolist(), start.tolist()), "id int, v array<double>, c int")
+    points = zip(range(len(start)), vectors.tolist(), start.tolist())
+    table = literal_table(spark, points, "id int, v array<double>, c int")
     return np.array([label for _, label in rows(refine_clusters(table, "v", "c", count, 0.0).select("id", "c"))])
 
 

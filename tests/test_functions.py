@@ -25,7 +25,7 @@ def assert_maps(spark, column, cases: dict, data_type="string") -> None:
 
 
 def test_names_ignore_case_and_separators_but_keep_accents(spark):
-    cases = {" a-_b\t\x0bc ": "A B C", "Société_é": "SOCIÉTÉ É", "a b": "A B", "--": "", None: None}
+    cases = {" a-_b\t\x0bc ": "A B C", "Société_é": "SOCIÉTÉ É", "a\xa0b": "A\xa0B", "--": "", None: None}
     assert_maps(spark, text.normalize_text("x"), cases)
 
 
@@ -40,7 +40,7 @@ def test_blank_spellings_take_the_default(spark):
 
 def test_only_plain_integers_are_parsed(spark):
     cases = {" 007\t": 7, "+5": 5, "-3": -3, str(2**63 - 1): 2**63 - 1}
-    cases |= dict.fromkeys(["", "12.0", "1e3", "1 2", "١٢", "7 ", str(2**63), None])
+    cases |= dict.fromkeys(["", "12.0", "1e3", "1 2", "١٢", "7\N{LINE SEPARATOR}", str(2**63), None])
     assert_maps(spark, text.parse_integer("x"), cases)
 
 

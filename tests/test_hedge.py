@@ -108,7 +108,8 @@ def test_the_report_restores_a_loss_that_lacks_its_average_shock(spark, sources)
 
 def test_other_dates_and_superseded_loads_change_nothing(spark, sources):
     noise = [(date(2025, 12, 31), LATE), (QUARTER_END, STAMP.replace(day=9)), (date(2026, 2, 28), LATE)]
-    wrong = raw(spark, "rate_shocks", "effective_date ingestion_ts", noise, currency="CHF", tenor=1.0, scenario=1, shocks=9.0)
+    shock = {"currency": "CHF", "tenor": 1.0, "scenario": 1, "shocks": 9.0}
+    wrong = raw(spark, "rate_shocks", "effective_date ingestion_ts", noise, **shock)
     sources["rate_shocks"] = sources["rate_shocks"].union(wrong).repartition(5)
     assert rows(at_risk_by_quarter(Tables(spark, sources))) == [(QUARTER_END, *row, None) for row in REPORT]
 

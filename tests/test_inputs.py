@@ -71,10 +71,18 @@ def test_a_missing_column_is_named_with_its_table(spark):
         tables.read("par_curves")
 
 
+def test_a_column_of_another_kind_is_named_with_its_table(spark):
+    rates = raw(spark, "fx_rates", "bs_rate", []).withColumn("rate_date", F.lit(20260331))
+    with pytest.raises(InputError, match="fx_rates has int in column rate_date"):
+        Tables(spark, {"fx_rates": rates}).validate("fx_rates")
+
+
 def test_a_catalog_table_is_conformed_to_its_declared_schema(spark):
-    rates = raw(spark, "fx_rates", "currency_code", [(" 1.25 ",), ("n/a",)]).withColumn("bs_rate", F.col("currency_code"))
+    rates = raw(spark, "fx_rates", "currency_code", [(" 1.25 ",), ("n/a",)])
+    rates = rates.withColumn("bs_rate", F.col("currency_code"))
     rates.toDF(*map(str.upper, rates.columns)).createOrReplaceTempView("upper_case_rates")
-    assert rows(Tables(spark, {"fx_rates": "upper_case_rates"}).read("fx_rates").select("bs_rate")) == [(None,), (1.25,)]
+    conformed = Tables(spark, {"fx_rates": "upper_case_rates"}).read("fx_rates")
+    assert rows(conformed.select("bs_rate")) == [(None,), (1.25,)]
 
 
 def test_separate_position_feeds_may_have_different_tenors(spark):

@@ -32,7 +32,8 @@ def test_a_lookup_fails_rather_than_change_the_row_count(spark, keys):
 
 def test_spellings_of_one_name_do_not_multiply(spark):
     left = literal_table(spark, [("north_fund",), (None,)], "name string")
-    right = literal_table(spark, [("North Fund", 1), ("NORTH-FUND", 1), ("north fund", 2), (None, 3)], "name string, v int")
+    spellings = [("North Fund", 1), ("NORTH-FUND", 1), ("north fund", 2), (None, 3)]
+    right = literal_table(spark, spellings, "name string, v int")
     assert rows(joins.join_normalized(left, right, ["name"])) == [("north_fund", 1), ("north_fund", 2)]
 
 

@@ -18,6 +18,10 @@ NAN, INF = float("nan"), float("inf")
 both_routes = pytest.mark.parametrize("limit", [HOT_GROUP_ROWS, 3], ids=["plain", "split"])
 
 
+def at_level(values: list[float], level: float) -> float:
+    return np.sort(values)[math.ceil(round(len(values) * level, 9)) - 1] + 0.0
+
+
 def test_the_latest_version_keeps_ties_and_null_is_oldest(spark):
     versions = [("a", 2, "x"), ("a", 2, "x"), ("a", 1, "y"), ("a", None, "z"), (None, None, "only")]
     newest = latest_per_key(literal_table(spark, versions, "key string, version int, v string"), ["key"], "version")
@@ -36,11 +40,12 @@ def test_decumulation(spark, limit, method, expected):
     amounts = [(None, 2, 1.0), (None, 5, 3.0), (None, 5, 3.0), (None, 5, None), (None, 7, 6.0), (None, 10, 10.0)]
     table = literal_table(spark, [*amounts, ("small", 2, 5.0)], "key string, tenor int, amount double")
     increments = decumulate(table, ["key"], "tenor", "amount", "step", method, hot_group_rows=limit)
-    assert [row.step for row in increments.orderBy("key", "tenor", F.asc_nulls_last("amount")).collect()] == [*expected, 5]
+    in_order = increments.orderBy("key", "tenor", F.asc_nulls_last("amount"))
+    assert [row.step for row in in_order.collect()] == [*expected, 5]
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark):
-    table = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("key"), (-F.col("id")).alias("v"))
+    table = spark.range(3000).selectExpr("if(id % 3 > 0, id % 100, NULL) AS key", "-id AS v")
     placed = with_position(table, ["key"], ["v"], hot_group_rows=500)
     groups = defaultdict(list)
     for key, _, position, size in rows(placed):
@@ -66,10 +71,11 @@ def test_values_at_ranks_match_sorting(spark, limit):
     table = literal_table(spark, values, "key string, v double")
     found = values_at_ranks(table, ["key"], "v", ranks | {"beyond": lambda count: count + 1}, sort_rows=limit)
     expected = {
-        key: [len(group), *(np.sort(group)[math.ceil(round(len(group) * p, 9)) - 1] + 0.0 for p in levels.values()), None]
+        key: [len(group), *(at_level(group, level) for level in levels.values()), None]
         for key, group in groups.items()
     }
-    np.testing.assert_equal({key: [v if v is None else v + 0 for v in rest] for key, *rest in found.collect()}, expected)
+    unsigned_zeros = {key: [v if v is None else v + 0 for v in rest] for key, *rest in found.collect()}
+    np.testing.assert_equal(unsigned_zeros, expected)
 
 
 def test_measures_are_ranked_independently(spark):
