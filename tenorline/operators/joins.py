@@ -18,7 +18,7 @@ from tenorline.operators.reshape import literal_table, zero_fill
 from tenorline.operators.sizing import BROADCAST_BYTES, measured_bytes
 from tenorline.runtime.session import task_count
 
-# Blocks reach tasks by their hash, so it takes many per task to even out the load.
+# Blocks are dealt to the tasks in turn. Several each even out the load when some are empty.
 BLOCKS_PER_TASK = 16
 
 # Names that both sides share, or each right-hand column with the left-hand expression that it must equal.
@@ -73,7 +73,7 @@ def join_rounded(
 def apply_overrides(df: DataFrame, overrides: Mapping[str, str], key: str, column: str) -> DataFrame:
     """Replace ``column`` in the rows whose ``key`` is listed exactly in the configured ``overrides``."""
     listed = literal_table(df.sparkSession, overrides.items(), "_key string, _override string")
-    joined = join_on(df, listed, {"_key": key}, "left")
+    joined = join_on(df, F.broadcast(listed), {"_key": key}, "left")
     return joined.withColumn(column, F.coalesce("_override", column)).drop("_override")
 
 
@@ -157,14 +157,18 @@ def fan_out(
     def in_blocks(side: DataFrame, own_salt: str, other_salt: str, hashed: Sequence[str]) -> DataFrame:
         salted = side.withColumn(own_salt, F.pmod(F.hash(*hashed), F.lit(salts)))
         copies = salted.withColumn(other_salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        # One text key lets the join keep this partitioning, which Spark would otherwise shrink to fit its small input.
-        block = F.to_json(F.struct(*keys, "_stream_salt", "_table_salt")).alias("_block")
-        return copies.select(*side.columns, block).repartition(tasks, "_block")
+        task = (F.col("_table_salt") * salts + F.col("_stream_salt")) % tasks
+        return copies.withColumn("_task", task).repartitionById(tasks, "_task")
 
     # Summed doubles can differ when a lost task is repeated, and so must not decide a row's block.
     labels = [field.name for field in table.schema if isinstance(field.dataType, (StringType, IntegralType))]
-    table_blocks = in_blocks(table, "_table_salt", "_stream_salt", [*keys, *labels]).drop(*keys).hint("merge")
-    return in_blocks(stream, "_stream_salt", "_table_salt", [spread_by]).join(table_blocks, "_block").drop("_block")
+    left = in_blocks(stream, "_stream_salt", "_table_salt", [spread_by]).alias("stream")
+    right = in_blocks(table, "_table_salt", "_stream_salt", [*keys, *labels]).alias("table")
+    matched = [*keys, "_stream_salt", "_table_salt"]
+    same_block = all_of(F.col(f"stream.{name}").eqNullSafe(F.col(f"table.{name}")) for name in matched)
+    pairs = left.join(right.hint("merge"), (F.col("stream._task") == F.col("table._task")) & same_block)
+    added = [f"table.{name}" for name in table.columns if name not in keys]
+    return pairs.select(*(f"stream.{name}" for name in stream.columns), *added)
 
 
 def _key_pairs(keys: JoinKeys) -> dict[str, Column]:

@@ -14,6 +14,7 @@ from tenorline.functions import ColumnLike, as_column
 from tenorline.functions.numbers import zero_if_null
 from tenorline.operators.joins import join_on
 from tenorline.operators.reshape import Aggregate, union_feeds
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.runtime.scratch import materialize
 from tenorline.runtime.session import task_count
 
@@ -55,7 +56,7 @@ def running(
     hot_rows = hot_groups.agg(F.sum("_rows")).first()[0]
     if not hot_rows:
         return ordinary(df)
-    hot_keys = materialize(hot_groups.select(*partition_by), "hot_keys")
+    hot_keys = broadcast_if_small(materialize(hot_groups.select(*partition_by), "hot_keys"))
     hot = with_inputs(join_on(df, hot_keys, partition_by, "left_semi", nulls_match=True))
     slices = max(task_count(df.sparkSession), hot_rows // SLICE_ROWS)
     return ordinary(join_on(df, hot_keys, partition_by, "left_anti", nulls_match=True)).unionByName(

@@ -11,6 +11,7 @@ from tenorline.functions.numbers import rank_at
 from tenorline.operators.joins import join_on
 from tenorline.operators.ordered import HOT_GROUP_ROWS, with_position
 from tenorline.operators.reshape import pivot_values, unpivot_labelled
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.runtime.scratch import materialize
 
 # Gives the wanted rank, from 1, for the number of values in a group.
@@ -69,7 +70,7 @@ def _tallies_near_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks:
     last = weight.over(group.orderBy("_bin"))
     holds_rank = any_of(rule(weight.over(group)).between(last - F.col("_weight") + 1, last) for rule in ranks.values())
     histogram = materialize(histogram.withColumn("_wanted", holds_rank), "histogram")
-    wanted = histogram.where("_wanted").select(*keys, "_bin")
+    wanted = broadcast_if_small(histogram.where("_wanted").select(*keys, "_bin"))
     near = join_on(binned, wanted, [*keys, "_bin"], "left_semi", nulls_match=True)
     stand_ins = histogram.where("NOT _wanted").select(*keys, value, "_weight")
     return materialize(near.groupBy(*keys, value).agg(weight.alias("_weight")).unionByName(stand_ins), "tallies")

@@ -25,3 +25,8 @@ def row_bytes(df: DataFrame) -> Column:
 def measured_bytes(df: DataFrame) -> int:
     """Uncompressed size of ``df``. This runs it, so pass a stored or cheap frame."""
     return df.agg(F.sum(row_bytes(df))).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure ``df`` and mark it, and any aggregate of it, for broadcast if it fits. Otherwise joins shuffle it."""
+    return F.broadcast(df) if measured_bytes(df) <= BROADCAST_BYTES else df

@@ -71,7 +71,7 @@ def scenario_points(amounts: DataFrame) -> DataFrame:
     meanings = labels.withColumns(
         {"bp": extract_int("scenario_name", r"RF\s*([+-]?\d+)"), "tenor": partial_reach.otherwise(BUCKET_TENORS[-1])}
     )
-    return amounts.join(meanings, "scenario_name").select(*DELIVERED, "bp", "tenor", "amount")
+    return amounts.join(F.broadcast(meanings), "scenario_name").select(*DELIVERED, "bp", "tenor", "amount")
 
 
 def bucket_values(points: DataFrame, method: DecumulationMethod) -> DataFrame:

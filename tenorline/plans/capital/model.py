@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.operators.interpolate import Spline
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.plans.capital import grid, market, valuation
 from tenorline.plans.capital.inputs import CapitalInputs
 from tenorline.plans.capital.settings import BUCKETED_SHIFTS, GRID, GROUP, KEY, SERIES, WING_FACTORS, CapitalSettings
@@ -40,8 +41,8 @@ class CapitalModel(OnDemand):
 
     @once
     def rating_moves(self) -> DataFrame:
-        current, opening, _ = self.inputs.gather("current_curves", "opening_curves", "forecast_date")
-        return market.daily_rating_moves(current, opening)
+        current, *_ = self.inputs.gather("current_curves", "opening_curves", "forecast_date")
+        return self.moves_to(current)
 
     @once
     def portfolio_segments(self) -> DataFrame:
@@ -124,7 +125,7 @@ class CapitalModel(OnDemand):
 
     @once
     def stresses(self) -> DataFrame:
-        return valuation.stress_sizes(self.inputs.capital_shocks)
+        return broadcast_if_small(valuation.stress_sizes(self.inputs.capital_shocks))
 
     @once
     def capital(self) -> DataFrame:
@@ -139,17 +140,20 @@ class CapitalModel(OnDemand):
         weighted = profiled.join(market.rating_weights(weights), list(market.PROFILE_POINT))
         return materialize(self.spline.fit(weighted).drop("profile", *GRID), "book")
 
+    def moves_to(self, curves: DataFrame) -> DataFrame:
+        """Each rating's move from the quarter end to ``curves``, which hold one load per date."""
+        return market.daily_rating_moves(curves, self.inputs.opening_curves)
+
     def blended_book(self, moves: DataFrame, dates: Sequence[date | None]) -> DataFrame:
-        """The book once per ``forecast_date``, with that day's blended ``move`` and its parts.
+        """The book once per ``forecast_date``, with the blend of that day's stored ``moves`` and its parts.
 
         A series has one row per tenor. It is brought together before the dates multiply it, so that summing over the
         tenors afterwards needs no shuffle.
         """
-        book, moves = concurrently(self.spark, lambda: self.book, lambda: materialize(moves, "moves"))
-        dated = market.with_moves(book.repartition(*SERIES), moves, dates)
+        dated = market.with_moves(self.book.repartition(*SERIES), broadcast_if_small(moves), dates)
         return market.blend(dated, self.settings.extra_rate).withColumnRenamed("base", "move")
 
-    def capital_on(self, curves: DataFrame, dates: Sequence[date]) -> DataFrame:
-        """Capital per ``forecast_date`` and key, from one load of ``curves`` for each of the ``dates``."""
-        moved = self.blended_book(market.daily_rating_moves(curves, self.inputs.opening_curves), dates)
+    def capital_on(self, moves: DataFrame, dates: Sequence[date]) -> DataFrame:
+        """Capital per key on each of the ``dates``, under their stored ``moves``."""
+        moved = self.blended_book(moves, dates)
         return valuation.capital_at_moves(moved, self.spline, self.stresses, ["forecast_date"])

@@ -14,6 +14,7 @@ from tenorline.plans.capital import grid, valuation
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.settings import SERIES, WING_FACTORS, CapitalSettings
 from tenorline.runtime.concurrency import concurrently
+from tenorline.runtime.scratch import materialize
 from tenorline.sources.tables import Tables
 
 # The column of the comparison for each bucket method and wing divisor.
@@ -38,8 +39,8 @@ def method_comparison(model: CapitalModel) -> DataFrame:
         [(name, method, WING_FACTORS[divisor]) for name, (method, divisor) in METHODS.items()],
         "variant string, method string, factor int",
     )
-    cells = union_labelled(dict(zip(methods, map(grid.bucket_cells, buckets))), "method").join(variants, "method")
-    grids = grid.extrapolate_wings(cells, F.col("factor"), by=["variant"])
+    cells = union_labelled(dict(zip(methods, map(grid.bucket_cells, buckets))), "method")
+    grids = grid.extrapolate_wings(cells.join(F.broadcast(variants), "method"), F.col("factor"), by=["variant"])
     pooled = grid.pool_grids(grids, model.inputs.hierarchy, ["variant", "tenor"])
     moved = model.spline.fit(valuation.with_blended_move(pooled, blended))
     return _side_by_side(valuation.capital_at_moves(moved, model.spline, stresses, ["variant"]), METHODS)
@@ -47,7 +48,7 @@ def method_comparison(model: CapitalModel) -> DataFrame:
 
 def move_attribution(model: CapitalModel) -> DataFrame:
     """Each series' capital with no rate move, after the risk-free move, and after the credit spreads as well."""
-    moves, _ = model.gather("rating_moves", "book")
+    moves, _ = concurrently(model.spark, lambda: materialize(model.rating_moves, "moves"), lambda: model.book)
     blended = model.blended_book(moves, [model.inputs.forecast_date])
     steps = {"ec_quarter_end": F.lit(0.0), "ec_after_risk_free": "other_rf", "ec_after_spread": "move"}
     moved = unpivot_labelled(blended, [name for name in blended.columns if name != "move"], steps, "variant", "move")

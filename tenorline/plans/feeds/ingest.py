@@ -8,7 +8,7 @@ from tenorline.functions.dates import stamp_literal
 from tenorline.functions.numbers import is_finite
 from tenorline.functions.text import is_blank
 from tenorline.runtime.concurrency import concurrently
-from tenorline.runtime.scratch import materialize
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.outputs import LoadTable, current_stamp
 from tenorline.sources.schemas import LOAD_TS, SCHEMAS, ddl
 from tenorline.streaming.runner import start_batches
@@ -58,7 +58,7 @@ def ingest_sensitivity_files(spark: SparkSession, landing: str, raw: str, quaran
     accepted, rejected = LoadTable(spark, raw, RAW_SCHEMA), LoadTable(spark, quarantine, QUARANTINE_SCHEMA)
     stamp = F.coalesce(LOAD_TS, stamp_literal(current_stamp()))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
         rows = materialize(classify_rows(batch.withColumn(LOAD_TS, stamp)), "delivered")
         usable, load_id = F.col("reject_reason").isNull(), f"files_{batch_id:012d}"
         concurrently(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tenorline.errors import InputError
 from tenorline.functions import ColumnLike
 from tenorline.operators.joins import fan_out, join_on
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.plans.hedge import exposure, gamma, losses, scenarios
 from tenorline.plans.hedge.inputs import HedgeInputs
 from tenorline.plans.hedge.settings import CURRENCY, HOLDING, MEASURES, QUARTER, GammaMode, HedgeSettings
@@ -30,6 +31,13 @@ class HedgeModel(OnDemand):
         self.settings = settings
         self.inputs = HedgeInputs(tables, quarter_ends, settings.gamma_by_currency)
 
+    @property
+    def quarter_end(self) -> date:
+        """The quarter end of a model that has just one."""
+        if len(self.inputs.quarter_ends) != 1:
+            raise InputError(f"This needs a model of one quarter, not of {self.inputs.quarter_ends}")
+        return self.inputs.quarter_ends[0]
+
     @property
     def tenors(self) -> list[float]:
         """The tenor in years of each entry of a curve."""
@@ -89,15 +97,20 @@ class HedgeModel(OnDemand):
         known_gamma = F.coalesce("ir_gamma", F.lit(float(self.settings.default_gamma)))
         return materialize(gamma.attach_gamma(routed, portfolio_gamma).withColumn("ir_gamma", known_gamma), "holdings")
 
+    @once
+    def _measured_holdings(self) -> DataFrame:
+        return broadcast_if_small(self.holdings)
+
     @once
     def linear_shocks(self) -> DataFrame:
         """The ``shocks`` of every held currency and scenario."""
-        return scenarios.currency_scenarios(*self.gather("linear_holdings", "shock_curves"))
+        holdings, curves = self.gather("linear_holdings", "shock_curves")
+        return scenarios.currency_scenarios(broadcast_if_small(holdings), curves)
 
     @once
     def scenario_shocks(self) -> DataFrame:
         """As ``linear_shocks``, with the ``avg_shocks`` for the second-order term."""
-        holdings, curves = self.gather("holdings", "shock_curves")
+        holdings, curves = self.gather("_measured_holdings", "shock_curves")
         averages = scenarios.clean_average_shocks(self.inputs.average_shocks)
         return scenarios.currency_scenarios(holdings, curves, averages)
 
@@ -116,7 +129,7 @@ class HedgeModel(OnDemand):
     @once
     def currency_losses(self) -> DataFrame:
         """The six measures per currency and scenario, beside the shocks that cause them."""
-        pools = self.pricer.pool(self.holdings, [])
+        pools = self.pricer.pool(self._measured_holdings, [])
         pairs = join_on(self.scenario_shocks, pools, [QUARTER, CURRENCY], nulls_match=True)
         return self.pricer.pooled_losses(pairs).select(*self.scenario_shocks.columns, *MEASURES.values())
 

@@ -9,6 +9,7 @@ from tenorline.functions.conditions import all_of
 from tenorline.functions.vectors import dot
 from tenorline.operators.joins import join_on
 from tenorline.operators.least_squares import merge_factors, regression_coefficients, triangular_factors
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY
 from tenorline.runtime.scratch import materialize
@@ -50,7 +51,7 @@ def train_loss_proxy(model: HedgeModel, store: StageStore, folds: int = 5) -> Lo
     )
     fits = materialize(fits, "proxy_fits")
     full_fits = fits.where(F.col("held_out") == NO_FOLD).drop("held_out").withColumn("terms", F.lit(list(TERMS)))
-    tested = join_on(samples, fits, {CURRENCY: CURRENCY, "held_out": "fold"}, "left")
+    tested = join_on(samples, broadcast_if_small(fits), {CURRENCY: CURRENCY, "held_out": "fold"}, "left")
     predictions = _predict(tested).select(CURRENCY, "scenario", "fold", "actual_loss", "predicted_loss")
     return LossProxy(store.keep("loss_proxy", lambda: full_fits), predictions)
 

@@ -9,6 +9,7 @@ from tenorline.functions.vectors import vector_sum
 from tenorline.operators.clustering import refine_clusters
 from tenorline.operators.least_squares import principal_axes, triangular_factors
 from tenorline.operators.ordered import with_position
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.plans.hedge import scenarios
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER
@@ -25,7 +26,8 @@ def principal_components(shocks: DataFrame, places: int, count: int = 3) -> Data
     """
     usable = shocks.dropna(subset=["currency", "scenario"]).where("tenor IS NOT NULL AND shocks IS NOT NULL")
     points = scenarios.clean_shocks(usable.select("currency", "tenor").distinct(), places)
-    tenors = materialize(points.groupBy("currency").agg(F.sort_array(F.collect_set("tenor")).alias("tenors")), "tenors")
+    tenors = points.groupBy("currency").agg(F.sort_array(F.collect_set("tenor")).alias("tenors"))
+    tenors = broadcast_if_small(materialize(tenors, "tenors"))
     curves = (
         scenarios.shock_cube(usable, places)
         .groupBy("currency", "scenario")
@@ -58,18 +60,23 @@ def scenario_clusters(model: HedgeModel, count: int = 8, unsettled_share: float
     band = F.expr(f"{count} * (position - 1) div group_size").alias("cluster")
     start = materialize(banded.select("scenario", "losses", band), "bands")
     members = materialize(refine_clusters(start, "losses", "cluster", count, unsettled_share), "members")
+    return _describe_clusters(members, len(currencies))
+
+
+def _describe_clusters(members: DataFrame, dimensions: int) -> DataFrame:
+    """Add each member's cluster facts. What is broadcast has one row per cluster."""
     clusters = members.groupBy("cluster").agg(
         F.min("scenario").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
-        vector_sum("losses", len(currencies)).cast("array<double>").alias("sums"),
+        vector_sum("losses", dimensions).cast("array<double>").alias("sums"),
     )
     gaps = F.zip_with("losses", "sums", lambda loss, total: loss - total / F.col("cluster_size"))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
-    placed = members.join(materialize(clusters, "clusters"), "cluster").withColumn("centre_distance", distance)
+    placed = members.join(F.broadcast(clusters), "cluster").withColumn("centre_distance", distance)
     # Single precision makes distances tie when they differ only by the order in which the mean was summed.
     nearest = F.min_by("scenario", F.struct(F.col("centre_distance").cast("float"), "scenario"))
-    chosen = materialize(placed.groupBy("cluster").agg(nearest.alias("representative")), "representatives")
-    return placed.join(chosen, "cluster").select(
+    chosen = placed.groupBy("cluster").agg(nearest.alias("representative"))
+    return placed.join(F.broadcast(chosen), "cluster").select(
         "scenario",
         "cluster_id",
         "cluster_size",

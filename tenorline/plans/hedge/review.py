@@ -56,8 +56,7 @@ def at_risk_by_quarter(tables: Tables, settings: HedgeSettings = HedgeSettings()
 
 def backtest(model: HedgeModel) -> DataFrame:
     """Per day since the model's quarter end, the loss from actual government curve moves against the percentile."""
-    (quarter_end,) = model.inputs.quarter_ends
-    curves = model.inputs.tables.read("par_curves")
+    curves, quarter_end = model.inputs.tables.read("par_curves"), model.quarter_end
     percentiles, opening, daily = concurrently(
         model.spark,
         lambda: model.percentiles(["ha"]),

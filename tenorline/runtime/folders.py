@@ -1,5 +1,9 @@
 """Folders on whichever file system the session can reach: HDFS, a cloud store or a local disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -33,8 +37,20 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists() or not self._files.mkdirs(self._location):
-            raise OSError(f"Could not create {self.path}")
-        self._files.deleteOnExit(self._location)
+    def new_temporary(self, prefix: str) -> "Folder":
+        """Create a subfolder with a unique name, which is removed when the application ends."""
+        child = self / f"{prefix}-{uuid4().hex}"
+        if not self._files.mkdirs(child._location):
+            raise OSError(f"Could not create {child.path}")
+        self._files.deleteOnExit(child._location)
+        return child
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator["Folder"]:
+        """Create a subfolder with a unique name, which is removed when the block ends."""
+        child = self.new_temporary(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+            self._files.cancelDeleteOnExit(child._location)

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -9,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorline.errors import InputError
 from tenorline.runtime.folders import Folder
 
-_application_folders: dict[str, str] = {}
+Materializer = Callable[[DataFrame, str], DataFrame]
+
+_application_folders: dict[str, Folder] = {}
 _creation = Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _creation:
-        if application not in _application_folders:
-            folder = Folder(spark, shared_folder(spark)) / f"tenorline-{uuid4().hex}"
-            folder.create_temporary()
-            _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +39,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, supports column pruning and tells the optimizer its
     real size, so later joins broadcast it only if it is small.
     """
-    path = scratch_path(df.sparkSession, label)
+    return _store(df, scratch_path(df.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A ``materialize`` whose tables last only until the block ends, so that a stream's batches leave none behind."""
+    with _application_folder(spark).temporary("batch") as folder:
+        yield lambda df, label: _store(df, f"{folder.path}/{label}")
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    application = spark.sparkContext.applicationId
+    with _creation:
+        if application not in _application_folders:
+            _application_folders[application] = Folder(spark, shared_folder(spark)).new_temporary("tenorline")
+    return _application_folders[application]

@@ -35,17 +35,16 @@ class CurrentTable:
 
     def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only, or as they were ``before`` a version."""
-        paths: dict[str, str] = {}
-        for version, load_id in reversed(self._versions().items()):
-            if before is not None and version >= before:
-                continue
-            load = Folder(self.spark, self._loads.load_path(load_id))
-            for name in load.names(f"{PART}="):
-                if partitions is None or name in partitions:
-                    paths.setdefault(name, f"{load.path}/{PART}={name}")
-            if load_id.endswith(COMPLETE) or (partitions is not None and len(paths) == len(partitions)):
-                break
-        return self._loads.read_paths(paths.values())
+        sources = self._sources(partitions, before)
+        return self._loads.read_paths([f"{path}/{PART}={name}" for name, path in sources.items()])
+
+    def superseded(self) -> list[str]:
+        """The folders that may be archived: neither a reader nor a repeat of the last update needs them."""
+        versions = self._versions()
+        last = max(versions, default=0)
+        needed = set(self._sources(None, before=last).values())
+        earlier = (self._loads.load_path(load_id) for version, load_id in versions.items() if version < last)
+        return [path for path in earlier if path not in needed]
 
     def replace(self, rows: DataFrame, version: int, complete: bool = False) -> DataFrame:
         """Replace the partitions that occur in ``rows``, or the ``complete`` table, and return what is stored."""
@@ -63,5 +62,19 @@ class CurrentTable:
         touched = None if complete else {row[PART] for row in rows.select(self._partition).distinct().collect()}
         return self.replace(combine(union_feeds([rows, self.read(touched, before=version)])), version, complete)
 
+    def _sources(self, partitions: Collection[str] | None, before: int | None) -> dict[str, str]:
+        """The folder of the latest load that holds each partition."""
+        found: dict[str, str] = {}
+        for version, load_id in reversed(self._versions().items()):
+            if before is not None and version >= before:
+                continue
+            load = Folder(self.spark, self._loads.load_path(load_id))
+            for name in load.names(f"{PART}="):
+                if partitions is None or name in partitions:
+                    found.setdefault(name, load.path)
+            if load_id.endswith(COMPLETE) or (partitions is not None and len(found) == len(partitions)):
+                break
+        return found
+
     def _versions(self) -> dict[int, str]:
         return {int(load_id.removesuffix(COMPLETE)): load_id for load_id in self._loads.load_ids()}

@@ -59,7 +59,7 @@ def latest_load_per(df: DataFrame, keys: Sequence[str], max_literals: int = MAX_
         return load_at(df, max(stamps, default=None))
     candidates = df.where(F.col(LOAD_TS).isin(*map(stamp_literal, stamps)))
     loads = literal_table(df.sparkSession, chosen, newest.schema)
-    return join_on(candidates, loads, [*keys, LOAD_TS], "left_semi", nulls_match=True)
+    return join_on(candidates, F.broadcast(loads), [*keys, LOAD_TS], "left_semi", nulls_match=True)
 
 
 def latest_period(df: DataFrame, date_column: str, on: date | None = None) -> DataFrame:

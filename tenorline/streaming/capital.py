@@ -9,6 +9,8 @@ from tenorline.operators.selection import latest_per_key
 from tenorline.plans.capital.backfill import stamps_by_day
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.settings import SERIES
+from tenorline.runtime.concurrency import concurrently
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.schemas import LOAD_TS, SCHEMAS, ddl
 from tenorline.streaming.runner import start_batches
@@ -37,12 +39,17 @@ class CapitalStream:
     def start(self, par_curves: DataFrame, model: CapitalModel, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``par_curves``; ``model`` supplies the quarter-end curves and all other inputs."""
 
-        def reprice(batch: DataFrame, batch_id: int) -> None:
+        def note_curves(batch: DataFrame, batch_id: int, materialize: Materializer) -> tuple[dict, DataFrame]:
             curves = self._curves.merge(batch, batch_id, lambda rows: latest_per_key(rows, ["reporting_date"], LOAD_TS))
-            stamps = stamps_by_day(curves)
+            return stamps_by_day(curves), materialize(model.moves_to(curves), "moves")
+
+        def reprice(batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
+            (stamps, moves), _ = concurrently(
+                self.spark, lambda: note_curves(batch, batch_id, materialize), lambda: model.book
+            )
             if stamps:
                 loads = literal_table(self.spark, stamps.items(), "forecast_date date, curve_load_ts timestamp_ntz")
-                forecast = model.capital_on(curves, sorted(stamps)).join(loads, "forecast_date")
+                forecast = model.capital_on(moves, sorted(stamps)).join(F.broadcast(loads), "forecast_date")
                 self._forecast.replace(forecast.select(*FORECAST_COLUMNS), batch_id)
 
         relevant = par_curves.where(F.col("reporting_date") > model.inputs.quarter_end).select(*SCHEMAS["par_curves"])

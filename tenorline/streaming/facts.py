@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorline.plans.capital.backfill import CAPITAL_SCHEMA
 from tenorline.plans.warehouse.dimensions import Dimensions
 from tenorline.plans.warehouse.facts import FACT_SCHEMA, capital_facts
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.outputs import LoadTable
 from tenorline.streaming.runner import start_batches
 
@@ -24,7 +25,7 @@ class FactStream:
     def start(self, source: str, dimensions: Dimensions, interval: str | None = None) -> StreamingQuery:
         """Follow the capital table at ``source``."""
 
-        def publish(capital: DataFrame, batch_id: int) -> None:
+        def publish(capital: DataFrame, batch_id: int, _: Materializer) -> None:
             self._facts.append(capital_facts(capital, dimensions), f"batch_{batch_id:012d}")
 
         return start_batches(LoadTable(self.spark, source, CAPITAL_SCHEMA).stream(), self.target, publish, interval)

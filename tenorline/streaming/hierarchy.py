@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorline.functions.dates import stamp_literal
 from tenorline.functions.text import normalize_text
 from tenorline.runtime.concurrency import concurrently
-from tenorline.runtime.scratch import materialize
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.loads import high_watermark
 from tenorline.sources.schemas import LOAD_TS, ddl
@@ -44,9 +44,9 @@ class HierarchyStream:
         self._master = CurrentTable(spark, target, ddl(MASTER_COLUMNS), F.pmod(F.xxhash64("portfolio"), F.lit(buckets)))
 
     def start(self, hierarchy: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(hierarchy.dropna(subset=["portfolio"]), self.target, self.apply, interval)
+        return start_batches(hierarchy.dropna(subset=["portfolio"]), self.target, self._apply, interval)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
         """Upsert a batch. The first rows of a newer load retire everyone else, so they rewrite the whole master."""
         sightings = batch.withColumns(
             {"portfolio": normalize_text("portfolio"), "first_seen_ts": F.col(LOAD_TS), "last_seen_ts": F.col(LOAD_TS)}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenorline.functions.numbers import is_finite
 from tenorline.operators.joins import join_on
 from tenorline.operators.reshape import union_feeds
-from tenorline.runtime.scratch import materialize
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.loads import business_dates
 from tenorline.sources.outputs import LoadTable
@@ -34,9 +34,9 @@ class LoadMonitor:
         self._counts = CurrentTable(spark, f"{target}/counts", count_schema, F.col("load_day"))
 
     def start(self, sensitivities: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(sensitivities, self.target, self.apply, interval)
+        return start_batches(sensitivities, self.target, self._apply, interval)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
         """Add a batch to the counts."""
         load_id = f"batch_{batch_id:012d}"
         dated = batch.withColumn("load_day", F.col(LOAD_TS).cast("date"))

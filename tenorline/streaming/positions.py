@@ -9,7 +9,7 @@ from tenorline.operators.selection import latest_per_key
 from tenorline.plans.feeds.positions import EXTRACT, extract_partition
 from tenorline.plans.hedge.exposure import book_totals
 from tenorline.plans.hedge.settings import BOOK
-from tenorline.runtime.scratch import materialize
+from tenorline.runtime.scratch import Materializer
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.schemas import LOAD_TS, ddl
 from tenorline.streaming.runner import start_batches
@@ -35,9 +35,9 @@ class Dv01Stream:
 
     def start(self, positions: DataFrame, interval: str | None = None) -> StreamingQuery:
         used = positions.select(*EXTRACT, *BOOK, LOAD_TS, *tenor_columns(positions.columns))
-        return start_batches(used.dropna(subset=["inception_date"]), self.target, self.apply, interval)
+        return start_batches(used.dropna(subset=["inception_date"]), self.target, self._apply, interval)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
         """Add a batch to the totals of its loads. A newer load withdraws its extract's earlier totals."""
         books = book_totals(batch.withColumnRenamed(LOAD_TS, "load_ts"), [*EXTRACT, "load_ts"])
         totals = unpivot_tenors(books, [*EXTRACT, *BOOK, "load_ts"], "total_dv01").select(*TOTAL_COLUMNS)

@@ -3,20 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tenorline.runtime.scratch import Materializer, scratch_tables
 
-def resumable(stream: DataFrame, target: str, interval: str | None = None) -> DataStreamWriter:
-    """A writer that processes what has arrived and ends or, given an ``interval`` such as "5 minutes", keeps watching.
 
-    Its checkpoint lies inside ``target``, so the record of what was read cannot be parted from what was written.
+def start_batches(
+    stream: DataFrame, target: str, apply: Callable[[DataFrame, int, Materializer], None], interval: str | None = None
+) -> StreamingQuery:
+    """Call ``apply(batch, batch_id, materialize)`` for every batch; after a stop, the last call may be repeated.
+
+    The stream processes what has arrived and ends or, given an ``interval`` such as "5 minutes", keeps watching. Its
+    checkpoint lies inside ``target``, so the record of what was read cannot be parted from what was written.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger)
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(stream.sparkSession) as materialize:
+            apply(batch, batch_id, materialize)
 
-def start_batches(
-    stream: DataFrame, target: str, apply: Callable[[DataFrame, int], None], interval: str | None = None
-) -> StreamingQuery:
-    """Call ``apply(batch, batch_id)`` for every batch. After a stop, the last call may be repeated with the same id."""
-    return resumable(stream, target, interval).foreachBatch(apply).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger)
+    return writer.foreachBatch(run).start()

@@ -1,5 +1,7 @@
 """First-order scenario losses, priced while the shocks arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +10,12 @@ from tenorline.functions.text import clean_code
 from tenorline.functions.vectors import vector_min
 from tenorline.operators.joins import join_on
 from tenorline.operators.selection import latest_per_key
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.plans.hedge import scenarios
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import BANK, BOND, CURRENCY, LIABILITY, QUARTER
 from tenorline.runtime.concurrency import concurrently
-from tenorline.runtime.scratch import materialize
+from tenorline.runtime.scratch import Materializer, materialize
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.loads import load_at
 from tenorline.sources.schemas import LOAD_TS, ddl
@@ -45,22 +48,21 @@ class ScenarioLossStream:
 
     def start(self, rate_shocks: DataFrame, model: HedgeModel, interval: str | None = None) -> StreamingQuery:
         """Follow the stream ``rate_shocks``; ``model`` supplies the quarter and its exposures."""
-        (quarter_end,) = model.inputs.quarter_ends
         pools = materialize(model.pricer.pool(model.exposure_curves, []), "pools")
-        shocks = rate_shocks.where(F.col("effective_date") == quarter_end).withColumnRenamed("effective_date", QUARTER)
-        return start_batches(shocks, self.target, lambda *batch: self._apply(*batch, model, pools), interval)
+        shocks = rate_shocks.withColumnRenamed("effective_date", QUARTER).where(F.col(QUARTER) == model.quarter_end)
+        return start_batches(shocks, self.target, partial(self._apply, model, pools), interval)
 
     def read(self) -> DataFrame:
         return self._losses.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int, model: HedgeModel, pools: DataFrame) -> None:
+    def _apply(self, model: HedgeModel, pools: DataFrame, batch: DataFrame, batch_id: int, keep: Materializer) -> None:
         settings, months = model.settings, model.inputs.tenor_months
         batch_curves = scenarios.shock_curves(batch, months, settings.tenor_places, [QUARTER, LOAD_TS])
         coverage, before, arrived = concurrently(
             self.spark,
-            lambda: self._note_currencies(batch, batch_id),
+            lambda: self._note_currencies(batch, batch_id, keep),
             lambda: _extent(self._coverage.read(before=batch_id)),
-            lambda: materialize(batch_curves, "curves"),
+            lambda: keep(batch_curves, "curves"),
         )
         now = _extent(coverage)
 
@@ -72,21 +74,21 @@ class ScenarioLossStream:
         touched, routes = concurrently(
             self.spark,
             lambda: self._curves.merge(load_at(arrived, now.stamp), batch_id, combine),
-            lambda: materialize(routed, "routes"),
+            lambda: broadcast_if_small(keep(routed, "routes")),
         )
         curves = touched if now == before else load_at(self._curves.read(), now.stamp)
         pairs = join_on(curves, routes, {QUARTER: QUARTER, "shock_currency": "currency"})
         losses = (model.pricer.class_loss(holding).alias(name) for name, holding in LOSS_COLUMNS.items())
         self._losses.replace(pairs.select(CURRENCY, "scenario", *losses), batch_id, complete=now != before)
 
-    def _note_currencies(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _note_currencies(self, batch: DataFrame, batch_id: int, keep: Materializer) -> DataFrame:
         """The currencies of the latest load, once the batch's own are added."""
         seen = batch.select(*_COVERAGE).distinct().withColumn("currency", clean_code("currency"))
 
         def of_latest_load(currencies: DataFrame) -> DataFrame:
             return latest_per_key(currencies, [QUARTER], LOAD_TS).distinct()
 
-        return self._coverage.merge(materialize(seen, "currencies"), batch_id, of_latest_load, complete=True)
+        return self._coverage.merge(keep(seen, "currencies"), batch_id, of_latest_load, complete=True)
 
 
 def _extent(coverage: DataFrame) -> Row:

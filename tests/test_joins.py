@@ -100,6 +100,7 @@ def test_fan_out_spreads_a_heavy_key_over_all_tasks(spark, limit, strategy):
         broadcast_bytes=limit,
     )
     assert strategy in physical_plan(pairs)
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(pairs)
     expected = sorted((scenario, book) for key, scenario in stream for other, book in table if key == other)
     assert rows(pairs.select("scenario", "book")) == expected
     assert max(count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())) < len(expected) / 4

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tenorline.errors import InputError
 from tenorline.operators.reshape import literal_table
 from tenorline.runtime.concurrency import OnDemand, concurrently, once
-from tenorline.runtime.scratch import materialize, shared_folder
+from tenorline.runtime.folders import Folder
+from tenorline.runtime.scratch import materialize, scratch_tables, shared_folder
 from tenorline.sources.current import CurrentTable
 from tenorline.sources.outputs import Audit, LoadTable, StageStore, stamp_id
 from tests.builders import EARLY, LATE, QUARTER_END, RUN_DATE, STAMP
@@ -75,6 +76,9 @@ def test_updates_replace_partitions_without_touching_files(spark, tmp_path):
     assert rows(table.read()) == [("c", 3)]
     assert rows(table.read(before=1)) == [("a", 1), ("b", 2)]
     assert first_files < stored_files(tmp_path)
+    assert table.superseded() == []
+    table.replace(literal_table(spark, [("c", 4)], SCHEMA), table.next_version())
+    assert [path[-1] for path in table.superseded()] == ["0", "1"]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -83,6 +87,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
 
 
+def test_a_batch_removes_its_own_scratch_tables_only(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with scratch_tables(spark) as keep:
+        files = keep(lasting, "copy").inputFiles()
+    assert files and not any(Folder(spark, path).exists() for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
