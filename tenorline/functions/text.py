@@ -11,12 +11,12 @@ BLANK_SPELLINGS = ("", "null", "nan")
 
 def clean_code(code: ColumnLike) -> Column:
     """A currency or program code without padding, in upper case."""
-    return F.upper(F.trim(code))
+    return _unless_null(code, F.upper(F.trim(code)))
 
 
 def normalize_text(name: ColumnLike) -> Column:
     """The form in which names are compared: upper case, with runs of white space, ``-`` and ``_`` as one space."""
-    return F.trim(F.regexp_replace(F.upper(name), r"[\s_-]+", " "))
+    return _unless_null(name, F.trim(F.regexp_replace(F.upper(name), r"[\s_-]+", " ")))
 
 
 def default_if_blank(text: ColumnLike, default: Column) -> Column:
@@ -37,3 +37,11 @@ def extract_int(label: ColumnLike, pattern: str, data_type: str = "int") -> Colu
 def parse_integer(text: ColumnLike) -> Column:
     """Text that holds only a 64-bit integer, perhaps signed or padded; anything else is null."""
     return extract_int(text, r"\A\s*([+-]?[0-9]+)\s*\z", "bigint")
+
+
+def _unless_null(text: ColumnLike, cleaned: Column) -> Column:
+    """``cleaned``, in a form that shows the optimizer that only null text gives null.
+
+    The not-null filter that a join adds to its scans then tests the raw column, instead of cleaning every row twice.
+    """
+    return F.when(F.isnotnull(text), F.coalesce(cleaned, F.lit("")))

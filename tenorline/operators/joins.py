@@ -30,12 +30,13 @@ def join_on(
 ) -> DataFrame:
     """Join and drop the right side's key columns. With ``nulls_match``, null is a key like any other."""
     pairs = _key_pairs(keys)
-    renamed = {name: f"_right_{name}" for name in pairs}
-    condition = all_of(
-        mine.eqNullSafe(F.col(renamed[name])) if nulls_match else mine == F.col(renamed[name])
-        for name, mine in pairs.items()
-    )
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    # Computed keys become columns first; a sort would otherwise compute them anew for every comparison.
+    computed = {f"_left_{name}": mine for name, mine in pairs.items() if isinstance(mine, Column)}
+    sides = {f"_right_{name}": mine if isinstance(mine, str) else f"_left_{name}" for name, mine in pairs.items()}
+    condition = " AND ".join(f"`{mine}` {'<=>' if nulls_match else '='} `{theirs}`" for theirs, mine in sides.items())
+    if computed:
+        left = left.withColumns(computed)
+    return left.join(right.withColumnsRenamed(dict(zip(pairs, sides))), F.expr(condition), how).drop(*computed, *sides)
 
 
 def lookup(df: DataFrame, table: DataFrame, keys: JoinKeys, name: str) -> DataFrame:
@@ -171,7 +172,5 @@ def fan_out(
     return pairs.select(*(f"stream.{name}" for name in stream.columns), *added)
 
 
-def _key_pairs(keys: JoinKeys) -> dict[str, Column]:
-    if isinstance(keys, Mapping):
-        return {name: as_column(mine) for name, mine in keys.items()}
-    return {name: F.col(name) for name in keys}
+def _key_pairs(keys: JoinKeys) -> dict[str, ColumnLike]:
+    return dict(keys) if isinstance(keys, Mapping) else {name: name for name in keys}

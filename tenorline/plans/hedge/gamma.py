@@ -10,10 +10,10 @@ from tenorline.plans.hedge.settings import CURRENCY, QUARTER
 
 def gamma_by_segment(gamma: DataFrame, hierarchy: DataFrame, by_currency: bool = True) -> DataFrame:
     """Every portfolio takes, undivided, the gamma of the segments that any of its versions belongs to."""
-    members = hierarchy.select(
+    members = hierarchy.dropna(subset=["portfolio"]).select(
         normalize_text("tam_segment_name").alias("segment"), normalize_text("portfolio").alias("portfolio")
     )
-    return inherit(_keyed(gamma, "segment", by_currency), members.dropna(), "segment", "portfolio", "ir_gamma")
+    return inherit(_keyed(gamma, "segment", by_currency), members, "segment", "portfolio", "ir_gamma")
 
 
 def gamma_direct(gamma: DataFrame, by_currency: bool = True) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Small raw tables, made up for the tests, whose results can be worked out by hand."""
+"""Small raw tables, made up for the tests."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from itertools import cycle
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.operators.reshape import literal_table
@@ -116,3 +120,47 @@ def capital_load(spark: SparkSession, day: date, stamp: datetime) -> DataFrame:
     """One stored capital row of portfolio Alpha."""
     key = ("Norland", "Alpha", "Pre-Tax, Pre-MI", "Net", "OCI", "CAD", "Par")
     return literal_table(spark, [(day, *key, -80.0, QUARTER_END, stamp.date(), stamp)], CAPITAL_SCHEMA)
+
+
+def odd_sources(spark: SparkSession) -> dict[str, DataFrame]:
+    """Random books, shocks and sensitivities with every kind of gap that a fitted model has to cope with.
+
+    CAD lacks the 30-year shocks, EUR's never vary, GBP has three scenarios, and CHF and the null currency borrow.
+    """
+    random = np.random.default_rng(11)
+    years = (2.0, 5.0, 10.0, 20.0, 30.0)
+    currencies = ("USD", "CAD", "EUR", "GBP", "CHF", None)
+    books = [(program, 1, currency) for program in ("GH_01", "GH_02", "XX_99") for currency in currencies]
+    positions = [("derivatives", *book, *random.normal(0, 100, 5).tolist()) for book in books]
+    mapping = [(*book, name) for book, name in zip(books, cycle(["Alpha", "alpha", "Beta", None, "ALPHA"]))]
+    shocks = [
+        (currency, tenor, scenario, 0.1 if currency == "EUR" else random.normal())
+        for currency, scenarios in {"USD": range(-9, 40), "CAD": range(40), "EUR": range(9), "GBP": range(3)}.items()
+        for scenario in scenarios
+        for tenor in years
+        if (currency, tenor) != ("CAD", 30)
+    ]
+    shocks += [*shocks[:7], (" usd", 5.0000001, 3, -4.0), ("USD", 2.0, 77, 1.0), ("USD", 5.0, 77, None)]
+    shocks += [(None, 2.0, 1, 9.0), ("USD", None, 1, 9.0), ("USD", 2.0, None, 9.0)]
+    tenor_columns = " ".join(f"dv01_{12 * tenor:.0f}m" for tenor in years)
+    layouts = {
+        "dv01_positions": (f"feed program_code legal_id security_currency {tenor_columns}", positions),
+        "portfolio_mapping": ("program_code legal_id security_currency portfolio", mapping),
+        "fx_rates": ("currency_code bs_rate", [(currency, 1.5) for currency in currencies]),
+        "rate_shocks": ("currency tenor scenario shocks", shocks),
+        "portfolio_hierarchy": (
+            "portfolio tam_segment_name tax_rate target_currency_name product_type_name",
+            [("Alpha", "North", 0.25, "CAD", product) for product in ("Par", "Par", "Non-par", None)],
+        ),
+    }
+    parallel = {-200: 1e5, -100: -1.2e5, -50: None, 50: -99_000.0, 100: -99_000.0, 200: float("nan")}
+    amounts = sensitivities(spark, [(f"RF {bp:+d}bps", amount) for bp, amount in parallel.items()] * 2)
+    built = {name: raw(spark, name, *layout) for name, layout in layouts.items()}
+    return capital_sources(spark) | hedge_sources(spark) | built | {"sensitivities": amounts}
+
+
+def write_tables(sources: dict[str, DataFrame], folder: Path) -> str:
+    """Store raw tables side by side and return their folder."""
+    for name, table in sources.items():
+        pq.write_table(table.toArrow(), folder / f"{name}.parquet")
+    return str(folder)

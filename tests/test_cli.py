@@ -10,12 +10,8 @@ from tests.support import rows
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> dict[str, str]:
     """A folder for each of the worked examples."""
-    folders = {}
-    for example, sources in {"hedge": builders.hedge_sources, "capital": builders.capital_sources}.items():
-        folders[example] = str(tmp_path_factory.mktemp(example))
-        for name, table in sources(spark).items():
-            table.coalesce(1).write.parquet(f"{folders[example]}/{name}.parquet")
-    return folders
+    examples = {"hedge": builders.hedge_sources(spark), "capital": builders.capital_sources(spark)}
+    return {name: builders.write_tables(sources, tmp_path_factory.mktemp(name)) for name, sources in examples.items()}
 
 
 @pytest.fixture(autouse=True)

@@ -22,7 +22,7 @@ from tenorline.plans.sql import code, half_up, normalised
 from tenorline.sources.outputs import Audit, StageStore
 from tenorline.sources.tables import Tables
 from tests import brute_force
-from tests.builders import QUARTER_END, RUN_DATE
+from tests.builders import QUARTER_END, RUN_DATE, odd_sources, write_tables
 from tests.support import run_sql
 
 
@@ -48,11 +48,22 @@ def chance_at_most(rank: int, count: int) -> float:
     return ways / count**count
 
 
-@pytest.fixture(params=["medium_dir", "rough_dir"])
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(odd_sources(spark), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["odd_dir", "medium_dir", "rough_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def finite_dir(request) -> str:
+    """The folders whose shocks are free of NaN, which has no least squares."""
+    return request.getfixturevalue(request.param)
+
+
 def test_loss_percentile_estimates(spark, data_dir):
     losses = sorted_groups(sql.SCENARIO_LOSSES_SQL, ", ".join(HOLDING), " + ".join(COMPONENTS), data_dir)
     found = hedge.approx_loss_percentiles(spark, data_dir).collect()
@@ -94,9 +105,9 @@ def test_bootstrap_ranks_cut_off_the_right_tails_at_any_size(spark):
         assert chance_at_most(upper - 1, count) <= 0.985 and chance_at_most(upper, count) >= 0.965
 
 
-def test_confidence_intervals(spark, medium_dir):
-    losses = sorted_groups(sql.REPORTING_LOSSES_SQL, CURRENCY, "losses_ha", medium_dir)
-    found = hedge.at_risk_confidence_interval(spark, medium_dir).collect()
+def test_confidence_intervals(spark, finite_dir):
+    losses = sorted_groups(sql.REPORTING_LOSSES_SQL, CURRENCY, "losses_ha", finite_dir)
+    found = hedge.at_risk_confidence_interval(spark, finite_dir).collect()
     assert {row[:1] for row in found} == set(losses)
     for currency, count, at_risk, lower, upper in found:
         ordered = np.array(losses[currency,])
@@ -113,13 +124,13 @@ def shock_matrices(data_dir: str) -> dict[str, pd.DataFrame]:
     return {name: rows.set_index(["scenario", "tenor"]).shocks.unstack() for name, rows in cube.groupby("currency")}
 
 
-def test_overlays_reach_the_least_loss_within_their_limit(spark, medium_dir):
+def test_overlays_reach_the_least_loss_within_their_limit(spark, finite_dir):
     keys = f"{normalised('portfolio')} AS name, {CURRENCY}"
     summed = f"SELECT {keys}, scenario, sum(loss) AS loss FROM ({sql.LINEAR_LOSSES_SQL}) GROUP BY ALL"
-    losses = frame(summed, medium_dir)
+    losses = frame(summed, finite_dir)
     losses = dict(list(losses.set_index("scenario").groupby(["name", CURRENCY]).loss))
-    exposures = sorted_groups(sql.PARTIAL_DV01_SQL, keys, "abs(sum_partial_dv01)", medium_dir)
-    shocks, found = shock_matrices(medium_dir), hedge.hedge_overlay(spark, medium_dir).collect()
+    exposures = sorted_groups(sql.PARTIAL_DV01_SQL, keys, "abs(sum_partial_dv01)", finite_dir)
+    shocks, found = shock_matrices(finite_dir), hedge.hedge_overlay(spark, finite_dir).collect()
     assert {row[:2] for row in found} == set(losses)
     for portfolio, currency, limit, before, after, *overlays in found:
         loss = losses[portfolio, currency].fillna(0)
@@ -131,18 +142,23 @@ def test_overlays_reach_the_least_loss_within_their_limit(spark, medium_dir):
         assert after == pytest.approx(least / np.sqrt(len(loss)))
 
 
-def test_principal_components(spark, medium_dir):
-    found = hedge.shock_principal_components(spark, medium_dir).toPandas().sort_values(["component", "tenor"])
-    shocks = shock_matrices(medium_dir)
+def test_principal_components(spark, finite_dir):
+    found = hedge.shock_principal_components(spark, finite_dir).toPandas().sort_values(["component", "tenor"])
+    shocks = {name: matrix.dropna() for name, matrix in shock_matrices(finite_dir).items() if len(matrix.dropna()) > 3}
     assert set(found.currency) == set(shocks)
-    for currency, matrix in shocks.items():
-        complete, mine = matrix.dropna(), found[found.currency == currency]
+    for currency, complete in shocks.items():
+        mine = found[found.currency == currency]
         variances, axes = np.linalg.eigh(complete.cov())
         leading, axes = variances[:-4:-1].repeat(len(variances)), axes[:, :-4:-1]
-        assert set(mine.scenario_count) == {len(complete)} and mine.tenor.tolist() == list(matrix.columns) * 3
-        np.testing.assert_allclose(mine.eigenvalue, leading)
-        np.testing.assert_allclose(mine.variance_share, leading / variances.sum())
-        np.testing.assert_allclose(mine.loading, (axes * np.sign(axes[0])).T.ravel(), atol=1e-8)
+        loadings = mine.loading.to_numpy().reshape(3, -1)
+        assert set(mine.scenario_count) == {len(complete)} and mine.tenor.tolist() == list(complete.columns) * 3
+        np.testing.assert_allclose(loadings @ loadings.T, np.eye(3), atol=1e-9)
+        if len(complete.drop_duplicates()) == 1:
+            assert set(mine.eigenvalue) == {0} and mine.variance_share.isna().all()
+        else:
+            np.testing.assert_allclose(mine.eigenvalue, leading)
+            np.testing.assert_allclose(mine.variance_share, leading / variances.sum())
+            np.testing.assert_allclose(loadings, (axes * np.sign(axes[0])).T, atol=1e-8)
 
 
 def test_scenario_clusters_are_settled_and_beat_bands(spark, data_dir):
@@ -164,11 +180,11 @@ def test_scenario_clusters_are_settled_and_beat_bands(spark, data_dir):
         assert members[members.is_representative].centre_distance.tolist() == [nearest]
 
 
-def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark, medium_dir, tmp_path):
-    model = HedgeModel(Tables.in_folder(spark, medium_dir), [QUARTER_END])
+def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark, finite_dir, tmp_path):
+    model = HedgeModel(Tables.in_folder(spark, finite_dir), [QUARTER_END])
     found = train_loss_proxy(model, StageStore(spark, str(tmp_path), Audit.for_run(RUN_DATE))).predictions.toPandas()
-    losses = frame(sql.REPORTING_LOSSES_SQL, medium_dir).set_index([CURRENCY, "scenario"]).losses_ha
-    shocks, full_fits = shock_matrices(medium_dir), {}
+    losses = frame(sql.REPORTING_LOSSES_SQL, finite_dir).set_index([CURRENCY, "scenario"]).losses_ha
+    shocks, full_fits = shock_matrices(finite_dir), {}
     assert set(found[CURRENCY]) == set(shocks)
     for currency, mine in found.sort_values("scenario").groupby(CURRENCY):
         rates = shocks[currency][[2, 5, 10, 20]].dropna()
@@ -176,10 +192,10 @@ def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark,
         np.testing.assert_allclose(mine.actual_loss, actual, atol=1e-6)
         for fold in range(5):
             held = rates.index % 5 == fold
-            expected = terms[held] @ np.linalg.lstsq(terms[~held], actual[~held])[0]
+            weights, _, rank, _ = np.linalg.lstsq(terms[~held], actual[~held])
+            expected = terms[held] @ weights if rank == terms.shape[1] else np.nan
             np.testing.assert_allclose(mine[mine.fold == fold].predicted_loss, expected, rtol=1e-6, atol=1e-4)
         full_fits[currency] = np.linalg.lstsq(terms, actual)[0]
-    assert ((found.predicted_loss - found.actual_loss) ** 2).mean() < 0.1 * found.actual_loss.var()
 
     currencies = literal_table(spark, [("USD",), ("XXX",)], f"{CURRENCY} string")
     new = currencies.withColumns(dict.fromkeys(KEY_RATES, F.lit(2.0)))
@@ -187,6 +203,11 @@ def test_the_loss_proxy_predicts_unseen_scenarios_and_can_score_new_ones(spark,
     assert dict(scored.collect()) == {"USD": pytest.approx(full_fits["USD"] @ [1, 2, 2, 2, 2, 4]), "XXX": None}
 
 
+def test_the_loss_proxy_explains_most_of_the_loss_in_realistic_scenarios(spark, medium_dir):
+    found = hedge.loss_proxy_model(spark, medium_dir).toPandas()
+    assert ((found.predicted_loss - found.actual_loss) ** 2).mean() < 0.1 * found.actual_loss.var()
+
+
 def test_reverse_stress_shifts(spark, data_dir):
     grids = frame(SENSITIVITY_GRID_SQL, data_dir).groupby(list(SERIES))[list(GRID)].sum()
     found = {row[:4]: row[4:] for row in capital.reverse_stress_shift(spark, data_dir).collect()}

@@ -106,6 +106,12 @@ def test_the_report_restores_a_loss_that_lacks_its_average_shock(spark, sources)
     assert rows(explained) == [("USD", 2, 1, liability, bond, liability + bond)]
 
 
+def test_doubling_every_position_doubles_every_linear_loss(spark, sources):
+    expected = model_of(spark, sources).linear_losses.withColumn("loss", 2 * F.col("loss"))
+    sources["dv01_positions"] = sources["dv01_positions"].union(sources["dv01_positions"])
+    assert rows(model_of(spark, sources).linear_losses) == rows(expected)
+
+
 def test_other_dates_and_superseded_loads_change_nothing(spark, sources):
     noise = [(date(2025, 12, 31), LATE), (QUARTER_END, STAMP.replace(day=9)), (date(2026, 2, 28), LATE)]
     shock = {"currency": "CHF", "tenor": 1.0, "scenario": 1, "shocks": 9.0}
