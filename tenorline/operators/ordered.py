@@ -4,7 +4,7 @@ A window function sends each group to one task. Here the groups are counted firs
 while hot ones are cut into ranges that are processed apart and joined up through their subtotals.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +23,7 @@ SLICE_ROWS = 2_000_000
 
 # Output name: (aggregate, input). The aggregate must also combine its own results, as sum, min and max do.
 Summaries = Mapping[str, tuple[Aggregate, ColumnLike]]
+Step = Callable[[DataFrame], DataFrame]
 DecumulationMethod = Literal["prior_sum", "lag"]
 
 
@@ -35,13 +36,15 @@ def running(
     *,
     distinct: bool = False,
     partition_by: Sequence[str] | None = None,
+    then: Step = lambda rows: rows,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add aggregates over the group's strictly ``earlier`` rows, and over the ``whole`` group.
 
     ``order`` should leave few ties, because tied rows stay in one range; with ``distinct``, identical rows count
-    once. Ordinary groups are shuffled once, by all ``keys`` or by the subset ``partition_by`` that later groupings
-    can reuse. ``df`` is read more than once, so pass a stored or cheap frame.
+    once. Ordinary groups are shuffled once, by all ``keys`` or by their subset ``partition_by``. Further work within
+    those groups can be passed as ``then``, and needs no shuffle of its own even when other groups are hot. ``df`` is
+    read more than once, so pass a stored or cheap frame.
     """
     whole, partition_by = whole or {}, partition_by or keys
 
@@ -50,7 +53,7 @@ def running(
         return (rows.distinct() if distinct else rows).withColumns(inputs)
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return _summarize(with_inputs(rows.repartition(*partition_by)), keys, order, earlier, whole)
+        return then(_summarize(with_inputs(rows.repartition(*partition_by)), keys, order, earlier, whole))
 
     hot_groups = df.groupBy(*partition_by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_group_rows)
     hot_rows = hot_groups.agg(F.sum("_rows")).first()[0]
@@ -60,7 +63,7 @@ def running(
     hot = with_inputs(join_on(df, hot_keys, partition_by, "left_semi", nulls_match=True))
     slices = max(task_count(df.sparkSession), hot_rows // SLICE_ROWS)
     return ordinary(join_on(df, hot_keys, partition_by, "left_anti", nulls_match=True)).unionByName(
-        _summarize_in_slices(hot, keys, order, earlier, whole, slices)
+        then(_summarize_in_slices(hot, keys, order, earlier, whole, slices))
     )
 
 
@@ -85,13 +88,15 @@ def decumulate(
     value: str,
     output: str,
     method: DecumulationMethod = "prior_sum",
+    *,
     partition_by: Sequence[str] | None = None,
+    then: Step = lambda rows: rows,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Turn cumulative values into increments along ``step``. Repeats count once; ties go by value, nulls last.
 
     ``prior_sum`` subtracts all earlier values, so 1, 3, 6, 10 gives 1, 2, 2, 0. ``lag`` subtracts only the nearest
-    earlier one that is not null, which gives 1, 2, 3, 4.
+    earlier one that is not null, which gives 1, 2, 3, 4. The options are those of ``running``.
     """
     if method == "prior_sum":
         summary, deduction = (F.sum, value), "_earlier"
@@ -99,11 +104,12 @@ def decumulate(
         summary, deduction = (F.max, F.when(F.col(value).isNotNull(), F.struct(step, value))), f"_earlier.{value}"
     else:
         raise ValueError(f"Unknown decumulation method {method!r}")
-    order = [step, F.asc_nulls_last(value)]
-    rows = running(
-        df, keys, order, {"_earlier": summary}, distinct=True, partition_by=partition_by, hot_group_rows=hot_group_rows
-    )
-    return rows.withColumn(output, F.col(value) - zero_if_null(deduction)).drop("_earlier")
+
+    def deduct(rows: DataFrame) -> DataFrame:
+        return then(rows.withColumn(output, F.col(value) - zero_if_null(deduction)).drop("_earlier"))
+
+    options = {"distinct": True, "partition_by": partition_by, "then": deduct, "hot_group_rows": hot_group_rows}
+    return running(df, keys, [step, F.asc_nulls_last(value)], {"_earlier": summary}, **options)
 
 
 def _summarize(

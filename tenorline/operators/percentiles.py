@@ -10,7 +10,7 @@ from tenorline.functions.conditions import any_of
 from tenorline.functions.numbers import rank_at
 from tenorline.operators.joins import join_on
 from tenorline.operators.ordered import HOT_GROUP_ROWS, with_position
-from tenorline.operators.reshape import pivot_values, unpivot_labelled
+from tenorline.operators.reshape import pivot_values, union_feeds, unpivot_labelled
 from tenorline.operators.sizing import broadcast_if_small
 from tenorline.runtime.scratch import materialize
 
@@ -30,9 +30,15 @@ def values_at_ranks(
     Up to ``sort_rows`` values are simply sorted. Beyond that a histogram finds the few bins that hold the ranks, and
     only their values are shuffled. ``df`` is read more than once and must give the same values each time.
     """
-    tallies = df.where(F.col(value).isNotNull()).select(*keys, value, F.lit(1).alias("_weight"))
+
+    def holds_a_rank(first: Column, last: Column, count: Column) -> Column:
+        return any_of(rule(count).between(first, last) for rule in ranks.values())
+
+    tallies = _weighted(df.select(*keys, value), value)
     if df.count() > sort_rows:
-        tallies = _tallies_near_ranks(tallies, keys, value, ranks)
+        near, stand_ins = _thin_by_bins(tallies, keys, value, holds_a_rank)
+        distinct_values = near.groupBy(*keys, value).agg(F.sum("_weight").alias("_weight"))
+        tallies = materialize(distinct_values.unionByName(stand_ins), "tallies")
     placed = with_position(tallies, keys, [value], "_weight", sort_rows)
     picks = (
         F.min(F.when(F.col("position") >= rule(F.col("group_size")), F.col(value))).alias(name)
@@ -48,6 +54,22 @@ def nearest_rank(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     return pivot_values(found, keys, "_measure", {name: i for i, name in enumerate(measures)}, "_found", F.min)
 
 
+def upper_tail(
+    df: DataFrame, keys: Sequence[str], value: str, tie_break: str, level: float, sort_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Each key's rows from rank ceil(n * level) upwards, with their ``position`` and the ``group_size`` n.
+
+    Beyond ``sort_rows`` rows, only the histogram bins that reach into the tail are sorted. ``df`` is read more than
+    once and must give the same values each time.
+    """
+    rows = _weighted(df, value)
+    if df.count() > sort_rows:
+        parts = _thin_by_bins(rows, keys, value, lambda _, last, count: last >= rank_at(count, level))
+        rows = materialize(union_feeds(parts), "tail")
+    placed = with_position(rows, keys, [value, tie_break], "_weight", sort_rows)
+    return placed.where(F.col("position") >= rank_at("group_size", level)).drop("_weight")
+
+
 def approximate_quantiles(value: str, levels: Mapping[str, float], accuracy: int) -> list[Column]:
     """Aggregates from one mergeable sketch, each within ``1 / accuracy`` of its level in rank.
 
@@ -61,19 +83,26 @@ def approximate_quantiles(value: str, levels: Mapping[str, float], accuracy: int
     ]
 
 
-def _tallies_near_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankRule]) -> DataFrame:
-    """Weighted values: each distinct one in the bins that hold a rank, and one stand-in for every other bin."""
+def _weighted(df: DataFrame, value: str) -> DataFrame:
+    return df.where(F.col(value).isNotNull()).withColumn("_weight", F.lit(1))
+
+
+def _thin_by_bins(
+    rows: DataFrame, keys: Sequence[str], value: str, is_wanted: Callable[[Column, Column, Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the wanted histogram bins, and for each other bin one stand-in that carries its whole weight.
+
+    ``is_wanted`` sees a bin's first and last rank and the size of its group.
+    """
     binned = rows.withColumn("_bin", _logarithmic_bin(F.col(value)))
-    weight = F.sum("_weight")
+    weight, group = F.sum("_weight"), Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "_bin").agg(F.min(value).alias(value), weight.alias("_weight"))
-    group = Window.partitionBy(*keys)
     last = weight.over(group.orderBy("_bin"))
-    holds_rank = any_of(rule(weight.over(group)).between(last - F.col("_weight") + 1, last) for rule in ranks.values())
-    histogram = materialize(histogram.withColumn("_wanted", holds_rank), "histogram")
+    marked = histogram.withColumn("_wanted", is_wanted(last - F.col("_weight") + 1, last, weight.over(group)))
+    histogram = materialize(marked, "histogram")
     wanted = broadcast_if_small(histogram.where("_wanted").select(*keys, "_bin"))
-    near = join_on(binned, wanted, [*keys, "_bin"], "left_semi", nulls_match=True)
-    stand_ins = histogram.where("NOT _wanted").select(*keys, value, "_weight")
-    return materialize(near.groupBy(*keys, value).agg(weight.alias("_weight")).unionByName(stand_ins), "tallies")
+    near = join_on(binned, wanted, [*keys, "_bin"], "left_semi", nulls_match=True).drop("_bin")
+    return near, histogram.where("NOT _wanted").select(*keys, value, "_weight")
 
 
 def _logarithmic_bin(value: Column) -> Column:

@@ -13,7 +13,7 @@ from tenorline.functions.conditions import classify, in_combinations, translate
 from tenorline.functions.text import extract_int
 from tenorline.functions.vectors import gather_vector
 from tenorline.operators.joins import join_normalized
-from tenorline.operators.ordered import DecumulationMethod, decumulate
+from tenorline.operators.ordered import DecumulationMethod, Step, decumulate
 from tenorline.operators.reshape import literal_table
 from tenorline.plans.capital.settings import (
     BUCKET_TENORS,
@@ -74,23 +74,29 @@ def scenario_points(amounts: DataFrame) -> DataFrame:
     return amounts.join(F.broadcast(meanings), "scenario_name").select(*DELIVERED, "bp", "tenor", "amount")
 
 
-def bucket_values(points: DataFrame, method: DecumulationMethod) -> DataFrame:
+def bucket_values(points: DataFrame, method: DecumulationMethod, then: Step = lambda buckets: buckets) -> DataFrame:
     """The value of each tenor bucket, from amounts that are cumulative along the curve.
 
-    The 200 bp shifts have no buckets and keep their amounts. Unless a portfolio is hot, this is the only shuffle on
-    the way to the grid.
+    The 200 bp shifts have no buckets and keep their amounts. ``then`` is further work within each portfolio.
     """
-    increments = decumulate(points, [*DELIVERED, "bp"], "tenor", "amount", "increment", method, partition_by=OWNER)
-    value = F.when(F.col("bp").isin(*WING_SHIFTS), F.col("amount")).otherwise(F.col("increment"))
-    return increments.select(*DELIVERED, "bp", "tenor", value.alias("bucket_value")).distinct()
+    value = F.when(F.col("bp").isin(*WING_SHIFTS), F.col("amount")).otherwise(F.col("step")).alias("bucket_value")
 
+    def finish(steps: DataFrame) -> DataFrame:
+        return then(steps.select(*DELIVERED, "bp", "tenor", value).distinct())
 
-def bucket_cells(buckets: DataFrame) -> DataFrame:
-    """Per model input and tenor, the smallest value at each bucketed shift.
+    return decumulate(points, [*DELIVERED, "bp"], "tenor", "amount", "step", method, partition_by=OWNER, then=finish)
+
+
+def bucket_cells(points: DataFrame, method: DecumulationMethod) -> DataFrame:
+    """Per model input and tenor, the smallest bucket value at each shift. Only hot portfolios take a second shuffle.
 
     Each row also has the ``total`` over all tenors and the ``parallel`` amounts at 200 bp. A model input without any
     200 bp row drops out.
     """
+    return bucket_values(points, method, then=_side_by_side)
+
+
+def _side_by_side(buckets: DataFrame) -> DataFrame:
     inner = [name for name, bp in GRID.items() if bp in BUCKETED_SHIFTS]
     outer = [name for name, bp in GRID.items() if bp in WING_SHIFTS]
     is_wing = F.col("bp").isin(*WING_SHIFTS)

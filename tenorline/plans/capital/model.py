@@ -91,18 +91,16 @@ class CapitalModel(OnDemand):
     def points(self) -> DataFrame:
         return grid.scenario_points(self.amounts)
 
-    @once
-    def buckets(self) -> DataFrame:
-        return grid.bucket_values(self.points, self.settings.bucket_method)
-
     @once
     def bucket_sensitivities(self) -> DataFrame:
-        return grid.describe(self.buckets.where(F.col("bp").isin(*BUCKETED_SHIFTS)), self.inputs.hierarchy)
+        bucketed = self.points.where(F.col("bp").isin(*BUCKETED_SHIFTS))
+        return grid.describe(grid.bucket_values(bucketed, self.settings.bucket_method), self.inputs.hierarchy)
 
     @once
     def grids(self) -> DataFrame:
         """The seven values per country, portfolio, model input and tenor."""
-        return grid.extrapolate_wings(grid.bucket_cells(self.buckets), WING_FACTORS[self.settings.wing_divisor])
+        cells = grid.bucket_cells(self.points, self.settings.bucket_method)
+        return grid.extrapolate_wings(cells, WING_FACTORS[self.settings.wing_divisor])
 
     @once
     def sensitivity_grid(self) -> DataFrame:

@@ -29,17 +29,17 @@ METHODS = {
 def method_comparison(model: CapitalModel) -> DataFrame:
     """Each series' capital under both bucket methods and both wing divisors."""
     methods = get_args(DecumulationMethod)
-    (blended, stresses), *buckets = concurrently(
+    (blended, stresses), *by_method = concurrently(
         model.spark,
         lambda: model.gather("blended_moves", "stresses"),
-        *(lambda method=method: grid.bucket_values(model.points, method) for method in methods),
+        *(lambda method=method: grid.bucket_cells(model.points, method) for method in methods),
     )
     variants = literal_table(
         model.spark,
         [(name, method, WING_FACTORS[divisor]) for name, (method, divisor) in METHODS.items()],
         "variant string, method string, factor int",
     )
-    cells = union_labelled(dict(zip(methods, map(grid.bucket_cells, buckets))), "method")
+    cells = union_labelled(dict(zip(methods, by_method)), "method")
     grids = grid.extrapolate_wings(cells.join(F.broadcast(variants), "method"), F.col("factor"), by=["variant"])
     pooled = grid.pool_grids(grids, model.inputs.hierarchy, ["variant", "tenor"])
     moved = model.spline.fit(valuation.with_blended_move(pooled, blended))

@@ -10,8 +10,7 @@ from tenorline.functions.numbers import rank_at, zero_if_null
 from tenorline.functions.text import normalize_text
 from tenorline.functions.vectors import vector_sum
 from tenorline.operators.joins import join_on
-from tenorline.operators.ordered import with_position
-from tenorline.operators.percentiles import approximate_quantiles, values_at_ranks
+from tenorline.operators.percentiles import approximate_quantiles, upper_tail, values_at_ranks
 from tenorline.operators.reshape import union_labelled, unpivot_labelled
 from tenorline.operators.selection import top_per_key
 from tenorline.plans.hedge.losses import roll_up, squared_average
@@ -71,9 +70,11 @@ def worst_scenarios(model: HedgeModel, count: int = 10) -> DataFrame:
 
 def tail_profile(model: HedgeModel, levels_permille: Sequence[int] = TAIL_LEVELS_PERMILLE) -> DataFrame:
     """Per currency and level: the loss, its scenario and the mean loss from there on."""
-    ranked = _ranked(model.reporting_losses).withColumn("level_permille", F.explode(F.lit(list(levels_permille))))
-    tail = ranked.withColumn("loss_rank", F.expr("(group_size * level_permille + 999) div 1000")).where(
-        F.col("position") >= F.col("loss_rank")
+    tail = (
+        _tail(model, min(levels_permille) / 1000)
+        .withColumn("level_permille", F.explode(F.lit(list(levels_permille))))
+        .withColumn("loss_rank", F.expr("(group_size * level_permille + 999) div 1000"))
+        .where(F.col("position") >= F.col("loss_rank"))
     )
     return tail.groupBy(CURRENCY, "level_permille", "loss_rank").agg(
         F.max(F.when(F.col("position") == F.col("loss_rank"), F.col("scenario"))).alias("scenario"),
@@ -88,7 +89,8 @@ def tail_contributions(model: HedgeModel) -> DataFrame:
 
     A holding is priced twice only: under the percentile scenario and under the sum of the tail's shocks.
     """
-    tail = _tail(model, "shocks", "avg_shocks")
+    tail = _tail(model, model.settings.confidence, "shocks", "avg_shocks")
+    # The percentile scenario counts twice: on its own, and as part of the tail.
     spans = tail.withColumn("is_percentile", F.explode(F.array_distinct(F.array(F.lit(False), "is_percentile"))))
     summed = spans.groupBy(CURRENCY, "is_percentile").agg(
         vector_sum("shocks", len(model.tenors)).alias("shocks"),
@@ -111,7 +113,8 @@ def tail_contributions(model: HedgeModel) -> DataFrame:
 
 def tenor_attribution(model: HedgeModel) -> DataFrame:
     """The first-order loss of each currency's percentile scenario, by holding class and tenor."""
-    scenario = _tail(model, "shocks").where("is_percentile").select(CURRENCY, "scenario", "shocks")
+    tail = _tail(model, model.settings.confidence, "shocks")
+    scenario = tail.where("is_percentile").select(CURRENCY, "scenario", "shocks")
     classes = model.holdings.dropna(subset=["asset_holding"]).groupBy(CURRENCY, "asset_holding")
     exposures = classes.agg(vector_sum("exposure", len(model.tenors)).alias("exposure"))
     points = F.arrays_zip(F.lit(model.tenors).alias("tenor"), "exposure", F.col("shocks").alias("shock"))
@@ -150,14 +153,8 @@ def bootstrap_rank(count: Column, level: float, chance: float) -> Column:
     return F.ceil(count * F.when(b == 1, F.pow(chance, 1 / a)).otherwise(a / (a + b * F.exp(2 * w))))
 
 
-def _ranked(losses: DataFrame, *carried: str) -> DataFrame:
-    """Each currency's scenarios with their ``position`` by rising total loss, ties by scenario."""
-    stored = materialize(losses.select(CURRENCY, "scenario", "losses_ha", *carried), "losses")
-    return with_position(stored, [CURRENCY], ["losses_ha", "scenario"])
-
-
-def _tail(model: HedgeModel, *carried: str) -> DataFrame:
-    """Each currency's percentile scenario, marked ``is_percentile``, and all worse ones."""
-    rank = rank_at("group_size", model.settings.confidence)
-    tail = _ranked(model.currency_losses, *carried).where(F.col("position") >= rank)
-    return tail.withColumn("is_percentile", F.col("position") == rank)
+def _tail(model: HedgeModel, level: float, *carried: str) -> DataFrame:
+    """Each currency's scenario at ``level``, marked ``is_percentile``, and all worse ones. Ties go by scenario."""
+    losses = materialize(model.currency_losses.select(CURRENCY, "scenario", "losses_ha", *carried), "losses")
+    tail = upper_tail(losses, [CURRENCY], "losses_ha", "scenario", level)
+    return tail.withColumn("is_percentile", F.col("position") == rank_at("group_size", level))

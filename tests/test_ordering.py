@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.numbers import rank_at
 from tenorline.operators.ordered import HOT_GROUP_ROWS, decumulate, with_position
-from tenorline.operators.percentiles import approximate_quantiles, nearest_rank, values_at_ranks
+from tenorline.operators.percentiles import approximate_quantiles, nearest_rank, upper_tail, values_at_ranks
 from tenorline.operators.reshape import literal_table
 from tenorline.operators.selection import latest_per_key, one_per_key
 from tests.support import physical_plan, rows
@@ -78,6 +78,21 @@ def test_values_at_ranks_match_sorting(spark, limit):
     np.testing.assert_equal(unsigned_zeros, expected)
 
 
+@both_routes
+def test_the_upper_tail_keeps_exact_positions_among_ties(spark, limit):
+    random = np.random.default_rng(6)
+    groups = {"spread": random.normal(size=200), "tied": random.integers(-2, 2, 90), "flat": np.zeros(25), None: [1]}
+    values = [(key, float(value), i) for key, group in groups.items() for i, value in enumerate(group)]
+    table = literal_table(spark, [*values, ("tied", None, 999)], "key string, v double, id int")
+    expected = {
+        (*row, position, len(group))
+        for key, group in groups.items()
+        for position, row in enumerate(sorted(row for row in values if row[0] == key), start=1)
+        if 10 * position >= 9 * len(group)
+    }
+    assert set(rows(upper_tail(table, ["key"], "v", "id", 0.9, sort_rows=limit))) == expected
+
+
 def test_measures_are_ranked_independently(spark):
     table = spark.range(1, 5001).select(F.lit("CAD").alias("currency"), F.col("id").cast("double"))
     found = nearest_rank(table, ["currency"], {"rising": "id", "falling": -F.col("id")}, 0.95)
