@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tenorline.llm.corpus import identified, read_table
 from tenorline.llm.decontamination import find_contamination
+from tenorline.llm.exact_repeats import remove_repeats
+from tenorline.llm.fuzzy_passages import remove_passages
 from tenorline.llm.mixing import Mix, cyclic_weights, mix_sources
+from tenorline.llm.near_duplicates import near_duplicate_groups
 from tenorline.llm.quality_classifier import score_quality
 from tenorline.llm.quality_rules import apply_quality_rules
 from tenorline.llm.token_store import write_token_store
@@ -58,6 +61,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at 85% similarity, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        *_removal_counts(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def fuzzy_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it has, edited or not, from earlier ones."""
+    return remove_passages(read_table(spark, data_dir, "documents")).select(
+        *_removal_counts(), F.col("source_ids").alias("source_doc_ids"), F.col("kept").cast("string").alias("text")
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the fewest edited words among them."""
     docs = read_table(spark, data_dir, "documents")
@@ -82,3 +104,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in the compressed token stream, and a checksum of its ids."""
     return stored_token_digests(read_table(spark, data_dir, "documents"))
+
+
+def _removal_counts() -> list[Column | str]:
+    removed = F.col("n_bytes") - F.length("kept")
+    return ["doc_id", "n_bytes", removed.alias("n_removed"), F.size("span_starts").cast("long").alias("n_spans")]

@@ -55,9 +55,10 @@ class Words(NamedTuple):
 class Texts:
     """Texts laid end to end: text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, lower_ascii: bool = False):
         data, self.bounds = flat_bytes(column)
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        padded = b"".join([data, bytes(8)])
+        padded = np.frombuffer(padded.lower() if lower_ascii else padded, np.uint8)
         self.data = padded[: len(data)]
         self.lengths = np.diff(self.bounds)
         # The eight bytes from each position on, as one number.
