@@ -113,7 +113,7 @@ def split_quotas(quotas: DataFrame, total_blocks: int, shards: int, seed: int) -
         child("middle", "high", lambda part, left: draws(part, part["first"] + left, part["count"] - left)),
     )
     whole = F.struct("number", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("parts"))
+    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("parts"))
     nodes = nodes.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(shards).cast("long")})
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.withColumn("middle", F.expr("(low + high) DIV 2")).withColumn("drawn", drawn)
