@@ -4,7 +4,6 @@ An item with a budget of k edited words is cut into k + 1 pieces. An occurrence
 untouched, so exact hits of the pieces show every place worth verifying, and no occurrence is missed.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -126,4 +125,5 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         return
     placed = store(with_position(items.withColumn("all", F.lit(0)), ["all"], ["item_id", "text"], weight), "items")
     for start in range(0, total, block_bytes):
-        yield placed.where(F.col("position").between(start + 1, start + block_bytes)).select("item_id", "text").toArrow()
+        block = placed.where(F.col("position").between(start + 1, start + block_bytes))
+        yield block.select("item_id", "text").toArrow()

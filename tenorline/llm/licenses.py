@@ -18,6 +18,7 @@ from tenorline.operators.sizing import broadcast_if_small
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 UNRECOGNISED = "NOASSERTION"
+FINDING = "struct<license: string, similarity: double, evidence_id: long>"
 
 
 def scan_licenses(
@@ -48,7 +49,8 @@ def scan_licenses(
     notices = passages.join(matches.where(F.col("similarity") >= min_similarity), "passage").groupBy("doc_id")
     notices = store(notices.agg(F.min_by(_finding("license", "similarity"), preference).alias("own")), "notices")
     unrecognised = F.when(F.col("governs"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
-    scanned = listing.drop("passages").join(notices, "doc_id", "left").withColumn("own", F.coalesce("own", unrecognised))
+    scanned = listing.drop("passages").join(notices, "doc_id", "left")
+    scanned = scanned.withColumn("own", F.coalesce("own", unrecognised))
 
     covered = join_on(scanned, _governing(scanned), ["repo", "folders"], "left", nulls_match=True)
     covered = covered.select("doc_id", "repo", "path", F.coalesce("own", "above").alias("finding"))
@@ -102,7 +104,7 @@ def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _finding(license: Column | str, similarity: Column | str) -> Column:
-    return F.struct(license, similarity, "doc_id").cast("struct<license: string, similarity: double, evidence_id: long>")
+    return F.struct(license, similarity, "doc_id").cast(FINDING)
 
 
 def _folders(path: Column) -> Column:

@@ -94,7 +94,7 @@ def mix_sources(
 
 
 def split_quotas(quotas: DataFrame, total_blocks: int, shards: int, seed: int) -> DataFrame:
-    """Deal each source ``number``'s ``quota`` to shards of equal size: ``shard`` gets ``count`` draws from ``first``."""
+    """Deal each source ``number``'s ``quota`` to equal shards: ``shard`` gets ``count`` draws from ``first`` on."""
 
     def blocks_before(shard: str) -> Column:
         return F.expr(f"CAST({shard} AS DECIMAL(19)) * {total_blocks} DIV {shards}")

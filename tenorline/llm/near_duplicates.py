@@ -26,6 +26,9 @@ from tenorline.llm.staging import steps, store
 from tenorline.llm.texts import map_chunks
 from tenorline.runtime.scratch import Materializer
 
+SKETCH_SCHEMA = "doc_id long, size long, digest binary, signature binary"
+SET_SCHEMA = "doc_id long, size long, shingles array<long>, parity array<long>"
+
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 85, shingle_words: int = 5, forest: Forest = Forest()
@@ -51,14 +54,13 @@ def near_duplicate_groups(
         return {"doc_id": chunk["doc_id"], "size": sets.sizes, "shingles": shingles, "parity": parities}
 
     with steps(docs.sparkSession) as step:
-        sketches = step(map_chunks(texts, sketch, "doc_id long, size long, digest binary, signature binary"), "sketches")
+        sketches = step(map_chunks(texts, sketch, SKETCH_SCHEMA), "sketches")
         firsts = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         copies = sketches.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "first_id")
         copies = step(copies, "copies")
         proposals = step(forest.neighbours(without(sketches.where("size > 0"), copies)), "proposals")
         proposed = only(texts, proposals.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
-        schema = "doc_id long, size long, shingles array<long>, parity array<long>"
-        roots = _link(proposals, step(map_chunks(proposed, full_sets, schema), "sets"), percent, step)
+        roots = _link(proposals, step(map_chunks(proposed, full_sets, SET_SCHEMA), "sets"), percent, step)
         members = sketches.join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
         groups = _with_component(members, "first_id", roots, "component_id")
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")

@@ -108,7 +108,8 @@ def calibrate(
         level = int(np.argmin(mistakes))
         return pd.DataFrame([(counts["stratum"].iloc[0], level, good[-1], good[level])])
 
-    chosen = tally.groupBy("stratum").applyInPandas(choose, "stratum string, level int, n_good long, n_good_rejected long")
+    schema = "stratum string, level int, n_good long, n_good_rejected long"
+    chosen = tally.groupBy("stratum").applyInPandas(choose, schema)
     cutoffs = F.struct(*(rule.cutoff(F.col("level")).alias(rule.name) for rule in rules))
     return store(chosen.withColumn("cutoffs", cutoffs), "cutoffs")
 

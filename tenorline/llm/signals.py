@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenorline.llm.arrays import GOLDEN, bounds_of, runs
+from tenorline.llm.arrays import GOLDEN, runs
 from tenorline.llm.corpus import one_per_id, text_bytes
 from tenorline.llm.texts import WHITE_SPACE, Texts, Words, byte_class, map_chunks
 

@@ -60,7 +60,8 @@ def write_token_store(
 
     texts = identified(docs, "text").withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write_part, SHARD_SCHEMA).withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/shards")
+    shards = ordered.mapInArrow(write_part, SHARD_SCHEMA).withColumn("part", F.spark_partition_id())
+    shards.write.parquet(f"{path}/shards")
     store = TokenStore(spark, path)
     totals = store.raw_shards().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")

@@ -25,7 +25,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids(SPACING_PROBE) == [token for word in SPACING_PROBE.split() for token in self._ids(word)]
+        self.by_word = self._ids(SPACING_PROBE) == list(chain.from_iterable(map(self._ids, SPACING_PROBE.split())))
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,8 +32,8 @@ def edited(original: list[str], edits: int, seed: int) -> list[str]:
 
 def junk(seed: int, count: int) -> str:
     """Shouting, symbols, a menu or a stutter."""
-    styles = (lambda word: f"{word.upper()}!!", lambda word: f"{word}$$$", lambda word: f"{word} |", lambda w: f"{w} " * 9)
-    return " ".join(map(styles[seed % len(styles)], words(seed, count)))
+    style = ("{1}!!", "{0}$$$", "{0} |", "{0} " * 9)[seed % 4]
+    return " ".join(style.format(word, word.upper()) for word in words(seed, count))
 
 
 def with_odd_texts(texts: list[str]) -> dict[int, str | None]:
@@ -48,7 +48,7 @@ def documents(spark: SparkSession, texts: dict[int, str | None], source=lambda d
     rows = list(texts.items())
     if rows:
         rows += [(None, "no id"), rows[0], (rows[0][0], None)]
-    rows = [(doc_id, text, source(doc_id or 0), source(doc_id or 0), text and len(text) or None) for doc_id, text in rows]
+    rows = [(doc_id, text, *[source(doc_id or 0)] * 2, len(text) if text else None) for doc_id, text in rows]
     table = literal_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
     return table.withColumns(dict.fromkeys(CLASHING, F.lit("clash"))).coalesce(3)
 

@@ -32,7 +32,7 @@ def test_matches_equal_aligning_every_item_with_every_document(spark, block_byte
         doc_id: words(doc_id, doc_id % 3 * 9, 12) + edited(items[doc_id % 12], chance.randrange(8), doc_id)
         for doc_id in range(100, 200)
     }
-    distances = ((d, i, table_distance(item, text, anywhere=True)) for d, text in texts.items() for i, item in items.items())
+    distances = ((d, i, table_distance(items[i], texts[d], anywhere=True)) for d in texts for i in items)
     expected = [(doc_id, i, distance) for doc_id, i, distance in distances if 5 * distance <= len(items[i])]
     docs = documents(spark, {doc_id: " ".join(text) for doc_id, text in texts.items()})
     tests = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items.items()])
@@ -42,7 +42,8 @@ def test_matches_equal_aligning_every_item_with_every_document(spark, block_byte
 
 def test_case_punctuation_and_odd_rows(spark):
     item = words(1, 20)
-    texts = with_odd_texts([f"«{'—'.join(item).upper()}»?", " ".join(item[:10]), " ".join(item[10:]), "問: 今日は東京で雨が降ります"])
+    halves = " ".join(item[:10]), " ".join(item[10:])
+    texts = with_odd_texts([f"«{'—'.join(item).upper()}»?", *halves, "問: 今日は東京で雨が降ります"])
     ending = " ".join(texts[max(texts) - 3].split()[-12:])
     items = [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(1, 10)), (2, None), (3, ""), (4, "one"), (5, ending)]
     found = find_contamination(documents(spark, texts), benchmark(spark, [*items, (6, "今日は東京で雪が降ります")]))

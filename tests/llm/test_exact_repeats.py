@@ -47,7 +47,8 @@ def test_removal_equals_remembering_every_string(spark):
 def test_salting_crowded_anchors_changes_nothing(spark, width):
     chance = random.Random(width)
     texts = {doc_id: "".join(chance.choices("aaaabc", k=chance.randrange(400))) for doc_id in range(150)}
-    assert by_id(remove_repeats(documents(spark, texts), width, part_fragments=3)) == remember_every_string(texts, width)
+    salted = remove_repeats(documents(spark, texts), width, part_fragments=3)
+    assert by_id(salted) == remember_every_string(texts, width)
 
 
 def test_an_empty_table_has_no_repeats(spark):

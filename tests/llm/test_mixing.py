@@ -37,8 +37,9 @@ def test_every_source_gives_its_target_and_reruns_agree(spark):
     assert results.keys() == texts.keys()
     for doc_id, row in results.items():
         assert row["size"] == len(split_words(texts[doc_id])) and 0 <= row["taken"] <= 2 * row["size"]
-        assert (row["source_size"], row["target"]) == (sizes[source_of(doc_id)], pytest.approx(targets[source_of(doc_id)]))
-        taken[source_of(doc_id)] += row["taken"]
+        source = source_of(doc_id)
+        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        taken[source] += row["taken"]
     assert taken == pytest.approx(targets, abs=0.5)
 
     order = rows(mix.order)

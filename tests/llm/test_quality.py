@@ -58,8 +58,8 @@ def test_each_stratum_gets_cutoffs_that_spare_its_own_good_documents(spark):
 
     known = [(doc_id, int(doc_id % 5 > 0)) for doc_id in range(0, 1640, 2)] + [(None, 1), (1, None), (2, 1), (9999, 0)]
     docs = documents(spark, {doc_id: text(doc_id) for doc_id in range(1640)}, stratum)
-    rejected = {doc_id for doc_id, row in by_id(apply_quality_rules(docs, labels(spark, known))).items() if not row["kept"]}
-    assert rejected == set(range(0, 1600, 5))
+    rejected = apply_quality_rules(docs, labels(spark, known)).where("NOT kept")
+    assert by_id(rejected).keys() == set(range(0, 1600, 5))
 
 
 def test_no_cutoff_is_taken_that_costs_too_many_good_documents_however_much_junk_it_removes(spark):

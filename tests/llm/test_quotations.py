@@ -18,10 +18,11 @@ def replies(spark, messages):
 
 def test_quotes_are_linked_and_removed(spark):
     long = prose(1, 50_000)
+    inline = "Kim wrote:\r\n> WHERE do\r\n> we meet?\r\nAt the gate.\r\n> And when do we leave?\r\nAt nine."
     messages = [
         (1, 0, "user", "Where do we meet? And when do we leave?"),
         (1, 1, "user", "Unrelated: 2 > 1."),
-        (1, 2, "assistant", "Kim wrote:\r\n> WHERE do\r\n> we meet?\r\nAt the gate.\r\n> And when do we leave?\r\nAt nine."),
+        (1, 2, "assistant", inline),
         (1, 3, None, ">> Where do we meet?\n> At the gate.\n\n    Which gate?"),
         (1, 4, "user", "> A message that was lost.\n> > Unrelated: 2 > 1.\nTrue."),
         (1, None, "user", None),

@@ -63,4 +63,5 @@ def test_a_store_returns_every_row_in_id_order(spark, tmp_path):
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
-    assert write_token_store(documents(spark, {}), str(tmp_path / "store"), WORD_TOKENIZER, 2).documents().collect() == []
+    store = write_token_store(documents(spark, {}), str(tmp_path / "store"), WORD_TOKENIZER, 2)
+    assert store.documents().collect() == []
