@@ -45,14 +45,15 @@ def scan_licenses(
     )
     passages = listing.select("doc_id", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
     matches = best_templates(passages.select("passage", "text").distinct(), templates)
+    matches = store(matches.where(F.col("similarity") >= min_similarity), "matches")
     preference = F.struct(F.col("license") == FALLBACK_LICENSE, -F.col("n_terms"), -F.col("similarity"), "license")
-    notices = passages.join(matches.where(F.col("similarity") >= min_similarity), "passage").groupBy("doc_id")
+    notices = passages.join(matches, "passage").groupBy("doc_id")
     notices = store(notices.agg(F.min_by(_finding("license", "similarity"), preference).alias("own")), "notices")
     unrecognised = F.when(F.col("governs"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
     scanned = listing.drop("passages").join(notices, "doc_id", "left")
-    scanned = scanned.withColumn("own", F.coalesce("own", unrecognised))
+    scanned = store(scanned.withColumn("own", F.coalesce("own", unrecognised)), "scanned")
 
-    covered = join_on(scanned, _governing(scanned), ["repo", "folders"], "left", nulls_match=True)
+    covered = join_on(scanned, store(_governing(scanned), "directories"), ["repo", "folders"], "left", nulls_match=True)
     covered = covered.select("doc_id", "repo", "path", F.coalesce("own", "above").alias("finding"))
     inherited = F.coalesce(F.col("finding.evidence_id") != F.col("doc_id"), F.lit(False))
     return covered.select("doc_id", "repo", "path", "finding.*", inherited.alias("inherited"))
@@ -120,7 +121,7 @@ def _governing(scanned: DataFrame) -> DataFrame:
     """
     closest = F.struct(F.coalesce(-F.col("own.similarity"), F.lit(0.0)), "own.license", "doc_id")
     licensed = scanned.where("governs").groupBy("repo", F.col("folders").alias("ancestor"))
-    licensed = licensed.agg(F.min_by("own", closest).alias("above"))
+    licensed = store(licensed.agg(F.min_by("own", closest).alias("above")), "licensed")
     ancestors = F.transform(F.sequence(F.lit(0), F.size("folders")), lambda depth: F.slice("folders", 1, depth))
     directories = scanned.select("repo", "folders").where(F.col("folders").isNotNull()).distinct()
     candidates = directories.withColumn("ancestor", F.explode(ancestors))

@@ -1,4 +1,8 @@
-"""Stored steps of an operator. They live in the cluster's shared folder, so a lost executor costs one step at most."""
+"""Stored steps of an operator. They live in the cluster's shared folder, so a lost executor costs one step at most.
+
+An aggregate is also stored before it is joined back to its rows. Spark then splits a hot key of that join over many
+tasks, which it cannot do while the join shares the aggregate's shuffle.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
