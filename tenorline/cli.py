@@ -1,10 +1,12 @@
 """The command line: ``python -m tenorline <command> --help`` describes each job."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -26,12 +28,15 @@ from tenorline.plans.hedge.job import run_hedge_at_risk
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import GammaMode, HedgeSettings
 from tenorline.plans.warehouse import queries as warehouse_queries
-from tenorline.plans.warehouse.close import run_daily_close
-from tenorline.plans.warehouse.dimensions import Dimensions
+from tenorline.plans.warehouse.close import FACT_TABLE, run_daily_close
+from tenorline.plans.warehouse.dimensions import Dimensions, dimension_members
 from tenorline.plans.warehouse.facts import FACT_SCHEMA
-from tenorline.plans.warehouse.publish import publish_capital
+from tenorline.plans.warehouse.publish import FactTarget, publish_capital
+from tenorline.plans.warehouse.reconcile import reconcile_facts
+from tenorline.plans.warehouse.setup import set_up_warehouse
 from tenorline.runtime.session import build_session
 from tenorline.sources.jdbc import JdbcTable
+from tenorline.sources.outputs import Outputs
 from tenorline.sources.tables import Tables
 from tenorline.streaming.capital import CapitalStream
 from tenorline.streaming.facts import FactStream
@@ -57,36 +62,46 @@ def hedge(tables: Tables, args: Namespace) -> DataFrame:
     settings = HedgeSettings(
         confidence=args.confidence, gamma_mode=args.gamma_mode, gamma_by_currency=not args.gamma_without_currency
     )
-    options = {"report_gaps": args.report_gaps, "load_ts": args.load_ts, "database": args.database}
-    return run_hedge_at_risk(tables, args.output, args.run_date, settings, **options).report
+    options = {"report_gaps": args.report_gaps, "load_ts": args.load_ts}
+    return run_hedge_at_risk(tables, _outputs(args), args.run_date, settings, **options).report
 
 
 def forecast(tables: Tables, args: Namespace) -> DataFrame:
     """Run the daily capital forecast."""
-    options = {"load_ts": args.load_ts, "database": args.database}
-    run = run_capital_forecast(tables, args.output, args.run_date, args.forecast_date, _settings(args), **options)
-    return run.stages["capital"]
+    dates = args.run_date, args.forecast_date
+    return run_capital_forecast(tables, _outputs(args), *dates, _settings(args), load_ts=args.load_ts).stages["capital"]
 
 
 def backfill(tables: Tables, args: Namespace) -> DataFrame:
     """Store one capital load for each day of a range."""
-    return run_capital_backfill(tables, args.output, args.quarter_end, args.first, args.last, _settings(args))
+    dates = args.quarter_end, args.first, args.last
+    return run_capital_backfill(tables, args.output, *dates, _settings(args), name=args.register_as)
 
 
 def publish(tables: Tables, args: Namespace) -> None:
     """Publish new capital loads to the fact table."""
-    target = JdbcTable(tables.spark, args.jdbc_url, args.output, FACT_SCHEMA) if args.jdbc_url else args.output
-    publish_capital(tables, args.source, target)
+    publish_capital(tables, args.source, _facts(tables, args, args.output))
+
+
+def reconcile(tables: Tables, args: Namespace) -> DataFrame:
+    """Publish the capital loads that have no facts, and compare all loads with theirs."""
+    return reconcile_facts(tables, args.source, _facts(tables, args, args.output))
 
 
 def close(tables: Tables, args: Namespace) -> None:
     """Run or resume the day's forecast and its publication."""
-    run_daily_close(tables, args.output, args.run_date, args.forecast_date, _settings(args), stop_after=args.stop_after)
+    options = {"facts": _facts(tables, args, args.facts), "stop_after": args.stop_after}
+    run_daily_close(tables, _outputs(args), args.run_date, args.forecast_date, _settings(args), **options)
+
+
+def set_up(tables: Tables, args: Namespace) -> DataFrame:
+    """Create the warehouse's catalog tables and run its first close."""
+    return set_up_warehouse(tables, _outputs(args), args.run_date, _settings(args))
 
 
 def swap_spreads(tables: Tables, args: Namespace) -> DataFrame:
     """Curate the latest swap spreads."""
-    return run_swap_spread_curation(tables, args.output, args.run_date, load_ts=args.load_ts, database=args.database)
+    return run_swap_spread_curation(tables, _outputs(args), args.run_date, load_ts=args.load_ts)
 
 
 def ingest(tables: Tables, args: Namespace) -> None:
@@ -102,8 +117,8 @@ def refresh_positions(tables: Tables, args: Namespace) -> DataFrame:
 def report(tables: Tables, args: Namespace) -> DataFrame:
     """Store a ready-made query over the tables in --data as Parquet."""
     query = REPORTS[args.name]
-    if not args.data:
-        raise InputError("A report needs --data")
+    if args.table or not args.data:
+        raise InputError("A report reads all its tables from --data, and takes no --table")
     is_dated = "run_date" in inspect.signature(query).parameters
     options = {"run_date": parse_date(args.run_date, "run date")} if is_dated else {}
     query(tables.spark, args.data, **options).write.parquet(args.output)
@@ -113,26 +128,31 @@ def report(tables: Tables, args: Namespace) -> DataFrame:
 def stream_table(tables: Tables, args: Namespace) -> None:
     """Follow positions into DV01 totals, the hierarchy into its master, or sensitivities into load counts."""
     stream = TABLE_STREAMS[args.followed](tables.spark, args.output)
-    stream.start(tables.stream(args.followed), args.interval).awaitTermination()
+    stream.start(tables.stream(args.followed, _batching(args)), args.interval).awaitTermination()
 
 
 def stream_losses(tables: Tables, args: Namespace) -> None:
     """Price the quarter's scenarios as their shocks arrive."""
     model = HedgeModel(tables, [quarter_end_before(args.run_date)])
     stream = ScenarioLossStream(tables.spark, args.output)
-    stream.start(tables.stream("rate_shocks"), model, args.interval).awaitTermination()
+    stream.start(tables.stream("rate_shocks", _batching(args)), model, args.interval).awaitTermination()
 
 
 def stream_forecast(tables: Tables, args: Namespace) -> None:
     """Update the capital forecast as curves arrive."""
     model = CapitalModel(tables, quarter_end_before(args.run_date), settings=_settings(args))
-    CapitalStream(tables.spark, args.output).start(tables.stream("par_curves"), model, args.interval).awaitTermination()
+    curves = tables.stream("par_curves", _batching(args))
+    CapitalStream(tables.spark, args.output).start(curves, model, args.interval).awaitTermination()
 
 
 def stream_facts(tables: Tables, args: Namespace) -> None:
     """Publish capital loads as they arrive."""
-    dimensions = Dimensions(tables.read("dim_members"))
-    FactStream(tables.spark, args.output).start(args.source, dimensions, args.interval).awaitTermination()
+
+    def dimensions_now() -> Dimensions:
+        return Dimensions(dimension_members(tables.reopened()))
+
+    stream = FactStream(tables.spark, args.output)
+    stream.start(args.source, dimensions_now, args.interval, _batching(args)).awaitTermination()
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -146,6 +166,22 @@ def _settings(args: Namespace) -> CapitalSettings:
     return CapitalSettings(args.extra_rate, dict(args.override), args.bucket_method, args.wing_divisor)
 
 
+def _outputs(args: Namespace) -> Outputs:
+    return Outputs(args.output, args.database, dict(args.output_location), dict(args.output_name))
+
+
+def _facts(tables: Tables, args: Namespace, place: str | None) -> str | FactTarget | None:
+    if not args.jdbc_url:
+        return place
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    options = {name: str(value) for name, value in options.items()}
+    return JdbcTable(tables.spark, args.jdbc_url, place or FACT_TABLE, FACT_SCHEMA, options)
+
+
+def _batching(args: Namespace) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(args.batch_files)} if args.batch_files else {}
+
+
 _PAIRS = {"type": _pair, "action": "append", "default": []}
 OPTIONS = {
     "--data": {"help": "folder that holds <table>.parquet for each raw table"},
@@ -159,6 +195,9 @@ OPTIONS = {
     "--last": {"help": "last forecast date"},
     "--load-ts": {"type": datetime.fromisoformat, "help": "stamp of the stored load; repeat it to resume a run"},
     "--database": {"help": "catalog database in which to register the stored tables"},
+    "--output-location": {**_PAIRS, "metavar": "TABLE=PATH", "help": "path of one stored table"},
+    "--output-name": {**_PAIRS, "metavar": "TABLE=NAME", "help": "catalog name of one stored table"},
+    "--register-as": {"help": "catalog name of the stored table"},
     "--confidence": {"type": float, "default": HedgeSettings.confidence},
     "--gamma-mode": {"choices": get_args(GammaMode), "default": HedgeSettings.gamma_mode},
     "--gamma-without-currency": {"action": "store_true", "help": "apply a portfolio's gamma in every currency"},
@@ -169,29 +208,37 @@ OPTIONS = {
     "--wing-divisor": {"choices": list(WING_FACTORS), "default": CapitalSettings.wing_divisor},
     "--stop-after": {"choices": STAGES, "help": "pause once this stage is stored"},
     "--source": {"required": True, "help": "folder to read from"},
-    "--jdbc-url": {"help": "database in which --output names the fact table"},
+    "--facts": {"help": "path, catalog name or database table of the facts, if not capital_fact in --output"},
+    "--jdbc-url": {"help": "database that holds the fact table"},
+    "--jdbc-options": {"type": Path, "metavar": "FILE", "help": "JDBC options as JSON, such as user and password"},
+    "--batch-files": {"type": int, "help": "files per batch; further batches take the rest"},
     "--quarantine": {"required": True, "help": "where unusable rows are stored"},
     "--interval": {"help": "keep watching at this interval, such as '5 minutes', instead of ending when caught up"},
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "followed": {"choices": sorted(TABLE_STREAMS)},
 }
 _EVERYWHERE = ("--data", "--table", "--output", "--master")
-_STORAGE = ("--load-ts", "--database")
+_CATALOG = ("--database", "--output-location", "--output-name")
+_STORAGE = ("--load-ts", *_CATALOG)
+_JDBC = ("--jdbc-url", "--jdbc-options")
+_WATCHING = ("--interval", "--batch-files")
 _CAPITAL = ("--extra-rate", "--override", "--bucket-method", "--wing-divisor")
 COMMANDS: dict[Callable[[Tables, Namespace], DataFrame | None], tuple[str, ...]] = {
     hedge: ("--run-date", "--confidence", "--gamma-mode", "--gamma-without-currency", "--report-gaps", *_STORAGE),
     forecast: ("--run-date", "--forecast-date", *_CAPITAL, *_STORAGE),
-    backfill: ("--quarter-end", "--first", "--last", *_CAPITAL),
-    publish: ("--source", "--jdbc-url"),
-    close: ("--run-date", "--forecast-date", "--stop-after", *_CAPITAL),
+    backfill: ("--quarter-end", "--first", "--last", "--register-as", *_CAPITAL),
+    publish: ("--source", *_JDBC),
+    reconcile: ("--source", *_JDBC),
+    close: ("--run-date", "--forecast-date", "--stop-after", "--facts", *_CAPITAL, *_CATALOG, *_JDBC),
+    set_up: ("--run-date", *_CAPITAL, *_CATALOG),
     swap_spreads: ("--run-date", *_STORAGE),
     ingest: ("--source", "--quarantine"),
     refresh_positions: (),
     report: ("name", "--run-date"),
-    stream_table: ("followed", "--interval"),
-    stream_losses: ("--run-date", "--interval"),
-    stream_forecast: ("--run-date", "--interval", *_CAPITAL),
-    stream_facts: ("--source", "--interval"),
+    stream_table: ("followed", *_WATCHING),
+    stream_losses: ("--run-date", *_WATCHING),
+    stream_forecast: ("--run-date", *_WATCHING, *_CAPITAL),
+    stream_facts: ("--source", *_WATCHING),
 }
 
 

@@ -34,8 +34,8 @@ def is_finite(value: ColumnLike) -> Column:
 
 
 def to_amount(value: ColumnLike) -> Column:
-    """A money amount with 15 decimals; null and NaN give 0. Under ANSI mode, 10^13 or more fails the job."""
-    return zero_if_null_or_nan(value).cast(AMOUNT_TYPE)
+    """A money amount with 15 decimals. Null and NaN give 0, and a value that does not fit, from 10^13 up, null."""
+    return zero_if_null_or_nan(value).try_cast(AMOUNT_TYPE)
 
 
 def rounded_index(column: str, targets: Sequence[float], places: int) -> Column:

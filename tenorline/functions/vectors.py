@@ -40,6 +40,20 @@ def gather_vector(aggregate: str, slot: str, value: str, length: int) -> Column:
     return _array_of(f"{aggregate}(if(`{slot}` = {{i}}, `{value}`, NULL))", length)
 
 
+def dense_vector(index: Column, value: Column, length: int) -> Column:
+    """Aggregate: the array of any ``length`` with each row's ``value`` at its own ``index``, and 0 elsewhere."""
+
+    def entry(index: Column, value: Column) -> Column:
+        return F.struct(index.cast("int").alias("index"), value.alias("value"))
+
+    def with_gap(before: Column, own: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(0.0), own["index"] - before - 1), own["value"])
+
+    entries = F.sort_array(F.collect_list(F.when(index.isNotNull(), entry(index, value))))
+    closed = F.array_append(entries, entry(F.lit(length), F.lit(0.0)))
+    return F.slice(F.flatten(F.zip_with(F.array_prepend(entries["index"], -1), closed, with_gap)), 1, length)
+
+
 def matrix_product(matrix: Sequence[Sequence[float]], columns: Sequence[str]) -> Column:
     """The array ``matrix @ columns`` for a constant matrix."""
     terms = [[f"{float(weight)!r}D * `{name}`" for weight, name in zip(row, columns) if weight] for row in matrix]

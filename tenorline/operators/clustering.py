@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 500
-
 
 class _Census(NamedTuple):
     """What one scan learns about the grouping of the points around some centres."""
@@ -21,6 +19,7 @@ class _Census(NamedTuple):
     sizes: np.ndarray
     sums: np.ndarray
     moved: int
+    squares: float
     farthest: np.ndarray
 
 
@@ -28,7 +27,8 @@ def refine_clusters(points: DataFrame, vector: str, cluster: str, count: int, un
     """Replace ``cluster``, numbered from 0, by ``count`` non-empty clusters with no greater sum of squares.
 
     The search ends when at most ``unsettled_share`` of the points are nearer to another cluster's mean than to their
-    own. With ``count`` or fewer distinct vectors, each is a cluster. ``points`` is scanned often and should be stored.
+    own, or when the sum of squares no longer falls. With ``count`` or fewer distinct vectors, each is a cluster.
+    ``points`` is scanned often and should be stored.
     """
     distinct = points.select(vector).distinct().take(count + 1)
     if len(distinct) <= count:
@@ -36,13 +36,13 @@ def refine_clusters(points: DataFrame, vector: str, cluster: str, count: int, un
         return points.withColumn(cluster, F.array_position(known, F.col(vector)) - 1)
     points = points.withColumn(cluster, F.col(cluster).cast("bigint"))
     centres, census = None, _census(points, vector, cluster, count, None, None)
-    for _ in range(MAX_STEPS):
+    while True:
         means = _means(census)
         following = _census(points, vector, cluster, count, centres, means)
-        if census.sizes.all() and following.moved <= unsettled_share * census.sizes.sum():
+        settled = census.sizes.all() and following.moved <= unsettled_share * census.sizes.sum()
+        if settled or (centres is not None and not following.squares < census.squares):
             return points if centres is None else _assign(points, vector, cluster, centres)
         centres, census = means, following
-    raise RuntimeError(f"The clusters did not settle within {MAX_STEPS} steps")
 
 
 def _means(census: _Census) -> np.ndarray:
@@ -70,24 +70,27 @@ def _census(
     read = _batch_reader(vector, cluster)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, sums, moved, farthest = 0, 0.0, 0, (-1.0, [])
+        sizes, sums, moved, squares, farthest = 0, 0.0, 0, 0.0, (-1.0, [])
         for batch in batches:
             vectors, labels = read(batch, centres)
             sizes = sizes + np.bincount(labels, minlength=count)
             sums = sums + np.stack([np.bincount(labels, axis, minlength=count) for axis in vectors.T], axis=1)
             moved += int((labels != read(batch, previous)[1]).sum())
             gaps = ((vectors - (0.0 if centres is None else centres[labels])) ** 2).sum(axis=1)
+            squares += gaps.sum()
             farthest = max(farthest, (gaps.max(), max(vectors[gaps == gaps.max()].tolist())))
         if farthest[1]:
-            summary = {"sizes": sizes.tolist(), "sums": sums.tolist(), "moved": moved}
+            summary = {"sizes": sizes.tolist(), "sums": sums.tolist(), "moved": moved, "squares": squares}
             yield pa.RecordBatch.from_pylist([summary | {"gap": farthest[0], "farthest": farthest[1]}])
 
-    schema = "sizes array<bigint>, sums array<array<double>>, moved bigint, gap double, farthest array<double>"
+    schema = "sizes array<long>, sums array<array<double>>, moved long, squares double"
+    schema += ", gap double, farthest array<double>"
     tasks = points.select(vector, cluster).mapInArrow(summarize, schema).collect()
     return _Census(
         np.sum([task.sizes for task in tasks], axis=0),
         np.sum([task.sums for task in tasks], axis=0),
         sum(task.moved for task in tasks),
+        sum(task.squares for task in tasks),
         np.array(max((task.gap, task.farthest) for task in tasks)[1]),
     )
 

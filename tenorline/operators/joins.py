@@ -16,10 +16,12 @@ from tenorline.functions.conditions import all_of
 from tenorline.functions.text import normalize_text
 from tenorline.operators.reshape import literal_table, zero_fill
 from tenorline.operators.sizing import BROADCAST_BYTES, measured_bytes
+from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.session import task_count
 
 # Blocks are dealt to the tasks in turn. Several each even out the load when some are empty.
 BLOCKS_PER_TASK = 16
+PAIRS_PER_TASK = 5_000_000
 
 # Names that both sides share, or each right-hand column with the left-hand expression that it must equal.
 JoinKeys = Sequence[str] | Mapping[str, ColumnLike]
@@ -148,10 +150,13 @@ def fan_out(
 
     The work is divided by the ``spread_by`` column of ``stream`` and never by the key alone, so a key with most of
     the rows still uses every task. ``table`` is measured and broadcast if it fits. Otherwise both sides are salted,
-    and each pair of salts becomes a block of work.
+    and each pair of salts becomes a block of work. The number of tasks follows the number of pairs. Both sides are
+    counted for that, so pass stored or cheap frames.
     """
-    tasks = task_count(stream.sparkSession)
-    if measured_bytes(table) <= broadcast_bytes:
+    spark = stream.sparkSession
+    size, pairs = concurrently(spark, lambda: measured_bytes(table), lambda: _pair_count(stream, table, keys))
+    tasks = max(task_count(spark), math.ceil(pairs / PAIRS_PER_TASK))
+    if size <= broadcast_bytes:
         return join_on(stream.repartition(tasks, spread_by), F.broadcast(table), keys, nulls_match=True)
     salts = math.isqrt(BLOCKS_PER_TASK * tasks)
 
@@ -167,9 +172,20 @@ def fan_out(
     right = in_blocks(table, "_table_salt", "_stream_salt", [*keys, *labels]).alias("table")
     matched = [*keys, "_stream_salt", "_table_salt"]
     same_block = all_of(F.col(f"stream.{name}").eqNullSafe(F.col(f"table.{name}")) for name in matched)
-    pairs = left.join(right.hint("merge"), (F.col("stream._task") == F.col("table._task")) & same_block)
+    joined = left.join(right.hint("merge"), (F.col("stream._task") == F.col("table._task")) & same_block)
     added = [f"table.{name}" for name in table.columns if name not in keys]
-    return pairs.select(*(f"stream.{name}" for name in stream.columns), *added)
+    return joined.select(*(f"stream.{name}" for name in stream.columns), *added)
+
+
+def pairs_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows that an inner join would give each key, without making them; null matches null."""
+    theirs = right.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    both = join_on(left.groupBy(*keys).count(), theirs, keys, nulls_match=True)
+    return both.select(*keys, (F.col("count") * F.col("_partners")).alias("count"))
+
+
+def _pair_count(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> int:
+    return pairs_per_key(left, right, keys).agg(F.sum("count")).first()[0] or 0
 
 
 def _key_pairs(keys: JoinKeys) -> dict[str, ColumnLike]:

@@ -33,19 +33,22 @@ def merge_factors(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def regression_coefficients(factor: ColumnLike) -> Column:
-    """Least-squares coefficients of the matrix's last column on the others; null if they are not unique."""
+    """Least-squares coefficients of the matrix's last column on the others.
 
-    @F.pandas_udf("array<double>")
-    def solve(factors: pd.Series) -> pd.Series:
+    They are null if they are not unique, and otherwise NaN if the matrix is not finite.
+    """
+
+    @F.arrow_udf("array<double>")
+    def solve(factors: pa.Array) -> pa.Array:
         def coefficients(matrix: np.ndarray) -> np.ndarray | None:
             design, target = matrix[:-1, :-1], matrix[:-1, -1]
-            lengths = np.linalg.norm(design, axis=0)
-            if not (np.isfinite(matrix).all() and lengths.all()):
-                return None
-            unique = np.linalg.svd(design / lengths, compute_uv=False)[-1] > NOISE
-            return np.linalg.solve(design, target) if unique else None
+            if np.isfinite(design).all():
+                lengths = np.linalg.norm(design, axis=0)
+                if not lengths.all() or np.linalg.svd(design / lengths, compute_uv=False)[-1] <= NOISE:
+                    return None
+            return np.linalg.solve(design, target) if np.isfinite(matrix).all() else np.full(len(target), np.nan)
 
-        return pd.Series([coefficients(np.stack(rows)) for rows in factors], dtype=object)
+        return pa.array([coefficients(np.array(rows)) for rows in factors.to_pylist()], pa.list_(pa.float64()))
 
     return solve(factor)
 
@@ -54,26 +57,26 @@ def principal_axes(factor: ColumnLike, count: int) -> Column:
     """The ``count`` leading axes of a matrix whose first column is all ones, which centres the others.
 
     Each entry has its ``scatter`` (sum of squares along the axis), the ``total_scatter`` and the unit ``loadings``,
-    signed so that the first that is not zero is positive.
+    signed so that the first that is not zero is positive. All are NaN if the matrix is not finite.
     """
 
-    @F.pandas_udf("array<struct<scatter: double, total_scatter: double, loadings: array<double>>>")
-    def decompose(factors: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<struct<scatter: double, total_scatter: double, loadings: array<double>>>")
+    def decompose(factors: pa.Array) -> pa.Array:
         def axes(matrix: np.ndarray) -> list[dict]:
             if not np.isfinite(matrix).all():
-                return [{"scatter": None, "total_scatter": None, "loadings": [None] * (len(matrix) - 1)}] * count
+                return [{"scatter": np.nan, "total_scatter": np.nan, "loadings": [np.nan] * (len(matrix) - 1)}] * count
             _, spreads, directions = np.linalg.svd(matrix[1:, 1:])
             scatters = np.where(spreads > NOISE * np.linalg.norm(matrix[:, 1:]), spreads**2, 0.0)
             return [
                 {
                     "scatter": scatter,
                     "total_scatter": scatters.sum(),
-                    "loadings": direction * np.sign(direction[np.abs(direction) > NOISE][0]),
+                    "loadings": (direction * np.sign(direction[np.abs(direction) > NOISE][0])).tolist(),
                 }
                 for scatter, direction in zip(scatters[:count], directions)
             ]
 
-        return pd.Series([axes(np.stack(rows)) for rows in factors], dtype=object)
+        return pa.array([axes(np.array(rows)) for rows in factors.to_pylist()])
 
     return decompose(factor)
 

@@ -22,13 +22,24 @@ TENOR_COLUMN = re.compile(r"(?:dv01_)?([0-9]+)m", re.IGNORECASE)
 
 
 def tenor_columns(columns: Sequence[str]) -> dict[str, int]:
-    """Months of each tenor column, shortest first. Fails if there is none."""
+    """Months of each tenor column, shortest first. Fails if there is none, or if two name one tenor."""
     months = {name: int(match[1]) for name in columns if (match := TENOR_COLUMN.fullmatch(name))}
     if not months:
         raise InputError(f"Table dv01_positions has no tenor column such as dv01_12m among {list(columns)}")
+    if len(set(months.values())) < len(months):
+        raise InputError(f"Table dv01_positions has two columns for one tenor among {list(months)}")
     return dict(sorted(months.items(), key=lambda item: item[1]))
 
 
+def align_tenors(frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """Name each tenor's column in all frames as the first frame that has it does."""
+    names: dict[int, str] = {}
+    return [
+        frame.withColumnsRenamed({own: names.setdefault(n, own) for own, n in tenor_columns(frame.columns).items()})
+        for frame in frames
+    ]
+
+
 def unpivot_tenors(df: DataFrame, ids: Sequence[ColumnLike], value_name: str) -> DataFrame:
     """One row per input row and tenor column, with ``tenor_months`` and ``tenor`` in years. Null cells stay."""
     cells = {months: name for name, months in tenor_columns(df.columns).items()}

@@ -12,7 +12,7 @@ from tenorline.plans.capital.grid import describe, with_products
 from tenorline.plans.capital.market import PORTFOLIO_POINT
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.settings import DELIVERED, SCENARIO_NAMES
-from tenorline.plans.capital.valuation import RATES_DOWN
+from tenorline.plans.capital.valuation import RATES_DOWN, as_doubles
 
 
 def portfolio_coverage(model: CapitalModel) -> DataFrame:
@@ -47,9 +47,10 @@ def stress_exposure(model: CapitalModel) -> DataFrame:
     """Per currency, the rates-down sensitivity and the stress applied to it. Without a stress, capital counts as 0."""
     forecast, stresses = model.gather("forecast_sensitivities", "stresses")
     exposed = (
-        forecast.where(F.col("scenario") == RATES_DOWN)
+        as_doubles(forecast)
+        .where(F.col("scenario") == RATES_DOWN)
         .groupBy("currency_code")
-        .agg(F.count("*").alias("series_count"), F.sum("amount").cast("double").alias("rates_down_amount"))
+        .agg(F.count("*").alias("series_count"), F.sum("amount").alias("rates_down_amount"))
     )
     return exposed.join(stresses, "currency_code", "left")
 

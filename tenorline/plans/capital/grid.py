@@ -31,6 +31,9 @@ from tenorline.plans.capital.settings import (
     WING_SHIFTS,
 )
 
+# A sum is 0 on paper if it is below this share of the sizes of its terms: some hundred roundings of a double.
+ROUNDING_NOISE = 1e-13
+
 
 def used_amounts(sensitivities: DataFrame) -> DataFrame:
     """The delivered amounts that the forecast uses, each with its ``model_input``. Repeats stay."""
@@ -64,14 +67,22 @@ def describe(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return with_products(rows, hierarchy).withColumns(labels).select(*GROUP, *values)
 
 
-def scenario_points(amounts: DataFrame) -> DataFrame:
-    """Replace each label by its shift ``bp`` and the ``tenor`` up to which it reaches. Each label is parsed once."""
+def with_scenario_attributes(amounts: DataFrame) -> DataFrame:
+    """Add each label's ``scenario_type``, PARTIAL or RF, its shift ``bp`` and the ``tenor`` that it reaches."""
     labels = literal_table(amounts.sparkSession, [(name,) for name in SCENARIO_NAMES], "scenario_name string")
-    partial_reach = F.when(F.col("scenario_name").startswith("Partial"), extract_int("scenario_name", r"up to (\d+)yr"))
-    meanings = labels.withColumns(
-        {"bp": extract_int("scenario_name", r"RF\s*([+-]?\d+)"), "tenor": partial_reach.otherwise(BUCKET_TENORS[-1])}
-    )
-    return amounts.join(F.broadcast(meanings), "scenario_name").select(*DELIVERED, "bp", "tenor", "amount")
+    is_partial = F.col("scenario_name").startswith("Partial")
+    meanings = {
+        "scenario_type": F.when(is_partial, "PARTIAL").otherwise("RF"),
+        "bp": extract_int("scenario_name", r"RF\s*([+-]?\d+)"),
+        "tenor": F.when(is_partial, extract_int("scenario_name", r"up to (\d+)yr")).otherwise(BUCKET_TENORS[-1]),
+    }
+    parsed = amounts.join(F.broadcast(labels.withColumns(meanings)), "scenario_name")
+    return parsed.select(*DELIVERED, "scenario_name", *meanings, "amount")
+
+
+def scenario_points(amounts: DataFrame) -> DataFrame:
+    """The amounts by shift and tenor instead of by label."""
+    return with_scenario_attributes(amounts).drop("scenario_name", "scenario_type")
 
 
 def bucket_values(points: DataFrame, method: DecumulationMethod, then: Step = lambda buckets: buckets) -> DataFrame:
@@ -90,8 +101,8 @@ def bucket_values(points: DataFrame, method: DecumulationMethod, then: Step = la
 def bucket_cells(points: DataFrame, method: DecumulationMethod) -> DataFrame:
     """Per model input and tenor, the smallest bucket value at each shift. Only hot portfolios take a second shuffle.
 
-    Each row also has the ``total`` over all tenors and the ``parallel`` amounts at 200 bp. A model input without any
-    200 bp row drops out.
+    Each row also has the ``total`` and the ``gross`` total over all tenors, and the ``parallel`` amounts at 200 bp.
+    A model input without any 200 bp row drops out.
     """
     return bucket_values(points, method, then=_side_by_side)
 
@@ -109,25 +120,28 @@ def _side_by_side(buckets: DataFrame) -> DataFrame:
         .agg(
             *(gather_vector("min", "slot", name, len(BUCKET_TENORS)).alias(name) for name in ("tenor", *inner)),
             F.struct(*(F.sum(name).alias(name) for name in inner)).alias("total"),
+            F.struct(*(F.sum(F.abs(name)).alias(name) for name in inner)).alias("gross"),
             F.struct(*(F.min(name).alias(name) for name in outer)).alias("parallel"),
             F.bool_or(is_wing).alias("has_wing"),
         )
     )
-    cells = whole.where("has_wing").select(*DELIVERED, "total", "parallel", F.inline(F.arrays_zip("tenor", *inner)))
-    return cells.dropna(subset=["tenor"])
+    cells = F.inline(F.arrays_zip("tenor", *inner))
+    return whole.where("has_wing").select(*DELIVERED, "total", "gross", "parallel", cells).dropna(subset=["tenor"])
 
 
 def extrapolate_wings(cells: DataFrame, divisor_factor: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """Complete the cells to seven values. Gaps become 0 only after the two at 200 bp have been derived.
 
     The line through a bucket's values at 50 and 100 bp is continued to 200 bp. It is scaled by the parallel amount
-    over ``divisor_factor * T100 - 2 * T50``, where T is the total of all buckets.
+    over ``divisor_factor * T100 - 2 * T50``, where T is the total of all buckets. A divisor that is 0 but for
+    rounding leaves a gap.
     """
 
     def wing(side: str) -> Column:
         continued = 3 * F.col(f"{side}_100") - 2 * F.col(f"{side}_50")
         divisor = divisor_factor * F.col(f"total.{side}_100") - 2 * F.col(f"total.{side}_50")
-        return F.try_divide(continued * F.col(f"parallel.{side}_200"), divisor)
+        noise = ROUNDING_NOISE * (F.col(f"gross.{side}_100") + F.col(f"gross.{side}_50"))
+        return F.try_divide(continued * F.col(f"parallel.{side}_200"), F.when(F.abs(divisor) > noise, divisor))
 
     completed = cells.withColumns({"neg_200": wing("neg"), "base": F.lit(0.0), "pos_200": wing("pos")})
     return completed.select(*by, *DELIVERED, "tenor", *GRID).fillna(0.0, list(GRID))

@@ -13,23 +13,28 @@ from tenorline.sources.tables import Tables
 
 
 class CapitalInputs(OnDemand):
-    """The latest load of each input. A table is opened only when a stage needs it."""
+    """The latest load of each input. A table is opened only when a stage needs it.
+
+    Sensitivities and asset mixes are those of ``book_date``, by default the last that were delivered.
+    """
 
     # Everything but the day's curves.
     STANDING = ("opening_curves", "asset_mixes", "hierarchy", "sensitivities", "capital_shocks")
     NAMES = ("current_curves", *STANDING)
+    TABLES = ("par_curves", "reference_portfolio", "portfolio_hierarchy", "sensitivities", "capital_shocks")
 
-    def __init__(self, tables: Tables, quarter_end: date, forecast_date: date | None = None):
+    def __init__(
+        self, tables: Tables, quarter_end: date, forecast_date: date | None = None, book_date: date | None = None
+    ):
         self.spark = tables.spark
         self.tables = tables
         self.quarter_end = quarter_end
         self._requested_date = forecast_date
+        self._book_date = book_date
 
     def validate(self, names: tuple[str, ...] = NAMES) -> None:
         """Fail if a table lacks a column or one of the named inputs has no rows."""
-        self.tables.validate(
-            "par_curves", "reference_portfolio", "portfolio_hierarchy", "sensitivities", "capital_shocks"
-        )
+        self.tables.validate(*self.TABLES)
         require_rows(dict(zip(names, self.gather(*names))))
 
     @once
@@ -49,7 +54,7 @@ class CapitalInputs(OnDemand):
     @once
     def asset_mixes(self) -> DataFrame:
         """The rating weights behind each liability segment."""
-        return latest_period(self.tables.read("reference_portfolio"), "reporting_date")
+        return latest_period(self.tables.read("reference_portfolio"), "reporting_date", self._book_date)
 
     @once
     def hierarchy(self) -> DataFrame:
@@ -59,7 +64,7 @@ class CapitalInputs(OnDemand):
     def sensitivities(self) -> DataFrame:
         """Both deliveries, each at its own latest date and load."""
         parts = {number: F.col("source_file").contains(marker) for number, marker in DELIVERIES.items()}
-        return latest_per_part(self.tables.read("sensitivities"), parts, "reporting_date", "delivery")
+        return latest_per_part(self.tables.read("sensitivities"), parts, "reporting_date", "delivery", self._book_date)
 
     @once
     def capital_shocks(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily capital forecast: from raw loads to seven stored stage tables."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
 
@@ -9,11 +10,16 @@ from pyspark.sql import DataFrame
 from tenorline.errors import InputError
 from tenorline.functions.dates import parse_date, quarter_end_before
 from tenorline.plans.capital.model import CapitalModel
-from tenorline.plans.capital.settings import CapitalSettings
+from tenorline.plans.capital.settings import KEY, CapitalSettings
+from tenorline.plans.capital.valuation import OVERSIZED
 from tenorline.runtime.concurrency import concurrently
-from tenorline.sources.outputs import Audit, StageStore
+from tenorline.runtime.scratch import job_scratch
+from tenorline.sources.outputs import Audit, Outputs, StageStore, current_stamp, stamp_id
+from tenorline.sources.runs import RunRecord
 from tenorline.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # These are built from the inputs alone, side by side; each later stage reads its predecessors' tables.
 INPUT_STAGES = ("curve_moves", "blended_moves", "model_inputs", "sensitivity_grid")
 STAGES = (*INPUT_STAGES, "category_totals", "forecast_sensitivities", "capital")
@@ -27,19 +33,30 @@ class CapitalRun:
     audit: Audit
 
 
-def forecast_model(
-    tables: Tables, run_date: date | str, forecast_date: date | str | None, settings: CapitalSettings
-) -> CapitalModel:
-    """The model for a run, after checking its dates, its tables' columns and that no input is empty."""
+def open_forecast(
+    tables: Tables,
+    outputs: Outputs,
+    run_id: str,
+    run_date: date | str,
+    forecast_date: date | str | None,
+    settings: CapitalSettings,
+    load_ts: datetime | None = None,
+) -> tuple[CapitalModel, StageStore]:
+    """Begin or resume a run, after checking its dates, its tables' columns and that no input is empty."""
     day = None if forecast_date is None else parse_date(forecast_date, "forecast date")
-    model = CapitalModel(tables, quarter_end_before(run_date), day, settings)
-    concurrently(tables.spark, model.inputs.validate, lambda: model.inputs.forecast_date)
-    return model
+    dates = {"run_date": parse_date(run_date, "run date"), "forecast_date": day}
+    run = RunRecord(tables, outputs, run_id, asdict(settings) | dates)
+    model = CapitalModel(run.tables, quarter_end_before(run_date), day, settings)
+    inputs = model.inputs
+    _, day, known_at = concurrently(
+        tables.spark, inputs.validate, lambda: inputs.forecast_date, lambda: run.tables.newest_stamp(*inputs.TABLES)
+    )
+    return model, StageStore(tables.spark, outputs, run.begin(Audit.for_run(run_date, day, load_ts), known_at))
 
 
 def run_capital_forecast(
     tables: Tables,
-    output: str,
+    output: str | Outputs,
     run_date: date | str,
     forecast_date: date | str | None = None,
     settings: CapitalSettings = CapitalSettings(),
@@ -50,12 +67,14 @@ def run_capital_forecast(
 ) -> CapitalRun:
     """Forecast capital for ``forecast_date``, by default the last day with curves.
 
-    One load is appended to the table of each stage below ``output``, up to ``last_stage``. Nothing is written if an
-    input is empty or lacks a column. Passing the ``load_ts`` of a stopped run continues it from its stored stages.
+    One load is appended to the table of each stage in ``output``, up to ``last_stage``. Nothing is written if an
+    input is empty or lacks a column. Passing the ``load_ts`` of a stopped run continues it from its stored stages,
+    on the loads that it started with and only under the same dates and settings.
     """
-    model = forecast_model(tables, run_date, forecast_date, settings)
-    audit = Audit.for_run(run_date, model.inputs.forecast_date, load_ts)
-    return store_stages(model, StageStore(tables.spark, output, audit, database), last_stage)
+    stamp, outputs = load_ts or current_stamp(), Outputs.of(output, database)
+    run_id = f"forecast_{stamp_id(stamp)}"
+    model, store = open_forecast(tables, outputs, run_id, run_date, forecast_date, settings, stamp)
+    return store_stages(model, store, last_stage)
 
 
 def store_stages(model: CapitalModel, store: StageStore, last_stage: str = STAGES[-1]) -> CapitalRun:
@@ -67,7 +86,18 @@ def store_stages(model: CapitalModel, store: StageStore, last_stage: str = STAGE
     def keep(stage: str) -> None:
         setattr(model, stage, store.keep(stage, lambda: getattr(model, stage)).drop(*store.audit.columns()))
 
-    concurrently(model.spark, *(partial(keep, stage) for stage in wanted[: len(INPUT_STAGES)]))
-    for stage in wanted[len(INPUT_STAGES) :]:
-        keep(stage)
+    with job_scratch(model.spark):
+        concurrently(model.spark, *(partial(keep, stage) for stage in wanted[: len(INPUT_STAGES)]))
+        for stage in wanted[len(INPUT_STAGES) :]:
+            keep(stage)
+    if "forecast_sensitivities" in wanted:
+        report_oversized(model.forecast_sensitivities)
     return CapitalRun({stage: getattr(model, stage) for stage in wanted}, store.audit)
+
+
+def report_oversized(stored_forecast: DataFrame) -> None:
+    """Warn of every amount that is stored as a double because the decimal cannot hold it."""
+    oversized = stored_forecast.dropna(subset=[OVERSIZED]).select(OVERSIZED, *KEY, "scenario")
+    if oversized.count():
+        for amount, *key in oversized.toLocalIterator():
+            log.warning("The amount %g of %s does not fit its decimal and is stored in %s", amount, key, OVERSIZED)

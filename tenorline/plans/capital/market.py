@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.numbers import zero_if_null
 from tenorline.functions.text import default_if_blank, normalize_text
-from tenorline.operators.joins import apply_overrides, densify, join_with_fallback
+from tenorline.operators.joins import apply_overrides, densify, fan_out, join_with_fallback
 from tenorline.operators.reshape import pivot_measures, zero_fill
 from tenorline.plans.capital.settings import CREDIT_RATINGS, FORECAST_SHIFT_BP, RATING_ALIASES, RATINGS
+from tenorline.runtime.scratch import materialize
 
 SEGMENT = ("target_currency_name", "liability_segment_name")
 CURVE_POINT = ("currency_code", "curve_name", "tenor")
@@ -66,8 +67,9 @@ def segment_profiles(segments: DataFrame) -> DataFrame:
 
 
 def per_portfolio(per_profile: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Hand each profile's rows to its portfolios."""
-    return profiles.join(per_profile, "profile").drop("profile")
+    """Hand each profile's rows to its portfolios. The work is divided by portfolio, since all may share a profile."""
+    stored = materialize(per_profile, "per_profile")
+    return fan_out(profiles, stored, ["profile"], spread_by="portfolio").drop("profile")
 
 
 def profile_weights(segments: DataFrame, profiles: DataFrame, asset_mixes: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ class CapitalModel(OnDemand):
         quarter_end: date,
         forecast_date: date | None = None,
         settings: CapitalSettings = CapitalSettings(),
+        book_date: date | None = None,
     ):
         self.spark = tables.spark
         self.settings = settings
-        self.inputs = CapitalInputs(tables, quarter_end, forecast_date)
+        self.inputs = CapitalInputs(tables, quarter_end, forecast_date, book_date)
         self.spline = Spline(GRID, settings.boundary, settings.extrapolation)
 
     @once
@@ -79,8 +80,9 @@ class CapitalModel(OnDemand):
 
     @once
     def amounts(self) -> DataFrame:
+        """Stored: the delivered amounts that the forecast uses, so that each delivery is scanned once."""
         sensitivities, _ = self.inputs.gather("sensitivities", "hierarchy")
-        return grid.used_amounts(sensitivities)
+        return materialize(grid.used_amounts(sensitivities), "amounts")
 
     @once
     def model_inputs(self) -> DataFrame:
@@ -119,7 +121,7 @@ class CapitalModel(OnDemand):
 
     @once
     def forecast_sensitivities(self) -> DataFrame:
-        return valuation.forecast_sensitivities(self.category_totals)
+        return valuation.as_decimals(valuation.forecast_sensitivities(self.category_totals))
 
     @once
     def stresses(self) -> DataFrame:
@@ -127,7 +129,8 @@ class CapitalModel(OnDemand):
 
     @once
     def capital(self) -> DataFrame:
-        return valuation.capital_down(*self.gather("forecast_sensitivities", "stresses"))
+        forecast, stresses = self.gather("forecast_sensitivities", "stresses")
+        return valuation.capital_down(valuation.as_doubles(forecast), stresses)
 
     @once
     def book(self) -> DataFrame:

@@ -3,12 +3,12 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenorline.functions.dates import quarter_end_before
-from tenorline.plans.capital import diagnostics, grid, reports, stress, what_if
+from tenorline.plans.capital import diagnostics, grid, reports, stress, valuation, what_if
 from tenorline.plans.capital.backfill import capital_history, run_capital_backfill
-from tenorline.plans.capital.job import run_capital_forecast
+from tenorline.plans.capital.backtest import forecast_backtest
+from tenorline.plans.capital.job import report_oversized, run_capital_forecast
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.swap_spreads import run_swap_spread_curation
 from tenorline.plans.defaults import CAPITAL_SETTINGS, KNOWLEDGE_CUTOFF, RUN_DATE
@@ -30,7 +30,7 @@ def capital_forecast_backfill(spark: SparkSession, data_dir: str, run_date: date
 
 
 def swap_spread_curation_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The latest swap spreads of every current portfolio's currency."""
+    """Each portfolio's latest swap spreads by tenor, with gaps filled from its currency's curves."""
     return run_swap_spread_curation(Tables.in_folder(spark, data_dir), scratch_path(spark, "curated"), run_date)
 
 
@@ -70,9 +70,9 @@ def model_inputs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 
 def scenario_attributes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The model inputs with the shift and the tenor that their scenario labels stand for."""
+    """The model inputs with the type, the shift and the tenor that their scenario labels stand for."""
     model = _model(spark, data_dir, run_date)
-    return grid.describe(model.points.distinct(), model.inputs.hierarchy)
+    return grid.describe(grid.with_scenario_attributes(model.amounts.distinct()), model.inputs.hierarchy)
 
 
 def bucket_sensitivities(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -101,7 +101,13 @@ def forecast_sensitivities(spark: SparkSession, data_dir: str, run_date: date =
     forecast = model.forecast_sensitivities
     audit = Audit.for_run(run_date, model.inputs.forecast_date)
     stored = StageStore(spark, scratch_path(spark, "forecast"), audit).keep("forecast_sensitivities", lambda: forecast)
-    return stored.drop(*audit.columns()).withColumn("amount", F.col("amount").cast("double"))
+    report_oversized(stored)
+    return valuation.as_doubles(stored.drop(*audit.columns()))
+
+
+def capital_forecast_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Last quarter's 50 bp sensitivities, their forecast for this quarter end, and those delivered for it."""
+    return forecast_backtest(Tables.in_folder(spark, data_dir), quarter_end_before(run_date), CAPITAL_SETTINGS)
 
 
 def capital_stress_exposure(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -53,6 +53,8 @@ def capital_stages(
     earlier: str = "sum(amount)",
     wing_factor: int = 2,
     base: str = "rf + spread",
+    quarter_end: str = QUARTER_END,
+    book_date: str | None = None,
 ) -> str:
     """A WITH clause that defines every stage for the forecast ``dates``, from the rows that are ``known``."""
 
@@ -61,18 +63,22 @@ def capital_stages(
            min(bucket_value) FILTER (bp = {sign}50) AS {name}_50,
            min(bucket_value) FILTER (bp = {sign}100) AS {name}_100,
            {wing_factor} * sum(sum(bucket_value) FILTER (bp = {sign}100)) OVER whole
-               - 2 * sum(sum(bucket_value) FILTER (bp = {sign}50)) OVER whole AS {name}_divisor"""
+               - 2 * sum(sum(bucket_value) FILTER (bp = {sign}50)) OVER whole AS {name}_divisor,
+           abs({name}_divisor) > 1e-13 * sum(sum(abs(bucket_value)) FILTER (bp IN ({sign}50, {sign}100))) OVER whole
+               AS {name}_divides"""
 
+    delivered = f"{known} AND reporting_date = {book_date}" if book_date else known
     return f"""
 WITH curves AS {latest("par_curves", known, "reporting_date")},
 days(forecast_date) AS ({dates}),
 hierarchy AS {latest("portfolio_hierarchy", known)},
 mixes AS (
-    SELECT *, {normalised("liability_segment_name")} AS segment FROM {latest_period("reference_portfolio", known)}),
+    SELECT *, {normalised("liability_segment_name")} AS segment
+    FROM {latest_period("reference_portfolio", delivered)}),
 snapshot AS (
-    SELECT 1 AS delivery, * FROM {latest_period("sensitivities", f"{known} AND contains(source_file, 'part 1')")}
+    SELECT 1 AS delivery, * FROM {latest_period("sensitivities", f"{delivered} AND contains(source_file, 'part 1')")}
     UNION ALL
-    SELECT 2, * FROM {latest_period("sensitivities", f"{known} AND contains(source_file, 'part 2')")}),
+    SELECT 2, * FROM {latest_period("sensitivities", f"{delivered} AND contains(source_file, 'part 2')")}),
 stresses AS (
     SELECT currency AS currency_code, abs(avg(shocks_bps)) AS stress FROM {latest("capital_shocks", known)}
     WHERE scenario = 'FC' AND NOT is_urr GROUP BY ALL),
@@ -80,7 +86,7 @@ curve_moves AS (
     SELECT c.reporting_date AS forecast_date, currency_code, curve_name, tenor,
            {half_up("(c.parcurvevalue - q.parcurvevalue) * 100", 4)} AS market_value_diff
     FROM curves c JOIN curves q USING (currency_code, curve_name, tenor)
-    WHERE c.reporting_date IN (FROM days) AND q.reporting_date = {QUARTER_END}),
+    WHERE c.reporting_date IN (FROM days) AND q.reporting_date = {quarter_end}),
 segments AS (
     SELECT DISTINCT portfolio, target_currency_name,
            CASE WHEN portfolio = 'Harbour Surplus' THEN 'USD Risk Free'
@@ -156,8 +162,8 @@ parallels AS (
     FROM model_inputs WHERE scenario_name IN ('RF -200bps', 'RF +200bps') GROUP BY ALL),
 grid AS (
     SELECT {_GROUP}, tenor, {", ".join(f"{_number_or_zero(name)} AS {name}" for name in _VALUES)}
-    FROM (SELECT *, (3 * neg_100 - 2 * neg_50) * neg_parallel / nullif(neg_divisor, 0) AS neg_200,
-                 (3 * pos_100 - 2 * pos_50) * pos_parallel / nullif(pos_divisor, 0) AS pos_200
+    FROM (SELECT *, (3 * neg_100 - 2 * neg_50) * neg_parallel / if(neg_divides, neg_divisor, NULL) AS neg_200,
+                 (3 * pos_100 - 2 * pos_50) * pos_parallel / if(pos_divides, pos_divisor, NULL) AS pos_200
           FROM inner_points JOIN parallels USING ({_GROUP}))),
 splines AS (
     SELECT {_GROUP}, tenor, [-200, -100, -50, 0, 50, 100, 200]::DOUBLE[] AS knots, [{", ".join(_VALUES)}] AS heights,
@@ -191,6 +197,14 @@ def _capital_as(name: str, stages: str) -> str:
     return f"({stages} SELECT {_SERIES}, ir_ec_down AS {name} FROM capital) {name}_run"
 
 
+def _delivered_as(name: str, day: str) -> str:
+    return f"""({capital_stages(book_date=day)}
+    SELECT {_SERIES}, scenario, sum(smallest) AS {name} FROM (
+        SELECT {_SERIES}, model_input, scenario_name AS scenario, min(amount) AS smallest FROM model_inputs
+        WHERE scenario_name IN ('RF +50bps', 'RF -50bps') AND amount IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL)"""
+
+
 LATEST_DAY = capital_stages()
 EVERY_DAY = capital_stages(f"SELECT DISTINCT reporting_date FROM curves WHERE reporting_date > {QUARTER_END}")
 
@@ -198,6 +212,15 @@ CAPITAL_FORECAST_SQL = f"{LATEST_DAY} SELECT * EXCLUDE (forecast_date) FROM capi
 
 CAPITAL_BACKFILL_SQL = f"{EVERY_DAY} FROM capital_loads"
 
+_OPENING = f"last_day({QUARTER_END} - INTERVAL 3 MONTH)"
+
+FORECAST_BACKTEST_SQL = f"""
+SELECT {_SERIES}, scenario, min(opening) AS opening_amount, min(rolled) AS forecast_amount, min(actual) AS actual_amount
+FROM ({_delivered_as("opening", _OPENING)} UNION ALL BY NAME {_delivered_as("actual", QUARTER_END)}
+      UNION ALL BY NAME ({capital_stages(f"SELECT {QUARTER_END}", quarter_end=_OPENING, book_date=_OPENING)}
+                         SELECT {_SERIES}, scenario, {_number_or_zero("amount")} AS rolled FROM forecast))
+GROUP BY ALL"""
+
 CURVE_MOVES_SQL = f"{LATEST_DAY} SELECT * EXCLUDE (forecast_date) FROM curve_moves"
 
 PORTFOLIO_SEGMENTS_SQL = f"{LATEST_DAY} FROM segments"
@@ -213,7 +236,8 @@ SENSITIVITY_SNAPSHOT_SQL = f"{LATEST_DAY} SELECT * EXCLUDE (source_file) FROM sn
 MODEL_INPUTS_SQL = f"{LATEST_DAY} FROM model_inputs"
 
 SCENARIO_ATTRIBUTES_SQL = f"""{LATEST_DAY}
-SELECT {_GROUP}, bp, tenor, amount FROM model_inputs JOIN labels USING (scenario_name)"""
+SELECT {_GROUP}, scenario_name, if(tenor < 30, 'PARTIAL', 'RF') AS scenario_type, bp, tenor, amount
+FROM model_inputs JOIN labels USING (scenario_name)"""
 
 BUCKET_SENSITIVITIES_SQL = f"{LATEST_DAY} FROM buckets"
 
@@ -321,12 +345,23 @@ WITH portfolios AS (
     QUALIFY row_number() OVER (
         PARTITION BY portfolio ORDER BY reporting_date_key DESC, currency_code, tam_segment_name, product_type) = 1),
 rates AS (
-    SELECT reporting_date AS curve_date, {code("currency_code")} AS currency_code, tenor,
+    SELECT {code("currency_code")} AS currency_code, tenor,
            min(parcurvevalue) FILTER ({normalised("curve_name")} = 'SWAP') AS swap_rate,
-           min(parcurvevalue) FILTER ({normalised("curve_name")} = 'GOVT') AS government_rate
-    FROM {latest_period("par_curves")} WHERE isfinite(parcurvevalue) AND isfinite(tenor)
-    GROUP BY ALL HAVING swap_rate IS NOT NULL)
-SELECT *, {half_up("(swap_rate - government_rate) * 100", 4)} AS swap_spread_bp,
-       CASE WHEN currency_code IS NULL THEN 'no_currency' WHEN swap_rate IS NULL THEN 'no_swap_curve'
-            WHEN government_rate IS NULL THEN 'no_government_rate' ELSE 'curated' END AS status
-FROM portfolios LEFT JOIN rates USING (currency_code)"""
+           min(parcurvevalue) FILTER ({normalised("curve_name")} = 'GOVT') AS govt_rate
+    FROM {latest_period("par_curves")} WHERE isfinite(parcurvevalue) AND isfinite(tenor) GROUP BY ALL),
+quotes AS (
+    SELECT {normalised("portfolio")} AS portfolio, tenor, swap_rate, govt_rate
+    FROM {latest("swap_spreads")} WHERE portfolio IS NOT NULL AND isfinite(tenor)),
+best AS (
+    FROM (SELECT *, 1 AS preference FROM quotes WHERE isfinite(swap_rate) AND isfinite(govt_rate)
+          UNION ALL
+          SELECT portfolio, tenor, swap_rate, govt_rate, 2 FROM portfolios JOIN rates USING (currency_code)
+          WHERE swap_rate IS NOT NULL AND govt_rate IS NOT NULL
+          UNION ALL
+          SELECT portfolio, tenor, NULL, NULL, 3 FROM quotes)
+    QUALIFY row_number() OVER (PARTITION BY portfolio, tenor ORDER BY preference, swap_rate, govt_rate) = 1)
+SELECT portfolio, currency_code, tam_segment_name, product_type, tenor, swap_rate, govt_rate,
+       {half_up("(swap_rate - govt_rate) * 100", 4)} AS swap_spread_bp,
+       CASE WHEN portfolios.portfolio IS NULL THEN 'unknown_portfolio' WHEN preference = 1 THEN 'quoted'
+            WHEN preference = 2 THEN 'from_curve' ELSE 'no_rates' END AS status
+FROM portfolios FULL JOIN best USING (portfolio)"""

@@ -8,61 +8,83 @@ from pyspark.sql import functions as F
 from tenorline.functions.conditions import classify
 from tenorline.functions.numbers import is_finite
 from tenorline.functions.text import clean_code, normalize_text
-from tenorline.operators.joins import join_on
 from tenorline.operators.quality import require_rows
-from tenorline.operators.reshape import pivot_values
+from tenorline.operators.reshape import pivot_values, union_feeds
 from tenorline.operators.selection import one_per_key
 from tenorline.plans.capital.market import BP_PER_PERCENT, MOVE_PLACES
 from tenorline.plans.capital.settings import GOVERNMENT
 from tenorline.runtime.concurrency import concurrently
 from tenorline.sources.loads import latest_load, latest_period
-from tenorline.sources.outputs import Audit, StageStore
+from tenorline.sources.outputs import Audit, Outputs, StageStore
 from tenorline.sources.tables import Tables
 
 SWAP = "SWAP"
 
 
-def swap_spreads(curves: DataFrame) -> DataFrame:
-    """Per currency and tenor with a swap rate, its distance in basis points from the government rate."""
-    quotes = curves.where(is_finite("parcurvevalue") & is_finite("tenor")).select(
-        F.col("reporting_date").alias("curve_date"),
-        clean_code("currency_code").alias("currency_code"),
-        normalize_text("curve_name").alias("curve_name"),
+def curate_swap_spreads(quotes: DataFrame, curves: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Per normalised portfolio and tenor, both rates and their distance in basis points.
+
+    The ``status`` is ``quoted`` for the portfolio's own rates, of which the smallest complete pair counts, and
+    ``from_curve`` where its currency's ``curves`` fill a gap. Otherwise it is ``no_rates``, or ``unknown_portfolio``
+    for a quote whose portfolio the hierarchy lacks. A portfolio without any tenor keeps one row.
+    """
+    portfolios, legs = _current_portfolios(hierarchy), F.struct("swap_rate", "govt_rate")
+    complete = is_finite("swap_rate") & is_finite("govt_rate")
+    own = quotes.where(F.col("portfolio").isNotNull() & is_finite("tenor")).select(
+        normalize_text("portfolio").alias("portfolio"), "tenor", F.when(complete, legs).alias("own")
+    )
+    market = portfolios.join(_curve_rates(curves).where(complete), "currency_code")
+    points = union_feeds([own, market.select("portfolio", "tenor", legs.alias("market"))])
+    best = points.groupBy("portfolio", "tenor").agg(F.min("own").alias("own"), F.min("market").alias("market"))
+    cases = {"known IS NULL": "unknown_portfolio", "own IS NOT NULL": "quoted", "market IS NOT NULL": "from_curve"}
+    rates = F.coalesce("own", "market")
+    return portfolios.withColumn("known", F.lit(True)).join(best, "portfolio", "full").select(
+        *portfolios.columns,
         "tenor",
-        "parcurvevalue",
+        rates["swap_rate"].alias("swap_rate"),
+        rates["govt_rate"].alias("govt_rate"),
+        F.round((rates["swap_rate"] - rates["govt_rate"]) * BP_PER_PERCENT, MOVE_PLACES).alias("swap_spread_bp"),
+        classify(((F.expr(case), status) for case, status in cases.items()), default="no_rates").alias("status"),
     )
-    legs = {"swap_rate": SWAP, "government_rate": GOVERNMENT}
-    rates = pivot_values(quotes, ["curve_date", "currency_code", "tenor"], "curve_name", legs, "parcurvevalue", F.min)
-    spread = F.round((F.col("swap_rate") - F.col("government_rate")) * BP_PER_PERCENT, MOVE_PLACES)
-    return rates.dropna(subset=["swap_rate"]).withColumn("swap_spread_bp", spread)
-
-
-def curate_swap_spreads(curves: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Every current portfolio with the swap spreads of its currency. ``status`` explains a missing spread."""
-    attributes = {
-        "currency_code": clean_code("target_currency_name"),
-        "tam_segment_name": F.col("tam_segment_name"),
-        "product_type": F.col("product_type_name"),
-    }
-    named = hierarchy.dropna(subset=["portfolio"])
-    versions = named.withColumns({"portfolio": normalize_text("portfolio"), **attributes})
-    order = [F.desc_nulls_last("reporting_date_key"), *map(F.asc_nulls_last, attributes)]
-    portfolios = one_per_key(versions, ["portfolio"], order).select("portfolio", *attributes)
-    gaps = {"currency_code": "no_currency", "swap_rate": "no_swap_curve", "government_rate": "no_government_rate"}
-    status = classify(((F.col(name).isNull(), reason) for name, reason in gaps.items()), default="curated")
-    return join_on(portfolios, swap_spreads(curves), ["currency_code"], "left").withColumn("status", status)
 
 
 def run_swap_spread_curation(
-    tables: Tables, output: str, run_date: date | str, *, load_ts: datetime | None = None, database: str | None = None
+    tables: Tables,
+    output: str | Outputs,
+    run_date: date | str,
+    *,
+    load_ts: datetime | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Append the latest day's curated spreads to ``swap_spreads`` below ``output``, and return them."""
+    """Curate the latest load of ``swap_spreads``, append it to that table in ``output``, and return it."""
     audit = Audit.for_run(run_date, load_ts=load_ts)
-    curves, hierarchy = concurrently(
+    quotes, curves, hierarchy = concurrently(
         tables.spark,
+        lambda: latest_load(tables.read("swap_spreads")),
         lambda: latest_period(tables.read("par_curves"), "reporting_date"),
         lambda: latest_load(tables.read("portfolio_hierarchy")),
     )
-    require_rows({"par_curves": curves, "portfolio_hierarchy": hierarchy})
+    require_rows({"swap_spreads": quotes, "portfolio_hierarchy": hierarchy})
     store = StageStore(tables.spark, output, audit, database)
-    return store.keep("swap_spreads", lambda: curate_swap_spreads(curves, hierarchy)).drop(*audit.columns())
+    return store.keep("swap_spreads", lambda: curate_swap_spreads(quotes, curves, hierarchy)).drop(*audit.columns())
+
+
+def _curve_rates(curves: DataFrame) -> DataFrame:
+    """The smallest swap and government rate per currency and tenor."""
+    points = curves.where(is_finite("parcurvevalue") & is_finite("tenor")).withColumns(
+        {"currency_code": clean_code("currency_code"), "curve_name": normalize_text("curve_name")}
+    )
+    legs = {"swap_rate": SWAP, "govt_rate": GOVERNMENT}
+    return pivot_values(points, ["currency_code", "tenor"], "curve_name", legs, "parcurvevalue", F.min)
+
+
+def _current_portfolios(hierarchy: DataFrame) -> DataFrame:
+    attributes = {
+        "currency_code": clean_code("target_currency_name"),
+        "tam_segment_name": F.col("tam_segment_name"),
+        "product_type": F.col("product_type_name"),
+    }
+    named = hierarchy.dropna(subset=["portfolio"])
+    versions = named.withColumns({"portfolio": normalize_text("portfolio"), **attributes})
+    order = [F.desc_nulls_last("reporting_date_key"), *map(F.asc_nulls_last, attributes)]
+    return one_per_key(versions, ["portfolio"], order).select("portfolio", *attributes)

@@ -24,6 +24,7 @@ from tenorline.plans.capital.settings import (
 OFFSETS = {"interp_base": 0, "interp_dn50": -FORECAST_SHIFT_BP, "interp_up50": FORECAST_SHIFT_BP}
 RATES_UP, RATES_DOWN = "RF +50bps", "RF -50bps"
 SHIFTED_VALUES = {RATES_UP: "interp_up50", RATES_DOWN: "interp_dn50"}
+OVERSIZED = "oversized_amount"
 
 
 def with_blended_move(grids: DataFrame, blended: DataFrame) -> DataFrame:
@@ -47,12 +48,23 @@ def category_totals(revalued: DataFrame) -> DataFrame:
 def forecast_sensitivities(
     values: DataFrame, by: Sequence[str] = (), scenarios: Sequence[str] = (RATES_UP, RATES_DOWN)
 ) -> DataFrame:
-    """Per key and scenario, the shifted total minus the base total, as a decimal ``amount``."""
+    """Per key and scenario, the shifted total minus the base total, as ``amount``; 0 if that is null or NaN."""
     shifted = {scenario: SHIFTED_VALUES[scenario] for scenario in scenarios}
     changes = ((F.sum(name) - F.sum("interp_base")).alias(name) for name in shifted.values())
     totals = values.groupBy(*SERIES, *by).agg(*changes)
     amounts = unpivot_labelled(totals, [*SERIES, *by], shifted, "scenario", "amount")
-    return _as_reported(amounts.withColumn("amount", to_amount("amount")))
+    return _as_reported(amounts.withColumn("amount", zero_if_null_or_nan("amount")))
+
+
+def as_decimals(forecast: DataFrame) -> DataFrame:
+    """The stored form: a decimal ``amount`` or, where that cannot hold it, null beside an ``oversized_amount``."""
+    decimal = to_amount("amount")
+    return forecast.withColumns({"amount": decimal, OVERSIZED: F.when(decimal.isNull(), F.col("amount"))})
+
+
+def as_doubles(stored: DataFrame) -> DataFrame:
+    """From the stored form to a double ``amount`` of any size."""
+    return stored.withColumn("amount", F.coalesce(F.col("amount").cast("double"), OVERSIZED)).drop(OVERSIZED)
 
 
 def stress_sizes(capital_shocks: DataFrame) -> DataFrame:
@@ -64,7 +76,7 @@ def stress_sizes(capital_shocks: DataFrame) -> DataFrame:
 def capital_down(forecast: DataFrame, stresses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rates-down sensitivity scaled to the currency's stress, as a loss; 0 for a currency without a stress."""
     stressed = join_on(forecast.where(F.col("scenario") == RATES_DOWN), stresses, ["currency_code"], "left")
-    gain = F.col("amount").cast("double") * F.col("stress_bp") / FORECAST_SHIFT_BP
+    gain = F.col("amount") * F.col("stress_bp") / FORECAST_SHIFT_BP
     return stressed.select(*by, *KEY, (0.0 - zero_if_null_or_nan(gain)).alias("ir_ec_down"))
 
 

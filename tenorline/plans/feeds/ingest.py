@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import classify
-from tenorline.functions.dates import stamp_literal
 from tenorline.functions.numbers import is_finite
 from tenorline.functions.text import is_blank
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.scratch import Materializer
-from tenorline.sources.outputs import LoadTable, current_stamp
+from tenorline.sources.outputs import LoadTable
 from tenorline.sources.schemas import LOAD_TS, SCHEMAS, ddl
 from tenorline.streaming.runner import start_batches
 
 RAW_SCHEMA = ddl(SCHEMAS["sensitivities"])
-QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, reject_reason string"
+# The text of a record that does not fit the schema.
+RAW_TEXT = "raw_text"
+QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, reject_reason string, {RAW_TEXT} string"
 
 # Deliveries are RFC 4180 CSV with a header. Padding is content, an empty field is null and "" is empty text.
 CSV_DIALECT = {
@@ -32,41 +33,48 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     # Spark reads "" as null too unless null has a spelling of its own. U+FDD0 is reserved for such internal use.
     "nullValue": f"{chr(0xFDD0)}null",
+    "columnNameOfCorruptRecord": RAW_TEXT,
 }
 
 
 def classify_rows(delivered: DataFrame) -> DataFrame:
-    """Add the first ``reject_reason`` that applies, null for a usable row, and blank amounts that are not finite."""
+    """Add the first ``reject_reason`` that applies, null for a usable row, and blank amounts that are not finite.
+
+    A rejected row has a ``raw_text``: the record as delivered if it was malformed, and else as written from its values.
+    """
     reason = classify(
         [
             (F.col("reporting_date").isNull(), "no_date"),
             (is_blank("portfolio"), "no_portfolio"),
             (is_blank("scenario_name"), "no_scenario"),
             (~is_finite("amount"), "bad_amount"),
+            (F.col(RAW_TEXT).isNotNull(), "malformed"),
+            (F.col(LOAD_TS).isNull(), "no_stamp"),
         ]
     )
-    return delivered.withColumns({"reject_reason": reason, "amount": F.when(is_finite("amount"), F.col("amount"))})
+    text = F.when(reason.isNotNull(), F.coalesce(RAW_TEXT, F.to_csv(F.struct(*SCHEMAS["sensitivities"]), CSV_DIALECT)))
+    amount = F.when(is_finite("amount"), F.col("amount"))
+    return delivered.withColumns({"reject_reason": reason, RAW_TEXT: text, "amount": amount})
 
 
 def ingest_sensitivity_files(spark: SparkSession, landing: str, raw: str, quarantine: str) -> DataFrame:
     """Append the new files in ``landing`` to ``raw``, partitioned by reporting date; set unusable rows aside.
 
     A stream's checkpoint remembers the files, so loading them again adds nothing. A file whose header differs from
-    the declared schema fails the run before anything is stored. Rows without a stamp get the run's. The contents of
-    both tables are returned.
+    the declared schema fails the run before anything is stored. No row is given a stamp that it lacks, since
+    it would then pass for the latest load. The contents of both tables are returned, without the raw text.
     """
     accepted, rejected = LoadTable(spark, raw, RAW_SCHEMA), LoadTable(spark, quarantine, QUARANTINE_SCHEMA)
-    stamp = F.coalesce(LOAD_TS, stamp_literal(current_stamp()))
 
     def store(batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
-        rows = materialize(classify_rows(batch.withColumn(LOAD_TS, stamp)), "delivered")
+        rows = materialize(classify_rows(batch), "delivered")
         usable, load_id = F.col("reject_reason").isNull(), f"files_{batch_id:012d}"
         concurrently(
             spark,
-            lambda: accepted.append(rows.where(usable).drop("reject_reason"), load_id, ["reporting_date"]),
+            lambda: accepted.append(rows.where(usable).drop("reject_reason", RAW_TEXT), load_id, ["reporting_date"]),
             lambda: rejected.append(rows.where(~usable), load_id),
         )
 
-    files = spark.readStream.schema(RAW_SCHEMA).options(**_READ_OPTIONS).csv(landing)
+    files = spark.readStream.schema(f"{RAW_SCHEMA}, {RAW_TEXT} string").options(**_READ_OPTIONS).csv(landing)
     start_batches(files, raw, store).awaitTermination()
-    return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
+    return accepted.read().unionByName(rejected.read().drop(RAW_TEXT), allowMissingColumns=True)

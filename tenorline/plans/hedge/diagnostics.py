@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tenorline.functions.conditions import all_of, any_of
 from tenorline.functions.text import clean_code, normalize_text
-from tenorline.functions.vectors import gather_vector, vector_min
+from tenorline.functions.vectors import filled_count
+from tenorline.operators.joins import pairs_per_key
 from tenorline.operators.quality import borrowed_keys, unmatched_keys
 from tenorline.operators.reshape import union_labelled
 from tenorline.plans.feeds.hierarchy import current_versions
 from tenorline.plans.hedge import scenarios
-from tenorline.plans.hedge.exposure import book_columns, tenor_slot
+from tenorline.plans.hedge.exposure import book_columns
 from tenorline.plans.hedge.gamma import attach_gamma
 from tenorline.plans.hedge.losses import roll_up
 from tenorline.plans.hedge.model import HedgeModel, pair
 from tenorline.plans.hedge.settings import BOOK, CURRENCY, HOLDING, LIABILITY, QUARTER, GammaMode
+from tenorline.runtime.concurrency import concurrently
 
 
 def held_currencies(positions: DataFrame) -> DataFrame:
@@ -27,27 +29,18 @@ def held_currencies(positions: DataFrame) -> DataFrame:
 
 def borrowed_currencies(model: HedgeModel, held: DataFrame) -> DataFrame:
     """The ``held`` currencies that use the fallback's shocks or its average shocks, which are decided separately."""
-    tables = dict(zip(("rate_shocks", "average_shocks"), model.inputs.gather("shocks", "average_shocks")))
+    shocked, averages = concurrently(model.spark, lambda: model.shock_coverage, lambda: model.inputs.average_shocks)
+    tables = {"rate_shocks": shocked, "average_shocks": scenarios.covered_currencies(averages)}
     fallback = model.settings.fallback_currency
-    borrowers = {
-        name: borrowed_keys(held, CURRENCY, scenarios.covered_currencies(table), fallback)
-        for name, table in tables.items()
-    }
+    borrowers = {name: borrowed_keys(held, CURRENCY, covered, fallback) for name, covered in tables.items()}
     return union_labelled(borrowers, "shock_table").withColumnRenamed("fallback", "fallback_currency")
 
 
 def missing_tenors(model: HedgeModel, held: DataFrame) -> DataFrame:
     """Per ``held`` currency, the exposure tenors that have no shock at all or a null one in some scenario."""
-    shocks, settings, months = model.inputs.shocks, model.settings, model.inputs.tenor_months
-    # Per tenor: true if every scenario that has it has a value, false if one has only nulls, null if none has it.
-    soundness = (
-        shocks.withColumns({"slot": tenor_slot(months, settings.tenor_places), "sound": F.col("shocks").isNotNull()})
-        .groupBy(clean_code("currency").alias("shock_currency"), "scenario")
-        .agg(gather_vector("max", "slot", "sound", len(months)).alias("sound"))
-        .groupBy("shock_currency")
-        .agg(vector_min("sound", len(months)).alias("sound"))
-    )
-    routed = scenarios.with_source_currency(held, shocks, settings.fallback_currency, "shock_currency")
+    covered = model.shock_coverage if "sound" in model.shock_coverage.columns else model.coverage(by_tenor=True)
+    soundness = covered.select(F.col(CURRENCY).alias("shock_currency"), "sound")
+    routed = scenarios.with_source_currency(held, covered, model.settings.fallback_currency, "shock_currency")
     missing = F.filter(F.lit(model.tenors), lambda _, i: ~F.col("sound")[i].eqNullSafe(True))
     listed = routed.join(soundness, "shock_currency", "left").select(CURRENCY, missing.alias("tenors"))
     return listed.where(F.size("tenors") > 0)
@@ -62,6 +55,13 @@ def incomplete_curves(model: HedgeModel) -> DataFrame:
     )
 
 
+def incomplete_curve_counts(model: HedgeModel) -> DataFrame:
+    """The ``count`` of ``incomplete_curves`` per currency."""
+    partly_shocked = ~filled_count("shocks", len(model.tenors)).isin(0, len(model.tenors))
+    priced = model.linear_holdings.dropna(subset=["asset_holding"])
+    return pairs_per_key(model.linear_shocks.where(partly_shocked), priced, [CURRENCY])
+
+
 def missing_gamma(model: HedgeModel, modes: Sequence[GammaMode] = get_args(GammaMode)) -> DataFrame:
     """The priced portfolios and currencies whose gamma takes the default, under each way of finding it."""
     priced = model.with_scenarios(model.linear_holdings).select(QUARTER, CURRENCY, "portfolio").distinct()

@@ -17,6 +17,15 @@ class HedgeInputs(OnDemand):
     """The latest load of each input for some quarter ends. A table is opened only when a stage needs it."""
 
     NAMES = ("positions", "mapping", "hierarchy", "fx_rates", "shocks", "average_shocks", "gamma")
+    TABLES = (
+        "dv01_positions",
+        "portfolio_mapping",
+        "portfolio_hierarchy",
+        "fx_rates",
+        "rate_shocks",
+        "average_shocks",
+        "segment_gamma",
+    )
 
     def __init__(self, tables: Tables, quarter_ends: Sequence[date], gamma_by_currency: bool = True):
         self.spark = tables.spark
@@ -26,9 +35,7 @@ class HedgeInputs(OnDemand):
 
     def validate(self) -> None:
         """Check every table's columns without reading any rows."""
-        self.tables.validate(
-            "dv01_positions", "portfolio_mapping", "portfolio_hierarchy", "fx_rates", "rate_shocks", "average_shocks"
-        )
+        self.tables.validate(*(name for name in self.TABLES if name != "segment_gamma"))
         self.tables.read("segment_gamma", self._optional_in_gamma)
 
     @once

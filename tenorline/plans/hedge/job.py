@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import partial
 
@@ -14,8 +14,9 @@ from tenorline.plans.hedge.losses import loss_percentiles
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER, HedgeSettings
 from tenorline.runtime.concurrency import concurrently
-from tenorline.runtime.scratch import materialize
-from tenorline.sources.outputs import Audit, StageStore
+from tenorline.runtime.scratch import job_scratch, materialize
+from tenorline.sources.outputs import Audit, Outputs, StageStore, stamp_id
+from tenorline.sources.runs import RunRecord
 from tenorline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,6 @@ WARNINGS = {
     "incomplete_curves": "Losses rest on incomplete curves",
     "missing_gamma": "Portfolios lack gamma",
 }
-# Findings are stored in full; a warning quotes this many of them.
-QUOTED_FINDINGS = 20
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class HedgeRun:
 
 def run_hedge_at_risk(
     tables: Tables,
-    output: str,
+    output: str | Outputs,
     run_date: date | str,
     settings: HedgeSettings = HedgeSettings(),
     *,
@@ -53,38 +52,54 @@ def run_hedge_at_risk(
     """Compute the loss percentiles for the quarter that ended before ``run_date``.
 
     One load is appended to each of ``partial_dv01``, ``scenario_losses``, ``reporting_losses`` and
-    ``loss_percentiles`` below ``output``. Currencies that borrow shocks are always stored and warned of; with
-    ``report_gaps``, so are missing tenors, incomplete curves and missing gamma. Passing the ``load_ts`` of a stopped
-    run continues it.
+    ``loss_percentiles`` in ``output``; the last records its ``confidence``. Currencies that borrow shocks are always
+    stored and warned of; with ``report_gaps``, so are missing tenors, incomplete curves and missing gamma. Passing the
+    ``load_ts`` of a stopped run continues it, on the loads that it started with and only under the same settings.
 
     The run fails before writing if an input lacks a column. It fails in the affected stage, which is then not stored,
     if a lookup would change the number of exposure or loss rows.
     """
-    audit = Audit.for_run(run_date, load_ts=load_ts)
-    store = StageStore(tables.spark, output, audit, database)
-    model = HedgeModel(tables, [audit.reporting_date], settings)
-    model.inputs.validate()
-    model.inputs.gather(*model.inputs.NAMES)
+    audit, outputs = Audit.for_run(run_date, load_ts=load_ts), Outputs.of(output, database)
+    run_id = f"hedge_{stamp_id(audit.ingestion_ts)}"
+    run = RunRecord(tables, outputs, run_id, asdict(settings) | {"run_date": audit.run_date})
+    model = HedgeModel(run.tables, [audit.reporting_date], settings)
+    inputs = model.inputs
+    inputs.validate()
+    known_at, _ = concurrently(
+        tables.spark, lambda: run.tables.newest_stamp(*inputs.TABLES), lambda: inputs.gather(*inputs.NAMES)
+    )
+    with job_scratch(tables.spark):
+        return _store_stages(model, StageStore(tables.spark, outputs, run.begin(audit, known_at)), report_gaps)
+
+
+def _store_stages(model: HedgeModel, store: StageStore, report_gaps: bool) -> HedgeRun:
+    audit, level = store.audit, model.settings.confidence
 
     def keep(stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         return store.keep(stage, lambda: build().drop(QUARTER)).withColumn(QUARTER, F.col("reporting_date"))
 
     def percentiles() -> DataFrame:
         reporting = keep("reporting_losses", lambda: model.reporting_losses)
-        return keep("loss_percentiles", lambda: loss_percentiles(reporting, settings.confidence))
+        confidence = F.lit(float(level)).alias("confidence")
+        return keep("loss_percentiles", lambda: loss_percentiles(reporting, level).select("*", confidence))
 
-    model.partial_dv01 = keep("partial_dv01", lambda: model.partial_dv01)
+    model.partial_dv01, model.shock_coverage = concurrently(
+        model.spark,
+        lambda: keep("partial_dv01", lambda: model.partial_dv01),
+        lambda: materialize(model.coverage(by_tenor=report_gaps), "shock_coverage"),
+    )
     # The remaining stages and checks all draw on one stored table of holdings and one of scenarios.
     model.linear_holdings = model.holdings
-    model.linear_shocks = model.scenario_shocks = materialize(model.scenario_shocks, "scenario_shocks")
+    model.linear_shocks = model.scenario_shocks
     checks = _gap_checks(model, report_gaps)
     stored, _, *findings = concurrently(
-        tables.spark,
+        model.spark,
         percentiles,
         lambda: keep("scenario_losses", lambda: model.scenario_losses),
         *(partial(_report, store, name, build) for name, build in checks.items()),
     )
-    return HedgeRun(stored.drop(QUARTER, *audit.columns()).orderBy(CURRENCY), dict(zip(checks, findings)), audit)
+    report = stored.drop(QUARTER, "confidence", *audit.columns()).orderBy(CURRENCY)
+    return HedgeRun(report, dict(zip(checks, findings)), audit)
 
 
 def _gap_checks(model: HedgeModel, report_gaps: bool) -> dict[str, Callable[[], DataFrame]]:
@@ -92,19 +107,23 @@ def _gap_checks(model: HedgeModel, report_gaps: bool) -> dict[str, Callable[[],
     always = {"borrowed_currencies": lambda: diagnostics.borrowed_currencies(model, held)}
     on_request = {
         "missing_tenors": lambda: diagnostics.missing_tenors(model, held),
-        "incomplete_curves": lambda: diagnostics.incomplete_curves(model).groupBy(CURRENCY).count(),
+        "incomplete_curves": lambda: diagnostics.incomplete_curve_counts(model),
         "missing_gamma": lambda: diagnostics.missing_gamma(model, [model.settings.gamma_mode]),
     }
     return always | on_request if report_gaps else always
 
 
 def _report(store: StageStore, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store a table of findings and warn of them."""
+    """Store a table of findings and warn of them: of every borrowing currency, and of the others' number."""
     findings = store.keep(name, build).drop(*store.audit.columns())
-    if quoted := findings.take(QUOTED_FINDINGS):
-        log.warning("%s (all cases are in %s/%s): %s", WARNINGS[name], store.root, name, list(map(tuple, quoted)))
     if name == "borrowed_currencies":
-        lacking = findings.where("fallback_missing").select("fallback_currency", "shock_table").distinct()
-        for currency, table in lacking.collect():
+        lacking = set()
+        for borrower in findings.toLocalIterator():
+            log.warning("%s: %s", WARNINGS[name], tuple(borrower))
+            if borrower.fallback_missing:
+                lacking.add((borrower.fallback_currency, borrower.shock_table))
+        for currency, table in sorted(lacking):
             log.warning("The fallback currency %s has no rows in %s", currency, table)
+    elif count := findings.count():
+        log.warning("%s: %d finding(s) in %s", WARNINGS[name], count, store.outputs.location(name))
     return findings

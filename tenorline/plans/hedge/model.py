@@ -78,6 +78,15 @@ class HedgeModel(OnDemand):
     def shock_curves(self) -> DataFrame:
         return scenarios.shock_curves(self.inputs.shocks, self.inputs.tenor_months, self.settings.tenor_places)
 
+    @once
+    def shock_coverage(self) -> DataFrame:
+        """The currencies that have shocks, and whether those can price anything."""
+        return self.coverage(by_tenor=False)
+
+    def coverage(self, by_tenor: bool) -> DataFrame:
+        months, places = self.inputs.tenor_months, self.settings.tenor_places
+        return scenarios.shock_coverage(self.inputs.shocks, months, places, by_tenor)
+
     @once
     def exposure_curves(self) -> DataFrame:
         return exposure.exposure_curves(self.partial_dv01, self.inputs.tenor_months, self.settings.tenor_places)
@@ -93,7 +102,8 @@ class HedgeModel(OnDemand):
         routed, portfolio_gamma, averages = concurrently(
             self.spark, self._routed_curves, lambda: self.portfolio_gamma, lambda: self.inputs.average_shocks
         )
-        routed = scenarios.with_source_currency(routed, averages, self.settings.fallback_currency, "average_currency")
+        averaged = scenarios.covered_currencies(averages)
+        routed = scenarios.with_source_currency(routed, averaged, self.settings.fallback_currency, "average_currency")
         known_gamma = F.coalesce("ir_gamma", F.lit(float(self.settings.default_gamma)))
         return materialize(gamma.attach_gamma(routed, portfolio_gamma).withColumn("ir_gamma", known_gamma), "holdings")
 
@@ -103,16 +113,16 @@ class HedgeModel(OnDemand):
 
     @once
     def linear_shocks(self) -> DataFrame:
-        """The ``shocks`` of every held currency and scenario."""
+        """Stored: the ``shocks`` of every held currency and scenario."""
         holdings, curves = self.gather("linear_holdings", "shock_curves")
-        return scenarios.currency_scenarios(broadcast_if_small(holdings), curves)
+        return materialize(scenarios.currency_scenarios(broadcast_if_small(holdings), curves), "linear_shocks")
 
     @once
     def scenario_shocks(self) -> DataFrame:
-        """As ``linear_shocks``, with the ``avg_shocks`` for the second-order term."""
+        """Stored: as ``linear_shocks``, with the ``avg_shocks`` for the second-order term."""
         holdings, curves = self.gather("_measured_holdings", "shock_curves")
         averages = scenarios.clean_average_shocks(self.inputs.average_shocks)
-        return scenarios.currency_scenarios(holdings, curves, averages)
+        return materialize(scenarios.currency_scenarios(holdings, curves, averages), "scenario_shocks")
 
     @once
     def linear_losses(self) -> DataFrame:
@@ -149,13 +159,12 @@ class HedgeModel(OnDemand):
 
     def with_scenarios(self, holdings: DataFrame) -> DataFrame:
         """The holdings that have a loss in at least one scenario."""
-        months, places = self.inputs.tenor_months, self.settings.tenor_places
-        priced = scenarios.priceable_currencies(self.inputs.shocks, months, places)
-        return join_on(holdings, priced, {QUARTER: QUARTER, "currency": "shock_currency"}, "left_semi")
+        priced = self.shock_coverage.where("priceable").select(QUARTER, CURRENCY)
+        return join_on(holdings, priced, {QUARTER: QUARTER, CURRENCY: "shock_currency"}, "left_semi")
 
     def _routed_curves(self) -> DataFrame:
-        curves, shocks = concurrently(self.spark, lambda: self.exposure_curves, lambda: self.inputs.shocks)
-        return scenarios.with_source_currency(curves, shocks, self.settings.fallback_currency, "shock_currency")
+        curves, covered = self.gather("exposure_curves", "shock_coverage")
+        return scenarios.with_source_currency(curves, covered, self.settings.fallback_currency, "shock_currency")
 
 
 def pair(currency_scenarios: DataFrame, holdings: DataFrame) -> DataFrame:

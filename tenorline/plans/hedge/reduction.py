@@ -1,11 +1,12 @@
 """Smaller descriptions of a scenario set: its main factors, and a few representative scenarios."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.errors import InputError
-from tenorline.functions.numbers import is_finite, zero_if_null
-from tenorline.functions.vectors import vector_sum
+from tenorline.functions.numbers import is_finite
+from tenorline.functions.vectors import dense_vector
 from tenorline.operators.clustering import refine_clusters
 from tenorline.operators.least_squares import principal_axes, triangular_factors
 from tenorline.operators.ordered import with_position
@@ -15,8 +16,7 @@ from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER
 from tenorline.runtime.scratch import materialize
 
-# More than there are currency codes; beyond it the input is broken and clustering refuses to run.
-MAX_CURRENCIES = 1_000
+log = logging.getLogger(__name__)
 
 
 def principal_components(shocks: DataFrame, places: int, count: int = 3) -> DataFrame:
@@ -55,20 +55,23 @@ def scenario_clusters(model: HedgeModel, count: int = 8, unsettled_share: float
 
     The search starts from equal bands of total loss, which makes it repeatable and at least as tight as those.
     """
-    currencies = _priced_currencies(model)
-    banded = with_position(_loss_vectors(model.reporting_losses, currencies), [QUARTER], ["total", "scenario"])
+    banded = with_position(_loss_vectors(model.reporting_losses), [QUARTER], ["total", "scenario"])
     band = F.expr(f"{count} * (position - 1) div group_size").alias("cluster")
     start = materialize(banded.select("scenario", "losses", band), "bands")
     members = materialize(refine_clusters(start, "losses", "cluster", count, unsettled_share), "members")
-    return _describe_clusters(members, len(currencies))
+    return _describe_clusters(members)
 
 
-def _describe_clusters(members: DataFrame, dimensions: int) -> DataFrame:
+def _describe_clusters(members: DataFrame) -> DataFrame:
     """Add each member's cluster facts. What is broadcast has one row per cluster."""
-    clusters = members.groupBy("cluster").agg(
-        F.min("scenario").alias("cluster_id"),
-        F.count("*").alias("cluster_size"),
-        vector_sum("losses", dimensions).cast("array<double>").alias("sums"),
+    entries = members.select("cluster", "scenario", F.posexplode_outer("losses").alias("index", "loss"))
+    by_entry = entries.groupBy("cluster", "index").agg(
+        F.min("scenario").alias("first"), F.count("*").alias("members"), F.sum("loss").alias("total")
+    )
+    clusters = by_entry.groupBy("cluster").agg(
+        F.min("first").alias("cluster_id"),
+        F.max("members").alias("cluster_size"),
+        F.array_compact(F.sort_array(F.collect_list(F.struct("index", "total")))["total"]).alias("sums"),
     )
     gaps = F.zip_with("losses", "sums", lambda loss, total: loss - total / F.col("cluster_size"))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
@@ -85,17 +88,15 @@ def _describe_clusters(members: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _priced_currencies(model: HedgeModel) -> list[str]:
-    found = model.holdings.select(CURRENCY).dropna().distinct().take(MAX_CURRENCIES + 1)
-    if len(found) > MAX_CURRENCIES:
-        raise InputError(f"Positions name more than {MAX_CURRENCIES} currencies")
-    return sorted(row[CURRENCY] for row in found)
-
-
-def _loss_vectors(reporting: DataFrame, currencies: list[str]) -> DataFrame:
+def _loss_vectors(reporting: DataFrame) -> DataFrame:
     """Stored: each scenario's ``losses`` by currency and their ``total``. An absent or non-finite loss counts as 0."""
-    loss = F.when(is_finite("losses_ha"), F.col("losses_ha"))
-    entries = (zero_if_null(F.sum(F.when(F.col(CURRENCY) == currency, loss))) for currency in currencies)
-    vectors = reporting.groupBy(QUARTER, "scenario").agg(F.array(*entries).cast("array<double>").alias("losses"))
+    losses = materialize(reporting.select(QUARTER, CURRENCY, "scenario", "losses_ha"), "currency_losses")
+    named = losses.dropna(subset=[CURRENCY]).groupBy(QUARTER, CURRENCY)
+    currencies = materialize(named.agg(F.count_if(~is_finite("losses_ha")).alias("replaced")), "currencies")
+    dimensions, replaced = currencies.agg(F.count("*"), F.sum("replaced")).first()
+    log.log(logging.WARNING if replaced else logging.INFO, "%d NaN or infinite losses count as 0", replaced or 0)
+    numbered = losses.join(with_position(currencies, [QUARTER], [CURRENCY]), [QUARTER, CURRENCY], "left")
+    vector = dense_vector(F.when(is_finite("losses_ha"), F.col("position") - 1), F.col("losses_ha"), dimensions)
+    vectors = numbered.groupBy(QUARTER, "scenario").agg(vector.alias("losses"))
     total = F.aggregate("losses", F.lit(0.0), lambda summed, entry: summed + entry)
     return materialize(vectors.withColumn("total", total), "loss_vectors")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.functions.text import clean_code, parse_integer
-from tenorline.functions.vectors import gather_vector
+from tenorline.functions.vectors import gather_vector, vector_min
 from tenorline.operators.joins import lookup, resolve_key
 from tenorline.operators.selection import smallest_per_key
 from tenorline.plans.hedge.exposure import tenor_slot
@@ -37,11 +37,23 @@ def shock_curves(
     return scenario_rows.agg(gather_vector("min", "slot", "shocks", len(tenor_months)).alias("shocks"))
 
 
-def priceable_currencies(shocks: DataFrame, tenor_months: Sequence[int], places: int) -> DataFrame:
-    """The currencies of ``shock_curves``, found without shuffling the scenarios."""
-    points = shocks.dropna(subset=["scenario"]).select(QUARTER, "currency", "tenor").distinct()
-    usable = points.where(tenor_slot(tenor_months, places).isNotNull())
-    return usable.select(QUARTER, clean_code("currency").alias("currency"))
+def shock_coverage(shocks: DataFrame, tenor_months: Sequence[int], places: int, by_tenor: bool = False) -> DataFrame:
+    """Each currency that has any row, and whether it is ``priceable``, which means that it has ``shock_curves``.
+
+    ``by_tenor`` costs a shuffle of the scenarios, and adds ``sound``. Per tenor, that is true if every scenario with
+    the tenor has a value, false if one has only nulls, and null if none has it.
+    """
+    slotted = shocks.withColumns({CURRENCY: clean_code("currency"), "slot": tenor_slot(tenor_months, places)})
+    priceable = F.bool_or(F.col("scenario").isNotNull() & F.col("slot").isNotNull()).alias("priceable")
+    if not by_tenor:
+        return slotted.groupBy(QUARTER, CURRENCY).agg(priceable)
+    return (
+        slotted.withColumn("sound", F.col("shocks").isNotNull())
+        .groupBy(QUARTER, CURRENCY, "scenario")
+        .agg(priceable, gather_vector("max", "slot", "sound", len(tenor_months)).alias("sound"))
+        .groupBy(QUARTER, CURRENCY)
+        .agg(F.bool_or("priceable").alias("priceable"), vector_min("sound", len(tenor_months)).alias("sound"))
+    )
 
 
 def type_average_shocks(average_shocks: DataFrame) -> DataFrame:
@@ -60,9 +72,9 @@ def covered_currencies(shock_table: DataFrame) -> DataFrame:
     return shock_table.select(QUARTER, clean_code("currency").alias(CURRENCY))
 
 
-def with_source_currency(df: DataFrame, shock_table: DataFrame, fallback: str, output: str) -> DataFrame:
-    """Add ``output``: the currency whose rows in ``shock_table`` apply, which is the row's own unless it has none."""
-    return resolve_key(df, CURRENCY, covered_currencies(shock_table), fallback, output, within=[QUARTER])
+def with_source_currency(df: DataFrame, covered: DataFrame, fallback: str, output: str) -> DataFrame:
+    """Add ``output``: the currency whose shocks apply, which is the row's own if that is ``covered``."""
+    return resolve_key(df, CURRENCY, covered, fallback, output, within=[QUARTER])
 
 
 def currency_scenarios(holdings: DataFrame, curves: DataFrame, averages: DataFrame | None = None) -> DataFrame:

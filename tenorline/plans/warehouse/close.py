@@ -1,6 +1,5 @@
 """The daily close: forecast and publication as one job that can be started again at any time."""
 
-from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +8,21 @@ from pyspark.sql import functions as F
 from tenorline.functions.dates import parse_date
 from tenorline.operators.quality import require_rows
 from tenorline.operators.reshape import literal_table, union_feeds, union_labelled
-from tenorline.plans.capital.job import STAGES, forecast_model, store_stages
-from tenorline.plans.capital.model import CapitalModel
+from tenorline.plans.capital.job import STAGES, open_forecast, store_stages
 from tenorline.plans.capital.settings import CapitalSettings
-from tenorline.plans.warehouse.facts import FACT_LOAD_TS
-from tenorline.plans.warehouse.publish import FactTarget, publish_capital
-from tenorline.runtime.concurrency import concurrently
-from tenorline.sources.loads import high_watermark
-from tenorline.sources.outputs import Audit, LoadTable, StageStore
+from tenorline.plans.warehouse.dimensions import dimension_members
+from tenorline.plans.warehouse.facts import FACT_LOAD_TS, FACT_SCHEMA
+from tenorline.plans.warehouse.publish import FactTarget, fact_target, publish_rows
+from tenorline.sources.outputs import Audit, LoadTable, Outputs
 from tenorline.sources.schemas import LOAD_TS
 from tenorline.sources.tables import Tables
 
 FACT_TABLE = "capital_fact"
-# One row per close: its audit values, and the newest input stamp that it saw.
-_CLOSE_SCHEMA = (
-    f"{LOAD_TS} timestamp_ntz, reporting_date date, run_date date, forecast_date date, known_at timestamp_ntz"
-)
 
 
 def run_daily_close(
     tables: Tables,
-    output: str,
+    output: str | Outputs,
     run_date: date | str,
     forecast_date: date | str | None = None,
     settings: CapitalSettings = CapitalSettings(),
@@ -37,24 +30,35 @@ def run_daily_close(
     facts: str | FactTarget | None = None,
     stop_after: str | None = None,
 ) -> Audit:
-    """Store the forecast's stages below ``output`` and publish its capital, all under one load stamp.
+    """Store the forecast's stages in ``output`` and publish its capital, all under one load stamp.
 
-    The first start for a run date and forecast date records the stamp and how far the inputs reached. Any later
-    start continues that close on the same loads, skips what is finished, and does nothing once all is.
-    ``stop_after`` names a stage at which to pause, for example to review it before anything is published.
+    The first start for a run date and forecast date records the stamp, the settings and how far the inputs reached.
+    Any later start continues that close on the same loads, skips what is finished, and does nothing once all is. A
+    close publishes its own load, even if later closes have overtaken it. ``stop_after`` names a stage at which to
+    pause, for example to review it before anything is published.
     """
-    model, audit = _open_close(tables, output, parse_date(run_date, "run date"), forecast_date, settings)
-    store_stages(model, StageStore(tables.spark, output, audit), stop_after or STAGES[-1])
+    spark, outputs = tables.spark, Outputs.of(output)
+    day = "latest" if forecast_date is None else parse_date(forecast_date, "forecast date")
+    run_id = f"close_{parse_date(run_date, 'run date')}_{day}"
+    require_rows({"dim_members": dimension_members(tables)})
+    model, store = open_forecast(tables, outputs, run_id, run_date, forecast_date, settings)
+    run = store_stages(model, store, stop_after or STAGES[-1])
     if stop_after is None:
-        publish_capital(tables, f"{output}/capital", facts or f"{output}/{FACT_TABLE}")
-    return audit
+        target = fact_target(spark, facts or outputs.table(spark, FACT_TABLE, FACT_SCHEMA))
+        if not target.holds(FACT_LOAD_TS, run.audit.ingestion_ts):
+            capital = run.stages["capital"].withColumns(run.audit.columns())
+            if not publish_rows(tables, capital, target):
+                target.append(literal_table(spark, [], FACT_SCHEMA), "empty")
+        elif isinstance(target, LoadTable) and target.name:
+            target.register(target.name)
+    return run.audit
 
 
-def close_summary(spark: SparkSession, output: str) -> DataFrame:
+def close_summary(spark: SparkSession, output: str | Outputs) -> DataFrame:
     """The number of rows and of loads in each table of the close."""
     stamps = dict.fromkeys(STAGES, LOAD_TS) | {FACT_TABLE: FACT_LOAD_TS}
     stored = {
-        name: LoadTable(spark, f"{output}/{name}", f"{stamp} timestamp_ntz").read().toDF("stamp")
+        name: Outputs.of(output).table(spark, name, f"{stamp} timestamp_ntz").read().toDF("stamp")
         for name, stamp in stamps.items()
     }
     every_table = literal_table(spark, [(name,) for name in stamps], "table_name string")
@@ -62,25 +66,3 @@ def close_summary(spark: SparkSession, output: str) -> DataFrame:
     return rows.groupBy("table_name").agg(
         F.count("stamp").alias("row_count"), F.count_distinct("stamp").alias("load_count")
     )
-
-
-def _open_close(
-    tables: Tables, output: str, run_date: date, forecast_date: date | str | None, settings: CapitalSettings
-) -> tuple[CapitalModel, Audit]:
-    """The recorded close for these dates, or a new one whose inputs have passed validation."""
-    closes = LoadTable(tables.spark, f"{output}/closes", _CLOSE_SCHEMA)
-    close_id = f"{run_date}_{'latest' if forecast_date is None else parse_date(forecast_date, 'forecast date')}"
-    if closes.has(close_id):
-        *recorded, known_at = closes.read([close_id]).first()
-        audit = Audit(*recorded)
-        return CapitalModel(tables.as_known_at(known_at), audit.reporting_date, audit.forecast_date, settings), audit
-    model, _ = concurrently(
-        tables.spark,
-        lambda: forecast_model(tables, run_date, forecast_date, settings),
-        lambda: require_rows({"dim_members": tables.read("dim_members")}),
-    )
-    inputs = model.inputs
-    known_at = high_watermark(union_feeds(load.select(LOAD_TS) for load in inputs.gather(*inputs.NAMES)))
-    audit = Audit.for_run(run_date, inputs.forecast_date)
-    closes.append(literal_table(tables.spark, [(*astuple(audit), known_at)], _CLOSE_SCHEMA), close_id)
-    return model, audit

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenorline.functions.dates import quarter_end_before
 from tenorline.plans.capital.backfill import capital_history, run_capital_backfill
@@ -13,10 +15,12 @@ from tenorline.plans.warehouse.close import close_summary, run_daily_close
 from tenorline.plans.warehouse.dimensions import Dimensions
 from tenorline.plans.warehouse.facts import FACT_SCHEMA, key_audit
 from tenorline.plans.warehouse.publish import publish_capital
+from tenorline.plans.warehouse.reconcile import reconcile_facts
 from tenorline.plans.warehouse.reports import monthly_capital
+from tenorline.plans.warehouse.setup import WAREHOUSE_TABLES, set_up_warehouse
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.scratch import scratch_path
-from tenorline.sources.outputs import LoadTable
+from tenorline.sources.outputs import LoadTable, Outputs
 from tenorline.sources.tables import Tables
 
 
@@ -48,6 +52,23 @@ def daily_close_job(
     return close_summary(spark, output)
 
 
+def warehouse_setup_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every dimension member and its number of facts, in a warehouse newly set up in the session's catalog."""
+    prefix = f"warehouse_{uuid4().hex}"
+    outputs = Outputs(scratch_path(spark, "warehouse"), names={name: f"{prefix}_{name}" for name in WAREHOUSE_TABLES})
+    return set_up_warehouse(Tables.in_folder(spark, data_dir), outputs, run_date, CAPITAL_SETTINGS)
+
+
+def fact_reconciliation_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each capital load beside its facts, after publishing earlier months first and then recovering what that skips."""
+    tables = Tables.in_folder(spark, data_dir)
+    source, target = scratch_path(spark, "capital"), scratch_path(spark, "facts")
+    capital = run_capital_backfill(tables, source, quarter_end_before(run_date), settings=CAPITAL_SETTINGS)
+    for loads in (capital.where(F.col("forecast_date") < run_date.replace(day=1)), capital):
+        publish_capital(tables, loads, target)
+    return reconcile_facts(tables, capital, target)
+
+
 def fact_key_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The quarter's natural keys that publication would map to the unknown key or to several keys."""
     tables = Tables.in_folder(spark, data_dir)

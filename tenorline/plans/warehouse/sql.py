@@ -1,6 +1,7 @@
 """What the warehouse queries return, stated in DuckDB SQL."""
 
 from tenorline.plans.capital.sql import EVERY_DAY, LATEST_DAY
+from tenorline.plans.defaults import RUN_DATE
 from tenorline.plans.sql import latest
 
 # Each key's dimension and the condition that its member meets.
@@ -33,6 +34,19 @@ facts AS (
 
 CAPITAL_FACTS_SQL = f"{EVERY_DAY}{_FACTS} FROM facts"
 
+FACT_RECONCILIATION_SQL = f"""{EVERY_DAY}{_FACTS}
+SELECT * FROM (
+    SELECT ingestion_ts AS load_ts, max(forecast_date) AS forecast_date,
+           CASE WHEN min(forecast_date) >= '{RUN_DATE:%Y-%m}-01' AND ingestion_ts <= (
+                    SELECT max(ingestion_ts) FROM capital_loads WHERE forecast_date < '{RUN_DATE:%Y-%m}-01')
+                THEN 'recovered' ELSE 'published' END AS status,
+           count(*) AS source_rows, sum(ir_ec_down) AS source_amount
+    FROM capital_loads GROUP BY ingestion_ts)
+JOIN (
+    SELECT load_ts, count(*) AS fact_rows, sum(post_adjusted_amount) AS fact_amount,
+           count(*) FILTER (0 IN ({", ".join(f"{role}_key" for role in _MATCHES)})) AS unknown_key_rows
+    FROM facts GROUP BY ALL) USING (load_ts)"""
+
 _CLOSE_TABLES = {
     "curve_moves": "curve_moves",
     "blended_moves": "blended",

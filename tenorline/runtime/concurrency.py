@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from typing import Any
@@ -11,14 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run ``steps`` side by side under the caller's job group and return their results in order.
+    """Run ``steps`` side by side in the caller's context and job group, and return their results in order.
 
     Every step has ended before the first error is raised, so nothing keeps writing behind a failed job.
     """
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -1,7 +1,7 @@
 """Folders on whichever file system the session can reach: HDFS, a cloud store or a local disk."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,9 +34,22 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. An existing target is never replaced."""
+        self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        with closing(self._files.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, whole or not at all."""
+        draft = Folder(self.spark, f"{self.path}.writing-{uuid4().hex}")
+        with closing(self._files.create(draft._location, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
     def new_temporary(self, prefix: str) -> "Folder":
         """Create a subfolder with a unique name, which is removed when the application ends."""
         child = self / f"{prefix}-{uuid4().hex}"

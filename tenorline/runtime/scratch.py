@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -15,6 +16,7 @@ Materializer = Callable[[DataFrame, str], DataFrame]
 
 _application_folders: dict[str, Folder] = {}
 _creation = Lock()
+_job_folder: ContextVar[Folder | None] = ContextVar("job_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,7 +41,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, supports column pruning and tells the optimizer its
     real size, so later joins broadcast it only if it is small.
     """
-    return _store(df, scratch_path(df.sparkSession, label))
+    folder = _job_folder.get() or _application_folder(df.sparkSession)
+    return _store(df, f"{folder.path}/{label}-{uuid4().hex}")
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block at its end. For jobs that return only their stored outputs."""
+    with _application_folder(spark).temporary("job") as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
 
 
 @contextmanager

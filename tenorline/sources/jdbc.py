@@ -7,9 +7,11 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenorline.errors import GrainError
+from tenorline.functions.dates import stamp_literal
 from tenorline.operators.reshape import literal_table
 from tenorline.runtime.scratch import materialize
 
@@ -43,6 +45,13 @@ class JdbcTable:
             query = f"SELECT MAX({_quoted(connection, column)}) AS watermark FROM {self.table}"
         return self._reader().option("query", query).load().first()[0]
 
+    def holds(self, column: str, stamp: datetime) -> bool:
+        """Whether any row has this stamp."""
+        with self._connect() as connection:
+            query = f"SELECT DISTINCT {_quoted(connection, column)} AS stamp FROM {self.table}"
+        stamps = self._reader().options(query=query, pushDownPredicate="false").load()
+        return not stamps.where(F.col("stamp") == stamp_literal(stamp)).isEmpty()
+
     def append(self, df: DataFrame, load_id: str) -> None:
         """Add the rows in one transaction.
 

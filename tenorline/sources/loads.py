@@ -6,6 +6,7 @@ rows themselves are never shuffled for it, and a table that is partitioned by da
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -73,12 +74,12 @@ def latest_period(df: DataFrame, date_column: str, on: date | None = None) -> Da
     return load_at(df.where(F.col(date_column) == newest[date_column]), newest[LOAD_TS])
 
 
-def latest_per_part(df: DataFrame, parts: Mapping[Any, Column], date_column: str, label_name: str) -> DataFrame:
+def latest_per_part(
+    df: DataFrame, parts: Mapping[Any, Column], date_column: str, label_name: str, on: date | None = None
+) -> DataFrame:
     """The latest period of each ``label: condition`` part of a feed. Parts arrive and are reloaded independently."""
-    chosen = concurrently(
-        df.sparkSession, *(lambda part=part: latest_period(df.where(part), date_column) for part in parts.values())
-    )
-    return union_labelled(dict(zip(parts, chosen)), label_name)
+    choices = (partial(latest_period, df.where(part), date_column, on) for part in parts.values())
+    return union_labelled(dict(zip(parts, concurrently(df.sparkSession, *choices))), label_name)
 
 
 def business_dates(df: DataFrame, date_column: str) -> list[date]:

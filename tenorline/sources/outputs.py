@@ -5,10 +5,11 @@ renames, readers see all of a load or none of it, and a restarted job recognises
 Nothing is ever overwritten or removed.
 """
 
+import json
 import logging
 import re
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
@@ -25,8 +26,10 @@ from tenorline.sources.schemas import LOAD_TS
 
 log = logging.getLogger(__name__)
 
-LOAD = "load"
+LOAD, DAY = "load", "day"
 _STAMP_ID = re.compile(r"\d{8}T\d{12}")
+_STAMP_FORMAT = "%Y%m%dT%H%M%S%f"
+_RANGE_ID = re.compile(rf"from_({_STAMP_ID.pattern})_to_({_STAMP_ID.pattern})")
 
 
 def current_stamp() -> datetime:
@@ -36,16 +39,36 @@ def current_stamp() -> datetime:
 
 def stamp_id(stamp: datetime) -> str:
     """A load id that sorts like its stamp."""
-    return f"{stamp:%Y%m%dT%H%M%S%f}"
+    return stamp.strftime(_STAMP_FORMAT)
+
+
+def range_id(first: datetime, last: datetime) -> str:
+    """The id of a load whose rows have stamps from ``first`` to ``last``, so that a listing tells what it holds."""
+    return f"from_{stamp_id(first)}_to_{stamp_id(last)}"
 
 
 class LoadTable:
-    """A Parquet table of whole loads. With a declared ``schema`` it can be read before its first load."""
+    """A Parquet table of whole loads.
+
+    With a declared ``schema`` it can be read before its first load. With a catalog ``name``, every append also makes
+    the stored loads readable under that name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.name = name
+
+    @classmethod
+    def at(cls, spark: SparkSession, place: str, schema: StructType | str | None = None) -> "LoadTable":
+        """The table at a path, which has a slash, or the one registered under a catalog name."""
+        if "/" in place:
+            return cls(spark, place, schema)
+        if not spark.catalog.tableExists(place):
+            raise InputError(f"The catalog has no table {place}; a path needs a slash")
+        [details] = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": place}).first()
+        return cls(spark, json.loads(details)["location"], schema, place)
 
     def load_ids(self) -> list[str]:
         """The finished loads, ascending."""
@@ -61,10 +84,15 @@ class LoadTable:
         """Store ``df`` as one load, unless a load with this id is there already."""
         if not self.has(load_id):
             self._write_hidden(df, partition_by).move_to(Folder(self.spark, self.load_path(load_id)))
+        if self.name:
+            self.register(self.name)
 
     def append_each(self, df: DataFrame, id_column: str, load_ids: Collection[str]) -> None:
-        """Store several loads in one pass, told apart by ``id_column``. They appear in the order of their ids."""
-        hidden = self._write_hidden(df.withColumnRenamed(id_column, LOAD), [LOAD])
+        """Store several loads in one pass, told apart by ``id_column``. They appear in the order of their ids.
+
+        The rows are rebalanced by load, so that each gets as many files as its size needs and not one per task.
+        """
+        hidden = self._write_hidden(df.withColumnRenamed(id_column, LOAD).hint("rebalance", LOAD), [LOAD])
         filled = set(hidden.names(f"{LOAD}="))
         for load_id in sorted(set(load_ids) - set(self.load_ids())):
             if load_id in filled:
@@ -83,9 +111,9 @@ class LoadTable:
         newer = {name for name in self.load_ids() if not (stamp := _STAMP_ID.match(name)) or stamp[0] > seen}
         return rows_after(self.read(newer), watermark, before)
 
-    def stream(self) -> DataFrame:
-        """All loads, present and future, as a stream under the declared schema."""
-        return self.spark.readStream.schema(self.schema).parquet(self.load_path("*"))
+    def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
+        """All loads, present and future, as a stream under the declared schema and Spark's file source ``options``."""
+        return self.spark.readStream.schema(self.schema).options(**(options or {})).parquet(self.load_path("*"))
 
     def read_paths(self, paths: Collection[str]) -> DataFrame:
         """The rows below some of the table's folders."""
@@ -99,8 +127,18 @@ class LoadTable:
         return reader.schema(self.schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def high_watermark(self, column: str) -> datetime | None:
-        """The greatest stored value of a stamp column, or None before the first load."""
-        return high_watermark(self.read(), column) if self.load_ids() else None
+        """The greatest stored stamp, or None before the first load. Only loads without a ``range_id`` are read."""
+        ranges = self._stamp_ranges()
+        stamps = [limits[1] for limits in ranges.values() if limits]
+        if unlabelled := {load_id for load_id, limits in ranges.items() if not limits}:
+            stamps.append(high_watermark(self.read(unlabelled), column))
+        return max(filter(None, stamps), default=None)
+
+    def holds(self, column: str, stamp: datetime) -> bool:
+        """Whether any row has this stamp. Loads whose ``range_id`` rules it out are not read."""
+        ranges = self._stamp_ranges().items()
+        possible = {load_id for load_id, limits in ranges if not limits or limits[0] <= stamp <= limits[1]}
+        return bool(possible) and not self.read(possible).where(F.col(column) == stamp_literal(stamp)).isEmpty()
 
     def register(self, name: str) -> None:
         """Make the stored loads readable as the external catalog table ``name``; call again after new loads."""
@@ -108,12 +146,69 @@ class LoadTable:
             self.spark.catalog.createTable(name, path=self.folder.path, source="parquet")
         self.spark.catalog.recoverPartitions(name)
 
+    def _stamp_ranges(self) -> dict[str, list[datetime] | None]:
+        matches = {load_id: _RANGE_ID.fullmatch(load_id) for load_id in self.load_ids()}
+        return {
+            load_id: match and [datetime.strptime(limit, _STAMP_FORMAT) for limit in match.groups()]
+            for load_id, match in matches.items()
+        }
+
     def _write_hidden(self, df: DataFrame, partition_by: Collection[str]) -> Folder:
         hidden = self.folder / f"_writing-{uuid4().hex}"
         df.write.parquet(hidden.path, partitionBy=list(partition_by))
         return hidden
 
 
+class DailyLoads(LoadTable):
+    """Loads that are filed by day first, so that reading a day lists no other day's folders."""
+
+    def append_days(self, df: DataFrame, day_column: str, load_id: str) -> list[str]:
+        """Add a load to each day that ``df`` touches and that lacks it. Returns all the touched days."""
+        hidden = self._write_hidden(df.withColumn(DAY, F.col(day_column)), [DAY])
+        days = hidden.names(f"{DAY}=")
+        for day in days:
+            if not (target := self._day(day) / f"{LOAD}={load_id}").exists():
+                (hidden / f"{DAY}={day}").move_to(target)
+        return days
+
+    def read_days(self, days: Collection[str], wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of some days, from the loads whose id is ``wanted``."""
+        loads = [(folder.path, load_id) for folder in map(self._day, days) for load_id in folder.names(f"{LOAD}=")]
+        return self.read_paths([f"{path}/{LOAD}={load_id}" for path, load_id in loads if wanted(load_id)])
+
+    def _day(self, day: str) -> Folder:
+        return self.folder / f"{DAY}={day}"
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """Where a job's tables go.
+
+    Each is stored at ``<root>/<table>`` and, with a ``database``, registered as ``<database>.<table>``. ``locations``
+    and ``names`` give single tables another path or catalog name.
+    """
+
+    root: str
+    database: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, output: "str | Outputs", database: str | None = None) -> "Outputs":
+        """A root folder or given outputs, in ``database`` if one is named."""
+        outputs = cls(output) if isinstance(output, str) else output
+        return replace(outputs, database=database or outputs.database)
+
+    def location(self, table: str) -> str:
+        return self.locations.get(table, f"{self.root}/{table}")
+
+    def name(self, table: str) -> str | None:
+        return self.names.get(table, self.database and f"{self.database}.{table}")
+
+    def table(self, spark: SparkSession, table: str, schema: StructType | str | None = None) -> LoadTable:
+        return LoadTable(spark, self.location(table), schema, self.name(table))
+
+
 @dataclass(frozen=True)
 class Audit:
     """What every stored row says about the run that produced it."""
@@ -137,27 +232,23 @@ class Audit:
         return known | {LOAD_TS: stamp_literal(self.ingestion_ts)}
 
 
-@dataclass(frozen=True)
 class StageStore:
-    """The stage tables of one run: a table per stage below ``root``, all appended to under one stamp.
-
-    With a ``database``, each is also registered in the catalog as ``<database>.<stage>``.
-    """
+    """The stage tables of one run, all appended to under one stamp. ``output`` is their root folder or ``Outputs``."""
 
-    spark: SparkSession
-    root: str
-    audit: Audit
-    database: str | None = None
+    def __init__(self, spark: SparkSession, output: str | Outputs, audit: Audit, database: str | None = None):
+        self.spark = spark
+        self.outputs = Outputs.of(output, database)
+        self.audit = audit
 
     def keep(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         """This run's stored rows of a stage. ``build`` is called only if an earlier attempt has not finished it."""
-        table = LoadTable(self.spark, f"{self.root}/{stage}")
+        table = self.outputs.table(self.spark, stage)
         load_id = stamp_id(self.audit.ingestion_ts)
         if not table.has(load_id):
             rows = build().withColumns(self.audit.columns())
-            table = LoadTable(self.spark, table.folder.path, rows.schema)
+            table = self.outputs.table(self.spark, stage, rows.schema)
             table.append(rows, load_id)
             log.info("Stored %s under the stamp %s", stage, self.audit.ingestion_ts)
-        if self.database:
-            table.register(f"{self.database}.{stage}")
+        elif table.name:
+            table.register(table.name)
         return table.read([load_id])

@@ -93,6 +93,7 @@ _BUSINESS_COLUMNS = {
         "is_urr": "boolean",
         "shocks_bps": "double",
     },
+    "swap_spreads": {"portfolio": "string", "tenor": "double", "swap_rate": "double", "govt_rate": "double"},
 }
 
 SCHEMAS = {table: {**columns, LOAD_TS: "timestamp_ntz"} for table, columns in _BUSINESS_COLUMNS.items()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tenorline.errors import InputError
 from tenorline.functions.dates import stamp_literal
 from tenorline.operators.quality import require_columns
-from tenorline.operators.reshape import tenor_columns, union_labelled
+from tenorline.operators.reshape import align_tenors, tenor_columns, union_feeds, union_labelled
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.folders import Folder
+from tenorline.sources.loads import high_watermark
 from tenorline.sources.schemas import LOAD_TS, SCHEMAS, conform, ddl
 
 # A Parquet path, a catalog table name or a ready frame.
@@ -31,8 +33,8 @@ class Tables:
     """The raw tables of a run, by name.
 
     ``dv01_positions`` may also be given as one source per feed name; the feeds are then stacked, whatever tenors
-    each has. A table's files are listed once, so all stages of a run see the same loads. With ``known_at``, rows
-    stamped later are invisible, which reproduces what a past run saw.
+    each has and however it spells them. A table's files are listed once, so all stages of a run see the same loads.
+    With ``known_at``, rows stamped later are invisible, which reproduces what a past run saw.
     """
 
     def __init__(
@@ -55,6 +57,13 @@ class Tables:
         """The same tables without the loads stamped after ``stamp``."""
         return Tables(self.spark, self.sources | self._opened, min(stamp, self.known_at or stamp))
 
+    def reopened(self) -> "Tables":
+        """The same tables with their files listed anew, so that loads which have arrived since are seen."""
+        for source in self.sources.values():
+            if isinstance(source, str) and "/" not in source:
+                self.spark.catalog.refreshTable(source)
+        return Tables(self.spark, self.sources, self.known_at)
+
     def read(self, name: str, optional: Collection[str] = ()) -> DataFrame:
         """All loads of a table. Fails if a declared column is unusable, or missing and not ``optional``."""
         return self._known(conform(self._open(name), self._columns(name), name, optional))
@@ -63,6 +72,11 @@ class Tables:
         """Check the tables' columns now, before any work depends on them."""
         concurrently(self.spark, *(lambda name=name: self.read(name) for name in names))
 
+    def newest_stamp(self, *names: str) -> datetime | None:
+        """How far the named tables reach: their greatest load stamp."""
+        opened = (partial(self.read, name, optional=SCHEMAS[name].keys() - {LOAD_TS}) for name in names)
+        return high_watermark(union_feeds(table.select(LOAD_TS) for table in concurrently(self.spark, *opened)))
+
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The table's files, present and future, as a stream under its declared schema. The present ones are checked.
 
@@ -89,7 +103,7 @@ class Tables:
                 feeds = {feed: scan(self.spark, part).drop("feed") for feed, part in source.items()}
                 for feed, rows in feeds.items():
                     require_columns(rows, [column for column in SCHEMAS[name] if column != "feed"], f"{name} ({feed})")
-                source = union_labelled(feeds, "feed")
+                source = union_labelled(dict(zip(feeds, align_tenors(feeds.values()))), "feed")
             self._opened.setdefault(name, scan(self.spark, source))
         return self._opened[name]
 

@@ -1,5 +1,7 @@
 """Publication of capital loads as they arrive."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +24,24 @@ class FactStream:
         self.target = target
         self._facts = LoadTable(spark, target, FACT_SCHEMA)
 
-    def start(self, source: str, dimensions: Dimensions, interval: str | None = None) -> StreamingQuery:
-        """Follow the capital table at ``source``."""
+    def start(
+        self,
+        source: str,
+        dimensions: Dimensions | Callable[[], Dimensions],
+        interval: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Follow the capital table at ``source``, under the ``options`` of Spark's file source.
+
+        A stream that keeps watching should get a function for ``dimensions``, which is then asked for every batch.
+        """
 
         def publish(capital: DataFrame, batch_id: int, _: Materializer) -> None:
-            self._facts.append(capital_facts(capital, dimensions), f"batch_{batch_id:012d}")
+            current = dimensions() if callable(dimensions) else dimensions
+            self._facts.append(capital_facts(capital, current), f"batch_{batch_id:012d}")
 
-        return start_batches(LoadTable(self.spark, source, CAPITAL_SCHEMA).stream(), self.target, publish, interval)
+        loads = LoadTable(self.spark, source, CAPITAL_SCHEMA).stream(options)
+        return start_batches(loads, self.target, publish, interval)
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -9,8 +9,7 @@ from tenorline.operators.joins import join_on
 from tenorline.operators.reshape import union_feeds
 from tenorline.runtime.scratch import Materializer
 from tenorline.sources.current import CurrentTable
-from tenorline.sources.loads import business_dates
-from tenorline.sources.outputs import LoadTable
+from tenorline.sources.outputs import DailyLoads
 from tenorline.sources.schemas import LOAD_TS, SCHEMAS, ddl
 from tenorline.streaming.runner import start_batches
 
@@ -23,13 +22,13 @@ _ROW = SCHEMAS["sensitivities"] | {"load_day": "date"}
 class LoadMonitor:
     """Keeps exact counts per file and day.
 
-    A batch's distinct rows are stored, and compared only with the earlier rows of their own days. The increments are
-    then added to those days' counts.
+    A batch's distinct rows are filed by day, and compared only with the earlier rows of their own days. The
+    increments are then added to those days' counts.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self.target = target
-        self._seen = LoadTable(spark, f"{target}/seen", ddl(_ROW | {"copies": "bigint"}))
+        self._seen = DailyLoads(spark, f"{target}/seen", ddl(_ROW | {"copies": "bigint"}))
         count_schema = ddl(DELIVERY | dict.fromkeys(COUNTS, "bigint"))
         self._counts = CurrentTable(spark, f"{target}/counts", count_schema, F.col("load_day"))
 
@@ -40,10 +39,9 @@ class LoadMonitor:
         """Add a batch to the counts."""
         load_id = f"batch_{batch_id:012d}"
         dated = batch.withColumn("load_day", F.col(LOAD_TS).cast("date"))
-        self._seen.append(dated.groupBy(*_ROW).agg(F.count("*").alias("copies")), load_id)
-        rows = self._seen.read([load_id])
-        earlier = self._seen.read({name for name in self._seen.load_ids() if name < load_id})
-        earlier = earlier.where(F.col("load_day").isin(business_dates(rows, "load_day")))
+        days = self._seen.append_days(dated.groupBy(*_ROW).agg(F.count("*").alias("copies")), "load_day", load_id)
+        rows = self._seen.read_days(days, lambda other: other == load_id)
+        earlier = self._seen.read_days(days, lambda other: other < load_id)
         first_seen = join_on(rows, earlier.select(*_ROW), list(_ROW), "left_anti", nulls_match=True)
         holder = [*DELIVERY, "portfolio"]
         named = rows.select(*holder).dropna(subset=["portfolio"]).distinct()

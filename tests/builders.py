@@ -108,6 +108,7 @@ def capital_sources(spark: SparkSession) -> dict[str, DataFrame]:
             [("CAD Risk Free", "CAD", "Govt", 30.0, 1.0)],
         ),
         "capital_shocks": ("currency scenario is_urr shocks_bps", [("CAD", *stress) for stress in stresses]),
+        "swap_spreads": ("portfolio tenor swap_rate govt_rate", [("Alpha", 2.0, 3.5, 3.25)]),
         "dim_members": ("dim_name member_key member_name member_date", members),
     }
     return {name: raw(spark, name, *layout) for name, layout in layouts.items()} | {

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tenorline.runtime.folders import Folder
 from tenorline.sources.schemas import SCHEMAS
@@ -46,6 +46,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def written_plans(monkeypatch) -> list[str]:
+    """From now on, the physical plan of every table that is written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def stored_files(folder: Path) -> set[Path]:
     """The data files below a folder."""
     return set(folder.rglob("*.parquet"))

@@ -1,8 +1,10 @@
 """The capital forecast on worked examples, and the steps of its jobs."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenorline.errors import InputError
 from tenorline.plans.capital import market
@@ -10,10 +12,11 @@ from tenorline.plans.capital.backfill import run_capital_backfill
 from tenorline.plans.capital.job import STAGES, run_capital_forecast
 from tenorline.plans.capital.model import CapitalModel
 from tenorline.plans.capital.settings import CapitalSettings
+from tenorline.plans.capital.swap_spreads import run_swap_spread_curation
 from tenorline.sources.tables import Tables
 from tests import builders
 from tests.builders import DAY_1, DAY_2, LATE, QUARTER_END, RUN_DATE, STAMP, raw
-from tests.support import fail_once, physical_plan, rows, stored_files
+from tests.support import fail_once, physical_plan, rows, stored_files, written_plans
 
 
 @pytest.fixture
@@ -50,6 +53,59 @@ def test_a_zero_divisor_gives_a_flat_wing_and_no_wing_amount_no_grid(spark, sour
         assert rows(model_of(spark, sources).sensitivity_grid.select("pos_100", "pos_200")) == expected
 
 
+def test_a_divisor_that_is_zero_but_for_rounding_gives_a_flat_wing(spark, sources):
+    amounts = [("Partial RF-50, all tenors up to 5yr", 100.1), ("Partial RF-100, all tenors up to 5yr", 1000.7)]
+    amounts += [("RF -50bps", 300.3), ("RF -100bps", 300.3), ("RF -200bps", 900.0)]
+    sources["sensitivities"] = builders.sensitivities(spark, amounts)
+    assert rows(model_of(spark, sources).sensitivity_grid.select("tenor", "neg_200")) == [(5, 0), (30, 0)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_amount_beyond_the_decimal_is_kept_as_a_double_and_named(spark, sources, tmp_path, caplog, request, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.ansi.enabled"))
+    sources["sensitivities"] = sources["sensitivities"].withColumn("amount", F.col("amount") * 1e12)
+    stages = run_capital_forecast(Tables(spark, sources), str(tmp_path), RUN_DATE).stages
+    stored = stages["forecast_sensitivities"].where("scenario = 'RF -50bps'").select("amount", "oversized_amount")
+    assert rows(stored) == [(None, pytest.approx(50e12))]
+    assert stages["capital"].first().ir_ec_down == pytest.approx(-80e12)
+    assert caplog.text.count("['Norland', 'Alpha'") == 2
+    backfilled = run_capital_backfill(Tables(spark, sources), str(tmp_path / "days"), QUARTER_END, first=DAY_2)
+    assert backfilled.first().ir_ec_down == pytest.approx(-80e12)
+
+
+def test_portfolios_that_share_one_profile_are_blended_in_all_tasks(spark, sources):
+    names = F.explode(F.sequence(F.lit(1), F.lit(4000))).alias("number")
+    copies = sources["portfolio_hierarchy"].select("*", names)
+    sources["portfolio_hierarchy"] = copies.withColumn("portfolio", F.col("number").cast("string"))
+    model = model_of(spark, sources)
+    for stage in model.gather("portfolio_weights", "rating_grid", "blended_moves"):
+        made = [count for _, count in stage.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(made) == 4000 and max(made) <= 2 * 4000 / 8
+
+
+def test_the_job_scans_each_delivery_once(spark, small_dir, tmp_path, monkeypatch):
+    plans = written_plans(monkeypatch)
+    run_capital_forecast(Tables.in_folder(spark, small_dir), str(tmp_path), RUN_DATE)
+    assert "".join(plans).count("/sensitivities.parquet") == 2
+
+
+def test_swap_spreads_prefer_own_quotes_and_explain_their_gaps(spark, sources, tmp_path):
+    quotes = [("alpha", 2.0, 3.75, 3.0), ("ALPHA", 2.0, 3.5, 3.25), ("Alpha", 5.0, float("nan"), 3.0)]
+    quotes += [("Alpha", 7.0, 3.0, None), ("Gone", 2.0, 1.0, 1.5), (None, 2.0, 1.0, 1.0), ("Alpha", None, 1.0, 1.0)]
+    sources["swap_spreads"] = raw(spark, "swap_spreads", "portfolio tenor swap_rate govt_rate", quotes)
+    day = {"currency_code": "cad", "curve_name": "Swap", "reporting_date": DAY_2, "ingestion_ts": LATE}
+    swaps = raw(spark, "par_curves", "tenor parcurvevalue", [(2.0, 4.0), (5.0, 4.0)], **day)
+    sources["par_curves"] = sources["par_curves"].union(swaps)
+    curated = run_swap_spread_curation(Tables(spark, sources), str(tmp_path), RUN_DATE)
+    assert rows(curated.select("portfolio", "tenor", "swap_spread_bp", "status")) == [
+        ("ALPHA", 2, 25, "quoted"),
+        ("ALPHA", 5, 75, "from_curve"),
+        ("ALPHA", 7, None, "no_rates"),
+        ("GONE", 2, -50, "unknown_portfolio"),
+    ]
+
+
 def test_the_blend_weights_credit_moves_only(spark, sources):
     mix = [("Govt", 0.1), ("AA", 0.5), ("AA", 0.5), ("BIG", 0.125), ("bb ", 0.125), ("Mortgage", 0.2)]
     points = [(name, QUARTER_END, 3.0) for name in ("Govt", "AA", "BB", "BIG")]
@@ -125,6 +181,26 @@ def test_a_backfill_stores_each_load_once_across_stops_reruns_and_corrections(sp
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_a_backfill_never_returns_loads_of_another_basis(spark, sources, tmp_path):
+    run_capital_backfill(Tables(spark, sources), str(tmp_path), QUARTER_END)
+    reloaded = sources | {"capital_shocks": sources["capital_shocks"].withColumn("ingestion_ts", F.lit(str(LATE)))}
+    for inputs, quarter_end, rate in [(sources, DAY_1, 0), (sources, QUARTER_END, 25), (reloaded, QUARTER_END, 0)]:
+        with pytest.raises(InputError, match="another quarter end, other settings or other input loads"):
+            run_capital_backfill(Tables(spark, inputs), str(tmp_path), quarter_end, settings=CapitalSettings(rate))
+
+
+def test_a_resumed_forecast_ignores_later_loads_and_refuses_other_settings(spark, sources, tmp_path):
+    def forecast(**options):
+        return run_capital_forecast(Tables(spark, sources), str(tmp_path), RUN_DATE, load_ts=STAMP, **options)
+
+    forecast(last_stage="curve_moves")
+    later = builders.government_curves(spark, [(DAY_2, LATE + timedelta(hours=1), 9.0)])
+    sources["par_curves"] = sources["par_curves"].union(later)
+    with pytest.raises(InputError, match="started with {'extra_rate': 0}"):
+        forecast(settings=CapitalSettings(extra_rate=5))
+    assert forecast().stages["capital"].first().ir_ec_down == pytest.approx(-80)
+
+
 @pytest.mark.parametrize("settings", [{"extra_rate": 1.5}, {"bucket_method": "last"}, {"boundary": "periodic"}])
 def test_unusable_settings_are_rejected(settings):
     with pytest.raises(InputError):

@@ -3,7 +3,9 @@
 import pytest
 
 from tenorline.cli import COMMANDS, main
+from tenorline.sources.outputs import LoadTable, stamp_id
 from tests import builders
+from tests.builders import DAY_1, DAY_2, LATE, STAMP
 from tests.support import rows
 
 
@@ -46,6 +48,38 @@ def test_a_report_is_stored(spark, data, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/report").select("security_currency", "no_fx_rate")) == [("JPY", True)]
 
 
+def test_a_report_refuses_a_table_location(data, tmp_path, caplog):
+    arguments = ["--data", data["hedge"], "--output", f"{tmp_path}/report", "--run-date", "2026-05-11"]
+    assert main(["report", "unvalued_exposure", "--table", "fx_rates=/nowhere", *arguments]) == 1
+    assert "takes no --table" in caplog.text
+
+
+def test_streamed_facts_see_members_that_arrive_between_batches(spark, tmp_path, monkeypatch):
+    def deliver_member(key: int, stamp) -> None:
+        member = [("portfolio", key, "Alpha", stamp)]
+        table = builders.raw(spark, "dim_members", "dim_name member_key member_name ingestion_ts", member)
+        table.write.parquet(f"{tmp_path}/members", mode="append")
+
+    for day, stamp in [(DAY_1, STAMP), (DAY_2, LATE)]:
+        LoadTable(spark, f"{tmp_path}/capital").append(builders.capital_load(spark, day, stamp), stamp_id(stamp))
+    deliver_member(11, STAMP)
+    append = LoadTable.append
+    monkeypatch.setattr(LoadTable, "append", lambda *arguments: (append(*arguments), deliver_member(12, LATE)))
+    arguments = ["--table", f"dim_members={tmp_path}/members", "--source", f"{tmp_path}/capital", "--batch-files", "1"]
+    assert main(["stream-facts", *arguments, "--output", f"{tmp_path}/facts"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/facts").select("portfolio_key")) == [(11,), (12,)]
+
+
+def test_a_close_publishes_to_a_database_with_options_from_a_file(spark, data, tmp_path):
+    # Derby runs inside the test's own JVM and keeps its data in memory. It needs the option to create the database.
+    url, options = "jdbc:derby:memory:closing", tmp_path / "jdbc.json"
+    options.write_text('{"create": "true"}')
+    arguments = ["--data", data["capital"], "--output", str(tmp_path), "--run-date", "2026-05-11"]
+    for _ in range(2):
+        assert main(["close", *arguments, "--jdbc-url", url, "--jdbc-options", str(options)]) == 0
+    assert rows(spark.read.jdbc(url, "capital_fact").select("post_adjusted_amount")) == [(pytest.approx(-80),)]
+
+
 def test_a_failed_check_gives_exit_status_one(data, tmp_path, caplog):
     assert main(["close", "--data", data["capital"], "--output", str(tmp_path), "--run-date", "tomorrow"]) == 1
     assert "YYYY-MM-DD" in caplog.text

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tenorline.plans.feeds.ingest import CSV_DIALECT, ingest_sensitivity_files
 from tenorline.plans.feeds.positions import refresh_snapshot
 from tenorline.plans.feeds.validation import validate_run_inputs
+from tenorline.sources.loads import latest_load
 from tenorline.sources.schemas import SCHEMAS
 from tenorline.sources.tables import Tables
 from tests.builders import EARLY, EXTRACT_DATE, LATE, QUARTER_END, RUN_DATE, STAMP, raw
@@ -54,6 +55,20 @@ def test_unusable_rows_are_set_aside_and_files_are_loaded_once(spark, ingest, tm
     assert ingest(delivery).count() == 10
 
 
+def test_damaged_lines_are_quarantined_with_their_text_and_hide_no_load(spark, ingest, tmp_path):
+    # The damage is made up for the test.
+    values = {"portfolio": "P", "scenario_name": "S", "amount": "1.0", "reporting_date": "2026-03-31"}
+    fields = ",".join(values.get(name, "x") for name in list(SCHEMAS["sensitivities"])[:-1])
+    good = f"{fields},{STAMP}"
+    damaged = {good[:-20]: "malformed", fields: "malformed", f"{good},more": "malformed", f"{fields},": "no_stamp"}
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text("\n".join([",".join(SCHEMAS["sensitivities"]), *damaged, *[good] * 99]))
+    ingest()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("raw_text", "reject_reason").collect()
+    assert {text.strip(): reason for text, reason in quarantined} == damaged
+    assert latest_load(spark.read.parquet(str(tmp_path / "raw"))).count() == 99
+
+
 def test_a_file_without_a_column_fails_the_ingest(spark, ingest, tmp_path):
     with pytest.raises(StreamingQueryException, match="header"):
         ingest(raw(spark, "sensitivities", "portfolio", [("P",)]).drop("scenario_name"))

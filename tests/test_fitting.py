@@ -43,12 +43,21 @@ def test_coefficients_are_null_unless_unique(spark):
         "too few rows": np.hstack([ONES, x, y])[:2],
         "zero column": np.hstack([ONES, 0 * x, y]),
         "nan": np.hstack([ONES, x * np.nan, y]),
+        "nan target": np.hstack([ONES, x, y * np.nan]),
     }
     found = dict(factors(spark, matrices).select("key", regression_coefficients("factor")).collect())
     assert found.pop("sound") == pytest.approx(np.linalg.lstsq(np.hstack([ONES, x]), y[:, 0])[0])
+    assert np.isnan(found.pop("nan")).all() and np.isnan(found.pop("nan target")).all()
     assert set(found.values()) == {None}
 
 
+def test_nan_spreads_through_principal_axes(spark):
+    points = np.hstack([ONES, POINTS])
+    points[3, 2] = np.nan
+    [[axes]] = factors(spark, {"nan": points}).select(principal_axes("factor", 2)).collect()
+    assert np.isnan([[axis.scatter, axis.total_scatter, *axis.loadings] for axis in axes]).all()
+
+
 def test_principal_axes_survive_a_large_mean_and_no_variance(spark):
     matrices = {"shifted": np.hstack([ONES, POINTS + 1e6]), "constant": np.hstack([ONES, 0 * POINTS + 0.1])}
     found = dict(factors(spark, matrices).select("key", principal_axes("factor", 3)).collect())

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tenorline.errors import InputError
@@ -63,10 +62,9 @@ def test_null_and_nan_are_told_apart(spark):
     assert applied(spark, numbers.is_finite("x"), values, "double") == [False, False, False, True]
 
 
-def test_amounts_keep_fifteen_decimals_and_never_overflow_silently(spark):
-    assert_maps(spark, numbers.to_amount("x"), {None: 0, NAN: 0, 2 / 3: Decimal("0.666666666666667")}, "double")
-    with pytest.raises(ArithmeticException):
-        applied(spark, numbers.to_amount("x"), [1e13], "double")
+def test_amounts_keep_fifteen_decimals_and_are_null_if_they_do_not_fit(spark):
+    amounts = {None: 0, NAN: 0, 2 / 3: Decimal("0.666666666666667"), 1e13: None, -INF: None}
+    assert_maps(spark, numbers.to_amount("x"), amounts, "double")
 
 
 def test_ranks_use_exact_arithmetic(spark):

@@ -1,6 +1,7 @@
 """The hedge model on a worked example, and the steps of its job."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from tenorline.errors import InputError
 from tenorline.plans.hedge import diagnostics, exposure
 from tenorline.plans.hedge.job import run_hedge_at_risk
 from tenorline.plans.hedge.model import HedgeModel
+from tenorline.plans.hedge.reduction import scenario_clusters
 from tenorline.plans.hedge.review import at_risk_by_quarter
 from tenorline.plans.hedge.settings import CURRENCY, HedgeSettings
 from tenorline.sources.tables import Tables
 from tests.builders import LATE, QUARTER_END, RUN_DATE, STAMP, hedge_sources, raw
-from tests.support import fail_once, physical_plan, rows, stored_files
+from tests.support import fail_once, physical_plan, rows, stored_files, written_plans
 
 STAGE_ROWS = {"partial_dv01": 10, "scenario_losses": 100, "reporting_losses": 80, "loss_percentiles": 4}
 REPORT = [
@@ -46,6 +48,38 @@ def test_a_stopped_job_resumes_and_gives_the_worked_example(spark, sources, tmp_
     assert "has no rows" not in caplog.text
 
 
+def test_a_resumed_job_ignores_later_loads_and_records_its_confidence(spark, sources, tmp_path, monkeypatch):
+    fail_once(monkeypatch, "reporting_losses")
+    with pytest.raises(OSError):
+        run_hedge_at_risk(Tables(spark, sources), str(tmp_path), RUN_DATE, load_ts=STAMP)
+    later = raw(spark, "rate_shocks", "currency tenor scenario shocks", [("USD", 1.0, 1, 9.0)], ingestion_ts=LATE)
+    tables = Tables(spark, sources | {"rate_shocks": sources["rate_shocks"].union(later)})
+    with pytest.raises(InputError, match="started with {'confidence': 0.95}"):
+        run_hedge_at_risk(tables, str(tmp_path), RUN_DATE, HedgeSettings(confidence=0.99), load_ts=STAMP)
+    assert run_hedge_at_risk(tables, str(tmp_path), RUN_DATE, load_ts=STAMP).report.collect() == REPORT
+    assert spark.read.parquet(str(tmp_path / "loss_percentiles")).first().confidence == 0.95
+
+
+def test_the_job_scans_the_shocks_twice_and_leaves_no_scratch_table(spark, small_dir, tmp_path, monkeypatch):
+    shared, plans = Path(spark.conf.get("spark.checkpoint.dir")), written_plans(monkeypatch)
+    before = stored_files(shared)
+    run = run_hedge_at_risk(Tables.in_folder(spark, small_dir), str(tmp_path), RUN_DATE, report_gaps=True)
+    assert "".join(plans).count("/rate_shocks.parquet") == 2
+    assert stored_files(shared) == before and run.report.count() > 0
+
+
+def test_any_number_of_currencies_is_clustered_and_every_borrower_named(spark, sources, tmp_path, caplog):
+    extra = [("derivatives", "GH_02", f"X{number:04d}", 1.0, 1.0) for number in range(1001)]
+    columns = "feed program_code security_currency dv01_12m dv01_24m"
+    sources["dv01_positions"] = sources["dv01_positions"].union(raw(spark, "dv01_positions", columns, extra))
+    broken = raw(spark, "rate_shocks", "currency tenor scenario shocks", [("CAD", 1.0, 21, float("nan"))])
+    sources["rate_shocks"] = sources["rate_shocks"].union(broken)
+    assert scenario_clusters(model_of(spark, sources), unsettled_share=0).where("is_representative").count() == 8
+    assert "1 NaN or infinite losses count as 0" in caplog.text
+    run_hedge_at_risk(Tables(spark, sources), str(tmp_path), RUN_DATE)
+    assert caplog.text.count("('rate_shocks', 'X") == 1001
+
+
 def test_the_direct_job_reports_its_gaps(spark, sources, tmp_path, caplog):
     sources["rate_shocks"] = sources["rate_shocks"].where("NOT (currency = 'CAD' AND tenor = 2)")
     sources["average_shocks"] = sources["average_shocks"].withColumn("currency", F.lit("CAD"))

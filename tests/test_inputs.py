@@ -96,6 +96,13 @@ def test_separate_position_feeds_may_have_different_tenors(spark):
         Tables(spark, {"dv01_positions": feeds | {"bonds": feeds["bonds"].drop("legal_id")}}).read("dv01_positions")
 
 
+def test_feeds_may_spell_a_tenor_differently_but_one_feed_may_not_repeat_it(spark):
+    feeds = {name: raw(spark, "dv01_positions", name, [(252.0,)]) for name in ("12M", "dv01_12m")}
+    assert rows(Tables(spark, {"dv01_positions": feeds}).read("dv01_positions").select("12m")) == [(252,), (252,)]
+    with pytest.raises(InputError, match="two columns for one tenor"):
+        Tables(spark, {"dv01_positions": raw(spark, "dv01_positions", "12M dv01_12m", [])}).read("dv01_positions")
+
+
 def test_later_loads_are_invisible_at_a_past_moment(spark):
     tables = Tables(spark, {"fx_rates": raw(spark, "fx_rates", "ingestion_ts", [(EARLY,), (STAMP,), (LATE,)])})
     assert loads.high_watermark(tables.as_known_at(STAMP).read("fx_rates")) == STAMP

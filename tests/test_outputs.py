@@ -12,7 +12,7 @@ from tenorline.runtime.concurrency import OnDemand, concurrently, once
 from tenorline.runtime.folders import Folder
 from tenorline.runtime.scratch import materialize, scratch_tables, shared_folder
 from tenorline.sources.current import CurrentTable
-from tenorline.sources.outputs import Audit, LoadTable, StageStore, stamp_id
+from tenorline.sources.outputs import Audit, DailyLoads, LoadTable, StageStore, stamp_id
 from tests.builders import EARLY, LATE, QUARTER_END, RUN_DATE, STAMP
 from tests.support import fail_once, rows, stored_files
 
@@ -125,3 +125,13 @@ def test_all_steps_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(time.sleep(0.1)))
     assert finished
+
+
+def test_reading_a_day_opens_no_file_of_another(spark, tmp_path):
+    table = DailyLoads(spark, str(tmp_path), "load_day date, value int")
+    for load_id, days in {"a": [RUN_DATE, None], "b": [RUN_DATE], "c": [None]}.items():
+        batch = literal_table(spark, [(day, ord(load_id)) for day in days], table.schema)
+        touched = [table.append_days(batch, "load_day", load_id) for _ in range(2)]
+    assert rows(table.read_days(touched[1], lambda load_id: load_id < "c")) == [(None, ord("a"))]
+    dated = table.read_days([str(RUN_DATE)], lambda load_id: True)
+    assert dated.count() == 2 and all(f"day={RUN_DATE}" in file for file in dated.inputFiles())

@@ -7,14 +7,16 @@ import pytest
 from tenorline.errors import GrainError, InputError
 from tenorline.plans.capital.job import STAGES
 from tenorline.plans.warehouse.close import FACT_TABLE, close_summary, run_daily_close
-from tenorline.plans.warehouse.dimensions import Dimensions
+from tenorline.plans.warehouse.dimensions import DIMENSION_NAMES, Dimensions
 from tenorline.plans.warehouse.facts import FACT_SCHEMA
 from tenorline.plans.warehouse.publish import publish_capital
+from tenorline.plans.warehouse.reconcile import reconcile_facts
+from tenorline.plans.warehouse.setup import WAREHOUSE_TABLES, set_up_warehouse
 from tenorline.sources.jdbc import JdbcTable
-from tenorline.sources.outputs import LoadTable, stamp_id
+from tenorline.sources.outputs import LoadTable, Outputs, stamp_id
 from tenorline.sources.tables import Tables
 from tests import builders
-from tests.builders import DAY_1, DAY_2, EARLY, LATE, RUN_DATE, STAMP, capital_load, raw
+from tests.builders import DAY_1, DAY_2, EARLY, LATE, QUARTER_END, RUN_DATE, STAMP, capital_load, raw
 from tests.support import fail_once, rows, stored_files
 
 SHOWN = ("forecast_date_key", "reporting_date_key", "portfolio_key", "risk_type_key", "currency_key", "load_ts")
@@ -48,6 +50,28 @@ def test_publication_to_a_database(spark, sources):
     runs = [publish_capital(Tables(spark, sources), capital, target, before=cutoff) for cutoff in (LATE, None, None)]
     assert runs == [True, True, False]
     assert rows(target.read().select(*SHOWN)) == PUBLISHED
+    assert target.holds("load_ts", STAMP) and not target.holds("load_ts", EARLY)
+
+
+def test_the_high_water_mark_needs_no_fact_file(spark, sources, tmp_path, monkeypatch):
+    publish_capital(Tables(spark, sources), capital_load(spark, DAY_1, STAMP), str(tmp_path))
+    monkeypatch.delattr(LoadTable, "read_paths")
+    assert publish_capital(Tables(spark, sources), capital_load(spark, DAY_2, LATE), str(tmp_path))
+    facts = LoadTable(spark, str(tmp_path))
+    assert facts.high_watermark("load_ts") == LATE and not facts.holds("load_ts", EARLY)
+
+
+def test_reconciliation_recovers_a_skipped_load_once(spark, sources, tmp_path, monkeypatch):
+    tables, late = Tables(spark, sources), capital_load(spark, DAY_2, LATE)
+    publish_capital(tables, late, LoadTable(spark, str(tmp_path), FACT_SCHEMA, "reconciled_facts"))
+    capital = capital_load(spark, DAY_1, STAMP).union(late)
+    fail_once(monkeypatch, tmp_path.name)
+    with pytest.raises(OSError):
+        reconcile_facts(tables, capital, "reconciled_facts")
+    for status in ("recovered", "published"):
+        loads = [(STAMP, DAY_1, status, 1, -80, 1, -80, 1), (LATE, DAY_2, "published", 1, -80, 1, -80, 1)]
+        assert rows(reconcile_facts(tables, capital, "reconciled_facts")) == loads
+    assert rows(spark.table("reconciled_facts").select(*SHOWN)) == PUBLISHED
 
 
 def test_a_repeated_member_can_be_made_to_fail_publication(spark, sources, tmp_path):
@@ -88,6 +112,39 @@ def test_a_close_resumes_on_the_loads_that_it_started_with(spark, sources, tmp_p
     assert dict(loads.collect()) == dict.fromkeys([*STAGES, FACT_TABLE], 1)
 
 
+def test_a_close_that_was_overtaken_still_publishes_its_facts_once(spark, sources, tmp_path):
+    def close(day, **options):
+        return run_daily_close(Tables(spark, sources), str(tmp_path), RUN_DATE, day, **options).ingestion_ts
+
+    stamps = [close(DAY_1, stop_after="curve_moves"), close(DAY_2)]
+    assert [close(DAY_1), close(DAY_1)] == [stamps[0]] * 2
+    facts = spark.read.parquet(str(tmp_path / FACT_TABLE)).selectExpr("load_ts", "round(post_adjusted_amount)")
+    assert rows(facts) == list(zip(stamps, [-84, -80]))
+
+
+def test_the_warehouse_closes_against_separate_dimensions_under_catalog_names(spark, sources, tmp_path):
+    members = [(40, "ZWD", EARLY), (7, None, STAMP), (7, None, STAMP)]
+    currencies = raw(spark, "dim_members", "member_key member_name ingestion_ts", members, dim_name="currency")
+    sources["dim_members"] = sources["dim_members"].union(currencies)
+    names, locations = {table: f"set_up_{table}" for table in WAREHOUSE_TABLES}, {"capital": str(tmp_path / "apart")}
+    outputs = Outputs(str(tmp_path / "root"), locations=locations, names=names)
+    usage = rows(set_up_warehouse(Tables(spark, sources), outputs, RUN_DATE))
+    assert usage == [
+        ("currency", None, None, 7, 7, 0),
+        ("currency", "CAD", None, None, 41, 1),
+        ("date", None, QUARTER_END, 1, 1, 1),
+        ("date", None, DAY_1, 2, 2, 0),
+        ("date", None, DAY_2, 3, 3, 1),
+        ("portfolio", "Alpha", None, 11, 11, 1),
+        ("risk_type", "Interest Rate Risk", None, 3, 3, 1),
+    ]
+    assert all(f"{name}_key" in spark.table(f"set_up_dim_{name}").columns for name in DIMENSION_NAMES)
+    assert all(not spark.table(names[stage]).isEmpty() for stage in STAGES) and stored_files(tmp_path / "apart")
+    files = stored_files(tmp_path)
+    assert rows(set_up_warehouse(Tables(spark, sources), outputs, RUN_DATE)) == usage
+    assert stored_files(tmp_path) == files
+
+
 def test_a_close_checks_the_dimensions_before_it_writes(spark, sources, tmp_path):
     sources["dim_members"] = sources["dim_members"].drop("member_key")
     with pytest.raises(InputError, match="dim_members lacks"):
