@@ -1,5 +1,6 @@
 """An LSH forest (Bawa et al., 2005) as one distributed sort: each tree is an order of MinHash labels."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ class Forest:
     """A label is its tree's number and ``max_depth`` min-hashes; labels with a common prefix form a region.
 
     Regions start at ``min_depth`` and deepen until they hold at most ``region_size`` documents. Two sets of
-    similarity s share no region with probability (1 - s ** min_depth) ** trees, by default 8e-7 at s = 0.85.
+    similarity s share no region with probability (1 - s ** min_depth) ** trees.
     """
 
-    trees: int = 24
+    trees: int
     min_depth: int = 5
     max_depth: int = 10
     region_size: int = 8
@@ -28,6 +29,15 @@ class Forest:
         if not (0 < self.trees <= 256 and 0 < self.min_depth <= self.max_depth and self.region_size > 1):
             raise ValueError(f"{self} needs 1 to 256 trees, ordered positive depths and regions of at least two")
 
+    @classmethod
+    def for_similarity(cls, similarity: float, miss_probability: float = 1e-6) -> "Forest":
+        """The fewest trees that miss a pair of this similarity so rarely. Lower similarities start less deep."""
+        if not 0.3 <= similarity <= 1:
+            raise ValueError("The similarity must lie between 0.3 and 1")
+        min_depth = max(depth for depth in range(1, cls.min_depth + 1) if similarity**depth >= 0.25)
+        miss_per_tree = max(1 - similarity**min_depth, miss_probability)
+        return cls(math.ceil(math.log(miss_probability, miss_per_tree)), min_depth)
+
     @property
     def label_bytes(self) -> int:
         return 1 + 2 * self.max_depth

@@ -31,16 +31,16 @@ SET_SCHEMA = "doc_id long, size long, shingles array<long>, parity array<long>"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, percent: int = 85, shingle_words: int = 5, forest: Forest = Forest()
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, forest: Forest | None = None
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets share at least ``percent`` of their union. ``component_id`` is the smallest id
     that links lead to, and that document is the one kept. Words are runs of characters other than ASCII white space,
     with A to Z lower-cased. A shorter text than one shingle is a single shingle; a null or wordless one has none and
-    is linked with nothing. For a lower ``percent``, give the forest more trees or less depth.
+    is linked with nothing. The default forest misses one in a million of the pairs that are just similar enough.
     """
-    texts = byte_texts(docs)
+    texts, forest = byte_texts(docs), forest or Forest.for_similarity(percent / 100)
 
     def sketch(chunk: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(chunk["text"], shingle_words)

@@ -63,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at 85% similarity, and whether it is the one that stays."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,13 @@ def smallest_reachable(nodes, links) -> dict[int, int]:
     return labels
 
 
-def compare_all_pairs(texts: dict[int, str | None]) -> dict[int, dict]:
+def compare_all_pairs(texts: dict[int, str | None], percent: int) -> dict[int, dict]:
     sets = {}
     for doc_id, text in texts.items():
         own = [word.lower() for word in split_words(text)]
         sets[doc_id] = {tuple(own[start : start + 5]) for start in range(max(len(own) - 4, bool(own)))}
     overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
-    links = [(a, b) for a, b, both in overlaps if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both)]
+    links = [(a, b) for a, b, n in overlaps if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     roots = smallest_reachable(sets, links)
     return {i: {"n_shingles": len(sets[i]), "component_id": roots[i], "kept": roots[i] == i} for i in sets}
 
@@ -44,10 +44,11 @@ def families() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(max_depth=5, region_size=2)], ids=["default", "always crowded"])
-def test_groups_equal_those_of_comparing_all_pairs(spark, forest):
+@pytest.mark.parametrize("percent, forest", [(85, None), (80, None), (85, Forest(24, max_depth=5, region_size=2))])
+def test_groups_equal_those_of_comparing_all_pairs(spark, percent, forest):
     texts = with_odd_texts(families())
-    assert by_id(near_duplicate_groups(documents(spark, texts), forest=forest)) == compare_all_pairs(texts)
+    groups = near_duplicate_groups(documents(spark, texts), percent, forest=forest)
+    assert by_id(groups) == compare_all_pairs(texts, percent)
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -55,7 +56,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_forest_proposes_few_pairs_in_a_large_group_and_none_between_strangers(spark):
-    group, forest = 1500, Forest()
+    group, forest = 1500, Forest.for_similarity(0.85)
     texts = [" ".join(edited(words(1, 200), 1, seed)) for seed in range(group)] + [prose(n, 99) for n in range(2, 99)]
     signatures = forest.signatures(ShingleSets.of(text_column(texts), 5)).to_pylist()
     sketches = literal_table(spark, enumerate(signatures), "doc_id long, signature binary")
