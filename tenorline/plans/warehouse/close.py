@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tenorline.functions.dates import parse_date
 from tenorline.operators.quality import require_rows
 from tenorline.operators.reshape import literal_table, union_feeds, union_labelled
+from tenorline.plans.capital.backfill import CAPITAL_SCHEMA
 from tenorline.plans.capital.job import STAGES, open_forecast, store_stages
 from tenorline.plans.capital.settings import CapitalSettings
 from tenorline.plans.warehouse.dimensions import dimension_members
 from tenorline.plans.warehouse.facts import FACT_LOAD_TS, FACT_SCHEMA
 from tenorline.plans.warehouse.publish import FactTarget, fact_target, publish_rows
-from tenorline.sources.outputs import Audit, LoadTable, Outputs
+from tenorline.sources.outputs import Audit, LoadTable, Outputs, StageStore, stamp_id
 from tenorline.sources.schemas import LOAD_TS
 from tenorline.sources.tables import Tables
 
@@ -42,16 +43,10 @@ def run_daily_close(
     run_id = f"close_{parse_date(run_date, 'run date')}_{day}"
     require_rows({"dim_members": dimension_members(tables)})
     model, store = open_forecast(tables, outputs, run_id, run_date, forecast_date, settings)
-    run = store_stages(model, store, stop_after or STAGES[-1])
+    store_stages(model, store, stop_after or STAGES[-1])
     if stop_after is None:
-        target = fact_target(spark, facts or outputs.table(spark, FACT_TABLE, FACT_SCHEMA))
-        if not target.holds(FACT_LOAD_TS, run.audit.ingestion_ts):
-            capital = run.stages["capital"].withColumns(run.audit.columns())
-            if not publish_rows(tables, capital, target):
-                target.append(literal_table(spark, [], FACT_SCHEMA), "empty")
-        elif isinstance(target, LoadTable) and target.name:
-            target.register(target.name)
-    return run.audit
+        _publish_once(tables, store, fact_target(spark, facts or outputs.table(spark, FACT_TABLE, FACT_SCHEMA)))
+    return store.audit
 
 
 def close_summary(spark: SparkSession, output: str | Outputs) -> DataFrame:
@@ -66,3 +61,14 @@ def close_summary(spark: SparkSession, output: str | Outputs) -> DataFrame:
     return rows.groupBy("table_name").agg(
         F.count("stamp").alias("row_count"), F.count_distinct("stamp").alias("load_count")
     )
+
+
+def _publish_once(tables: Tables, store: StageStore, facts: FactTarget) -> None:
+    stamp = store.audit.ingestion_ts
+    if not facts.holds(FACT_LOAD_TS, stamp):
+        capital = store.outputs.table(tables.spark, "capital", CAPITAL_SCHEMA).read([stamp_id(stamp)])
+        if not publish_rows(tables, capital, facts):
+            # Readers should find the table even if no portfolio has capital.
+            facts.append(literal_table(tables.spark, [], FACT_SCHEMA), "empty")
+    elif isinstance(facts, LoadTable) and facts.name:
+        facts.register(facts.name)

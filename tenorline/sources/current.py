@@ -2,9 +2,11 @@
 
 Each update is one more load that holds the complete new content of the partitions it touches, and readers take every
 partition from its latest load. An update is therefore atomic, repeating it changes nothing, and it never destroys
-the state that it was computed from.
+the state that it was computed from. A small index per update says where each partition is, so that nobody has to list
+the earlier loads.
 """
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +52,8 @@ class CurrentTable:
         """Replace the partitions that occur in ``rows``, or the ``complete`` table, and return what is stored."""
         load_id = self._versions().get(version, f"{version:012d}{COMPLETE if complete else ''}")
         self._loads.append(rows.select("*", self._partition), load_id, [PART])
+        if not (index := self._index(version)).exists():
+            index.write_text(json.dumps(self._holders(before=version + 1)))
         return self._loads.read([load_id])
 
     def merge(
@@ -64,17 +68,24 @@ class CurrentTable:
 
     def _sources(self, partitions: Collection[str] | None, before: int | None) -> dict[str, str]:
         """The folder of the latest load that holds each partition."""
+        holders = self._holders(before).items()
+        return {name: self._loads.load_path(load) for name, load in holders if partitions is None or name in partitions}
+
+    def _holders(self, before: int | None) -> dict[str, str]:
+        """Each partition's latest load id. A load is listed only if its update has not yet written its index."""
         found: dict[str, str] = {}
         for version, load_id in reversed(self._versions().items()):
             if before is not None and version >= before:
                 continue
-            load = Folder(self.spark, self._loads.load_path(load_id))
-            for name in load.names(f"{PART}="):
-                if partitions is None or name in partitions:
-                    found.setdefault(name, load.path)
-            if load_id.endswith(COMPLETE) or (partitions is not None and len(found) == len(partitions)):
+            if (index := self._index(version)).exists():
+                return json.loads(index.read_text()) | found
+            found = dict.fromkeys(Folder(self.spark, self._loads.load_path(load_id)).names(f"{PART}="), load_id) | found
+            if load_id.endswith(COMPLETE):
                 break
         return found
 
+    def _index(self, version: int) -> Folder:
+        return self._loads.folder / f"_index/{version:012d}.json"
+
     def _versions(self) -> dict[int, str]:
         return {int(load_id.removesuffix(COMPLETE)): load_id for load_id in self._loads.load_ids()}

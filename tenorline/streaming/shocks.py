@@ -70,7 +70,8 @@ class ScenarioLossStream:
             cells = load_at(curves, now.stamp).groupBy(*_COVERAGE, "scenario")
             return cells.agg(vector_min("shocks", len(months)).alias("shocks"))
 
-        routed = scenarios.with_source_currency(pools, coverage, settings.fallback_currency, "shock_currency")
+        covered = scenarios.covered_currencies(coverage)
+        routed = scenarios.with_source_currency(pools, covered, settings.fallback_currency, "shock_currency")
         touched, routes = concurrently(
             self.spark,
             lambda: self._curves.merge(load_at(arrived, now.stamp), batch_id, combine),

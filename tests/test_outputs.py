@@ -135,3 +135,12 @@ def test_reading_a_day_opens_no_file_of_another(spark, tmp_path):
     assert rows(table.read_days(touched[1], lambda load_id: load_id < "c")) == [(None, ord("a"))]
     dated = table.read_days([str(RUN_DATE)], lambda load_id: True)
     assert dated.count() == 2 and all(f"day={RUN_DATE}" in file for file in dated.inputFiles())
+
+
+def test_a_current_table_is_read_without_listing_its_past_updates(spark, tmp_path, monkeypatch):
+    table, listed, names = CurrentTable(spark, str(tmp_path), SCHEMA, F.col("key")), [], Folder.names
+    for version, key in enumerate("aba"):
+        table.replace(literal_table(spark, [(key, version)], SCHEMA), version)
+    monkeypatch.setattr(Folder, "names", lambda folder, prefix: listed.append(folder.path) or names(folder, prefix))
+    assert rows(table.read()) == [("a", 2), ("b", 1)]
+    assert listed == [str(tmp_path)]
