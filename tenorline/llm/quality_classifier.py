@@ -32,7 +32,8 @@ RANK_BINS = 1000
 PRIOR_ERROR_PROBABILITY = 0.1
 STEPS = 400
 LEARNING_RATE = 0.1
-WEIGHT_DECAY = 1e-3
+# The penalty on squared weights, in units of one trusted row's loss.
+WEIGHT_DECAY = 0.2
 
 # From the predicted probabilities of the trusted and the unlabelled rows to the risk's slope in each row's logit.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -40,7 +41,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of ``FEATURES``, and the share of good documents that it assumes."""
+    """A logistic model of ``FEATURES``, and the share of good documents that was estimated."""
 
     weights: tuple[float, ...] = (0.0,) * len(FEATURES)
     bias: float = 0.0
@@ -79,7 +80,9 @@ def fit_quality_model(signals: DataFrame, sample_rows: int) -> QualityModel:
     unlabelled = _sample(signals, sample_rows)
     ranking = QualityModel(*_minimise(positives, unlabelled, lambda trusted, mixed: (trusted - 1, mixed)))
     prior = estimate_prior(signals, ranking.score())
-    return QualityModel(*_minimise(positives, unlabelled, non_negative_risk_slopes(prior)), prior)
+    # Too high a prior lets that share of bad rows pass at no risk, so it is lowered by its sampling error.
+    cautious = prior * (1 - (len(positives) + 3) ** -0.5)
+    return QualityModel(*_minimise(positives, unlabelled, non_negative_risk_slopes(cautious)), prior)
 
 
 def estimate_prior(signals: DataFrame, rank: Column) -> float:
@@ -96,15 +99,16 @@ def estimate_prior(signals: DataFrame, rank: Column) -> float:
 
 
 def non_negative_risk_slopes(prior: float) -> Slopes:
-    """Slopes of ``prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted))`` under the logistic loss."""
+    """Slopes of ``prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted))``.
 
-    def loss_as_bad(probabilities: np.ndarray) -> float:
-        return -np.log(np.maximum(1 - probabilities, np.finfo(float).eps)).mean()
+    A row's loss is the probability given to the wrong class. It is bounded, so a few extreme rows cannot dominate.
+    """
 
     def slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if loss_as_bad(mixed) >= prior * loss_as_bad(trusted):
-            return np.full_like(trusted, -prior), mixed
-        return prior * (trusted - 1), np.zeros_like(mixed)
+        as_good = -prior * trusted * (1 - trusted)
+        if mixed.mean() >= prior * trusted.mean():
+            return 2 * as_good, mixed * (1 - mixed)
+        return as_good, np.zeros_like(mixed)
 
     return slopes
 
@@ -122,7 +126,7 @@ def _minimise(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) ->
     for step in range(1, STEPS + 1):
         per_row = slopes(*(0.5 + 0.5 * np.tanh(rows @ weights / 2) for rows in sides))
         gradient = sum(slope @ rows / len(rows) for slope, rows in zip(per_row, sides))
-        gradient[:-1] += WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += WEIGHT_DECAY / len(positives) * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         weights -= LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
