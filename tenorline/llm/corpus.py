@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorline.operators.sizing import broadcast_if_small
+from tenorline.runtime.scratch import Materializer
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -39,6 +40,12 @@ def byte_texts(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "text").select("doc_id", text_bytes())
 
 
+def later_copies(rows: DataFrame, step: Materializer) -> DataFrame:
+    """The stored rows whose ``digest`` a document with a smaller id has too, with the smallest as ``first_id``."""
+    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    return rows.join(step(groups.where("copies > 1").drop("copies"), "originals"), "digest").where("doc_id > first_id")
+
+
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents listed in ``ids``, which is measured and so should be stored or cheap."""
     return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")

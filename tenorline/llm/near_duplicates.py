@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenorline.llm.arrays import binary_array, list_array
 from tenorline.llm.components import connected_components
-from tenorline.llm.corpus import byte_texts, only, without
+from tenorline.llm.corpus import byte_texts, later_copies, only, without
 from tenorline.llm.lsh_forest import Forest
 from tenorline.llm.shingles import PARITY_WORDS, ShingleSets
 from tenorline.llm.staging import steps, store
@@ -55,9 +55,7 @@ def near_duplicate_groups(
 
     with steps(docs.sparkSession) as step:
         sketches = step(map_chunks(texts, sketch, SKETCH_SCHEMA), "sketches")
-        firsts = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        copies = sketches.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "first_id")
-        copies = step(copies, "copies")
+        copies = step(later_copies(sketches.where("size > 0"), step).select("doc_id", "first_id"), "copies")
         proposals = step(forest.neighbours(without(sketches.where("size > 0"), copies)), "proposals")
         proposed = only(texts, proposals.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
         roots = _link(proposals, step(map_chunks(proposed, full_sets, SET_SCHEMA), "sets"), percent, step)
@@ -71,7 +69,7 @@ def _link(proposals: DataFrame, sets: DataFrame, percent: int, step: Materialize
     """The components of the confirmed links, as ``node`` and ``root``."""
     pairs = proposals.where("low < high")
     crowded = only(sets, proposals.where("low = high").select(F.col("low").alias("doc_id")))
-    postings = step(_with_hubs(step(_rare_shingles(crowded, percent), "prefixes"), percent), "postings")
+    postings = _with_hubs(_rare_shingles(crowded, percent, step), percent, step)
     to_hubs = postings.where(_may_link(percent, F.least("rest", "hub.rest"), F.col("size") + F.col("hub.size")))
     likeliest = pairs.groupBy("high").agg(F.max_by("low", F.struct("depth", "low")).alias("low"))
     tried = step(likeliest.unionByName(_ordered_pairs(to_hubs, "doc_id", "hub.doc_id")).distinct(), "tried")
@@ -108,25 +106,26 @@ def _parity_overlap(one: str, other: str, summed_sizes: Column) -> Column:
     return F.shiftright(summed_sizes - reduce(operator.add, differing), 1)
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingles(sets: DataFrame, percent: int, step: Materializer) -> DataFrame:
     """Each set's shingles that can be the rarest one it shares with a similar set.
 
     ``rest`` counts the set's shingles that are no rarer, and so bounds the overlap in that case.
     """
     entries = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1")
+    shared = step(entries.groupBy("shingle").count().where("count > 1"), "shared")
     rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("long")
     ranked = entries.join(shared, "shingle").select("shingle", "doc_id", "size", rest.alias("rest"))
-    return ranked.where(100 * F.col("rest") >= percent * F.col("size"))
+    return step(ranked.where(100 * F.col("rest") >= percent * F.col("size")), "prefixes")
 
 
-def _with_hubs(postings: DataFrame, percent: int) -> DataFrame:
+def _with_hubs(postings: DataFrame, percent: int, step: Materializer) -> DataFrame:
     """Add each shingle's ``hub``, its most typical holder, and drop holders that even its smallest cannot match."""
     rarer = (F.col("size") - F.col("rest")).alias("rarer")
     hubs = postings.groupBy("shingle").agg(
         F.min(F.struct(rarer, "doc_id", "size", "rest")).alias("hub"), F.min("size").alias("smallest")
     )
-    return postings.join(hubs, "shingle").where(_may_link(percent, F.col("rest"), F.col("size") + F.col("smallest")))
+    matchable = _may_link(percent, F.col("rest"), F.col("size") + F.col("smallest"))
+    return step(postings.join(step(hubs, "hubs"), "shingle").where(matchable), "postings")
 
 
 def _crowded_pairs(postings: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
