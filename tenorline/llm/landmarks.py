@@ -20,6 +20,7 @@ PACKED_TEXT_BYTES = 2**23
 PICKED_TEXT_BYTES = 2**17
 LOCALLY_FREQUENT = 8
 RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("weight", "<i4")])
+SHARED_SCHEMA = "key long, doc_id long, start int, length int, total long"
 
 # From a chunk of texts to the text number, start, length and 64-bit key of each landmark.
 Picker = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -47,8 +48,9 @@ def shared_landmarks(texts: DataFrame, pick: Picker, text_bytes: int) -> DataFra
         starts, counts = runs(targets[order])
         return {"bucket": targets[order[starts]].astype(np.int32), "records": binary_array(records.take(order), counts)}
 
-    dealt = map_chunks(texts, deal, "bucket int, records binary", PACKED_TEXT_BYTES).repartitionById(buckets, "bucket")
-    return dealt.mapInArrow(_shared, "key long, doc_id long, start int, length int, total long")
+    # What is frequent depends on the chunk, so a task that is run again must get its rows in the same order.
+    dealt = map_chunks(texts.sortWithinPartitions("doc_id"), deal, "bucket int, records binary", PACKED_TEXT_BYTES)
+    return dealt.repartitionById(buckets, "bucket").mapInArrow(_shared, SHARED_SCHEMA)
 
 
 def _count_frequent(records: np.ndarray) -> None:
