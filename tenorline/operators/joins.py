@@ -15,7 +15,7 @@ from tenorline.functions import ColumnLike, as_column
 from tenorline.functions.conditions import all_of
 from tenorline.functions.text import normalize_text
 from tenorline.operators.reshape import literal_table, zero_fill
-from tenorline.operators.sizing import BROADCAST_BYTES, measured_bytes
+from tenorline.operators.sizing import BROADCAST_BYTES, row_bytes
 from tenorline.runtime.concurrency import concurrently
 from tenorline.runtime.session import task_count
 
@@ -154,9 +154,10 @@ def fan_out(
     counted for that, so pass stored or cheap frames.
     """
     spark = stream.sparkSession
-    size, pairs = concurrently(spark, lambda: measured_bytes(table), lambda: _pair_count(stream, table, keys))
-    tasks = max(task_count(spark), math.ceil(pairs / PAIRS_PER_TASK))
-    if size <= broadcast_bytes:
+    per_key = table.groupBy(*keys).agg(F.sum(row_bytes(table)).alias("_bytes"), F.count("*").alias("_rows"))
+    (size, partners), rows = concurrently(spark, per_key.agg(F.sum("_bytes"), F.max("_rows")).first, stream.count)
+    tasks = max(task_count(spark), math.ceil(rows * (partners or 0) / PAIRS_PER_TASK))
+    if (size or 0) <= broadcast_bytes:
         return join_on(stream.repartition(tasks, spread_by), F.broadcast(table), keys, nulls_match=True)
     salts = math.isqrt(BLOCKS_PER_TASK * tasks)
 
@@ -184,9 +185,5 @@ def pairs_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return both.select(*keys, (F.col("count") * F.col("_partners")).alias("count"))
 
 
-def _pair_count(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> int:
-    return pairs_per_key(left, right, keys).agg(F.sum("count")).first()[0] or 0
-
-
 def _key_pairs(keys: JoinKeys) -> dict[str, ColumnLike]:
     return dict(keys) if isinstance(keys, Mapping) else {name: name for name in keys}

@@ -123,3 +123,9 @@ def test_asof_join_matches_brute_force_across_years(spark):
     left = literal_table(spark, asked, "key string, day date")
     joined = asof_join(left, literal_table(spark, quotes, "key string, since date, rate int"), "day", "since", ["key"])
     assert sorted(rows(joined), key=str) == sorted(((*row, *in_force(*row)) for row in asked), key=str)
+
+
+def test_a_fan_out_gets_more_tasks_as_its_pairs_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    stream, table = (spark.range(n).selectExpr(f"id AS {name}", "id < 0 AS key") for name, n in [("a", 200), ("b", 6)])
+    assert joins.fan_out(stream, table, ["key"], "a").select(F.spark_partition_id()).distinct().count() == 12
