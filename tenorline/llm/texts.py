@@ -70,17 +70,21 @@ class Texts:
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
+    def among(self, members: np.ndarray) -> np.ndarray:
+        """Which bytes belong to a ``byte_class``."""
+        return np.frombuffer(self.data.tobytes().translate(members.tobytes()), bool)
+
     def byte_counts(self) -> np.ndarray:
         """How often each byte value occurs in each text."""
         cells = np.repeat(np.arange(len(self)) * 256, self.lengths) + self.data
         return np.bincount(cells, minlength=256 * len(self)).reshape(-1, 256)
 
-    def words(self, separators: np.ndarray = WHITE_SPACE) -> Words:
-        """The maximal runs of bytes that are not separators."""
-        inside = np.frombuffer(self.data.tobytes().translate((~separators).tobytes()), bool)
+    def words(self, separators: np.ndarray = WHITE_SPACE, cuts: np.ndarray | None = None) -> Words:
+        """The maximal runs of bytes that are not separators, divided further before the bytes at ``cuts``."""
+        inside = self.among(~separators)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.bounds] = False
+        joined[self.bounds if cuts is None else np.append(self.bounds, cuts)] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         counts = np.diff(np.searchsorted(starts, self.bounds))
         return Words(starts, ends, self.span_hashes(starts, ends - starts), owners(counts), counts)

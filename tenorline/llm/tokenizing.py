@@ -1,31 +1,36 @@
 """Turning chunks of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-from itertools import chain
+import string
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tenorline.llm.arrays import binary_array, bounds_of, ranges
-from tenorline.llm.texts import Texts
+from tenorline.llm.arrays import bounds_of, ranges
+from tenorline.llm.texts import Texts, Words, byte_class
 
 CACHED_TOKENS = 2**23
 WORDS_PER_CALL = 256
-SPACING_PROBE = " It's  2 o'clock,\tnaïve\r\nreader\v(again).\f\n"
+LETTERS, STOPS = byte_class(string.ascii_letters.encode()), byte_class(b".,;:!?")
+SPACING_PROBE = " It's  2 o'clock,\tnaïve\r\nreader\v(again).\f\nYes; see a.b, e.g.: why?! Oh!"
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without added special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after the other. Each distinct word
-    is then encoded once and remembered, up to ``CACHED_TOKENS`` ids in all.
+    If the tokenizer drops white space and parts letters from stops, which a probe shows, a text's ids are those of its
+    words one after the other. Each distinct word is then encoded once and remembered, up to ``CACHED_TOKENS`` ids.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids(SPACING_PROBE) == list(chain.from_iterable(map(self._ids, SPACING_PROBE.split())))
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[token for text, token in vocabulary.items() if suffix and text.endswith(suffix)]] = True
+        self.by_word = self._encodes_word_by_word()
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,20 +41,25 @@ class Encoder:
         if len(self._tokens) > CACHED_TOKENS:
             self._forget()
         texts = Texts(column)
-        words = texts.words()
+        words = _words(texts)
         hashes, kinds = np.unique(words.hashes, return_inverse=True)
         examples = np.empty(len(hashes), np.int64)
         examples[kinds] = np.arange(len(kinds))
         new = examples[self._hashes[np.searchsorted(self._hashes, hashes)] != hashes]
-        sizes = words.ends[new] - words.starts[new]
-        spellings = binary_array(texts.data[ranges(words.starts[new], sizes)], sizes).cast(pa.string())
-        self._learn(words.hashes[new], spellings.to_pylist())
+        self._learn(words.hashes[new], _spellings(texts, words.starts[new], words.ends[new]))
         entries = np.searchsorted(self._hashes, hashes)
         starts, counts = self._starts[entries][kinds], self._counts[entries][kinds]
         return self._tokens[ranges(starts, counts)], np.diff(bounds_of(counts)[bounds_of(words.counts)])
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encodes_word_by_word(self) -> bool:
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([SPACING_PROBE, *added])
+        texts = Texts(pa.array([probe]))
+        starts, ends, *_ = _words(texts)
+        return self._ids(probe) == list(chain.from_iterable(map(self._ids, _spellings(texts, starts, ends))))
 
     def _forget(self) -> None:
         # The last entry is a sentinel above all hashes.
@@ -58,14 +68,32 @@ class Encoder:
         self._tokens = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        tokens, counts = [self._tokens], np.zeros(len(words), np.int32)
-        for start in range(0, len(words), WORDS_PER_CALL):
-            part = words[start : start + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            tokens.append(np.array(encoding.ids, np.uint32))
-            counts[start : start + len(part)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(part))
+        order = np.argsort([word.isalpha() for word in words], kind="stable")
+        parts = [self._encode_words([words[i] for i in part]) for part in batched(order.tolist(), WORDS_PER_CALL)]
+        starts, counts = np.zeros((2, len(words)), np.int32)
+        counts[order] = np.concatenate([counts[:0], *(sizes for _, sizes in parts)])
+        starts[order] = len(self._tokens) + bounds_of(counts[order])[:-1]
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._tokens) + bounds_of(counts)[:-1])
+        self._starts = np.insert(self._starts, places, starts)
         self._counts = np.insert(self._counts, places, counts)
-        self._tokens = np.concatenate(tokens)
+        self._tokens = np.concatenate([self._tokens, *(tokens for tokens, _ in parts)])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids and how many each has. One text is cheaper than many, if its ids show where words end."""
+        if all(map(str.isalpha, words)):
+            tokens = np.array(self._ids(" ".join(words)), np.uint32)
+            if len(ends := np.flatnonzero(self._ends_word[tokens])) == len(words):
+                return tokens, np.diff(ends, prepend=-1)
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+
+def _words(texts: Texts) -> Words:
+    stops = np.flatnonzero(texts.among(STOPS))
+    return texts.words(cuts=stops[LETTERS[texts.data[stops - 1]]])
+
+
+def _spellings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    spaced = np.insert(texts.data[ranges(starts, ends - starts)], np.cumsum(ends - starts), ord(" "))
+    return spaced.tobytes().decode().split(" ")[:-1]

@@ -48,6 +48,19 @@ def test_the_encoder_agrees_with_the_tokenizer_while_it_learns_and_forgets(monke
         assert [ids.tolist() for ids in np.split(tokens, counts.cumsum()[:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def word_encoder() -> tokenizing.Encoder:
+    return tokenizing.Encoder(Tokenizer.from_file(WORD_TOKENIZER).to_str())
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text(st.sampled_from("asJé'.,! \n7\u030c") | st.characters(codec="utf-8")), min_size=1))
+def test_any_text_is_encoded_as_by_the_tokenizer(word_encoder, texts):
+    tokens, counts = word_encoder.encode(text_column(texts))
+    expected = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in np.split(tokens, counts.cumsum()[:-1])] == expected
+
+
 def test_a_store_returns_every_row_in_id_order(spark, tmp_path):
     texts = with_odd_texts([prose(seed, 20 * seed + 1) for seed in range(30)] + AWKWARD)
     store = write_token_store(documents(spark, texts), str(tmp_path / "store"), WORD_TOKENIZER, 2, shard_tokens=2000)
