@@ -13,6 +13,7 @@ from tenorline.llm.mixing import Mix, cyclic_weights, mix_sources
 from tenorline.llm.near_duplicates import near_duplicate_groups
 from tenorline.llm.quality_classifier import score_quality
 from tenorline.llm.quality_rules import apply_quality_rules
+from tenorline.llm.staging import store
 from tenorline.llm.token_store import write_token_store
 from tenorline.runtime.scratch import scratch_path
 
@@ -45,8 +46,8 @@ def production_mix(docs: DataFrame) -> Mix:
 def stored_token_digests(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store, by default to the scratch folder, and digest each document as read back from it."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = write_token_store(docs, path or scratch_path(docs.sparkSession, "tokens"), tokenizer_file, END_ID)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    tokens = write_token_store(docs, path or scratch_path(docs.sparkSession, "tokens"), tokenizer_file, END_ID)
+    return store(tokens.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")), "digests")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.runtime.scratch import Materializer, materialize, scratch_tables
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Free a write's shuffle files as soon as its table is complete, not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts exists in several copies outside the heap, in the JVM and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Compute a result that outlives its operator."""
-    with _dropping_shuffles(df.sparkSession):
+    with lean_settings(df.sparkSession):
         return materialize(df, label)
 
 
@@ -28,18 +33,20 @@ def steps(spark: SparkSession) -> Iterator[Materializer]:
     with scratch_tables(spark) as keep:
 
         def step(df: DataFrame, label: str) -> DataFrame:
-            with _dropping_shuffles(spark):
+            with lean_settings(spark):
                 return keep(df, f"{label}-{next(numbers)}")
 
         yield step
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files as soon as its table is complete, not at some garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``LEAN_SETTINGS`` to the actions in the block, and then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in LEAN_SETTINGS}
+    for name, value in LEAN_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

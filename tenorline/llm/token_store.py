@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tenorline.llm.arrays import binary_array, bounds_of
 from tenorline.llm.corpus import identified
 from tenorline.llm.grammar import Grammar, compress
+from tenorline.llm.staging import lean_settings
 from tenorline.llm.texts import chunks
 from tenorline.llm.tokenizing import Encoder
 
 SHARD_TOKENS = 2**19
-ENCODED_BYTES = 2**21
+ENCODED_BYTES = 2**20
 GRAMMAR = ("alphabet", "rules", "lengths", "sequence")
 SHARD_SCHEMA = (
     "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -61,7 +62,8 @@ def write_token_store(
     texts = identified(docs, "text").withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(write_part, SHARD_SCHEMA).withColumn("part", F.spark_partition_id())
-    shards.write.parquet(f"{path}/shards")
+    with lean_settings(spark):
+        shards.write.parquet(f"{path}/shards")
     store = TokenStore(spark, path)
     totals = store.raw_shards().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")

@@ -49,7 +49,8 @@ class Encoder:
         self._learn(words.hashes[new], _spellings(texts, words.starts[new], words.ends[new]))
         entries = np.searchsorted(self._hashes, hashes)
         starts, counts = self._starts[entries][kinds], self._counts[entries][kinds]
-        return self._tokens[ranges(starts, counts)], np.diff(bounds_of(counts)[bounds_of(words.counts)])
+        tokens = self._tokens[ranges(starts, counts)].astype(np.uint32)
+        return tokens, np.diff(bounds_of(counts)[bounds_of(words.counts)])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -65,7 +66,7 @@ class Encoder:
         # The last entry is a sentinel above all hashes.
         self._hashes = np.array([2**64 - 1], np.uint64)
         self._starts, self._counts = np.zeros((2, 1), np.int32)
-        self._tokens = np.zeros(0, np.uint32)
+        self._tokens = np.zeros(0, np.min_scalar_type(len(self._ends_word)))
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         order = np.argsort([word.isalpha() for word in words], kind="stable")
@@ -77,7 +78,7 @@ class Encoder:
         self._hashes = np.insert(self._hashes, places, hashes)
         self._starts = np.insert(self._starts, places, starts)
         self._counts = np.insert(self._counts, places, counts)
-        self._tokens = np.concatenate([self._tokens, *(tokens for tokens, _ in parts)])
+        self._tokens = np.concatenate([self._tokens, *(tokens for tokens, _ in parts)], dtype=self._tokens.dtype)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids and how many each has. One text is cheaper than many, if its ids show where words end."""
