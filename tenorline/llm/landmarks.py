@@ -11,15 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenorline.llm.arrays import binary_array, flat_bytes, ranges, runs
+from tenorline.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, runs
 from tenorline.llm.texts import Texts, chunks, map_chunks
 from tenorline.runtime.session import task_count
 
 BUCKET_TEXT_BYTES = 2**24
-PACKED_TEXT_BYTES = 2**23
+PACKED_TEXT_BYTES = 2**21
 PICKED_TEXT_BYTES = 2**17
 LOCALLY_FREQUENT = 8
-RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("weight", "<i4")])
+SIFTED_RECORDS = 2**21
+RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("weight", "<i8")])
 SHARED_SCHEMA = "key long, doc_id long, start int, length int, total long"
 
 # From a chunk of texts to the text number, start, length and 64-bit key of each landmark.
@@ -50,27 +51,52 @@ def shared_landmarks(texts: DataFrame, pick: Picker, text_bytes: int) -> DataFra
 
     # What is frequent depends on the chunk, so a task that is run again must get its rows in the same order.
     dealt = map_chunks(texts.sortWithinPartitions("doc_id"), deal, "bucket int, records binary", PACKED_TEXT_BYTES)
-    return dealt.repartitionById(buckets, "bucket").mapInArrow(_shared, SHARED_SCHEMA)
+    return dealt.repartitionById(buckets, "bucket").mapInArrow(sift_bucket, SHARED_SCHEMA)
+
+
+def sift_bucket(batches: Iterator[pa.RecordBatch], at_once: int = SIFTED_RECORDS) -> Iterator[pa.RecordBatch]:
+    """The shared landmarks of a bucket. Those of a hot key are passed on as they come, and do not pile up."""
+    held, fresh = [np.zeros(0, np.uint8)], 0
+    for batch in batches:
+        held.append(flat_bytes(batch["records"])[0])
+        fresh += len(held[-1]) // RECORD.itemsize
+        if fresh >= at_once:
+            records = _count_shared(held)
+            yield _as_rows(records[records["weight"] == 0])
+            held, fresh = [records[records["weight"] > 0].view(np.uint8)], 0
+    records = _count_shared(held)
+    yield _as_rows(records[records["weight"] != 1])
 
 
 def _count_frequent(records: np.ndarray) -> None:
-    """Move the weight of each frequent key to one record. Weight 0 marks the others as known to be shared."""
-    order = np.argsort(np.ascontiguousarray(records["key"]))
-    starts, counts = runs(records["key"][order])
-    starts, counts = starts[counts >= LOCALLY_FREQUENT], counts[counts >= LOCALLY_FREQUENT]
-    records["weight"][order[ranges(starts, counts)]] = 0
-    records["weight"][order[starts]] = counts
+    order, starts, counts = _by_key(records)
+    _gather_weights(records, order, starts[counts >= LOCALLY_FREQUENT], counts[counts >= LOCALLY_FREQUENT])
+
+
+def _count_shared(packed: list[np.ndarray]) -> np.ndarray:
+    """Take the records out of ``packed``, and gather the weights of the keys that are shared or frequent."""
+    records = np.concatenate(packed).view(RECORD)
+    packed.clear()
+    order, starts, counts = _by_key(records)
+    doc_ids = records["doc_id"][order]
+    shared = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
+    shared |= np.maximum.reduceat(records["weight"][order], starts) > 1
+    _gather_weights(records, order, starts[shared], counts[shared])
+    return records
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packed = [flat_bytes(batch["records"])[0] for batch in batches]
-    records = np.concatenate([np.zeros(0, np.uint8), *packed]).view(RECORD)
-    del packed
+def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(np.ascontiguousarray(records["key"]))
-    starts, counts = runs(records["key"][order])
-    doc_ids, weights = records["doc_id"][order], records["weight"][order]
-    several = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
-    shared, totals = np.zeros(len(records), bool), np.zeros(len(records), np.int64)
-    shared[order] = np.repeat(several | np.logical_or.reduceat(weights != 1, starts), counts)
-    totals[order[starts]] = np.add.reduceat(weights, starts, dtype=np.int64)
-    yield pa.record_batch({name: records[name][shared] for name in RECORD.names[:-1]} | {"total": totals[shared]})
+    return order, *runs(records["key"][order])
+
+
+def _gather_weights(records: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+    """Move the weight of each listed run to one of its records. Any weight but 1 thus marks a record as shared."""
+    members = order[ranges(starts, counts)]
+    totals = np.add.reduceat(records["weight"][members], bounds_of(counts)[:-1])
+    records["weight"][members] = 0
+    records["weight"][order[starts]] = totals
+
+
+def _as_rows(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([records[name].copy() for name in RECORD.names], names=[*RECORD.names[:-1], "total"])

@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tenorline.llm.exact_repeats import remove_repeats
+from tenorline.llm.landmarks import RECORD, sift_bucket
 from tenorline.llm.suffix_array import sort_suffixes
 from tests.llm.samples import by_id, documents, edited, prose, with_odd_texts, words
 
@@ -51,5 +53,15 @@ def test_salting_crowded_anchors_changes_nothing(spark, width):
     assert by_id(salted) == remember_every_string(texts, width)
 
 
+def test_a_bucket_passes_a_hot_key_on_without_holding_it():
+    hot, unique = ([(key or doc_id + 10, doc_id, 0, 0, 1) for doc_id in range(500)] for key in (1, None))
+    records = [(2, 7, 0, 0, 1), (3, 7, 0, 0, 1), *hot, *unique, (2, 8, 0, 0, 1), (3, 7, 9, 0, 1)]
+    batches = [pa.record_batch({"records": [part.tobytes()]}) for part in np.array_split(np.array(records, RECORD), 20)]
+    sifted = list(sift_bucket(iter(batches), at_once=50))
+    totals = pa.Table.from_batches(sifted).group_by("key").aggregate([("doc_id", "count"), ("total", "sum")])
+    assert sorted(tuple(row.values()) for row in totals.to_pylist()) == [(1, 500, 500), (2, 2, 2)]
+    assert max(map(len, sifted)) <= 51
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
