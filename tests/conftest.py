@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(folder / "shared"),
+        # Tests look for whole paths in plans.
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Toronto",

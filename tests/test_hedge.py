@@ -13,6 +13,7 @@ from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.reduction import scenario_clusters
 from tenorline.plans.hedge.review import at_risk_by_quarter
 from tenorline.plans.hedge.settings import CURRENCY, HedgeSettings
+from tenorline.runtime.scratch import scratch_path
 from tenorline.sources.tables import Tables
 from tests.builders import LATE, QUARTER_END, RUN_DATE, STAMP, hedge_sources, raw
 from tests.support import fail_once, physical_plan, rows, stored_files, written_plans
@@ -61,7 +62,7 @@ def test_a_resumed_job_ignores_later_loads_and_records_its_confidence(spark, sou
 
 
 def test_the_job_scans_the_shocks_twice_and_leaves_no_scratch_table(spark, small_dir, tmp_path, monkeypatch):
-    shared, plans = Path(spark.conf.get("spark.checkpoint.dir")), written_plans(monkeypatch)
+    shared, plans = Path(scratch_path(spark, "unused")).parent, written_plans(monkeypatch)
     before = stored_files(shared)
     run = run_hedge_at_risk(Tables.in_folder(spark, small_dir), str(tmp_path), RUN_DATE, report_gaps=True)
     assert "".join(plans).count("/rate_shocks.parquet") == 2
