@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorline.llm.arrays import GOLDEN, binary_array, bounds_of, owners, ranges, runs, window_minima
-from tenorline.llm.corpus import byte_texts, without
+from tenorline.llm.corpus import byte_texts, later_copies, without
 from tenorline.llm.excision import cut_spans
 from tenorline.llm.landmarks import shared_landmarks
 from tenorline.llm.staging import steps, store
 from tenorline.llm.suffix_array import sort_suffixes
 from tenorline.llm.texts import LOW_BYTES, Texts, map_chunks
 from tenorline.operators.sizing import broadcast_if_small
+from tenorline.runtime.scratch import Materializer
 
-PART_FRAGMENTS = 10_000
+PART_FRAGMENTS = 5_000
 CUT_BYTES = 2**17
 
 
@@ -40,9 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, part_fragments: int = P
     with steps(docs.sparkSession) as step:
         sized = texts.select("doc_id", F.length("text").cast("long").alias("end"), F.sha2("text", 256).alias("digest"))
         digests = step(sized.where(F.col("end") >= min_bytes), "digests")
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        copies = digests.join(firsts, "digest").where("doc_id > first_id")
-        copies = step(copies.select("doc_id", F.lit(0).alias("start"), "end"), "copies")
+        copies = step(later_copies(digests, step).select("doc_id", F.lit(0).alias("start"), "end"), "copies")
 
         text_bytes = digests.agg(F.sum("end")).first()[0] or 0
         anchors = step(shared_landmarks(without(texts, copies), partial(_anchors, min_bytes), text_bytes), "anchors")
@@ -51,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, part_fragments: int = P
         schema = "doc_id long, start long, end long, undecided binary"
         compared = step(parts.mapInArrow(partial(_compare_parts, min_bytes), schema), "compared")
         within_parts = compared.where("undecided IS NULL").drop("undecided")
-        spans = store(copies.union(within_parts).union(_across_parts(compared, min_bytes)), "repeats")
+        spans = store(copies.union(within_parts).union(_across_parts(compared, min_bytes, step)), "repeats")
     return cut_spans(texts, spans)
 
 
@@ -140,11 +139,11 @@ def _earliest_holders(texts: Texts, suffixes: np.ndarray, holders: np.ndarray, w
     return earliest
 
 
-def _across_parts(compared: DataFrame, width: int) -> DataFrame:
+def _across_parts(compared: DataFrame, width: int, step: Materializer) -> DataFrame:
     """The undecided prefixes that another part has in an earlier document."""
     offset = F.explode(F.sequence(F.lit(0), F.length("undecided") - width))
     prefixes = compared.where("undecided IS NOT NULL").withColumn("offset", offset)
     prefixes = prefixes.withColumn("prefix", F.substring("undecided", F.col("offset") + 1, width))
-    firsts = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("first_id"))
+    firsts = step(prefixes.groupBy("prefix").agg(F.min("doc_id").alias("first_id")), "first_prefixes")
     start = F.col("start") + F.col("offset")
     return prefixes.join(firsts, "prefix").where("doc_id > first_id").select("doc_id", start, start + width)
