@@ -5,21 +5,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 8
+VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """Uncompressed size of a row of scalars, text and arrays of numbers."""
-    sizes = [F.lit(FIELD_BYTES * (len(df.columns) + 1)).cast("bigint")]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(F.coalesce(F.array_size(field.name), F.lit(0)) * FIELD_BYTES)
-    return reduce(operator.add, sizes)
+    """Uncompressed size of a row, with all that is nested in it."""
+    return FIELD_BYTES + _struct_bytes(F.struct("*"), df.schema)
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -30,3 +25,24 @@ def measured_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure ``df`` and mark it, and any aggregate of it, for broadcast if it fits. Otherwise joins shuffle it."""
     return F.broadcast(df) if measured_bytes(df) <= BROADCAST_BYTES else df
+
+
+def _struct_bytes(value: Column, schema: StructType) -> Column:
+    variable = [field for field in schema if isinstance(field.dataType, VARIABLE_TYPES)]
+    sizes = (_content_bytes(value[field.name], field.dataType) for field in variable)
+    return reduce(operator.add, sizes, F.lit(FIELD_BYTES * len(schema)).cast("bigint"))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value of one of the ``VARIABLE_TYPES`` takes beyond its own field."""
+    if isinstance(kind, StructType):
+        return _struct_bytes(value, kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _content_bytes(F.map_entries(value), ArrayType(entry))
+    if not isinstance(kind, ArrayType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    size = F.array_size(value).cast("bigint") * FIELD_BYTES
+    if isinstance(kind.elementType, VARIABLE_TYPES):
+        size = F.aggregate(value, size, lambda total, item: total + _content_bytes(item, kind.elementType))
+    return F.coalesce(size, F.lit(0))

@@ -88,6 +88,14 @@ def test_long_text_counts_towards_a_measured_size(spark):
     assert measured_bytes(literal_table(spark, [("x" * 5000, [1.0] * 100)], "s string, a array<double>")) > 5800
 
 
+@pytest.mark.parametrize(
+    "value", ["binary(text)", "array(text, NULL)", "struct(text)", "array(struct(1, array(text)))", "map(1, text)"]
+)
+def test_bytes_and_nested_text_count_towards_a_measured_size(spark, value):
+    texts = literal_table(spark, [("x" * 5000,), (None,)], "text string")
+    assert 5000 < measured_bytes(texts.selectExpr(f"if(text IS NULL, NULL, {value}) AS value")) < 5200
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_fan_out_spreads_a_heavy_key_over_all_tasks(spark, limit, strategy):
     stream = [("USD" if scenario % 10 else None, scenario) for scenario in range(800)]
