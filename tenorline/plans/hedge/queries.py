@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenorline.functions.dates import quarter_end_before
 from tenorline.plans.defaults import RUN_DATE
-from tenorline.plans.hedge import diagnostics, exposure, overlay, proxy, reduction, review, scenarios, tail
+from tenorline.plans.hedge import diagnostics, exposure, overlay, proxy, reduction, review, scenarios, tail, walk
 from tenorline.plans.hedge.job import run_hedge_at_risk
 from tenorline.plans.hedge.model import HedgeModel
 from tenorline.plans.hedge.settings import CURRENCY, QUARTER, HedgeSettings
@@ -184,6 +184,12 @@ def hedge_at_risk_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.at_risk_by_quarter(Tables.in_folder(spark, data_dir))
 
 
+def hedge_at_risk_walk(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each currency's percentile loss, walked from the previous quarter by positions, FX rates, gamma and scenarios."""
+    closing = quarter_end_before(run_date)
+    return walk.at_risk_walk(Tables.in_folder(spark, data_dir), quarter_end_before(closing), closing)
+
+
 def hedge_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The percentile loss against the loss that actual curve moves have caused on each day since."""
     return review.backtest(_model(spark, data_dir, run_date))

@@ -306,6 +306,34 @@ SELECT DISTINCT effective_date FROM rate_shocks WHERE date_trunc('quarter', effe
 HEDGE_AT_RISK_BY_QUARTER_SQL = f"""{hedge_stages(_QUARTERS_ON_FILE)}
 SELECT *, lag(p95_ha) OVER (PARTITION BY security_currency ORDER BY quarter_end) AS previous_p95_ha FROM percentiles"""
 
+_WALK_STEPS = ("opening", "after_positions", "after_fx", "after_gamma", "closing")
+# Each dated table, its date column, the days from the quarter end to that date, and the step that moves it on.
+_WALKED_TABLES = (
+    ("dv01_positions", "inception_date", 1, 1),
+    ("fx_rates", "rate_date", 0, 2),
+    ("segment_gamma", "reporting_date", 0, 3),
+    ("rate_shocks", "effective_date", 0, 4),
+    ("average_shocks", "reporting_date", 0, 4),
+)
+
+
+def _walk_step(step: int) -> str:
+    """An ordinary run on tables whose rows for this step are all dated as the closing quarter's."""
+    opening = f"date_trunc('quarter', {QUARTER_END})::DATE - 1"
+    redated = (
+        f"""{table} AS (
+            SELECT * REPLACE ({QUARTER_END} + {days} AS {column}) FROM main.{table}
+            WHERE {column} = {opening if step < moves_at else QUARTER_END} + {days})"""
+        for table, column, days, moves_at in _WALKED_TABLES
+    )
+    return f"(WITH {', '.join(redated)} SELECT security_currency, {step} AS step, p95_ha FROM ({HEDGE_AT_RISK_SQL}))"
+
+
+HEDGE_AT_RISK_WALK_SQL = f"""
+SELECT security_currency,
+       {", ".join(f"min(p95_ha) FILTER (step = {step}) AS p95_{name}" for step, name in enumerate(_WALK_STEPS))}
+FROM ({" UNION ALL ".join(map(_walk_step, range(len(_WALK_STEPS))))}) GROUP BY ALL"""
+
 HEDGE_BACKTEST_SQL = f"""{_STAGES},
 curves AS {latest("par_curves", per="reporting_date")},
 moves AS (

@@ -40,6 +40,36 @@ def test_a_realised_loss_is_the_exposure_times_the_government_move(spark, tmp_pa
     assert realised == [(DAY_1, "CAD", 1, 50, 475, False), (DAY_2, "CAD", 1, 500, 475, True)]
 
 
+def test_the_walk_moves_one_input_at_a_time(spark, tmp_path):
+    opening, sources = date(2025, 12, 31), builders.hedge_sources(spark)
+    dates = dict.fromkeys(["rate_date", "effective_date", "reporting_date"], opening)
+    previous = {
+        "dv01_positions": (
+            "feed program_code legal_id security_currency dv01_12m dv01_24m",
+            [("liabilities", "GH_01", 1, "USD", 8.0, None), ("liabilities", "GH_01", 9, None, 1.0, None)],
+        ),
+        "fx_rates": ("currency_code bs_rate", [("USD", 1.0)]),
+        "rate_shocks": ("currency tenor scenario shocks", [("USD", 1.0, 1, 1.0)]),
+        "average_shocks": ("currency scenario avg_shocks", [("USD", "1", 2.0)]),
+        "segment_gamma": ("tam_segment_name currency_code ir_gamma", [("north", "USD", 1.0)]),
+    }
+    for name, layout in previous.items():
+        late_load = raw(spark, name, *layout, **dates, inception_date=date(2026, 1, 1), ingestion_ts=LATE)
+        sources[name] = sources[name].unionByName(late_load)
+    folder = write_tables(sources, tmp_path)
+    walked = hedge.hedge_at_risk_walk(spark, folder)
+    # Until the last step, CAD borrows the one USD scenario. CHF gets an FX rate only with the new quarter.
+    assert rows(walked.drop("p95_closing")) == [
+        (None, 0, None, None, None),
+        ("CAD", None, 200, 200, 200),
+        ("CHF", None, 0, 225, 225),
+        ("JPY", None, 0, 0, 0),
+        ("USD", 600 + 2, 300 + 2, 375 + 2, 375 + 16),
+    ]
+    quarters = hedge.hedge_at_risk_by_quarter(spark, folder).groupBy(CURRENCY).pivot("quarter_end").min("p95_ha")
+    assert rows(walked.select(CURRENCY, "p95_opening", "p95_closing")) == rows(quarters)
+
+
 def test_all_depths_of_the_rollup_agree_with_the_backfill(spark, small_dir):
     backfill = capital.capital_forecast_backfill(spark, small_dir)
     totals = dict(backfill.groupBy("forecast_date").sum("ir_ec_down").collect())
