@@ -2,7 +2,8 @@
 
 Quoted passages are hashed sentence by sentence, so a quote may be re-wrapped, trimmed or answered inline. Each
 sentence is joined to the message that wrote it, and the links give the reply tree. That tree is put in reading order
-by ranking its Euler tour, which takes a number of joins logarithmic in the longest thread and gathers no thread.
+within one row if the thread is short. Longer threads are never gathered: their Euler tours are ranked, which takes a
+number of joins logarithmic in the longest one.
 """
 
 from functools import reduce
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tenorline.llm.staging import steps, store
 from tenorline.operators.ordered import running
+from tenorline.operators.sizing import broadcast_if_small
 from tenorline.runtime.scratch import Materializer
 
 QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
-ATTRIBUTION = r"(?md)^[^\n]*\b(?:wrote|writes):[ \t]*+\n(?=[\n \t]*+>)"
+ATTRIBUTION = r"(?md)^(?:[^\n:]*+:)++(?<=\b(?:wrote|writes):)[ \t]*+\n(?=[\n \t]*+>)"
 SENTENCE_END = r"[.!?]++(?:\s|$)|\n"
 LAST_TURN = 2**63 - 1
 MESSAGE = ["conv_id", "key"]
+SHORT_THREAD = 64
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, short_thread: int = SHORT_THREAD) -> DataFrame:
     """For messages with ``conv_id``, ``turn``, ``role`` and ``text``: the same, without quotes and in reply order.
 
     ``quoted_turns`` has the original of each quote level that was found, outermost first, and ``reply_to`` is the
@@ -30,17 +33,22 @@ def link_replies(messages: DataFrame) -> DataFrame:
     message that answers none. Lines such as 'Kim wrote:' go with the quote that they introduce.
 
     Rows without ``conv_id`` are left out and equal rows count once. A null turn comes last, messages that share a
-    turn get a fixed order, a null text is empty and a null role stays null.
+    turn get a fixed order, a null text is empty and a null role stays null. ``short_thread`` bounds the messages
+    that are ordered in one row, and does not change the result.
     """
     rows = messages.select("conv_id", F.col("turn").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
     digest = F.xxhash64(F.isnull("role"), "role", "text")
     key = F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("turn"), digest.alias("digest"))
     with steps(messages.sparkSession) as step:
-        parsed = step(_parse(rows.where(F.col("conv_id").isNotNull()).distinct().withColumn("key", key)), "parsed")
+        parsed = step(_parse(rows.where(F.col("conv_id").isNotNull()).withColumn("key", key)), "parsed")
+        # Texts are shuffled only once their quotes are gone, and here only if some message repeats.
+        if not parsed.groupBy(*MESSAGE).count().where("count > 1").isEmpty():
+            parsed = step(parsed.distinct(), "parsed")
         links = parsed.select(*MESSAGE).join(_quoted_messages(parsed), MESSAGE, "left")
         links = step(links.withColumn("parent", F.get("quoted", 0)), "links")
         turns = F.transform("quoted", lambda quoted: F.nullif(quoted["turn"], F.lit(LAST_TURN)))
-        placed = parsed.join(links, MESSAGE).join(_reading_order(links.drop("quoted"), step), MESSAGE)
+        order = _reading_order(links.drop("quoted"), short_thread, step)
+        placed = parsed.join(links.join(order, MESSAGE), MESSAGE)
         placed = placed.withColumns({"quoted_turns": F.coalesce(turns, F.array()), "reply_to": F.get(turns, 0)})
         columns = ["conv_id", "position", "depth", "turn", "reply_to", "quoted_turns", "role", "text"]
         return store(placed.select(*columns), "replies")
@@ -99,17 +107,48 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
 
     Sentences meet their originals in an as-of join, so one that many messages share gives one row per quote.
     """
-    sentences = parsed.select(*MESSAGE, F.inline("sentences"))
+
+    def vote(traced: DataFrame) -> DataFrame:
+        votes = traced.where("level > 0 AND original IS NOT NULL").groupBy(*MESSAGE, "level", "original").sum("size")
+        winner = F.max_by("original", F.struct("sum(size)", "original")).alias("original")
+        by_level = F.sort_array(F.collect_list(F.struct("level", "original")))["original"].alias("quoted")
+        return votes.groupBy(*MESSAGE, "level").agg(winner).groupBy(*MESSAGE).agg(by_level)
+
+    sentences, order = parsed.select(*MESSAGE, F.inline("sentences")), ["key", F.desc("level")]
     last_writer = {"original": (F.max, F.when(F.col("level") == 0, F.col("key")))}
-    traced = running(sentences, ["conv_id", "hash"], ["key", F.desc("level")], last_writer)
-    votes = traced.where("level > 0 AND original IS NOT NULL").groupBy(*MESSAGE, "level", "original").sum("size")
-    winner = F.max_by("original", F.struct("sum(size)", "original")).alias("original")
-    by_level = F.sort_array(F.collect_list(F.struct("level", "original")))
-    return votes.groupBy(*MESSAGE, "level").agg(winner).groupBy(*MESSAGE).agg(by_level["original"].alias("quoted"))
+    return running(sentences, ["conv_id", "hash"], order, last_writer, partition_by=["conv_id"], then=vote)
+
+
+def _reading_order(links: DataFrame, short_thread: int, step: Materializer) -> DataFrame:
+    """Each message's ``position`` and ``depth`` in the forest given by ``parent``."""
+    long = links.groupBy("conv_id").count().where(F.col("count") > short_thread)
+    long = step(long.select("conv_id"), "long_threads")
+    if long.isEmpty():
+        return _sorted_paths(links)
+    long = broadcast_if_small(long)
+    toured = _ranked_tour(step(links.join(long, "conv_id", "left_semi"), "long_links"), step)
+    return _sorted_paths(links.join(long, "conv_id", "left_anti")).unionByName(toured)
+
+
+def _sorted_paths(links: DataFrame) -> DataFrame:
+    """Order short threads. A message's path lists its ancestors' numbers and its own, and paths sort as they read."""
+
+    def extend(paths: Column, message: Column) -> Column:
+        above = F.get(paths, (F.array_position("thread.key", message["parent"]) - 1).cast("int"))
+        return F.array_append(paths, F.array_append(F.coalesce(above, F.array()), F.size(paths)))
+
+    threads = links.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("key", "parent"))).alias("thread"))
+    paths = F.sort_array(F.aggregate("thread", F.array().cast("array<array<int>>"), extend))
+    return threads.select("*", F.posexplode_outer(paths).alias("position", "path")).select(
+        "conv_id",
+        F.get("thread.key", F.element_at("path", -1)).alias("key"),
+        F.col("position").cast("long"),
+        (F.size("path") - 1).cast("long").alias("depth"),
+    )
 
 
-def _reading_order(links: DataFrame, step: Materializer) -> DataFrame:
-    """Each message's ``position`` and ``depth`` in the forest given by ``parent``.
+def _ranked_tour(links: DataFrame, step: Materializer) -> DataFrame:
+    """Order threads of any length.
 
     A walk round a conversation enters and leaves each message once. Every such visit points to the one ``before``
     it, and doubling the pointers counts the ``entries`` and ``exits`` up to each visit.

@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenorline.llm.quotations import format_conversations, link_replies
@@ -11,14 +12,15 @@ from tests.llm.samples import CLASHING, prose
 from tests.support import rows
 
 
-def replies(spark, messages):
+def replies(spark, messages, **options):
     table = literal_table(spark, messages, "conv_id long, turn long, role string, text string")
-    return link_replies(table.withColumns(dict.fromkeys(CLASHING, F.lit(0))))
+    return link_replies(table.withColumns(dict.fromkeys(CLASHING, F.lit(0))), **options)
 
 
-def test_quotes_are_linked_and_removed(spark):
+@pytest.mark.parametrize("short_thread", [2, 64], ids=["long and short threads", "short threads"])
+def test_quotes_are_linked_and_removed(spark, short_thread):
     long = prose(1, 50_000)
-    inline = "Kim wrote:\r\n> WHERE do\r\n> we meet?\r\nAt the gate.\r\n> And when do we leave?\r\nAt nine."
+    inline = "At 10:30, Kim wrote: \r\n> WHERE do\r\n> we meet?\r\nAt the gate.\r\n> And when do we leave?\r\nAt nine."
     messages = [
         (1, 0, "user", "Where do we meet? And when do we leave?"),
         (1, 1, "user", "Unrelated: 2 > 1."),
@@ -32,7 +34,7 @@ def test_quotes_are_linked_and_removed(spark):
         (3, 1, "user", f"> {long}"),
         (None, 0, "user", "No conversation."),
     ]
-    linked = replies(spark, messages + messages[:3])
+    linked = replies(spark, messages + messages[:3], short_thread=short_thread)
     assert rows(linked.where("conv_id != 2")) == [
         (1, 0, 0, 0, None, [], "user", "Where do we meet? And when do we leave?"),
         (1, 1, 1, 2, 0, [0], "assistant", "At the gate.\nAt nine."),
@@ -49,7 +51,8 @@ def test_quotes_are_linked_and_removed(spark):
     assert part.text == "<|unknown|>\n    Which gate?<|end|>\n<|user|>\nUnrelated: 2 > 1.<|end|>\n"
 
 
-def test_reply_order_equals_a_depth_first_walk(spark):
+@pytest.mark.parametrize("short_thread", [64, 120], ids=["by its tour", "by its paths"])
+def test_reply_order_equals_a_depth_first_walk(spark, short_thread):
     chance = random.Random(0)
     parents = {turn: chance.choice([turn - 1] * 5 + [0, chance.randrange(turn), None]) for turn in range(1, 120)}
     parents = {0: None} | parents
@@ -63,7 +66,8 @@ def test_reply_order_equals_a_depth_first_walk(spark):
             yield depth, turn, parent, own[turn]
             yield from walk(turn, depth + 1)
 
-    linked = replies(spark, [(1, turn, "user", quote(parent) + own[turn]) for turn, parent in parents.items()])
+    messages = [(1, turn, "user", quote(parent) + own[turn]) for turn, parent in parents.items()]
+    linked = replies(spark, messages, short_thread=short_thread)
     expected = [(position, *message) for position, message in enumerate(walk(None, 0))]
     assert rows(linked.select("position", "depth", "turn", "reply_to", "text")) == expected
 
