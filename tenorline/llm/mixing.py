@@ -4,6 +4,9 @@ Each source's documents are laid end to end in a seeded order, epoch after epoch
 cut into blocks of equal size. A binary tree then deals the sources' block quotas to the output shards: every node
 hands its left child a multivariate hypergeometric draw of its own quotas. The shards are thus composed as if all blocks
 had been shuffled together, the quotas are met exactly, and no step orders more than one shard.
+
+A node holds a bounded group of sources. Where there are several groups, their summed quotas are dealt first in the
+same way, and each group's tree then fills the places that the group got.
 """
 
 import math
@@ -16,11 +19,14 @@ from pyspark.sql import functions as F
 from tenorline.llm.corpus import WORD_PATTERN, one_per_id
 from tenorline.llm.staging import store
 from tenorline.operators.joins import join_on
+from tenorline.operators.ordered import running, with_position
 from tenorline.operators.sizing import broadcast_if_small
+from tenorline.runtime.session import task_count
 
 # A prime above any block count, so that multiplying by it permutes the blocks of a source.
 SHUFFLING_PRIME = 2**61 - 1
 LEVELS_PER_TASK = 10
+GROUP_SOURCES = 256
 
 # From the column of source names and that of their numbers, counted from 0 in name order with null last, to weights.
 Weights = Callable[[Column, Column], Column]
@@ -35,7 +41,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Weights:
 
 def cyclic_weights(weights: Sequence[float]) -> Weights:
     """The weights in turn, over the sources in name order."""
-    return lambda _, number: F.get(F.lit([float(weight) for weight in weights]), number % len(weights))
+    return lambda _, number: F.get(F.lit(list(map(float, weights))), (number % len(weights)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,7 @@ def mix_sources(
 
     No source gives more than ``max_epochs`` times its size; the excess goes to the others by weight. Each source
     gives its target to the word. Null is a source of its own, a null or empty text has size 0 and is never drawn,
-    and the result depends only on the rows and the ``seed``. The list of sources must fit in one row.
+    and the result depends only on the rows and the ``seed``. There may be any number of sources.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sizes = store(one_per_id(docs, "text", "source").select("doc_id", "source", size.alias("size")), "sizes")
@@ -93,34 +99,53 @@ def mix_sources(
     return Mix(sizes, targets, order.select("shard", "position", "doc_id", "epoch", "size", "taken"))
 
 
-def split_quotas(quotas: DataFrame, total_blocks: int, shards: int, seed: int) -> DataFrame:
+def split_quotas(
+    quotas: DataFrame, total_blocks: int, shards: int, seed: int, group_sources: int = GROUP_SOURCES
+) -> DataFrame:
     """Deal each source ``number``'s ``quota`` to equal shards: ``shard`` gets ``count`` draws from ``first`` on."""
-
-    def blocks_before(shard: str) -> Column:
-        return F.expr(f"CAST({shard} AS DECIMAL(19)) * {total_blocks} DIV {shards}")
+    members = quotas.where("quota > 0").selectExpr(f"number DIV {group_sources} AS group", "number", "quota")
+    whole = F.struct("number", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
+    roots = members.groupBy("group").agg(F.sort_array(F.collect_list(whole)).alias("parts"))
+    levels = (shards - 1).bit_length()
+    if members.where("group > 0").isEmpty():
+        equal = {"shard": F.col("cell"), "first": F.expr(f"CAST(cell AS DECIMAL(19)) * {total_blocks} DIV {shards}")}
+        roots = roots.withColumn("high", F.lit(shards).cast("long"))
+        return _grow_trees(roots, lambda nodes: nodes.withColumns(equal), levels, seed)
+    groups = store(members.groupBy("group").sum("quota").toDF("number", "quota"), "group_quotas")
+    dealt = with_position(split_quotas(groups, total_blocks, shards, seed + 1, group_sources), ["number"], ["shard"])
+    cells = store(dealt.selectExpr("number AS group", "position - 1 AS cell", "shard", "first"), "cells")
+    roots = roots.join(cells.groupBy("group").agg(F.count("*").alias("high")), "group")
+    return _grow_trees(roots, lambda nodes: store(nodes.join(cells, ["group", "cell"]), "quota_tree"), levels, seed)
+
+
+def _grow_trees(roots: DataFrame, locate: Callable[[DataFrame], DataFrame], levels: int, seed: int) -> DataFrame:
+    """Split the ``parts`` of each ``group`` of sources among its cells, which are the shards that get its blocks.
+
+    A node covers the cells from ``low`` to below ``high``, and ``before`` counts the group's blocks in earlier ones.
+    ``locate`` adds the ``shard`` of a ``cell``, and the ``first`` of the group's blocks that goes there.
+    """
 
     def draws(part: Column, first: Column, count: Column) -> Column:
         return F.struct(part["number"].alias("number"), first.alias("first"), count.alias("count"))
 
-    def child(low: str, high: str, share: Callable[[Column, Column], Column]) -> Column:
-        parts = F.filter(F.zip_with("parts", "drawn", share), lambda part: part["count"] > 0)
-        return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), parts.alias("parts"))
+    def child(low: str, high: str, before: str, share: Callable[[Column, Column], Column]) -> Column:
+        parts = F.filter(F.zip_with("parts", "drawn", share), lambda part: part["count"] > 0).alias("parts")
+        return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), F.col(before).alias("before"), parts)
 
-    wanted, held = (blocks_before(end) - blocks_before("low") for end in ("middle", "high"))
+    zero = F.lit(0).cast("long")
+    held, wanted = F.aggregate("parts.count", zero, lambda total, count: total + count), F.expr("first - before")
     drawn = _multivariate_hypergeometric(F.col("parts"), held, wanted, F.xxhash64(F.lit(seed), "low", "high"))
     children = F.array(
-        child("low", "middle", lambda part, left: draws(part, part["first"], left)),
-        child("middle", "high", lambda part, left: draws(part, part["first"] + left, part["count"] - left)),
+        child("low", "cell", "before", lambda part, left: draws(part, part["first"], left)),
+        child("cell", "high", "first", lambda part, left: draws(part, part["first"] + left, part["count"] - left)),
     )
-    whole = F.struct("number", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
-    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("parts"))
-    nodes = nodes.withColumns({"low": F.lit(0).cast("long"), "high": F.lit(shards).cast("long")})
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("middle", F.expr("(low + high) DIV 2")).withColumn("drawn", drawn)
-        nodes = nodes.select(F.inline_outer(children)).where("low < high")
+    nodes = roots.withColumns({"low": zero, "before": zero})
+    for level in range(1, levels + 1):
+        halved = locate(nodes.withColumn("cell", F.expr("(low + high) DIV 2")))
+        nodes = halved.withColumn("drawn", drawn).select("group", F.inline_outer(children)).where("low < high")
         if level % LEVELS_PER_TASK == 0:
-            nodes = store(nodes.repartition(2**LEVELS_PER_TASK, "low"), "quota_tree")
-    return store(nodes.select(F.col("low").alias("shard"), F.inline("parts")), "shard_quotas")
+            nodes = store(nodes.repartition(task_count(nodes.sparkSession), "group", "low"), "quota_tree")
+    return store(locate(nodes.withColumnRenamed("low", "cell")).select("shard", F.inline("parts")), "shard_quotas")
 
 
 def hypergeometric(marked: Column, population: Column, drawn: Column, uniform: Column) -> Column:
@@ -171,21 +196,22 @@ def _uniform(*keys: Column | str) -> Column:
 def _targets(sizes: DataFrame, weights: Weights, budget_share: float, max_epochs: float, block_words: int) -> DataFrame:
     """Water-filling in closed form: suppose in turn that each prefix of the tightest sources is capped, and share
     the remaining budget among the rest. The true words per unit of weight are the greatest of those rates."""
-    cap = F.col("source_size") * float(max_epochs)
-    tightest_first = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "number")
-    capped = F.sum(cap).over(tightest_first.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    free_weight = F.sum("weight").over(Window.partitionBy()) - F.sum("weight").over(tightest_first) + F.col("weight")
-    budget = F.sum("source_size").over(Window.partitionBy()) * float(budget_share)
+    cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
+    counted = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.expr("ceil(sqrt(count(*))) AS buckets"))
+    named = with_position(store(counted.withColumn("all", F.lit(0)), "sources"), ["all"], [F.asc_nulls_last("source")])
+    weighted = named.withColumn("number", F.col("position") - 1)
+    weighted = store(weighted.withColumn("weight", weights(F.col("source"), F.col("number"))), "weights")
+    tighter = {"capped": (F.sum, cap), "capped_weight": (F.sum, weight)}
+    whole = {"total_size": (F.sum, "source_size"), "total_weight": (F.sum, weight)}
+    summed = running(weighted, ["all"], [F.try_divide(cap, weight).asc_nulls_last(), "number"], tighter, whole)
+    rest = F.col("total_size") * float(budget_share) - F.zeroifnull("capped")
+    rate = F.try_divide(rest, F.col("total_weight") - F.zeroifnull("capped_weight"))
+    words_per_weight = summed.where(weight > 0).agg(F.max(rate)).first()[0] or 0.0
     return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("buckets"))
-        .withColumn("number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumn("weight", weights(F.col("source"), F.col("number")))
-        .withColumn("rate", F.when(F.col("weight") > 0, F.try_divide(budget - capped, free_weight)).otherwise(0.0))
-        .withColumn("target", F.least(cap, F.col("weight") * F.max("rate").over(Window.partitionBy())))
+        weighted.select("source", "source_size", "buckets", "number", "weight")
+        .withColumn("target", F.least(cap, weight * words_per_weight))
         .withColumn("words", F.round("target").cast("long"))
         .withColumn("quota", F.ceil(F.col("words") / block_words))
-        .drop("rate")
     )
 
 

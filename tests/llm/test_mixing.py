@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenorline.llm.mixing import cyclic_weights, hypergeometric, mix_sources, named_weights, split_quotas
+from tenorline.llm.mixing import GROUP_SOURCES, cyclic_weights, hypergeometric, mix_sources, named_weights, split_quotas
 from tenorline.operators.reshape import literal_table
 from tests.llm.samples import by_id, documents, prose, split_words, with_odd_texts
 from tests.support import rows
@@ -48,6 +48,16 @@ def test_every_source_gives_its_target_and_reruns_agree(spark):
     assert [use[:2] for use in order] == [(shard, place) for shard in per_shard for place in range(per_shard[shard])]
 
 
+def test_more_sources_than_one_node_holds_give_their_targets(spark):
+    sizes = {doc_id: 1 + doc_id * 37 % 90 for doc_id in range(3 * GROUP_SOURCES)}
+    targets = reshare(sizes, {doc_id: (5, 2, 1)[doc_id % 3] for doc_id in sizes}, 1.5 * sum(sizes.values()))
+    docs = documents(spark, {doc_id: prose(doc_id, size) for doc_id, size in sizes.items()}, "site{:04d}".format)
+    results = by_id(mix_sources(docs, cyclic_weights([5, 2, 1]), 1.5, 2, 20, 1200).per_document())
+    assert {doc_id: row["target"] for doc_id, row in results.items()} == pytest.approx(targets)
+    assert {doc_id: row["taken"] for doc_id, row in results.items()} == pytest.approx(targets, abs=0.5)
+    assert {shard for row in results.values() for shard in row["shards"]} == {0, 1, 2}
+
+
 def test_unnamed_sources_are_left_out_and_a_budget_beyond_the_caps_stops_at_them(spark):
     docs = documents(spark, {doc_id: prose(doc_id, 10) for doc_id in range(1, 6)}, source_of)
     taken = mix_sources(docs, named_weights({"B": 1, None: 3}), 4.0, 2.5).per_document().select("doc_id", "taken")
@@ -70,9 +80,14 @@ def test_quantiles_follow_the_hypergeometric_law(spark, marked, population, draw
         assert abs(seen[k] - 1000 * chance) <= 1
 
 
-def test_the_tree_deals_exact_disjoint_quotas_with_the_spread_of_a_full_shuffle(spark):
-    quotas, shards = [44_000, 65_993, 0, 7], 1100
-    dealt = split_quotas(literal_table(spark, enumerate(quotas), "number int, quota long"), 110_000, shards, 1)
+@pytest.mark.parametrize(
+    "quotas, group_sources",
+    [([44_000, 65_993, 0, 7], 256), ([44_000, 20_000, 0, 0, 7, 0, 5_993, 40_000], 2)],
+    ids=["one group", "groups of groups"],
+)
+def test_the_tree_deals_exact_disjoint_quotas_with_the_spread_of_a_full_shuffle(spark, quotas, group_sources):
+    table, shards = literal_table(spark, enumerate(quotas), "number int, quota long"), 1100
+    dealt = split_quotas(table, 110_000, shards, 1, group_sources)
     counts, drawn = np.zeros((shards, len(quotas))), Counter()
     for shard, number, first, count in rows(dealt):
         assert first == drawn[number]
