@@ -2,6 +2,9 @@
 
 An item with a budget of k edited words is cut into k + 1 pieces. An occurrence within the budget leaves one piece
 untouched, so exact hits of the pieces show every place worth verifying, and no occurrence is missed.
+
+Items often share a piece, such as the wording of a prompt. Hits are therefore handled in bounded slices, and word pairs
+are counted before a distance is computed: an edit breaks at most two of an item's pairs (Ukkonen, 1992).
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorline.llm.arrays import bounds_of, merge_spans, owners, ranges, runs, window_hashes
+from tenorline.llm.arrays import GOLDEN, bounds_of, merge_spans, owners, ranges, runs, window_hashes
 from tenorline.llm.corpus import one_per_id
 from tenorline.llm.edit_distance import substring_distance
 from tenorline.llm.staging import store
@@ -22,6 +25,8 @@ from tenorline.operators.ordered import with_position
 
 BLOCK_BYTES = 16 * 2**20
 FILTER_BITS = 24
+HITS_AT_ONCE = 2**18
+WORDS_AT_ONCE = 2**20
 MATCH_SCHEMA = "doc_id long, item_id long, distance long"
 
 ASCII_SEPARATORS = byte_class(bytes(code for code in range(128) if not chr(code).isalnum()))
@@ -39,8 +44,8 @@ def find_contamination(
     each character is a word. Items without an id, or under ``min_words`` and so too common to prove a leak, match
     nothing; neither do null or empty texts. Items that share an id count as one, at their smallest distance.
 
-    The documents are not shuffled. They are scanned once for every ``block_bytes`` of the benchmark, which bounds
-    what is broadcast.
+    The documents are not shuffled. They are scanned once for every ``block_bytes`` of the benchmark, and only one
+    block is held and broadcast at a time.
     """
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must lie in 0..99 and min_words be positive")
@@ -50,7 +55,7 @@ def find_contamination(
 
     def search(block: pa.Table) -> DataFrame:
         index = PieceIndex(block, error_percent, min_words)
-        return map_chunks(texts, index.search, MATCH_SCHEMA)
+        return store(map_chunks(texts, index.search, MATCH_SCHEMA), "matches")
 
     matches = reduce(DataFrame.union, map(search, _blocks(items, block_bytes)))
     return matches.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
@@ -62,6 +67,18 @@ def plain_words(column: pa.Array) -> Words:
     return Texts(spaced).words(ASCII_SEPARATORS)
 
 
+class HashFilter:
+    """A sparse table of hash prefixes. One look passes every member, and dismisses most other hashes."""
+
+    def __init__(self, members: np.ndarray):
+        self.shift = 64 - min(len(members).bit_length() + 6, FILTER_BITS)
+        self.occupied = np.zeros(2 ** (64 - self.shift), bool)
+        self.occupied[members >> self.shift] = True
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return self.occupied[hashes >> self.shift]
+
+
 class PieceIndex:
     """The pieces of a block of benchmark items, sorted by hash."""
 
@@ -79,41 +96,62 @@ class PieceIndex:
             hashes[chosen] = window_hashes(self.words, width)[(self.bounds[items] + offsets)[chosen]]
         order = np.argsort(hashes)
         self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
-        # Most windows of a text are dismissed by one look into a sparse table of hash prefixes.
-        self.shift = 64 - min(len(hashes).bit_length() + 6, FILTER_BITS)
-        self.occupied = np.zeros(2 ** (64 - self.shift), bool)
-        self.occupied[hashes >> self.shift] = True
+        self.pieces = HashFilter(hashes)
+        firsts, pairs = words.grams(2)
+        self.pairs = HashFilter(_within_item(pairs, words.rows[firsts]))
 
     def search(self, chunk: pa.RecordBatch) -> dict:
-        """Verify the words around each piece hit, and return the matches."""
+        """Verify the words around each piece hit, and return the matches. A text may list an item more than once."""
         words = plain_words(chunk["text"])
-        rows, items, lows, highs = self._candidates(words)
-        found = []
-        for first, count in zip(*runs(rows, items)):
-            item, hits = items[first], slice(first, first + count)
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-            stretches = zip(*merge_spans(lows[hits], highs[hits]))
-            distance = min(substring_distance(pattern, words.hashes[low:high].tolist()) for low, high in stretches)
-            if distance <= self.budgets[item]:
-                found.append((rows[first], item, distance))
+        pairs, found = window_hashes(words.hashes, 2), []
+        for places, pieces in self._hits(words):
+            for item, low, high in self._plausible(pairs, *self._stretches(words, places, pieces)):
+                pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
+                distance = substring_distance(pattern, words.hashes[low:high].tolist())
+                if distance <= self.budgets[item]:
+                    found.append((words.rows[low], item, distance))
         rows, items, distances = np.array(found, np.int64).reshape(-1, 3).T
         return {"doc_id": chunk["doc_id"].to_numpy()[rows], "item_id": self.item_ids[items], "distance": distances}
 
-    def _candidates(self, words: Words) -> list[np.ndarray]:
-        """For each piece hit, by text and item: the text, the item and the span of words that could hold it."""
-        hits = [np.zeros((2, 0), np.int64), *(self._hits(*words.grams(width)) for width in self.widths)]
-        places, pieces = np.concatenate(hits, axis=1)
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slices of the exact hits, as the number of the first word and that of the piece."""
+        found = [np.zeros((3, 0), np.int64)]
+        for places, hashes in map(words.grams, self.widths):
+            likely = np.flatnonzero(self.pieces.passes(hashes))
+            first, last = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
+            found.append(np.stack([places[likely], first, last - first]))
+        places, firsts, counts = np.concatenate(found, axis=1)
+        for part in _slices(counts, HITS_AT_ONCE):
+            yield np.repeat(places[part], counts[part]), ranges(firsts[part], counts[part])
+
+    def _stretches(self, words: Words, places: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each item that was hit, with the start and end of each maximal stretch of words that could hold it."""
         rows, items, text_bounds = words.rows[places], self.items[pieces], bounds_of(words.counts)
         origins = places - self.offsets[pieces]
         lows = np.maximum(origins - self.budgets[items], text_bounds[rows])
         highs = np.minimum(origins + self.sizes[items] + self.budgets[items], text_bounds[rows + 1])
-        order = np.lexsort((items, rows))
-        return [column[order] for column in (rows, items, lows, highs)]
+        # These offsets keep the stretches of different items and of adjoining texts apart.
+        lows, highs = merge_spans(*((items << 32) + rows + ends for ends in (lows, highs)))
+        items, lows, highs = lows >> 32, lows % 2**32, highs % 2**32
+        rows = np.searchsorted(text_bounds + np.arange(len(text_bounds)), lows, "right") - 1
+        return items, lows - rows, highs - rows
+
+    def _plausible(self, pairs: np.ndarray, items: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Iterator[list]:
+        """The stretches that have as many of their item's word pairs as its budget must leave."""
+        counts, needed = highs - lows - 1, self.sizes[items] - 1 - 2 * self.budgets[items]
+        for part in _slices(counts, WORDS_AT_ONCE):
+            asked = _within_item(pairs[ranges(lows[part], counts[part])], np.repeat(items[part], counts[part]))
+            shared = np.diff(bounds_of(self.pairs.passes(asked))[bounds_of(counts[part])])
+            yield from np.column_stack([items[part], lows[part], highs[part]])[shared >= needed[part]].tolist()
+
+
+def _within_item(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return hashes + items.astype(np.uint64) * GOLDEN
+
 
-    def _hits(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        likely = np.flatnonzero(self.occupied[hashes >> self.shift])
-        first, last = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
-        return np.stack([np.repeat(places[likely], last - first), ranges(first, last - first)])
+def _slices(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive entries that weigh about ``size`` together."""
+    return (slice(first, first + count) for first, count in zip(*runs(bounds_of(weights)[:-1] // size)))
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

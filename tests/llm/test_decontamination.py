@@ -1,16 +1,19 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenorline.llm.decontamination import find_contamination
+from tenorline.llm import decontamination
+from tenorline.llm.decontamination import PieceIndex, find_contamination
 from tenorline.llm.edit_distance import edit_distance, substring_distance
 from tenorline.operators.reshape import literal_table
 from tests.llm.samples import documents, edited, prose, table_distance, with_odd_texts, words
 from tests.support import rows
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=80)
+TEXTS = st.lists(st.lists(st.sampled_from("abc"), max_size=14), min_size=1, max_size=6)
 
 
 def benchmark(spark, items):
@@ -40,6 +43,25 @@ def test_matches_equal_aligning_every_item_with_every_document(spark, block_byte
     assert 30 < len(expected) < len(texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(TEXTS, TEXTS, st.sampled_from([0, 20, 35, 70]), st.sampled_from([3, 1000]))
+def test_slices_and_the_pair_count_lose_no_match_among_items_that_share_pieces(items, texts, percent, at_once):
+    def table(id_column: str, word_lists: list[list[str]]) -> dict:
+        return {id_column: range(len(word_lists)), "text": list(map(" ".join, word_lists))}
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "HITS_AT_ONCE", at_once)
+        patch.setattr(decontamination, "WORDS_AT_ONCE", at_once)
+        index = PieceIndex(pa.table(table("item_id", items)), percent, min_words=1)
+        found = zip(*index.search(pa.record_batch(table("doc_id", texts))).values())
+    assert {(doc_id, item_id): distance for doc_id, item_id, distance in sorted(found, reverse=True)} == {
+        (doc_id, item_id): distance
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if item and 100 * (distance := table_distance(item, text, anywhere=True)) <= percent * len(item)
+    }
+
+
 def test_case_punctuation_and_odd_rows(spark):
     item = words(1, 20)
     halves = " ".join(item[:10]), " ".join(item[10:])
