@@ -18,7 +18,8 @@ from tenorline.runtime.scratch import Materializer
 
 QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 ATTRIBUTION = r"(?md)^(?:[^\n:]*+:)++(?<=\b(?:wrote|writes):)[ \t]*+\n(?=[\n \t]*+>)"
-SENTENCE_END = r"[.!?]++(?:\s|$)|\n"
+SENTENCE_END = r"[.!?\n](?:(?<=\n)|\s|$)"
+NO_LETTER_OR_DIGIT = r"\P{LD}+"
 LAST_TURN = 2**63 - 1
 MESSAGE = ["conv_id", "key"]
 SHORT_THREAD = 64
@@ -81,11 +82,15 @@ def _parse(messages: DataFrame) -> DataFrame:
         level = F.length(F.translate(marks, " \t", ""))
         return F.struct(level.alias("level"), F.substr(text, F.length(marks) + 1).alias("body"))
 
+    def normalised(sentence: Column) -> Column:
+        # Most of what goes is spaces, and a plain replacement removes those far faster than a pattern.
+        return F.lower(F.regexp_replace(F.replace(sentence, F.lit(" ")), NO_LETTER_OR_DIGIT, ""))
+
     def sentences(level: Column) -> Column:
         # Lines of one level run on into each other, and a line of another level ends their passage.
         flowing = F.transform("lines", lambda line: F.when(line["level"] == level, line["body"]).otherwise("\n"))
-        pieces = F.split(F.lower(F.array_join(flowing, " ")), SENTENCE_END)
-        plain = F.array_remove(F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", "")), "")
+        pieces = F.split(F.array_join(flowing, " "), SENTENCE_END)
+        plain = F.array_remove(F.transform(pieces, normalised), "")
         return F.transform(
             F.array_distinct(plain),
             lambda text: F.struct(level.alias("level"), F.xxhash64(text).alias("hash"), F.length(text).alias("size")),
