@@ -1,47 +1,70 @@
-"""Seeds for passage search: runs of eight words thinned to minimizers, so every common run of 13 words holds one."""
+"""Seeds for passage search, and the counts of them that every passage must have.
+
+An edit breaks at most q of a passage's runs of q words (Ukkonen, 1992). A long passage can be cut into parts of under
+twice the least length, and one of them, its core, is no more densely edited than the whole. Bounds that hold for all
+cores therefore lose no passage.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from tenorline.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, runs, window_minima
-from tenorline.llm.texts import Texts, Words
-
-SEED_WORDS = 8
-SEED_WINDOW = 6
-LONGEST_PERIOD = SEED_WORDS // 2
-
-
-def pick_seeds(passage_words: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The seeds as landmarks, counted in words.
-
-    A seed that overlaps its own repeat by half is periodic, and so fixes the whole run, which becomes one seed. Since
-    its first occurrence in the corpus may be a short run, long runs also get seeds of ``passage_words``.
-    """
-    words = texts.words()
-    starts, lengths, keys = _minimizers(words)
-    tiles = _tiles(words, starts[lengths > SEED_WORDS], lengths[lengths > SEED_WORDS], passage_words)
-    tile_keys = np.zeros(len(tiles), np.uint64)
-    for shift in range(passage_words):
-        tile_keys = tile_keys * GOLDEN + words.hashes[tiles + shift]
-    starts, lengths = np.append(starts, tiles), np.append(lengths, np.full(len(tiles), passage_words))
-    rows = words.rows[starts]
-    return rows, starts - bounds_of(words.counts)[rows], lengths, np.append(keys, mix(tile_keys))
-
-
-def _minimizers(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    firsts, hashes = words.grams(SEED_WORDS)
-    rows, minima = words.rows[firsts], window_minima(hashes, SEED_WINDOW)
-    minima = minima[rows[: len(minima)] == rows[SEED_WINDOW - 1 :]]
-    picked = minima[runs(minima)[0]]
-    firsts, hashes = firsts[picked], hashes[picked]
-    starts, repeats = runs(hashes, np.cumsum(np.diff(firsts, prepend=0) > LONGEST_PERIOD))
-    return firsts[starts], firsts[starts + repeats - 1] - firsts[starts] + SEED_WORDS, hashes[starts]
-
-
-def _tiles(words: Words, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Windows that cover periodic runs end to end. A run may go on for a few words, so all are taken near its ends."""
-    bounds, rows, slack = bounds_of(words.counts), words.rows[starts], SEED_WINDOW + LONGEST_PERIOD
-    lows, highs = np.maximum(starts - slack, bounds[rows]), np.minimum(starts + lengths + slack, bounds[rows + 1])
-    counts = np.maximum(highs - lows - width + 1, 0)
-    offsets, run = ranges(0, counts), owners(counts)
-    wanted = (offsets % width == 0) | (offsets < slack + LONGEST_PERIOD) | (offsets >= counts[run] - slack - 1)
-    return (lows[run] + offsets)[wanted]
+from tenorline.llm.arrays import bounds_of
+from tenorline.llm.texts import Texts
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """What counts as a passage, and what follows from that for the search."""
+
+    min_words: int
+    identity_percent: int
+
+    def budget(self, length: int) -> int:
+        """The most edits in a passage of this length."""
+        return length * (100 - self.identity_percent) // 100
+
+    def intact(self, length: int, width: int) -> int:
+        """The fewest unedited runs of ``width`` words in a passage of this length."""
+        return length - width + 1 - width * self.budget(length)
+
+    @cached_property
+    def cores(self) -> range:
+        return range(self.min_words, 2 * self.min_words)
+
+    @cached_property
+    def reach(self) -> int:
+        """The most words that a core takes in either document."""
+        return self.cores[-1] + self.budget(self.cores[-1])
+
+    @cached_property
+    def seed_words(self) -> int:
+        return min(8, self.min_words)
+
+    def seeds(self, half: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of ``seed_words`` whose keys lie in ``half`` 0 or 1, as landmarks counted in words."""
+        words = texts.words()
+        starts, keys = words.grams(self.seed_words)
+        wanted = np.flatnonzero(keys >> 63 == half)
+        starts, keys = starts[wanted], keys[wanted]
+        rows = words.rows[starts]
+        return rows, starts - bounds_of(words.counts)[rows], np.full(len(rows), self.seed_words), keys
+
+    def lacking(self, marked: np.ndarray, width: int, either_side: bool = False) -> np.ndarray:
+        """For each run of ``width`` words, the fewest unedited runs that a core around it has besides the ``marked``.
+
+        With ``either_side``, the bound also holds in the source, where the core may be longer.
+        """
+        kind = np.min_scalar_type(-self.reach - 1)
+        totals = np.cumsum(np.pad(marked, self.reach), dtype=np.int32)
+        fewest, easiest = np.full(len(marked), self.reach, kind), self.reach + 1
+        for length in reversed(self.cores):
+            if self.intact(length, width) < easiest:
+                easiest, span = self.intact(length, width), length + either_side * self.budget(length) - width + 1
+                short, covered = (easiest - totals[span:] + totals[:-span]).astype(kind), 1
+                while covered < span:
+                    step = min(covered, span - covered)
+                    short, covered = np.minimum(short[:-step], short[step:]), covered + step
+                fewest = np.minimum(fewest, short[self.reach - span :][: len(marked)])
+        return np.maximum(fewest, 0)
