@@ -1,16 +1,21 @@
 """Collinear chaining of exact matches between two word sequences, and the alignment of a chain."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from tenorline.llm.edit_distance import edit_distance
+from tenorline.llm.seeds import Likeness
 
 # Each word skipped on either side costs this much, and each matched word earns 1.
 GAP_COST = 0.1
 # An alignment is given up after losing the worth of this many edits.
 PATIENCE = 5
 
+# The words of each side that continue an alignment, and the edits in them.
+Extension = tuple[int, int, int]
+
 
 class Match(NamedTuple):
     start: int
@@ -80,7 +85,7 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(words: list, source: list, chain: Sequence[Match], edit_cost: float) -> Iterator[Passage]:
+def align(words: Sequence, source: Sequence, chain: Sequence[Match], edit_cost: float) -> Iterator[Passage]:
     """Align the gaps of a chain, break it where they diverge, and extend each piece at both ends.
 
     No passage has more than one edit for every ``edit_cost`` of its words.
@@ -102,7 +107,61 @@ def align(words: list, source: list, chain: Sequence[Match], edit_cost: float) -
         yield Passage(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2])
 
 
-def _extend(words: list, source: list, start: int, source_start: int, edit_cost: float) -> tuple[int, int, int]:
+def passage_through(words: Sequence, source: Sequence, match: Match, likeness: Likeness) -> Passage | None:
+    """The least edited passage that contains the match. There is one whenever a core contains it."""
+    start, source_start, length = match
+    end, source_end, reach = start + length, source_start + length, likeness.reach
+    before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
+    after = words[end : end + reach], source[source_end : source_end + reach]
+
+    def passages(backs: list[Extension], ons: list[Extension]) -> Iterator[Passage]:
+        for back, on in product(backs, ons):
+            size, edits = back[0] + length + on[0], back[2] + on[2]
+            if size >= likeness.min_words and edits <= likeness.budget(size):
+                yield Passage(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
+
+    budget = likeness.budget(likeness.cores[-1])
+    bounds = [_at_best(*side, budget) for side in (before, after)]
+    if not any(passages(*bounds)):
+        return None
+    exact = (_furthest(own[: bound[-1][0]], other, budget) for (own, other), bound in zip((before, after), bounds))
+    return min(passages(*exact), key=lambda passage: (passage.edits, passage.start - passage.end), default=None)
+
+
+def _at_best(words: Sequence, source: Sequence, budget: int) -> list[Extension]:
+    """An upper bound of ``_furthest`` in which only the words that the source lacks are edits."""
+    known, edits, longest = set(source), 0, {0: (0, 0, 0)}
+    for size, word in enumerate(words, 1):
+        if word in known:
+            longest[edits] = size, size, edits
+        elif (edits := edits + 1) > budget:
+            break
+    return list(longest.values())
+
+
+def _furthest(words: Sequence, source: Sequence, budget: int) -> list[Extension]:
+    """For each number of edits within the budget, the longest alignment that ends on an equal word."""
+    places: dict[Hashable, int] = {}
+    for place, word in enumerate(source[: len(words) + budget]):
+        places[word] = places.get(word, 0) | 1 << place
+    everything, band = (1 << len(source)) - 1, (2 << 2 * budget) - 1
+    rises, falls, longest = everything, 0, {0: (0, 0, 0)}
+    # The columns of Myers' distance table, whose steps add up to the cell before each equal word.
+    for size, word in enumerate(words):
+        equal = places.get(word, 0)
+        endings = equal & (band << size >> budget)
+        while endings:
+            above = (endings & -endings) - 1
+            if (edits := size + (rises & above).bit_count() - (falls & above).bit_count()) <= budget:
+                longest[edits] = size + 1, above.bit_length() + 1, edits
+            endings &= endings - 1
+        free_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
+        grows, shrinks = (falls | ~(free_diagonal | rises)) << 1 | 1, (free_diagonal & rises) << 1
+        rises, falls = (shrinks | ~(free_diagonal | grows)) & everything, free_diagonal & grows & everything
+    return list(longest.values())
+
+
+def _extend(words: Sequence, source: Sequence, start: int, source_start: int, edit_cost: float) -> Extension:
     """The words of each side and the edits of the best continuation, by the furthest reach on each diagonal."""
     room, source_room = len(words) - start, len(source) - source_start
     best, best_score, edits, front = (0, 0, 0), 0.0, 0, {0: 0}

@@ -40,7 +40,8 @@ class Likeness:
 
     @cached_property
     def seed_words(self) -> int:
-        return min(8, self.min_words)
+        """The longest unedited run that every passage has."""
+        return min(length // (self.budget(length) + 1) for length in self.cores)
 
     def seeds(self, half: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The runs of ``seed_words`` whose keys lie in ``half`` 0 or 1, as landmarks counted in words."""
