@@ -35,14 +35,22 @@ UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, min_words: int = 8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = 20,
+    min_words: int = 8,
+    block_bytes: int = BLOCK_BYTES,
+    mark_short: bool = False,
 ) -> DataFrame:
     """One row of ``doc_id``, ``item_id`` and ``distance`` for each benchmark item that occurs in a document.
 
     An item occurs if some stretch of the document differs from it in at most ``error_percent`` of its words,
     counting inserted, deleted and replaced ones. Case and punctuation are ignored, and in scripts without spaces
-    each character is a word. Items without an id, or under ``min_words`` and so too common to prove a leak, match
-    nothing; neither do null or empty texts. Items that share an id count as one, at their smallest distance.
+    each character is a word. Items without an id or without words match nothing; neither do null or empty texts.
+    Items that share an id count as one, at their smallest distance.
+
+    Items under ``min_words`` must occur without edits. They may be common phrases, so ``mark_short`` adds the column
+    ``short``, which says that a match rests on such an item alone.
 
     The documents are not shuffled. They are scanned once for every ``block_bytes`` of the benchmark, and only one
     block is held and broadcast at a time.
@@ -54,11 +62,11 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("long"), text).where(F.col("item_id").isNotNull())
 
     def search(block: pa.Table) -> DataFrame:
-        index = PieceIndex(block, error_percent, min_words)
-        return store(map_chunks(texts, index.search, MATCH_SCHEMA), "matches")
+        index = PieceIndex(block, error_percent, min_words, mark_short)
+        return store(map_chunks(texts, index.search, MATCH_SCHEMA + ", short boolean" * mark_short), "matches")
 
     matches = reduce(DataFrame.union, map(search, _blocks(items, block_bytes)))
-    return matches.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+    return matches.groupBy("doc_id", "item_id").agg(*(F.min(name).alias(name) for name in matches.columns[2:]))
 
 
 def plain_words(column: pa.Array) -> Words:
@@ -82,11 +90,12 @@ class HashFilter:
 class PieceIndex:
     """The pieces of a block of benchmark items, sorted by hash."""
 
-    def __init__(self, block: pa.Table, error_percent: int, min_words: int):
+    def __init__(self, block: pa.Table, error_percent: int, min_words: int, mark_short: bool = False):
         words = plain_words(block["text"].combine_chunks())
         self.item_ids, self.words, self.bounds = block["item_id"].to_numpy(), words.hashes, bounds_of(words.counts)
-        self.sizes, self.budgets = words.counts, words.counts * error_percent // 100
-        piece_counts = np.where(self.sizes >= min_words, self.budgets + 1, 0)
+        self.sizes, self.short, self.mark_short = words.counts, words.counts < min_words, mark_short
+        self.budgets = np.where(self.short, 0, self.sizes * error_percent // 100)
+        piece_counts = np.where(self.sizes > 0, self.budgets + 1, 0)
         items, numbers = owners(piece_counts), ranges(0, piece_counts)
         offsets, ends = (self.sizes[items] * cut // piece_counts[items] for cut in (numbers, numbers + 1))
         self.widths = np.unique(ends - offsets).tolist()
@@ -111,7 +120,8 @@ class PieceIndex:
                 if distance <= self.budgets[item]:
                     found.append((words.rows[low], item, distance))
         rows, items, distances = np.array(found, np.int64).reshape(-1, 3).T
-        return {"doc_id": chunk["doc_id"].to_numpy()[rows], "item_id": self.item_ids[items], "distance": distances}
+        matches = {"doc_id": chunk["doc_id"].to_numpy()[rows], "item_id": self.item_ids[items], "distance": distances}
+        return matches | {"short": self.short[items]} if self.mark_short else matches
 
     def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Slices of the exact hits, as the number of the first word and that of the piece."""

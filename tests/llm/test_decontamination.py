@@ -69,7 +69,18 @@ def test_case_punctuation_and_odd_rows(spark):
     ending = " ".join(texts[max(texts) - 3].split()[-12:])
     items = [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(1, 10)), (2, None), (3, ""), (4, "one"), (5, ending)]
     found = find_contamination(documents(spark, texts), benchmark(spark, [*items, (6, "今日は東京で雪が降ります")]))
-    assert rows(found) == [(-7, 1, 0), (2, 6, 1), (max(texts) - 3, 5, 0)]
+    assert rows(found) == [(-7, 1, 0), (2, 6, 1), (17, 4, 0), (20, 4, 0), (max(texts) - 3, 5, 0)]
+
+
+def test_short_items_are_found_verbatim_and_marked(spark):
+    items = {size: words(size, size) for size in range(1, 9)}
+    texts = {size: ["before", *item, "after"] for size, item in items.items()}
+    texts |= {10 + size: [*item[:-1], "changed"] for size, item in items.items()}
+    docs = documents(spark, {doc_id: " ".join(text) for doc_id, text in texts.items()})
+    tests = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    expected = [*((size, size, 0, size < 8) for size in items), (18, 8, 1, False)]
+    assert sorted(rows(find_contamination(docs, tests))) == [match[:3] for match in expected]
+    assert sorted(rows(find_contamination(docs, tests, mark_short=True))) == expected
 
 
 def test_empty_tables_have_no_matches(spark):
