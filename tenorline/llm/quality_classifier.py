@@ -5,10 +5,14 @@ a positive-against-unlabelled ranking (Garg et al., 2021). The loss on bad docum
 less the prior times the loss on the trusted ones, kept from going below zero (Kiryo et al., 2017).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +38,13 @@ STEPS = 400
 LEARNING_RATE = 0.1
 # The penalty on squared weights, in units of one trusted row's loss.
 WEIGHT_DECAY = 0.2
+# Up to this many unlabelled rows are summed in one process, which spares a Spark job for each step.
+LOCAL_ROWS = 2**17
 
-# From the predicted probabilities of the trusted and the unlabelled rows to the risk's slope in each row's logit.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the mean ``_moments`` of the trusted and of the unlabelled rows to the gradient of a risk.
+Gradient = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Adds up a function of a block of features over all unlabelled rows.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -71,18 +79,21 @@ def score_quality(
 def fit_quality_model(signals: DataFrame, sample_rows: int) -> QualityModel:
     """Fit on text signals with a flag ``trusted``. All rows together are the unlabelled mixture.
 
-    The weights are fitted on at most ``sample_rows`` trusted and as many unlabelled rows, drawn by a hash of the
-    id. The prior is estimated from all rows.
+    At most ``sample_rows`` trusted rows, drawn by a hash of the id, stand for the good documents. The unlabelled
+    risk, the scaling of the features and the prior come from all rows.
     """
     positives = _sample(signals.where("trusted"), sample_rows)
     if not len(positives):
         return QualityModel()
-    unlabelled = _sample(signals, sample_rows)
-    ranking = QualityModel(*_minimise(positives, unlabelled, lambda trusted, mixed: (trusted - 1, mixed)))
-    prior = estimate_prior(signals, ranking.score())
-    # Too high a prior lets that share of bad rows pass at no risk, so it is lowered by its sampling error.
-    cautious = prior * (1 - (len(positives) + 3) ** -0.5)
-    return QualityModel(*_minimise(positives, unlabelled, non_negative_risk_slopes(cautious)), prior)
+    count = signals.count()
+    with _totals(signals, count) as total:
+        centre = total(lambda rows: rows.sum(axis=0)) / count
+        scale = np.sqrt(total(lambda rows: ((rows - centre) ** 2).sum(axis=0)) / count) + 0.01
+        minimise = partial(_minimise, positives, lambda moments: total(moments) / count, centre, scale)
+        prior = estimate_prior(signals, QualityModel(*minimise(_ranking_gradient)).score())
+        # Too high a prior lets that share of bad rows pass at no risk, so it is lowered by its sampling error.
+        cautious = prior * (1 - (len(positives) + 3) ** -0.5)
+        return QualityModel(*minimise(non_negative_risk_gradient(cautious)), prior)
 
 
 def estimate_prior(signals: DataFrame, rank: Column) -> float:
@@ -98,19 +109,55 @@ def estimate_prior(signals: DataFrame, rank: Column) -> float:
     return float(min(mixed_share[best] / trusted_share[best], 1.0))
 
 
-def non_negative_risk_slopes(prior: float) -> Slopes:
-    """Slopes of ``prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted))``.
+def non_negative_risk_gradient(prior: float) -> Gradient:
+    """The gradient of ``prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted))``.
 
     A row's loss is the probability given to the wrong class. It is bounded, so a few extreme rows cannot dominate.
     """
 
-    def slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        as_good = -prior * trusted * (1 - trusted)
-        if mixed.mean() >= prior * trusted.mean():
-            return 2 * as_good, mixed * (1 - mixed)
-        return as_good, np.zeros_like(mixed)
+    def gradient(trusted: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        (_, trusted_good, trusted_slope), (_, mixed_good, mixed_slope) = trusted, mixed
+        if mixed_good[-1] >= prior * trusted_good[-1]:
+            return mixed_slope - 2 * prior * trusted_slope
+        return -prior * trusted_slope
 
-    return slopes
+    return gradient
+
+
+def _ranking_gradient(trusted: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """The gradient of the logistic loss for telling trusted rows from unlabelled ones."""
+    (trusted_plain, trusted_good, _), (_, mixed_good, _) = trusted, mixed
+    return trusted_good - trusted_plain + mixed_good
+
+
+def _moments(centre: np.ndarray, scale: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of the standardised features and a final 1: plain, times the probability of good, and times its slope."""
+    rows = np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
+    good = 0.5 + 0.5 * np.tanh(rows @ weights / 2)
+    return np.stack([np.ones(len(rows)), good, good * (1 - good)]) @ rows
+
+
+@contextmanager
+def _totals(signals: DataFrame, count: int) -> Iterator[Total]:
+    """Sums over the features of all rows. Beyond ``LOCAL_ROWS`` they stay on the executors, which send only sums."""
+    features = signals.selectExpr(*(f"double({feature}) AS f{number}" for number, feature in enumerate(FEATURES)))
+    if count <= LOCAL_ROWS:
+        rows = np.column_stack(features.toArrow().columns)
+        rows = rows[np.lexsort(rows.T)]
+        yield lambda function: function(rows)
+        return
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"rows": [np.column_stack(batch.columns).tobytes()]}) for batch in batches)
+
+    packed = store(features.mapInArrow(pack, "rows binary"), "features")
+    blocks = packed.coalesce(min(count // LOCAL_ROWS + 1, signals.sparkSession.sparkContext.defaultParallelism)).rdd
+    blocks = blocks.map(lambda block: np.frombuffer(block.rows).reshape(-1, len(FEATURES)))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda function: blocks.map(function).sum()
+    finally:
+        blocks.unpersist()
 
 
 def _sample(signals: DataFrame, rows: int) -> np.ndarray:
@@ -118,14 +165,14 @@ def _sample(signals: DataFrame, rows: int) -> np.ndarray:
     return np.array(drawn.collect(), float).reshape(-1, len(FEATURES))
 
 
-def _minimise(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> tuple[tuple[float, ...], float]:
+def _minimise(
+    positives: np.ndarray, unlabelled_mean: Total, centre: np.ndarray, scale: np.ndarray, risk_gradient: Gradient
+) -> tuple[tuple[float, ...], float]:
     """Full-batch Adam on standardised features. Returns the weights and bias for the original ones."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    sides = [np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positives, unlabelled)]
     weights, momentum, energy = np.zeros((3, len(FEATURES) + 1))
     for step in range(1, STEPS + 1):
-        per_row = slopes(*(0.5 + 0.5 * np.tanh(rows @ weights / 2) for rows in sides))
-        gradient = sum(slope @ rows / len(rows) for slope, rows in zip(per_row, sides))
+        moments = partial(_moments, centre, scale, weights)
+        gradient = risk_gradient(moments(positives) / len(positives), unlabelled_mean(moments))
         gradient[:-1] += WEIGHT_DECAY / len(positives) * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)

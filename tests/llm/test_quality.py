@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tenorline.llm import quality_classifier
 from tenorline.llm.corpus import read_table
 from tenorline.llm.quality_classifier import score_quality
 from tenorline.llm.quality_rules import allowed_rejections, apply_quality_rules
@@ -78,6 +79,24 @@ def test_the_classifier_finds_the_prior_and_the_junk_without_bad_examples(spark)
     assert sum((results[doc_id]["score"] >= 0.3) != good[doc_id] for doc_id in good) < 10
 
 
+def small_corpus_scores(spark, **options) -> dict[int, float]:
+    docs = documents(spark, {seed: (prose if seed % 10 > 2 else junk)(seed, 60) for seed in range(400)})
+    trusted = labels(spark, [(seed, 1) for seed in range(5, 400, 10)])
+    return {doc_id: row["score"] for doc_id, row in by_id(score_quality(docs, trusted, **options)).items()}
+
+
+def test_the_bound_on_trusted_rows_leaves_out_no_unlabelled_row(spark):
+    assert small_corpus_scores(spark, sample_rows=40) == small_corpus_scores(spark)
+
+
+def test_sums_on_the_executors_give_the_same_scores_as_local_ones(spark, monkeypatch):
+    # Each step is a Spark job, and a few show whether the sums agree.
+    monkeypatch.setattr(quality_classifier, "STEPS", 10)
+    local = small_corpus_scores(spark)
+    monkeypatch.setattr(quality_classifier, "LOCAL_ROWS", 100)
+    assert small_corpus_scores(spark) == pytest.approx(local)
+
+
 def test_held_out_labels_are_predicted_and_not_learned(spark, medium_dir):
     docs, known = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scores = predict_quality(docs, known)
