@@ -1,4 +1,6 @@
-"""The default templates of the licence scan: short notices, standard headers and the opening terms of licences."""
+"""The default templates of the licence scan: short notices, standard headers, opening terms and full texts."""
+
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,6 +88,12 @@ FALLBACK_LICENSE = "LicenseRef-Proprietary"
 CUES = ("licens", "licenc", "copyright", "rights reserved", "released under", "public domain")
 
 
+def full_texts() -> dict[str, str]:
+    """The published texts in ``license_texts``, by SPDX identifier."""
+    texts = files("tenorline.llm").joinpath("license_texts").iterdir()
+    return {text.name.removesuffix(".txt"): text.read_text(encoding="utf-8") for text in texts}
+
+
 def default_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text``, several rows for each licence."""
     notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorline.llm.corpus import one_per_id
-from tenorline.llm.license_templates import CUES, FALLBACK_LICENSE, default_templates
+from tenorline.llm.license_templates import CUES, FALLBACK_LICENSE, default_templates, full_texts
 from tenorline.llm.staging import store
 from tenorline.operators.joins import join_on
+from tenorline.operators.reshape import literal_table
 from tenorline.operators.sizing import broadcast_if_small
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 UNRECOGNISED = "NOASSERTION"
+# Related licences share most of their wording, so a full text overrules a notice only if it is all but verbatim.
+SIMILAR_TEXT, SAME_TEXT = 0.9, 0.98
 FINDING = "struct<license: string, similarity: double, evidence_id: long>"
 
 
@@ -31,11 +34,15 @@ def scan_licenses(
     wherever it stands, and a licence file also as a whole. Of a file's matches, the longest template counts, then
     the closest, then the first licence by name.
 
+    With the default templates, a licence file is also compared with the ``full_texts``. Such a match counts before
+    all notices from a cosine of ``SAME_TEXT``, and after them from ``SIMILAR_TEXT``.
+
     A licence file that fits no template gives its directory ``NOASSERTION``. A file with no notice and no licence
     file above it has nulls. A null text has no notice, a null path inherits nothing, and null is a repository like
     any other. ``templates`` has the columns ``license`` and ``text``.
     """
-    templates = default_templates(files.sparkSession) if templates is None else templates
+    spark, published = files.sparkSession, full_texts() if templates is None else {}
+    templates = default_templates(spark) if templates is None else templates
     files = one_per_id(files, "text", "repo", "path")
     listing = store(
         files.select("doc_id", "repo", "path", _cued_passages(cues).alias("passages")).withColumns(
@@ -46,8 +53,13 @@ def scan_licenses(
     passages = listing.select("doc_id", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
     matches = best_templates(passages.select("passage", "text").distinct(), templates)
     matches = store(matches.where(F.col("similarity") >= min_similarity), "matches")
-    preference = F.struct(F.col("license") == FALLBACK_LICENSE, -F.col("n_terms"), -F.col("similarity"), "license")
-    notices = passages.join(matches, "passage").groupBy("doc_id")
+    found = passages.join(matches, "passage").withColumn("doubtful", F.lit(False))
+    if published:
+        texts = literal_table(spark, published.items(), "license string, text string")
+        found = found.unionByName(_whole_matches(listing, texts, min_similarity), allowMissingColumns=True)
+    fallback = F.col("license") == FALLBACK_LICENSE
+    preference = F.struct(fallback, "doubtful", -F.col("n_terms"), -F.col("similarity"), "license")
+    notices = found.groupBy("doc_id")
     notices = store(notices.agg(F.min_by(_finding("license", "similarity"), preference).alias("own")), "notices")
     unrecognised = F.when(F.col("governs"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
     scanned = listing.drop("passages").join(notices, "doc_id", "left")
@@ -87,6 +99,15 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return scored.groupBy("passage").agg(best.alias("best")).select("passage", "best.*")
 
 
+def _whole_matches(listing: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The licence files that resemble a full text. A licence file's longest passage is the file itself."""
+    longest = F.array_max(F.transform("passages", lambda text: F.struct(F.length(text), text.alias("text"))))
+    wholes = listing.where("governs").select(F.col("doc_id").alias("passage"), longest["text"].alias("text"))
+    matches = best_templates(wholes, texts).where(F.col("similarity") >= max(min_similarity, SIMILAR_TEXT))
+    matches = matches.withColumnRenamed("passage", "doc_id").withColumn("doubtful", F.col("similarity") < SAME_TEXT)
+    return store(matches, "whole_matches")
+
+
 def _cued_passages(cues: Sequence[str]) -> Column:
     cue, text = "(?i)" + "|".join(map(re.escape, cues)), F.col("text")
     units = F.concat(F.split(text, r"\n"), F.split(text, r"\n[^\n\p{L}\p{N}]*+\n"))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tenorline.llm.license_templates import GNU_HEADER, default_templates
+from tenorline.llm.license_templates import GNU_HEADER, default_templates, full_texts
 from tenorline.llm.licenses import best_templates, scan_licenses
 from tenorline.operators.reshape import literal_table
 from tests.llm.samples import CLASHING, by_id, prose
@@ -62,6 +62,16 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
     assert [found[number][0] for number in range(len(templates))] == [name for name, _ in templates]
 
 
+def test_licence_files_are_recognised_by_their_full_text(spark):
+    texts = full_texts()
+    # Both variants are made up for the test: one lacks its preamble, and one has a related licence's header.
+    shortened = texts["CC0-1.0"][texts["CC0-1.0"].index("Statement of Purpose") :]
+    related = texts["GPL-3.0"].split("TERMS AND CONDITIONS")[1] + "\n\n" + GNU_HEADER.format("Affero General", 3)
+    cases = [*texts.items(), ("CC0-1.0", shortened), ("AGPL-3.0", related)]
+    found = scan(spark, [(number, "r", f"{number}/LICENSE", text) for number, (_, text) in enumerate(cases)])
+    assert [found[number][0] for number in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_similarities_equal_dense_cosines(spark):
     templates = {"A": "red fox red fox runs", "B": "red hen runs far", "C": "blue hen"}
     passages = ["red fox", "hen runs far far away", "blue hen red", "nothing known"]
