@@ -1,9 +1,14 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenorline.llm.chaining import GAP_COST, Match, best_chains, chain_scores
+from tenorline.llm import fuzzy_passages
+from tenorline.llm.bands import prospects
+from tenorline.llm.chaining import GAP_COST, Match, align, best_chains, chain_scores, passage_through
 from tenorline.llm.fuzzy_passages import find_passages, remove_passages
+from tenorline.llm.seeds import Likeness
 from tests.llm.samples import by_id, documents, edited, split_words, table_distance, with_odd_texts, words
 
 SOURCE = words(1, 600)
@@ -117,3 +122,30 @@ def test_edited_passages_equal_trying_every_alignment(spark):
 @pytest.mark.parametrize("texts", [{}, {1: " ".join(SOURCE[:14]), 2: " ".join(SOURCE[:14])}], ids=["empty", "phrase"])
 def test_tables_without_passages(spark, texts):
     assert find_passages(documents(spark, texts)).collect() == []
+
+
+@pytest.mark.parametrize("min_words, percent", [(50, 80), (30, 66), (20, 95), (5, 99)])
+def test_matches_tested_together_equal_aligning_each(min_words, percent):
+    likeness, source = Likeness(min_words, percent), words(30, 400, vocabulary=12)
+    own = edited(source, 5 * (100 - percent), 31)
+    numbers = {word: number for number, word in enumerate(own + source, 2)}
+    own, source = [numbers[word] for word in own], [numbers[word] for word in source]
+    places = ((i, j) for i in range(len(own) - 1) for j in range(len(source) - 1))
+    matches = [Match(i, j, 2) for i, j in places if own[i : i + 2] == source[j : j + 2]]
+    padded = np.array([0, *own, 0]), np.array([1, *source, 1])
+    within, hopeful = prospects(likeness, *padded, np.array(matches) + [1, 1, 0])
+    assert within.tolist() == [passage_through(own, source, match, likeness) is not None for match in matches]
+    assert within.any() and not within.all()
+    for match, kept in zip(matches, hopeful):
+        [passage] = align(own, source, [match], 100 / (100 - percent))
+        assert kept or passage.end - passage.start < min_words
+
+
+def test_hopeless_matches_of_a_repeated_word_are_not_aligned_one_by_one(monkeypatch):
+    tried = []
+    monkeypatch.setattr(fuzzy_passages, "passage_through", lambda *arguments: tried.append(arguments))
+    own, source = (np.repeat(np.array(runs, np.uint32), 30).tobytes() for runs in ([5, 6, 7, 8], [9, 6, 10, 7]))
+    matches = [Match(start, 30, 4)._asdict() for start in range(30, 57)]
+    pair = {"doc_id": 2, "source_id": 1, "matches": matches, "words": own, "source_words": source}
+    assert list(fuzzy_passages._aligned(Likeness(50, 80), pa.RecordBatch.from_pylist([pair]))) == []
+    assert len(tried) == 0
