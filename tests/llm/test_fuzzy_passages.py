@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -149,3 +151,33 @@ def test_hopeless_matches_of_a_repeated_word_are_not_aligned_one_by_one(monkeypa
     pair = {"doc_id": 2, "source_id": 1, "matches": matches, "words": own, "source_words": source}
     assert list(fuzzy_passages._aligned(Likeness(50, 80), pa.RecordBatch.from_pylist([pair]))) == []
     assert len(tried) == 0
+
+
+def test_an_edited_passage_of_crowded_seeds_is_found_in_a_late_holder(spark):
+    source = words(40, 61)
+    copy = [f"new{place}" if place % 10 == 5 else word for place, word in enumerate(source)]
+    fragments = [[f"open{number}", *part] for number in range(40) for part in (source[:35], source[26:])]
+    texts = [*fragments, source, copy]
+    passages = find_passages(documents(spark, dict(enumerate(map(" ".join, texts))))).collect()
+    assert [tuple(passage) for passage in passages] == [(81, 80, 0, 61, 0, 61, 6)]
+
+
+def test_a_common_line_hides_no_passage_when_its_holders_are_divided(spark, monkeypatch):
+    monkeypatch.setattr("tenorline.llm.crowded_passages.PART_WORDS", 3000)
+    monkeypatch.setattr("tenorline.llm.crowded_passages.BUCKET_WORDS", 10_000)
+    line, chance, sources, copies = words(41, 16), random.Random(42), {}, {}
+    for seed in range(300, 400):
+        rest, cut = words(seed, 36 + seed % 9), chance.randrange(30)
+        sources[seed], copy = rest[:cut] + line + rest[cut:], list(rest)
+        # Outside the line, no four words in a row stay as they are.
+        edits = {*range(cut - 1, -1, -4), *range(cut, len(rest), 4), *chance.sample(range(len(rest)), seed % 3)}
+        for place in edits:
+            copy[place] = f"new{seed}x{place}"
+        copies[seed + 1000] = copy[:cut] + line + copy[cut:]
+    expected = {doc_id for doc_id, copy in copies.items() if has_passage(copy, sources[doc_id - 1000])}
+    passages = find_passages(documents(spark, {i: " ".join(text) for i, text in (sources | copies).items()})).collect()
+    assert {passage.doc_id for passage in passages} == expected
+    assert 20 < len(expected) < len(copies)
+    for doc_id, source_id, start, end, source_start, source_end, edits in passages:
+        distance = table_distance(copies[doc_id][start:end], sources[source_id][source_start:source_end])
+        assert 5 * distance <= 5 * edits <= end - start and end - start >= 50
