@@ -1,5 +1,7 @@
 """Loading delivered sensitivity files into the raw table."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ RAW_SCHEMA = ddl(SCHEMAS["sensitivities"])
 # The text of a record that does not fit the schema.
 RAW_TEXT = "raw_text"
 QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, reject_reason string, {RAW_TEXT} string"
+ROWS_PER_WRITER = 500_000
 
 # Deliveries are RFC 4180 CSV with a header. Padding is content, an empty field is null and "" is empty text.
 CSV_DIALECT = {
@@ -67,14 +70,24 @@ def ingest_sensitivity_files(spark: SparkSession, landing: str, raw: str, quaran
     accepted, rejected = LoadTable(spark, raw, RAW_SCHEMA), LoadTable(spark, quarantine, QUARANTINE_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int, materialize: Materializer) -> None:
-        rows = materialize(classify_rows(batch), "delivered")
+        rows = materialize(classify_rows(batch).withColumn("_row", F.monotonically_increasing_id()), "delivered")
         usable, load_id = F.col("reject_reason").isNull(), f"files_{batch_id:012d}"
+        kept = rows.where(usable).drop("reject_reason", RAW_TEXT)
         concurrently(
             spark,
-            lambda: accepted.append(rows.where(usable).drop("reject_reason", RAW_TEXT), load_id, ["reporting_date"]),
-            lambda: rejected.append(rows.where(~usable), load_id),
+            lambda: accepted.append(_deal_to_writers(kept).drop("_row"), load_id, ["reporting_date"]),
+            lambda: rejected.append(rows.where(~usable).drop("_row"), load_id),
         )
 
     files = spark.readStream.schema(f"{RAW_SCHEMA}, {RAW_TEXT} string").options(**_READ_OPTIONS).csv(landing)
     start_batches(files, raw, store).awaitTermination()
     return accepted.read().unionByName(rejected.read().drop(RAW_TEXT), allowMissingColumns=True)
+
+
+def _deal_to_writers(rows: DataFrame) -> DataFrame:
+    """Cut stored rows into equal ranges of date and ``_row``.
+
+    A task sorts all its rows before it writes them by date, and one split of a Parquet table can hold many millions.
+    """
+    writers = math.ceil(rows.count() / ROWS_PER_WRITER)
+    return rows.repartitionByRange(writers, "reporting_date", "_row") if writers > 1 else rows

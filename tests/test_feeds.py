@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,6 +56,15 @@ def test_unusable_rows_are_set_aside_and_files_are_loaded_once(spark, ingest, tm
     assert ingest(delivery).count() == 10
 
 
+def test_a_large_delivery_of_one_date_is_divided_among_writers(spark, ingest, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenorline.plans.feeds.ingest.ROWS_PER_WRITER", 100, raising=False)
+    delivery = raw(spark, "sensitivities", "portfolio scenario_name amount", [("P", "S", 1.0)] * 1000)
+    assert rows(ingest(delivery)) == [(*row, None) for row in rows(delivery)]
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "raw").glob("load=*/reporting_date=*/*.parquet")]
+    assert sum(sizes) == 1000 and max(sizes) <= 150
+    assert all("_row" not in spark.read.parquet(str(tmp_path / name)).columns for name in ("raw", "quarantine"))
+
+
 def test_damaged_lines_are_quarantined_with_their_text_and_hide_no_load(spark, ingest, tmp_path):
     # The damage is made up for the test.
     values = {"portfolio": "P", "scenario_name": "S", "amount": "1.0", "reporting_date": "2026-03-31"}
