@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorline.functions.numbers import rank_at
+from tenorline.operators import ordered
 from tenorline.operators.ordered import HOT_GROUP_ROWS, decumulate, with_position
 from tenorline.operators.percentiles import approximate_quantiles, nearest_rank, upper_tail, values_at_ranks
 from tenorline.operators.reshape import literal_table
@@ -103,3 +104,13 @@ def test_estimated_quantiles_put_nan_above_all_numbers(spark):
     table = literal_table(spark, [(NAN if i % 10 == 0 else float(i),) for i in range(100)], "v double")
     found = table.agg(*approximate_quantiles("v", {"median": 0.5, "high": 0.95}, 10_000)).first()
     np.testing.assert_equal(tuple(found), (55.0, NAN))
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_rows_per_task_do_not_grow_with_the_table(spark, monkeypatch, count):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 1000, raising=False)
+    table = spark.range(count).selectExpr("id div 4 AS owner", "id % 4 AS tenor", "double(id % 4 + 1) AS amount")
+    steps = decumulate(table, ["owner"], "tenor", "amount", "step", "lag")
+    result = steps.select("step", F.spark_partition_id().alias("task")).toArrow()
+    assert result["step"].to_pylist() == [1.0] * count
+    assert np.bincount(result["task"].to_numpy()).max() <= 1500
